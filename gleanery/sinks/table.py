@@ -1,0 +1,192 @@
+"""Upserts into Parquet that a stop at any moment cannot spoil.
+
+Plain Parquet has no ``MERGE``. A change here writes new files and then publishes a small numbered list of
+the files that now make up the table. Readers follow the newest list, so they see all of a change or none
+of it. Only files that hold a changed key are rewritten, and no file is ever deleted.
+
+A table takes one writer at a time.
+"""
+
+import json
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import Any
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from gleanery.filesystem import FileSystem
+from gleanery.workspace import materialize_measured
+
+FILE_BYTES = 128 << 20
+SMALL_FILE_BYTES = 8 << 20
+MAX_SMALL_FILES = 30
+
+
+@dataclass(frozen=True)
+class _Snapshot:
+    version: int = 0
+    schema: dict | None = None
+    files: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+
+class Table:
+    """The table in the folder ``path``, as it was when opened plus the changes made through this object.
+
+    :param key: the columns that say which rows a change applies to. Null equals null.
+    :param order: the columns to sort files by, the key by default. Rows that change together should sort together.
+    :param partitioned: whether each key names a group of rows that gets a folder of its own.
+
+    Every change takes keyword ``notes``, such as the stream batch it came from, and publishes them with the rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        order: Sequence[str] = (),
+        partitioned: bool = False,
+    ):
+        self.spark = spark
+        self.path = path
+        self.key = list(key)
+        self._order = list(order or key)
+        self._partition_columns = self.key if partitioned else []
+        self._store = FileSystem(spark, path)
+        self._snapshot = self._newest_snapshot()
+
+    @property
+    def version(self) -> int:
+        """The number of changes so far; 0 if the table does not exist."""
+        return self._snapshot.version
+
+    @property
+    def notes(self) -> dict[str, Any]:
+        """The latest value of each note."""
+        return self._snapshot.notes
+
+    def read(self) -> DataFrame:
+        """The current rows. Later changes do not affect the DataFrame."""
+        if not self.version:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return self._read(self._snapshot.files)
+
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add rows without looking at the stored ones."""
+        self._commit(rows, [], notes)
+
+    def overwrite(self, rows: DataFrame, **notes: Any) -> None:
+        """Make ``rows`` the whole table."""
+        self._commit(rows, self._snapshot.files, notes)
+
+    def insert_new(self, rows: DataFrame, **notes: Any) -> None:
+        """Add the rows whose key is not stored yet."""
+        if self.version:
+            rows, in_range = self._stage(rows)
+            rows = self._join(rows, self.read().where(in_range), "left_anti")
+        self.append(rows, **notes)
+
+    def upsert(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None, **notes: Any) -> None:
+        """Insert or update one row per key.
+
+        ``combine`` reduces stored and new rows to one per key. Without it the new row wins.
+        """
+        rows, in_range = self._stage(rows)
+        touched = self._files_holding(rows, in_range)
+        if touched and combine:
+            rows = combine(self._read(touched).unionByName(rows))
+        elif touched:
+            rows = self._join(self._read(touched), rows, "left_anti").unionByName(rows)
+        self._commit(rows, touched, notes)
+
+    def replace(self, keys: DataFrame, rows: DataFrame, **notes: Any) -> None:
+        """Drop every row that has one of ``keys``, and add ``rows``."""
+        touched = []
+        if self.version:
+            keys, in_range = self._stage(keys.select(self.key).distinct())
+            touched = self._files_holding(keys, in_range)
+        if touched and not self._partition_columns:
+            rows = self._join(self._read(touched), keys, "left_anti").unionByName(rows)
+        self._commit(rows, touched, notes)
+
+    def unused_files(self) -> list[str]:
+        """Files that only older versions or stopped changes refer to, for whoever runs the store's retention."""
+        stored = self._store.sizes(f"{self.path}/data", depth=2 + len(self._partition_columns))
+        return [f"{self.path}/data/{name}" for name in stored if name not in self._snapshot.files]
+
+    def _stage(self, rows: DataFrame) -> tuple[DataFrame, Column]:
+        """Compute rows once. Also give the range of their keys, by which Parquet skips most stored data."""
+        ranged = {name: kind for name, kind in rows.dtypes if name in self.key and kind != "string"}
+        extremes = {name: F.array(F.min(name), F.max(name)).cast("array<string>") for name in ranged}
+        rows, measured = materialize_measured(rows, **extremes)
+        in_range = F.lit(True)
+        for name, kind in ranged.items():
+            low, high = (F.lit(extreme).cast(kind) for extreme in measured[name])
+            in_range &= F.col(name).between(low, high) | F.col(name).isNull()
+        return rows, in_range
+
+    def _join(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        keys = others.select([F.col(name).alias(f"other_{name}") for name in self.key])
+        return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in self.key], how)
+
+    def _files_holding(self, keys: DataFrame, in_range: Column) -> list[str]:
+        if not self._snapshot.files:
+            return []
+        name = F.substring_index("_metadata.file_path", "/", -2 - len(self._partition_columns))
+        located = self.read().where(in_range).select(*self.key, name.alias("file_name"))
+        found = self._join(located, keys, "left_semi").select("file_name").distinct()
+        return [unquote(row.file_name) for row in found.collect()]
+
+    def _read(self, files: Collection[str]) -> DataFrame:
+        schema = T.StructType.fromJson(self._snapshot.schema)
+        reader = self.spark.read.schema(schema)
+        if files:
+            reader = reader.option("basePath", f"{self.path}/data")
+        return reader.parquet(*(f"{self.path}/data/{name}" for name in files)).select(schema.names)
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        folder = f"change=c{uuid.uuid4().hex}"
+        rows.write.partitionBy(self._partition_columns).parquet(f"{self.path}/data/{folder}")
+        sizes = self._store.sizes(f"{self.path}/data/{folder}", depth=1 + len(self._partition_columns))
+        return {f"{folder}/{name}": size for name, size in sizes.items()}
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        if self._partition_columns:
+            return rows.hint("rebalance", *self._partition_columns)
+        return rows.orderBy(self._order) if self._order else rows
+
+    def _compacted(self, files: dict[str, int]) -> dict[str, int]:
+        """The same rows in fewer files, once a stream has left many small ones."""
+        small = {name: size for name, size in files.items() if size < SMALL_FILE_BYTES}
+        if self._partition_columns or len(small) <= MAX_SMALL_FILES:
+            return files
+        merged = self._write(self._arranged(self._read(small)).coalesce(1 + sum(small.values()) // FILE_BYTES))
+        return {name: files[name] for name in files.keys() - small.keys()} | merged
+
+    def _commit(self, rows: DataFrame, dropped: Collection[str], notes: dict[str, Any]) -> None:
+        kept = {name: self._snapshot.files[name] for name in self._snapshot.files.keys() - dropped}
+        files = self._compacted(kept) | self._write(self._arranged(rows))
+        snapshot = _Snapshot(self.version + 1, rows.schema.jsonValue(), files, self.notes | notes)
+        draft = f"{self.path}/versions/_{uuid.uuid4().hex}"
+        self._store.create_text(draft, json.dumps(asdict(snapshot)))
+        self._store.rename(draft, self._version_file(snapshot.version))
+        self._snapshot = snapshot
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.path}/versions/{version:010}.json"
+
+    def _newest_snapshot(self) -> _Snapshot:
+        def is_free(version: int) -> bool:
+            return not self._store.exists(self._version_file(version))
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        newest = bisect_left(range(1, limit), True, key=is_free)
+        return _Snapshot(**json.loads(self._store.read_text(self._version_file(newest)))) if newest else _Snapshot()

@@ -1,0 +1,46 @@
+"""Backfilling a streaming job from a stored table."""
+
+import math
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from gleanery.filesystem import FileSystem
+from gleanery.functions.times import epoch_seconds
+from gleanery.streaming.runtime import running
+from gleanery.workspace import fresh_folder
+
+MIN_STEPS = 2
+STEP_ROWS_PER_CORE = 2_000_000
+
+
+def replay(rows: DataFrame, clock: str, start: Callable[[DataFrame], list[StreamingQuery]]) -> None:
+    """Feed rows, unchanged and in the order of a date or time column, to the queries that ``start`` begins.
+
+    The time span is cut into steps and each step is one micro-batch. Watermarks thus advance and old state
+    is dropped, as it would have been live.
+    """
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, "replay")
+    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+    _write_steps(rows, clock, waiting)
+
+    store = FileSystem(spark, folder)
+    store.make_folder(inbox)
+    with running(start(spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True))) as queries:
+        for step in store.sizes(waiting):
+            store.rename(f"{waiting}/{step}", f"{inbox}/{step}")
+            for query in queries:
+                query.processAllAvailable()
+
+
+def _write_steps(rows: DataFrame, clock: str, folder: str) -> None:
+    n_rows, first, last = rows.select(F.count("*"), epoch_seconds(F.min(clock)), epoch_seconds(F.max(clock))).first()
+    if not n_rows:
+        rows.write.parquet(f"{folder}/step=0")
+        return
+    n_steps = max(MIN_STEPS, math.ceil(n_rows / STEP_ROWS_PER_CORE / rows.sparkSession.sparkContext.defaultParallelism))
+    step = F.floor((epoch_seconds(F.col(clock)).cast("double") - float(first)) * (n_steps / float(last - first + 1)))
+    rows.withColumn("step", F.lpad(step.cast("string"), 9, "0")).write.partitionBy("step").parquet(folder)
