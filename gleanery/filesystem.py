@@ -13,6 +13,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._client.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._client.getFileStatus(self._path(path)).isDirectory()
+
     def make_folder(self, path: str) -> None:
         self._client.mkdirs(self._path(path))
 

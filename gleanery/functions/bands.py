@@ -1,17 +1,18 @@
 """The band in which a signal's values are normal.
 
-Expressions here read a reading's ``values``, an array with signal 1 first. A *hit* is a value that is
-missing or strictly outside its band. NaN is never a hit.
+A *hit* is a value that is missing or strictly outside its band. NaN is never a hit. Expressions here read
+either a whole reading's ``values``, an array with signal 1 first, or the ``signal_no`` and ``value`` of one signal.
 """
 
 import math
+import sys
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gleanery.functions.numbers import double_sql
+from gleanery.functions.numbers import double_array, double_sql
 
 N_SIGNALS = 19
 SIGNALS = range(1, N_SIGNALS + 1)
@@ -20,7 +21,7 @@ RATIO = 0.95
 
 def all_finite() -> Column:
     """Whether every one of a reading's values is a finite number."""
-    return F.expr(" AND ".join(f"abs(values[{index}]) < double('inf')" for index in range(N_SIGNALS)))
+    return F.expr(" AND ".join(f"abs(get(values, {index})) < double('inf')" for index in range(N_SIGNALS)))
 
 
 def is_outside(value: Column, nominal: Column, ratio: float = RATIO) -> Column:
@@ -49,15 +50,33 @@ class Bands:
         reach = self.ratio * (nominal if self.signed else abs(nominal))
         return nominal - reach, nominal + reach
 
-    def hit_mask(self) -> Column:
-        """An integer with bit ``k - 1`` set if signal ``k`` is a hit.
+    def _limit(self, side: int) -> Column:
+        limits = double_array(self.limits(signal_no)[side] for signal_no in SIGNALS)
+        return F.element_at(limits, F.col("signal_no").cast("int"))
+
+    def is_low(self) -> Column:
+        """Whether one signal's value is below its band."""
+        return F.col("value") < self._limit(0)
+
+    def is_hit(self) -> Column:
+        """Whether one signal's value is a hit."""
+        value = F.col("value")
+        return value.isNull() | self.is_low() | ((value > self._limit(1)) & ~F.isnan(value))
 
-        Most readings have no hit, and this finds them without first turning each into 19 rows.
-        """
+    def all_inside(self) -> Column:
+        """Whether every one of a reading's values is a finite number in its band."""
+        checks = []
+        for index, (low, high) in enumerate(map(self.limits, SIGNALS)):
+            low, high = double_sql(max(low, -sys.float_info.max)), double_sql(min(high, sys.float_info.max))
+            checks.append(f"get(values, {index}) >= {low} AND get(values, {index}) <= {high}")
+        return F.expr(" AND ".join(checks))
+
+    def hit_mask(self) -> Column:
+        """A reading's hits as an integer with bit ``k - 1`` set for signal ``k``, which is cheap to shuffle."""
         bits = []
         for index, signal_no in enumerate(SIGNALS):
             low, high = map(double_sql, self.limits(signal_no))
-            value = f"values[{index}]"
+            value = f"get(values, {index})"
             bits.append(f"if({value} >= {low} AND {value} <= {high} OR isnan({value}), 0, {1 << index})")
         return F.expr(" | ".join(bits))
 

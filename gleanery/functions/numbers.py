@@ -1,6 +1,7 @@
 """Care with doubles."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ def double_sql(number: float) -> str:
     return f"double('{float(number)!r}')"
 
 
+def double_array(numbers: Iterable[float]) -> Column:
+    """A constant array of exactly these doubles."""
+    return F.expr(f"array({', '.join(map(double_sql, numbers))})")
+
+
 def is_finite(value: Column) -> Column:
     """Whether a value is neither NaN nor infinite; Spark sorts NaN above infinity."""
     return F.abs(value) < math.inf

@@ -4,7 +4,7 @@ Spark's parsers stop at the end of the first record and overlook whatever follow
 readers therefore add an end mark that the parser reaches only if the record fills the whole line.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,12 @@ _JSON_OPTIONS = {
 }
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": _CORRUPT}
 
+# How a JSON list, object, boolean or number looks once Spark has read it as a string.
+_OTHER_JSON_VALUE = r"^(?:[\[{]|(?:true|false|\"?-?(?:Infinity|[0-9][0-9.eE+-]*)\"?)\z)"
+
+# A root whose children each hold only text or one CDATA section, and which fills the line.
+_FLAT_XML = r"^<(\w+)>(?:<\w+/>|<\w+>(?:<!\[CDATA\[(?>[^\]]*)]]>|(?>[^<]*))</\w+>)*+</\1>\z"
+
 # A Unicode noncharacter, reserved for a program's internal use. It marks where a nested element begins.
 _CHILD_MARK = chr(0xFDD0)
 _UNTIL_START_TAG = r"(?:[^<]++|</|<!\[CDATA\[.*?(?:]]>|\z)|<!--.*?(?:-->|\z)|<\?.*?(?:\?>|\z)|<!)*+"
@@ -27,7 +33,7 @@ _LAST_END_TAG = rf"(?s)</[^<>]++>{_AFTER_ROOT}"
 _EMPTY_ROOT = rf"(?s)^{_UNTIL_START_TAG}<[^<>]+/>{_AFTER_ROOT}"
 
 
-def _using(value: Column, expression) -> Column:
+def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
     """``expression(value)``, computing ``value`` once however often the expression names it."""
     return F.transform(F.array(value), expression)[0]
 
@@ -48,12 +54,21 @@ def json_object(line: Column, schema: T.StructType) -> Column:
 
 
 def typed_json_object(line: Column, schema: T.StructType) -> Column:
-    """Like `json_object`, but also null if a member declared as a string holds anything else."""
-    return _using(
+    """Like `json_object`, but also null if a member declared as a string holds anything else.
+
+    Only a line with a string that looks like another kind of value is read a second time to settle that.
+    """
+    mistyped = _using(
         json_object(line, _strings_as_variants(schema)),
-        lambda record: F.when(~_holds_non_string(record, schema), record.cast(schema)),
+        lambda record: _any_string(record, schema, lambda value: ~F.schema_of_variant(value).isin("STRING", "VOID")),
     )
 
+    def unless_mistyped(record: Column) -> Column:
+        in_doubt = _any_string(record, schema, lambda text: text.rlike(_OTHER_JSON_VALUE))
+        return F.when(~(in_doubt & mistyped), record)
+
+    return _using(json_object(line, schema), unless_mistyped)
+
 
 def _strings_as_variants(kind: T.DataType) -> T.DataType:
     if isinstance(kind, T.StructType):
@@ -63,17 +78,17 @@ def _strings_as_variants(kind: T.DataType) -> T.DataType:
     return T.VariantType() if isinstance(kind, T.StringType) else kind
 
 
-def _holds_non_string(value: Column, kind: T.DataType) -> Column:
-    """Whether any variant inside ``value`` is neither a string nor null. Never null itself."""
+def _any_string(value: Column, kind: T.DataType, test: Callable[[Column], Column]) -> Column:
+    """Whether the test holds for any part of ``value`` that ``kind`` declares as a string. Never null."""
     found = F.lit(False)
     if isinstance(kind, T.StringType):
-        return F.coalesce(~F.schema_of_variant(value).isin("STRING", "VOID"), found)
+        return F.coalesce(test(value), found)
     if isinstance(kind, T.ArrayType):
-        return F.coalesce(F.exists(value, lambda element: _holds_non_string(element, kind.elementType)), found)
+        return F.coalesce(F.exists(value, lambda element: _any_string(element, kind.elementType, test)), found)
     if isinstance(kind, T.StructType):
         for field in kind:
             if not isinstance(field.dataType, T.NumericType):
-                found |= _holds_non_string(value[field.name], field.dataType)
+                found |= _any_string(value[field.name], field.dataType, test)
     return found
 
 
@@ -81,32 +96,35 @@ def xml_children(line: Column, names: Sequence[str]) -> Column:
     """A struct with the text of the root's first child of each name; null unless the line is well-formed XML.
 
     The text is decoded, untrimmed, and ends where a nested element begins. An absent child gives null
-    and an empty one ``''``.
+    and an empty one ``''``. Nearly all lines are flat and need no marks, which cost more than the parsing.
     """
     marked = F.regexp_replace(line, _BETWEEN_START_TAGS, "$0" + _CHILD_MARK)
     marked = F.regexp_replace(marked, _LAST_END_TAG, "<end_of_line/>$0")
-    children = ", ".join(f"`{name}` array<string>" for name in names)
-    parsed = F.from_xml(marked, f"{children}, end_of_line string, {_CORRUPT} string", _XML_OPTIONS)
+    schema = ", ".join([*(f"`{name}` array<string>" for name in names), "end_of_line string", f"{_CORRUPT} string"])
 
-    def leading_texts(root: Column) -> Column:
-        sound = root[_CORRUPT].isNull() & (root["end_of_line"].isNotNull() | line.rlike(_EMPTY_ROOT))
+    def leading_texts(root: Column, is_flat: Column) -> Column:
+        fills_line = is_flat | root["end_of_line"].isNotNull() | line.rlike(_EMPTY_ROOT)
         texts = (F.substring_index(F.get(root[name], 0), _CHILD_MARK + "<", 1).alias(name) for name in names)
-        return F.when(sound, F.struct(*texts))
+        return F.when(root[_CORRUPT].isNull() & fills_line, F.struct(*texts))
+
+    def read(is_flat: Column) -> Column:
+        parsed = F.from_xml(F.when(is_flat, line).otherwise(marked), schema, _XML_OPTIONS)
+        return _using(parsed, lambda root: leading_texts(root, is_flat))
 
-    return _using(parsed, leading_texts)
+    return _using(line.rlike(_FLAT_XML), read)
 
 
 def csv_fields(line: Column, separator: str) -> Column:
-    """All fields of a CSV line, still in their quotes.
+    """The texts of all fields of a CSV line. A field may stand in double quotes, with ``""`` for a quote.
 
     ``from_csv`` pads and cuts a record to its schema, and so cannot tell how many fields there were.
     """
-    code = rf"\x{{{ord(separator):X}}}"
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f'("(?:[^"]++|"")*+"|[^{code}]*+){code}'), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, code if separator.isalnum() else "\\" + separator))
+    escaped = separator if separator.isalnum() else "\\" + separator
+    pattern = f'("(?:[^"]++|"")*+"|[^{escaped}]*+){escaped}'
+    written = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(pattern), 1)
 
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inside).otherwise(field)
 
-def csv_value(field: Column) -> Column:
-    """The text of one of `csv_fields`; null if it is empty."""
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.like('"%"'), unquoted).otherwise(field), F.lit(""))
+    return F.when(line.contains('"'), F.transform(written, unquoted)).otherwise(F.split(line, escaped))

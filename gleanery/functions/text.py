@@ -1,17 +1,18 @@
 """Cleaning and splitting of tweet and news text.
 
 ``(?d)`` in a pattern makes the line feed the only line end, so that a dot runs over carriage returns.
+Character classes spell out their members: Java looks those up in one table, but tries each range in turn.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The Unicode White_Space characters, as the inside of a character class.
-WHITE_SPACE = r"\t-\r \x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+WHITE_SPACE = r"\t\n\x0B\f\r\x85\p{Z}"
 
 # Patterns that define the reports: what ends a word besides white space, a link with the rest of its
 # line (without and with secure links), a client's HTML anchor, and an HTML tag.
-WORD_BREAKS = r"""!"#'(),\-./0-9:?@\\"""
+WORD_BREAKS = r"""!"#'(),\-./0123456789:?@\\"""
 LINK_TAIL = r"(?d)http?://.+"
 ANY_LINK_TAIL = r"(?d)htt(?:ps?)?://.+"
 ANCHOR = r"(?d)<a href=.+>(.+)</a>"
@@ -53,13 +54,13 @@ def anchor_label(html: Column) -> Column:
     return F.regexp_replace(html, ANCHOR, "$1")
 
 
-def tweet_words(text: Column, min_length: int = 1, strip_https: bool = False) -> Column:
+def tweet_words(text: Column, strip_https: bool = False) -> Column:
     """The lower-cased words of a tweet, in order and with repeats.
 
     An ``http://`` link takes the rest of its line with it; with ``strip_https`` a secure link does too.
     """
     without_links = F.regexp_replace(text, ANY_LINK_TAIL if strip_https else LINK_TAIL, "")
-    return F.regexp_extract_all(F.lower(without_links), F.lit(f"[^{WORD_BREAKS}{WHITE_SPACE}]{{{min_length},}}"), 0)
+    return F.array_remove(F.split(F.lower(without_links), f"[{WORD_BREAKS}{WHITE_SPACE}]+"), "")
 
 
 def letter_words(text: Column, min_length: int = 1) -> Column:

@@ -5,29 +5,35 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.graphs import follow, relabel
+from gleanery.operators.graphs import DEGREE, follow, relabel
 from gleanery.operators.joins import lookup
 from gleanery.workspace import materialize, materialize_counted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Labels that are equal exactly for connected nodes. A lone node needs a link to itself to be listed.
+    """Labels that are equal exactly for the nodes that stored links connect. A lone node needs a link to itself.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node adopts the
-    neighbour with the least hash, and nodes that chose alike become one. The graph shrinks by a constant
-    factor each time, so even a long chain takes only logarithmically many passes.
+    This is randomised contraction in the manner of Borůvka. In each pass every node joins one nearby, and the
+    nodes that chose alike become one. A hub swallows its leaves at once and a chain shrinks to about half, so
+    the passes are logarithmically many and each is smaller than the one before.
     """
+    links = links.select("node", "other_node")
     steps, n_links = [], None
     while n_links != 0:
-        choices = (
-            F.struct(F.xxhash64(F.lit(len(steps)), end).alias("draw"), F.col(end).alias("label"))
-            for end in ("node", "other_node")
-        )
-        labels = materialize(links.groupBy("node").agg(F.min(F.least(*choices))["label"].alias("label")))
-        contracted = relabel(links.select("node", "other_node"), labels, "node", "other_node")
+        labels = materialize(_nearby_leaders(links, seed=len(steps)))
+        contracted = relabel(links, labels, "node", "other_node")
         links, n_links = materialize_counted(contracted.where("node != other_node").distinct())
         steps.append(labels)
-    return follow(steps[0], steps[1:])
+    return follow(steps[0].select("node", "label"), steps[1:])
+
+
+def _nearby_leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Every node picks its neighbour with the least hash. Its label is that pick or, if less, the pick's own pick."""
+    draw = F.struct(F.xxhash64(F.lit(seed), "other_node").alias("hash"), F.col("other_node").alias("node"))
+    picks = links.groupBy("node").agg(F.min(draw).alias("pick"), F.count("*").alias(DEGREE))
+    onward = picks.toDF("picked", "next_pick", "picked_degree")
+    paths = lookup(picks.withColumn("picked", F.col("pick.node")), onward, ["picked"], weight="picked_degree")
+    return paths.select("node", F.least("pick", "next_pick")["node"].alias("label"), DEGREE)
 
 
 def shortest_hops(links: DataFrame, starts: DataFrame) -> DataFrame:

@@ -9,9 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.joins import lookup
+from gleanery.operators.joins import fits_broadcast, lookup
 from gleanery.workspace import materialize
 
+# An optional column of labels: the node's number of links.
+DEGREE = "degree"
+
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Each link and its reverse."""
@@ -20,10 +23,14 @@ def both_ways(links: DataFrame) -> DataFrame:
 
 
 def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
-    """Replace the nodes in the given columns by their stored labels. A node without one stays."""
+    """Replace the nodes in the given columns by their stored labels. A node without one stays.
+
+    Labels that come with a `DEGREE` show the hubs, which saves searching the rows for them.
+    """
+    weight = DEGREE if DEGREE in labels.columns else None
     for column in columns:
-        renamed = labels.select(F.col("node").alias(column), F.col("label").alias("new_label"))
-        joined = lookup(rows, renamed, [column], "left")
+        renamed = labels.withColumnRenamed("label", "new_label").withColumnRenamed("node", column)
+        joined = lookup(rows, renamed, [column], "left", weight)
         rows = joined.withColumn(column, F.coalesce("new_label", column)).select(rows.columns)
     return rows
 
@@ -31,11 +38,16 @@ def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
 def follow(labels: DataFrame, steps: Sequence[DataFrame]) -> DataFrame:
     """The labels after successive relabellings, each of which covers all nodes that the later ones name.
 
-    Later steps are smaller, so they are combined first.
+    Small steps are applied in a single pass. Otherwise the later steps, which are smaller, are combined first.
     """
+    steps = [step.select("node", "label") for step in steps]
     if not steps:
         return labels
-    return materialize(relabel(labels, follow(steps[0], steps[1:]), "label"))
+    if not all(map(fits_broadcast, steps)):
+        steps = [follow(steps[0], steps[1:])]
+    for step in steps:
+        labels = relabel(labels, step, "label")
+    return materialize(labels)
 
 
 def name_groups(labels: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.workspace import planned_bytes
+from gleanery.workspace import n_cores, planned_bytes
 
 # A key is hot if it owns at least one in this many rows, so there are never more hot keys than this.
 MAX_HOT_KEYS = 1000
@@ -53,7 +53,7 @@ def salted_join(
     """
     if not hot:
         return rows.join(table, list(on), how)
-    n_salts = min(MAX_HOT_KEYS, 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    n_salts = min(MAX_HOT_KEYS, 4 * n_cores(rows.sparkSession))
     is_hot = F.expr(f"xxhash64({', '.join(on)}) IN ({', '.join(f'{key_hash}L' for key_hash in hot)})")
     salt = F.when(is_hot, F.pmod(F.hash(F.xxhash64(*rows.columns)), F.lit(n_salts))).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))

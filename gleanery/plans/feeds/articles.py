@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.products import decimal_price, feed_brand
 from gleanery.sinks.reports import write_metrics
-from gleanery.sources.feeds import BRAND_COLUMN, Feeds, field, read_feeds, stored_feeds
+from gleanery.sources.feeds import Feeds, read_feeds, stored_feeds
 from gleanery.workspace import materialize, materialize_measured, output_folder
 
 
 def summarise_feeds(feeds: Feeds) -> DataFrame:
     """Each feed's columns, its number of records, and how many of them are short, long or without a brand."""
-    surplus = F.size("fields") - F.size("columns")
+    surplus = F.col("n_surplus")
     counts = (
         feeds.records()
         .groupBy("feed")
@@ -19,7 +19,7 @@ def summarise_feeds(feeds: Feeds) -> DataFrame:
             F.count("*").alias("n_records"),
             F.count_if(surplus < 0).alias("n_short"),
             F.count_if(surplus > 0).alias("n_long"),
-            F.count_if(field(BRAND_COLUMN).isNull()).alias("n_no_brand"),
+            F.count_if(F.isnull("brand")).alias("n_no_brand"),
         )
     )
     headers = feeds.layout_rows().select("feed", F.array_join("columns", ",").alias("column_names"))
@@ -28,16 +28,13 @@ def summarise_feeds(feeds: Feeds) -> DataFrame:
 
 def typed_articles(feeds: Feeds) -> DataFrame:
     """Every record under common column names. What a feed lacks, and a number that cannot be read, is null."""
-    stock = field("Bestand")
-    return feeds.records().select(
-        *feeds.lines.drop("line").columns,
-        field("Artikelnummer").alias("article_no"),
-        field("EAN").alias("ean"),
-        feed_brand(field(BRAND_COLUMN)).alias("brand"),
-        field("Bezeichnung").alias("title"),
-        decimal_price(field("Preis")).alias("price"),
-        F.when(stock.rlike(r"^[0-9]{1,9}\z"), stock).cast("int").alias("stock"),
-    )
+    stock = F.col("stock")
+    typed = {
+        "brand": feed_brand(F.col("brand")),
+        "price": decimal_price(F.col("price")),
+        "stock": F.when(stock.rlike(r"^[0-9]{1,9}\z"), stock).cast("int"),
+    }
+    return feeds.records().drop("n_surplus").withColumns(typed)
 
 
 def report_feed_scan(feeds: Feeds, target: str) -> DataFrame:

@@ -7,7 +7,7 @@ from gleanery.functions.products import feed_brand
 from gleanery.functions.text import fingerprint
 from gleanery.operators.baskets import pair_counts, position_pairs
 from gleanery.sinks.reports import require_new_folders, write_csv
-from gleanery.sources.feeds import BRAND_COLUMN, Feeds, field, read_feeds, stored_feeds
+from gleanery.sources.feeds import Feeds, read_feeds, stored_feeds
 from gleanery.workspace import materialize, output_folder
 
 BRAND_FOLDER = "brand"
@@ -16,23 +16,23 @@ MIN_VARIANT_LENGTH = 4
 
 def feeds_per_brand(feeds: Feeds, trim: bool = False) -> DataFrame:
     """How many feeds list each upper-cased brand, most first. Padded spellings stay apart unless ``trim`` is set."""
-    written = feeds.require(BRAND_COLUMN).records().select("feed", field(BRAND_COLUMN).alias("brand"))
+    records = feeds.require("brand").records()
     brand = feed_brand(F.col("brand")) if trim else F.upper("brand")
-    counts = written.groupBy(brand.alias("brand")).agg(F.count_distinct("feed").alias("n_feeds"))
+    counts = records.groupBy(brand.alias("brand")).agg(F.count_distinct("feed").alias("n_feeds"))
     return counts.orderBy(F.desc("n_feeds"), "brand")
 
 
 def write_brand_list(feeds: Feeds, target: str) -> DataFrame:
     """Write the distinct brands of all feeds, in rising order, as CSV to ``target/brand``."""
     require_new_folders(feeds.lines.sparkSession, target, [BRAND_FOLDER])
-    records = feeds.require(BRAND_COLUMN).records()
-    brands = materialize(records.select(feed_brand(field(BRAND_COLUMN)).alias("brand")).distinct())
+    records = feeds.require("brand").records()
+    brands = materialize(records.select(feed_brand(F.col("brand")).alias("brand")).distinct())
     write_csv(brands.orderBy("brand"), f"{target}/{BRAND_FOLDER}")
     return brands
 
 
 def _named_brands(feeds: Feeds) -> DataFrame:
-    return feeds.records().select("feed", feed_brand(field(BRAND_COLUMN)).alias("brand")).where("brand != ''")
+    return feeds.records().select("feed", feed_brand(F.col("brand")).alias("brand")).where("brand != ''")
 
 
 def feed_overlap(feeds: Feeds) -> DataFrame:

@@ -7,7 +7,7 @@ from gleanery.functions.products import shop_brand
 from gleanery.functions.text import WHITE_SPACE, fingerprint
 from gleanery.functions.times import utc_day
 from gleanery.operators.joins import lookup
-from gleanery.sources.feeds import BRAND_COLUMN, Feeds, field, stored_feeds
+from gleanery.sources.feeds import Feeds, stored_feeds
 from gleanery.sources.lines import spread
 from gleanery.sources.news import well_formed_items
 from gleanery.sources.offers import tyre_offers
@@ -17,7 +17,7 @@ from gleanery.workspace import materialize
 
 def coverage(feeds: Feeds, offer_lines: DataFrame) -> DataFrame:
     """Each brand's feeds and records, its shops and offers, and whether it is known on one side only."""
-    listed = feeds.records().select(shop_brand(field(BRAND_COLUMN)).alias("brand"), "feed")
+    listed = feeds.records().select(shop_brand(F.col("brand")).alias("brand"), "feed")
     offered = tyre_offers(offer_lines).select("brand", "shop")
     outlets = (
         listed.unionByName(offered, allowMissingColumns=True)
@@ -41,8 +41,8 @@ def brand_key(text: Column) -> Column:
 
 def daily_buzz(feeds: Feeds, tweets: DataFrame, news_lines: DataFrame) -> DataFrame:
     """Per brand and day, the tweets that tag it and the news items that name it in one or two words of the title."""
-    brands = feeds.records().select(field(BRAND_COLUMN).alias("name")).distinct()
-    brands = materialize(brands.select(brand_key(F.col("name")).alias("brand_key")).distinct()).where("brand_key != ''")
+    brands = feeds.records().select(brand_key(F.col("brand")).alias("brand_key")).distinct()
+    brands = materialize(brands).where("brand_key != ''")
 
     tagged = tweets.select(
         utc_day(F.col("created_ms")).alias("buzz_day"), "tweet_id", F.explode("hashtags.text").alias("name")

@@ -23,7 +23,7 @@ def identity_groups(offers: DataFrame) -> DataFrame:
     coded = materialize(offers.select("line_id", code.alias("node"), F.coalesce(ean, code).alias("other_node")))
 
     codes = coded.groupBy("node").agg(F.min("line_id").alias("first_line"), F.count("*").alias("n_lines"))
-    components = connected_components(both_ways(coded.select("node", "other_node").distinct()))
+    components = connected_components(materialize(both_ways(coded.select("node", "other_node").distinct())))
     codes = materialize(codes.join(components, "node"))
     groups = codes.groupBy("label").agg(F.min("first_line").alias("group_id"), F.sum("n_lines").alias("n_offers"))
     codes = lookup(codes, materialize(groups), ["label"], weight="n_offers")

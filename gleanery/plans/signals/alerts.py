@@ -11,9 +11,10 @@ from gleanery.functions.bands import RATIO, SIGNALS, Bands, has_signal
 from gleanery.functions.times import interval_start
 from gleanery.operators.joins import lookup
 from gleanery.operators.sequences import runs, with_previous
-from gleanery.sources.signals import history_readings, load_bands
+from gleanery.sources.signals import history_readings, load_bands, melt
 from gleanery.sources.tables import load_table
 
+SENSOR = ["machine_id", "signal_no"]
 MIN_OCCURS = 4
 BATCH_SECONDS = 10
 EPISODE_GAP_SECONDS = 30
@@ -34,34 +35,38 @@ class AlertRule:
     min_occurs: int = MIN_OCCURS
 
     @classmethod
-    def load(cls, spark: SparkSession, settings_dir: str, ratio: float = RATIO, min_occurs: int = MIN_OCCURS) -> "AlertRule":
+    def load(
+        cls, spark: SparkSession, settings_dir: str, ratio: float = RATIO, min_occurs: int = MIN_OCCURS
+    ) -> "AlertRule":
         """The rule set by the tables ``signal_refs`` and ``signal_exclusions``."""
-        return cls(load_bands(spark, settings_dir, ratio), load_table(spark, settings_dir, "signal_exclusions"), min_occurs)
+        exclusions = load_table(spark, settings_dir, "signal_exclusions")
+        return cls(load_bands(spark, settings_dir, ratio), exclusions, min_occurs)
+
+    def hits(self, readings: DataFrame) -> DataFrame:
+        """Repeat each reading, with a ``signal_no`` and ``value``, for every hit of a sensor that is not excluded."""
+        return self._not_excluded(melt(readings, "*").where(self.bands.is_hit()))
 
     def with_hit_mask(self, readings: DataFrame) -> DataFrame:
-        """Add the readings' ``hit_mask``."""
+        """Add the readings' ``hit_mask``, for work in which the readings without a hit matter too."""
         return readings.withColumn("hit_mask", self.bands.hit_mask())
 
     def signals_in(self, rows: DataFrame, mask: Column) -> DataFrame:
         """Repeat each row, with a ``signal_no``, for every sensor in its mask that is not excluded."""
         every_signal = F.explode(F.sequence(F.lit(SIGNALS[0]), F.lit(SIGNALS[-1])).cast("array<bigint>"))
-        flagged = rows.where(mask != 0).withColumn("signal_no", every_signal).where(has_signal(mask, F.col("signal_no")))
-        return lookup(flagged, self.exclusions, ["machine_id", "signal_no"], "left_anti")
+        candidates = rows.where(mask != 0).withColumn("signal_no", every_signal)
+        return self._not_excluded(candidates.where(has_signal(mask, F.col("signal_no"))))
 
-    def hits(self, readings: DataFrame) -> DataFrame:
-        """Repeat each reading, with a ``signal_no``, for every hit that counts."""
-        return self.signals_in(self.with_hit_mask(readings), F.col("hit_mask"))
+    def _not_excluded(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self.exclusions, SENSOR, "left_anti")
 
 
 def sensor_alerts(readings: DataFrame, rule: AlertRule) -> DataFrame:
     """The sensors that the rule reports if all readings are one batch, with their kinds of hits and time span."""
-    index = (F.col("signal_no") - 1).cast("int")
-    value = F.get("values", index)
-    too_low = value < F.get(F.lit([rule.bands.limits(signal_no)[0] for signal_no in SIGNALS]), index)
-    alerts = rule.hits(readings).groupBy("machine_id", "signal_no")
+    too_low = rule.bands.is_low()
+    alerts = rule.hits(readings).groupBy(SENSOR)
     return alerts.agg(
         F.count("*").alias("n_hits"),
-        F.count_if(value.isNull()).alias("n_empty"),
+        F.count_if(F.isnull("value")).alias("n_empty"),
         F.count_if(too_low).alias("n_low"),
         F.count_if(~too_low).alias("n_high"),
         F.min("read_at").alias("first_at"),
@@ -82,7 +87,7 @@ def fault_episodes(readings: DataFrame, rule: AlertRule, gap_seconds: int = EPIS
     before = F.col("previous")[0]
     is_recent = F.col("read_at") - before["read_at"] <= F.make_dt_interval(secs=F.lit(gap_seconds))
     goes_on = F.coalesce(is_recent & has_signal(before["hit_mask"], F.col("signal_no")), F.lit(False))
-    episodes = runs(rule.signals_in(masks, F.col("hit_mask")), ["machine_id", "signal_no"], "read_at", block, ~goes_on)
+    episodes = runs(rule.signals_in(masks, F.col("hit_mask")), SENSOR, "read_at", block, ~goes_on)
     return episodes.withColumnRenamed("n_rows", "n_hits").where(F.col("n_hits") > rule.min_occurs)
 
 
@@ -96,14 +101,13 @@ def backtest(
 
     All settings share one scan and one shuffle of the hits.
     """
-    masks = {f"mask_{pct}": replace(rule.bands, ratio=pct / 100).hit_mask() for pct in ratio_pcts}
-    batch = interval_start(F.col("read_at"), BATCH_SECONDS)
-    flagged = readings.where("read_at IS NOT NULL").withColumns({"batch": batch, **masks})
+    bands = {pct: replace(rule.bands, ratio=pct / 100) for pct in ratio_pcts}
     # A hit of any band is also one of the narrowest.
     tallies = (
-        rule.signals_in(flagged, F.col(f"mask_{min(ratio_pcts)}"))
-        .groupBy("machine_id", "signal_no", "batch")
-        .agg(*(F.expr(f"sum(bit_get(mask_{pct}, int(signal_no - 1))) AS hits_{pct}") for pct in ratio_pcts))
+        replace(rule, bands=bands[min(ratio_pcts)])
+        .hits(readings.where("read_at IS NOT NULL"))
+        .groupBy(*SENSOR, interval_start(F.col("read_at"), BATCH_SECONDS))
+        .agg(*(F.count_if(bands[pct].is_hit()).alias(f"hits_{pct}") for pct in ratio_pcts))
     )
     settings = list(product(ratio_pcts, minimums))
     machines = tallies.groupBy("machine_id").agg(

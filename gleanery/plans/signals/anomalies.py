@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.bands import N_SIGNALS, Bands, all_finite
 from gleanery.functions.numbers import double_sql
-from gleanery.plans.signals.readings import melt
-from gleanery.sources.signals import history_readings, live_readings, load_bands
+from gleanery.sources.signals import history_readings, live_readings, load_bands, melt
 from gleanery.workspace import output_folder
 
 # Signals count as linearly dependent if their correlation matrix has an eigenvalue below this.
@@ -34,7 +33,7 @@ class AnomalyModel:
 
 def train_anomaly_model(history: DataFrame, bands: Bands, path: str) -> None:
     """Save the mean and sample covariance of the complete, in-band readings, as one Parquet row per signal."""
-    healthy = history.where(all_finite() & (bands.hit_mask() == 0))
+    healthy = history.where(bands.all_inside())
     covariances = ", ".join(f"covar_samp(value, values[{index}])" for index in range(N_SIGNALS))
     melt(healthy, "values").groupBy("signal_no").agg(
         F.count("*").alias("n"),
@@ -62,7 +61,11 @@ def score_readings(readings: DataFrame, model: AnomalyModel | None) -> DataFrame
     complete = readings.where(all_finite())
     if model is None:
         return complete.select("line_id", "machine_id", F.lit(None).cast("double").alias("score"))
-    deviations = (f"values[{index}] - {double_sql(mean)} AS deviation_{index}" for index, mean in enumerate(model.mean))
+    # No value is null here. Saying so spares the generated code a null check in each of its 190 products.
+    deviations = (
+        f"coalesce(get(values, {index}), 0D) - {double_sql(mean)} AS deviation_{index}"
+        for index, mean in enumerate(model.mean)
+    )
     centred = complete.selectExpr("line_id", "machine_id", *deviations)
     return centred.select("line_id", "machine_id", model.squared_distance().alias("score"))
 

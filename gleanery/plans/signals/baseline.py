@@ -7,12 +7,10 @@ from gleanery.functions.bands import RATIO, is_outside
 from gleanery.functions.numbers import is_finite
 from gleanery.operators.joins import lookup
 from gleanery.operators.medians import exact_medians
-from gleanery.plans.signals.readings import melt
-from gleanery.sources.signals import history_readings, live_readings
+from gleanery.plans.signals.alerts import SENSOR
+from gleanery.sources.signals import history_readings, live_readings, melt
 from gleanery.workspace import materialize, output_folder
 
-SENSOR = ["machine_id", "signal_no"]
-
 
 def learn_nominal_values(history: DataFrame) -> DataFrame:
     """Each sensor's ``ref_value``, the median of its ``n_train`` finite values, which faults hardly move."""

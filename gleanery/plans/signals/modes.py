@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.bands import N_SIGNALS, SIGNALS, Bands, all_finite
-from gleanery.functions.numbers import double_sql
+from gleanery.functions.bands import N_SIGNALS, SIGNALS, Bands
+from gleanery.functions.numbers import double_array
 from gleanery.sources.signals import live_readings, load_bands
 from gleanery.workspace import materialize_counted, run_together
 
@@ -25,9 +25,9 @@ def operating_modes(readings: DataFrame, bands: Bands, n_modes: int = N_MODES) -
     Values are taken relative to their nominal values, so that large signals do not outweigh small ones.
     """
     nominal = [bands.nominal.get(signal_no, 0.0) for signal_no in SIGNALS]
-    relative = ", ".join(f"try_divide(values[{index}], {double_sql(value)})" for index, value in enumerate(nominal))
-    healthy = readings.where(F.lit(all(nominal)) & all_finite() & (bands.hit_mask() == 0))
-    points, n_points = materialize_counted(healthy.selectExpr("line_id", "machine_id", f"array({relative}) AS point"))
+    relative = F.zip_with("values", double_array(nominal), lambda value, ref: F.try_divide(value, ref))
+    healthy = readings.where(F.lit(all(nominal)) & bands.all_inside())
+    points, n_points = materialize_counted(healthy.select("line_id", "machine_id", relative.alias("point")))
     if not n_points:
         return points.selectExpr("line_id", "machine_id", "1 AS mode_no", "0D AS sq_distance")
 

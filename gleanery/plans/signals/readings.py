@@ -1,20 +1,13 @@
 """Sensor lines in long form, and the lines that cannot be read."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.sinks.quarantine import write_quarantine
-from gleanery.sources.signals import invalid_lines, live_readings
+from gleanery.sources.signals import invalid_lines, live_readings, melt
 from gleanery.sources.tables import load_table
 from gleanery.workspace import output_folder
 
 
-def melt(readings: DataFrame, *kept: Column | str) -> DataFrame:
-    """The ``kept`` columns, ``signal_no`` and ``value`` for each of a reading's ``values``."""
-    melted = readings.select(*kept, F.posexplode("values").alias("signal_no", "value"))
-    return melted.withColumn("signal_no", F.col("signal_no").cast("bigint") + 1)
-
-
 def signal_melt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each valid sensor line into one row per signal."""
     melted = melt(live_readings(spark, data_dir), "line_id", "machine_id", "date_time")

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.bands import N_SIGNALS, SIGNALS
 from gleanery.functions.times import SECONDS_PER_HOUR, interval_start
-from gleanery.plans.signals.readings import melt
-from gleanery.sources.signals import history_readings
+from gleanery.sources.signals import history_readings, melt
 
 # A quantile's rank is off by at most the number of values divided by this.
 QUANTILE_ACCURACY = 2000

@@ -67,7 +67,8 @@ def dominant_words(tweets: DataFrame, one_in: int = 1000, min_length: int = 3) -
     words = (
         tweets.select("tweet_id", "text")
         .distinct()
-        .select(F.explode(tweet_words(F.col("text"), min_length)).alias("word"))
+        .select(F.explode(tweet_words(F.col("text"))).alias("word"))
+        .where(F.length("word") >= min_length)
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
     )
     counters = 10 * one_in

@@ -77,6 +77,13 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return self._read(self._snapshot.files)
 
+    def absent(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key is not stored."""
+        if not self.version:
+            return rows
+        rows, in_range = self._stage(rows)
+        return self._join(rows, self.read().where(in_range), "left_anti")
+
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows without looking at the stored ones."""
         self._commit(rows, [], notes)
@@ -87,10 +94,7 @@ class Table:
 
     def insert_new(self, rows: DataFrame, **notes: Any) -> None:
         """Add the rows whose key is not stored yet."""
-        if self.version:
-            rows, in_range = self._stage(rows)
-            rows = self._join(rows, self.read().where(in_range), "left_anti")
-        self.append(rows, **notes)
+        self.append(self.absent(rows), **notes)
 
     def upsert(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None, **notes: Any) -> None:
         """Insert or update one row per key.

@@ -5,26 +5,39 @@ therefore read as lines, in one scan, and each line is split by the layout of it
 """
 
 import csv
-from collections.abc import Mapping
+from collections.abc import Mapping, Sized
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.records import csv_fields, csv_value
+from gleanery.functions.records import csv_fields
 from gleanery.functions.text import is_blank
-from gleanery.sources.lines import read_lines, with_parsed
+from gleanery.sources.lines import read_lines, spread, with_parsed
 from gleanery.sources.tables import load_table
 
-BRAND_COLUMN = "Hersteller"
+# Our column -> its name in the suppliers' headers.
+HEADER_NAMES = {
+    "article_no": "Artikelnummer",
+    "ean": "EAN",
+    "brand": "Hersteller",
+    "title": "Bezeichnung",
+    "price": "Preis",
+    "stock": "Bestand",
+}
 USUAL_SEPARATORS = ";|\t,"
 
 # Layouts are settings, and every task gets all of them.
 MAX_FEEDS = 10_000
 
 
+def _check_number(feeds: Sized) -> None:
+    if len(feeds) > MAX_FEEDS:
+        raise ValueError(f"one run takes at most {MAX_FEEDS} feeds")
+
+
 @dataclass(frozen=True)
 class Layout:
     """How one feed's lines are to be read."""
@@ -48,16 +61,16 @@ class Feeds:
     lines: DataFrame
 
     def __post_init__(self):
-        if len(self.layouts) > MAX_FEEDS:
-            raise ValueError(f"one run takes at most {MAX_FEEDS} feeds")
+        _check_number(self.layouts)
         if len({layout.feed for layout in self.layouts}) < len(self.layouts):
             raise ValueError("each feed needs a name of its own")
 
     def require(self, column: str) -> "Feeds":
-        """Fail unless every header has the column."""
-        lacking = [layout.feed for layout in self.layouts if column not in layout.columns]
+        """Fail unless every header has one of our columns."""
+        name = HEADER_NAMES[column]
+        lacking = [layout.feed for layout in self.layouts if name not in layout.columns]
         if lacking:
-            raise ValueError(f"no column {column} in the header of {', '.join(lacking)}")
+            raise ValueError(f"no column {name} in the header of {', '.join(lacking)}")
         return self
 
     def layout_rows(self) -> DataFrame:
@@ -67,17 +80,23 @@ class Feeds:
         return self.lines.sparkSession.createDataFrame(table)
 
     def records(self) -> DataFrame:
-        """The non-blank lines of known feeds, split into ``fields`` that `field` can pick from."""
+        """The non-blank lines of known feeds, with the text under each of the `HEADER_NAMES`.
+
+        A text is null if it is empty, cut off, or not in that feed. ``n_surplus`` is the number of fields
+        beyond those of the header, negative for a short record.
+        """
         fields = F.lit(None).cast("array<string>")
         for separator in sorted({layout.separator for layout in self.layouts}):
             fields = F.when(F.col("separator") == separator, csv_fields(F.col("line"), separator)).otherwise(fields)
-        lines = self.lines.where(~is_blank(F.col("line"))).join(F.broadcast(self.layout_rows()), "feed")
-        return with_parsed(lines, "fields", fields)
-
-
-def field(column: str) -> Column:
-    """A record's value under a header name; null if it is empty, cut off, or not in that feed."""
-    return csv_value(F.get("fields", (F.array_position("columns", column) - 1).cast("int")))
+        lines = spread(self.lines).where(~is_blank(F.col("line"))).join(F.broadcast(self.layout_rows()), "feed")
+        texts = (
+            f"nullif(get(fields, int(array_position(columns, '{name}')) - 1), '') AS {column}"
+            for column, name in HEADER_NAMES.items()
+        )
+        origin = self.lines.drop("line").columns
+        return with_parsed(lines, "fields", fields).selectExpr(
+            *origin, *texts, "size(fields) - size(columns) AS n_surplus"
+        )
 
 
 def stored_feeds(spark: SparkSession, data_dir: str) -> Feeds:
@@ -93,8 +112,10 @@ def read_feeds(spark: SparkSession, source: str, separators: Mapping[str, str] |
     ``separators`` names the separator of any feed whose header would suggest the wrong one.
     """
     files = read_lines(spark, source)
+    paths = sorted(map(unquote, files.inputFiles()))
+    _check_number(paths)
     headers, layouts = [], []
-    for path in sorted(map(unquote, files.inputFiles())):
+    for path in paths:
         feed = path.rsplit("/", 1)[1].split(".")[0]
         for first in spark.read.text(path).take(1):
             headers.append(f"{feed}/{first.value}")

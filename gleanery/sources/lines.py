@@ -3,15 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.workspace import n_cores, planned_bytes
+
+# About as much compressed text as one task should have to parse.
+TASK_BYTES = 32 << 20
+
 
 def read_lines(spark: SparkSession, source: str | list[str]) -> DataFrame:
-    """``file_path`` and ``line`` for each line of the plain or gzip files that a path or pattern names."""
-    return _with_paths(spark.read.text(source))
+    """``file_path`` and ``line`` for each line of the plain or gzip files that a path or pattern names.
+
+    A gzip file cannot be split. One task unpacks a large one, and its lines are then dealt out to all cores.
+    Filters on file metadata are applied to the listing, so no file is read twice.
+    """
+    text = spark.read.text(source)
+    too_large = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > TASK_BYTES)
+    return _with_paths(text.where(~too_large)).union(_with_paths(text.where(too_large)).repartition(n_cores(spark)))
 
 
 def stream_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Like `read_lines`, as a stream that takes in new files as they appear."""
-    return _with_paths(spark.readStream.text(source))
+    """Like `read_lines`, as a stream of new files. A micro-batch is often one file, so it is always dealt out."""
+    reader = spark.readStream.option("maxBytesPerTrigger", n_cores(spark) * TASK_BYTES)
+    return _with_paths(reader.text(source)).repartition(n_cores(spark))
 
 
 def _with_paths(text: DataFrame) -> DataFrame:
@@ -26,15 +38,14 @@ def day_of_path(path: Column) -> Column:
     return F.replace(day, F.lit("/"), F.lit("-")).try_cast("date")
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Deal lines out to all cores if the scan would leave most of them idle, as a few gzip files do.
+def has_few_splits(stored: DataFrame) -> bool:
+    """Whether stored rows are so few that their scan may leave cores idle, and a shuffle of them costs little."""
+    return planned_bytes(stored) < n_cores(stored.sparkSession) * TASK_BYTES
 
-    An input with enough splits is not shuffled.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.isStreaming or lines.rdd.getNumPartitions() > cores:
-        return lines
-    return lines.repartition(cores)
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores ahead of costly work per row. Large inputs and streams pass unchanged."""
+    return rows.repartition(n_cores(rows.sparkSession)) if not rows.isStreaming and has_few_splits(rows) else rows
 
 
 def with_parsed(lines: DataFrame, name: str, parsed: Column) -> DataFrame:

@@ -9,13 +9,14 @@ from gleanery.sources.lines import spread, stream_lines, with_parsed
 from gleanery.sources.tables import load_table
 
 N_FIELDS = 2 + N_SIGNALS
-MACHINE_PATTERN = "[0-9]{1,18}"
-VALUE_PATTERN = r"(?:NaN|[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)?"
+MACHINE_PATTERN = r"\d{1,18}"
+VALUE_PATTERN = r"(?:[+-]?+\d++(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|NaN)?+"
 
 
 def is_valid_line(line: Column) -> Column:
     """Whether a line has an integer machine, any clock text, and 19 values that are empty, NaN or a number."""
-    return line.rlike(rf"^{MACHINE_PATTERN},[^,]*+(?:,{VALUE_PATTERN}){{{N_SIGNALS}}}(?:,|\z)")
+    fields = ",".join([MACHINE_PATTERN, "[^,]*+", *[VALUE_PATTERN] * N_SIGNALS])
+    return line.rlike(rf"^{fields}(?:,|\z)")
 
 
 def valid_readings(lines: DataFrame) -> DataFrame:
@@ -23,8 +24,8 @@ def valid_readings(lines: DataFrame) -> DataFrame:
 
     An empty value is null.
     """
-    split = spread(lines).where(is_valid_line(F.col("line"))).withColumn("fields", F.split("line", ","))
-    readings = split.select(
+    split = with_parsed(spread(lines), "fields", F.when(is_valid_line(F.col("line")), F.split("line", ",")))
+    readings = split.where("fields IS NOT NULL").select(
         *lines.columns,
         F.get("fields", 0).try_cast("bigint").alias("machine_id"),
         F.get("fields", 1).alias("date_time"),
@@ -54,6 +55,12 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def melt(readings: DataFrame, *kept: Column | str) -> DataFrame:
+    """The ``kept`` columns, ``signal_no`` and ``value`` for each of a reading's ``values``."""
+    melted = readings.select(*kept, F.posexplode("values").alias("signal_no", "value"))
+    return melted.withColumn("signal_no", F.col("signal_no").cast("bigint") + 1)
+
+
 def history_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """``machine_id``, ``read_at`` and ``values`` of the stored readings."""
     values = F.array(*(f"signal_{signal_no}" for signal_no in SIGNALS))

@@ -1,17 +1,19 @@
 """Alerts for sensors with too many hits within ten seconds, by time of arrival or by the machine's clock."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.functions.bands import RATIO
+from gleanery.functions.text import fingerprint
 from gleanery.functions.times import from_instant, to_instant
-from gleanery.plans.signals.alerts import BATCH_SECONDS, MIN_OCCURS, AlertRule
+from gleanery.plans.signals.alerts import BATCH_SECONDS, MIN_OCCURS, SENSOR, AlertRule
 from gleanery.sinks.quarantine import QUARANTINE
 from gleanery.sinks.table import Table
+from gleanery.sources.lines import with_parsed
 from gleanery.sources.signals import invalid_lines, is_valid_line, stream_signal_lines, valid_readings
 from gleanery.sources.tables import load_table
-from gleanery.streaming.replay import replay
+from gleanery.streaming.backfill import backfill_in_order
 from gleanery.streaming.runtime import append_to_folder, for_each_batch, lacks_batch, open_aggregates, run_until_stopped
 from gleanery.workspace import output_folder
 
@@ -34,14 +36,14 @@ def start_alerts(lines: DataFrame, rule: AlertRule, target: str, every_seconds:
     An alert is added to the `alert_table` as soon as it has enough hits. If a later micro-batch brings more of
     the same ten seconds, that row is completed and not repeated. Invalid lines go to ``target/quarantine``.
     """
-    timed = lines.withColumn("time", to_instant(F.col("received_at"))).withWatermark("time", f"{TOLERANCE_MINUTES} minutes")
+    timed = lines.withColumn("time", to_instant(F.col("received_at")))
     hit = F.concat("date_time", F.lit("="), F.element_at("texts", F.col("signal_no").cast("int")))
     alerts = (
-        rule.hits(valid_readings(timed))
-        .groupBy(F.window("time", f"{BATCH_SECONDS} seconds"), "machine_id", "signal_no")
+        rule.hits(valid_readings(timed.withWatermark("time", f"{TOLERANCE_MINUTES} minutes")))
+        .groupBy(F.window("time", f"{BATCH_SECONDS} seconds"), *SENSOR)
         .agg(F.count("*").alias("n_hits"), F.array_join(F.sort_array(F.collect_list(hit)), ";").alias("history"))
         .where(F.col("n_hits") > rule.min_occurs)
-        .select(from_instant(F.col("window.start")).alias("batch_start"), "machine_id", "signal_no", "n_hits", "history")
+        .select(from_instant(F.col("window.start")).alias("batch_start"), *SENSOR, "n_hits", "history")
     )
     table = alert_table(lines.sparkSession, target)
 
@@ -55,55 +57,58 @@ def start_alerts(lines: DataFrame, rule: AlertRule, target: str, every_seconds:
     ]
 
 
-def _clock() -> Column:
-    return F.regexp_extract("line", _CLOCK_PATTERN, 1).try_cast("timestamp_ntz")
+def _with_clock(lines: DataFrame) -> DataFrame:
+    """Add the machine's ``clock``, and a ``reason`` if the line cannot be placed by it."""
+    clock = F.regexp_extract("line", _CLOCK_PATTERN, 1).try_cast("timestamp_ntz")
+    delay, tolerance = F.col("received_at") - F.col("clock"), F.make_dt_interval(mins=F.lit(TOLERANCE_MINUTES))
+    reason = F.when(delay.isNull(), "undated").when(delay > tolerance, "late").when(delay < -tolerance, "early")
+    return with_parsed(lines, "clock", clock).withColumn("reason", reason)
 
 
-def _clock_fault() -> Column:
-    """Why a line cannot be placed by its machine's clock, or null."""
-    delay, tolerance = F.col("received_at") - _clock(), F.make_dt_interval(mins=F.lit(TOLERANCE_MINUTES))
+def _window_alerts(distinct_hits: DataFrame, rule: AlertRule) -> DataFrame:
     return (
-        F.when(~is_valid_line(F.col("line")), "invalid")
-        .when(F.abs(delay) <= tolerance, None)
-        .when(delay > tolerance, "late")
-        .when(delay < -tolerance, "early")
-        .otherwise("undated")
+        distinct_hits.groupBy("window", *SENSOR)
+        .agg(F.count("*").alias("n_hits"))
+        .where(F.col("n_hits") > rule.min_occurs)
+        .select(from_instant(F.col("window.start")).alias("window_start"), *SENSOR, "n_hits")
     )
 
 
-def _window_alerts(counts: DataFrame, rule: AlertRule) -> DataFrame:
-    alerts = counts.where(F.col("count") > rule.min_occurs)
-    return alerts.select(
-        from_instant(F.col("window.start")).alias("window_start"), "machine_id", "signal_no", F.col("count").alias("n_hits")
-    )
+def clock_alert_table(spark: SparkSession, target: str) -> Table:
+    """The alerts of the windows that `start_clock_alerts` has closed."""
+    return Table(spark, f"{target}/{CLOCK_ALERTS}")
 
 
 def start_clock_alerts(lines: DataFrame, rule: AlertRule, target: str) -> list[StreamingQuery]:
     """Apply the rule to each ten seconds of the machines' own clocks, counting a resent line once.
 
-    A window's alerts are appended to ``target/clock_alerts`` when no acceptable line can reach it any more.
+    A window's alerts are appended to the `clock_alert_table` when no acceptable line can reach it any more.
     Lines that are invalid, undated, or too far from their arrival go to ``target/quarantine``.
     """
     # One clock may run ahead by the whole tolerance while the next lags by as much.
     timed = (
-        lines.where(_clock_fault().isNull())
-        .withColumn("time", to_instant(_clock()))
+        _with_clock(lines)
+        .where("reason IS NULL")
+        .withColumn("time", to_instant(F.col("clock")))
         .withWatermark("time", f"{2 * TOLERANCE_MINUTES} minutes 1 second")
     )
-    flagged = rule.with_hit_mask(valid_readings(timed)).where("hit_mask != 0")
-    once = flagged.select("time", "line", "machine_id", "hit_mask").dropDuplicates(["time", "line"])
-    hits = rule.signals_in(once, F.col("hit_mask"))
-    counts = hits.groupBy(F.window("time", f"{BATCH_SECONDS} seconds"), "machine_id", "signal_no").count()
-    return [
-        append_to_folder(_window_alerts(counts, rule), target, CLOCK_ALERTS),
-        append_to_folder(lines.withColumn("reason", _clock_fault()).where("reason IS NOT NULL"), target, QUARANTINE),
-    ]
+    window, line = F.window("time", f"{BATCH_SECONDS} seconds"), fingerprint("line").alias("line")
+    distinct_hits = rule.hits(valid_readings(timed)).groupBy(window, *SENSOR, line).agg(F.count("*").alias("copies"))
+    table = clock_alert_table(lines.sparkSession, target)
+
+    def store(closed: DataFrame, batch_id: int) -> None:
+        if lacks_batch(table, batch_id):
+            table.append(_window_alerts(closed, rule), batch_id=batch_id)
+
+    reason = F.when(is_valid_line(F.col("line")), F.col("reason")).otherwise("invalid")
+    rejects = _with_clock(lines).select(*lines.columns, reason.alias("reason")).where("reason IS NOT NULL")
+    return [for_each_batch(distinct_hits, store, target, CLOCK_ALERTS), append_to_folder(rejects, target, QUARANTINE)]
 
 
 def read_clock_alerts(spark: SparkSession, rule: AlertRule, target: str) -> DataFrame:
-    """The alerts of `start_clock_alerts` so far, with those of windows that are still open."""
-    still_open = open_aggregates(spark, target, CLOCK_ALERTS).select("key.*", "value.count")
-    return spark.read.parquet(f"{target}/{CLOCK_ALERTS}").unionByName(_window_alerts(still_open, rule))
+    """The alerts of a stopped `start_clock_alerts`, with those of the windows that were still open."""
+    still_open = open_aggregates(spark, target, CLOCK_ALERTS).select("key.*")
+    return clock_alert_table(spark, target).read().unionByName(_window_alerts(still_open, rule))
 
 
 def run_signal_alerts(
@@ -117,12 +122,14 @@ def run_signal_alerts(
 def signal_alert_stream_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the stored sensor lines and raise alerts by time of arrival."""
     rule, target = AlertRule.load(spark, data_dir), output_folder(spark, target)
-    replay(load_table(spark, data_dir, "signal_lines"), "received_at", lambda lines: start_alerts(lines, rule, target))
+    stored = load_table(spark, data_dir, "signal_lines")
+    backfill_in_order(stored, "received_at", target, lambda lines: start_alerts(lines, rule, target))
     return alert_table(spark, target).read()
 
 
 def signal_alerts_event_time(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the stored sensor lines and raise alerts by the machines' own clocks."""
     rule, target = AlertRule.load(spark, data_dir), output_folder(spark, target)
-    replay(load_table(spark, data_dir, "signal_lines"), "received_at", lambda lines: start_clock_alerts(lines, rule, target))
+    stored = load_table(spark, data_dir, "signal_lines")
+    backfill_in_order(stored, "received_at", target, lambda lines: start_clock_alerts(lines, rule, target))
     return read_clock_alerts(spark, rule, target)

@@ -1,7 +1,7 @@
 """Hashtag counts that stay current as captures arrive.
 
-The stream's state only remembers what has been counted. The counts themselves are in tables, to which
-each micro-batch adds its own.
+The same tweet is often captured again, so each job first picks out what it has not counted yet. The counts
+themselves are in tables, to which each micro-batch adds its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +14,9 @@ from gleanery.plans.tweets.hashtag_reports import MIN_COUNT, hashtag_pairs
 from gleanery.sinks.table import Table
 from gleanery.sources.tables import load_table
 from gleanery.sources.tweets import hashtag_uses
-from gleanery.streaming.replay import replay
+from gleanery.streaming.backfill import backfill, backfill_in_order
 from gleanery.streaming.runtime import append_to_folder, for_each_batch, lacks_batch
-from gleanery.workspace import output_folder
+from gleanery.workspace import materialize, output_folder
 
 MAX_DAYS_LATE = 2
 
@@ -36,15 +36,22 @@ def _add_counts(table: Table, counts: DataFrame, column: str, batch_id: int) ->
         table.upsert(counts, lambda both: both.groupBy(table.key).agg(F.sum(column).alias(column)), batch_id=batch_id)
 
 
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    """In update mode, each distinct row once. Unlike ``dropDuplicates``, this merges copies before the shuffle."""
+    arrivals = rows.withColumn("batch_time", F.current_timestamp()).groupBy(rows.columns)
+    return arrivals.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
+
+
 def start_hourly_counts(tweets: DataFrame, target: str) -> list[StreamingQuery]:
     """Keep the `hourly_table` current, counting a tweet once per tag however often it is caught.
 
-    Captures from more than `MAX_DAYS_LATE` after the day of creation go to ``target/late_captures``.
+    Captures must come in the order of ``file_day``. Those from more than `MAX_DAYS_LATE` after the day of
+    creation go to ``target/late_captures``, so the state never holds more than those few days.
     """
     is_late = F.datediff("file_day", utc_day(F.col("created_ms"))) > MAX_DAYS_LATE
     horizon = f"{MAX_DAYS_LATE} days 1 hour"
     uses = hashtag_uses(tweets.where(~is_late), hour_instant(F.col("created_ms")).alias("hour"), "tweet_id")
-    first_uses = uses.withWatermark("hour", horizon).dropDuplicates()
+    first_uses = _first_arrivals(uses.withWatermark("hour", horizon))
 
     # A stream follows the earliest of its watermarks. This branch yields no rows, but holds the watermark to the
     # file days, so that one tweet dated in the far future cannot make all later ones look late.
@@ -53,39 +60,45 @@ def start_hourly_counts(tweets: DataFrame, target: str) -> list[StreamingQuery]:
     table = hourly_table(tweets.sparkSession, target)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        hourly = batch.dropna().groupBy(from_instant(F.col("hour")).alias("hour_start"), "tag")
-        _add_counts(table, hourly.agg(F.count("*").alias("n_tweets")), "n_tweets", batch_id)
+        _add_counts(table, batch.dropna().groupBy(table.key).agg(F.count("*").alias("n_tweets")), "n_tweets", batch_id)
 
+    counted = first_uses.select(from_instant(F.col("hour")).alias("hour_start"), "tag")
     return [
-        for_each_batch(first_uses, count, target, "hourly_hashtags"),
+        for_each_batch(counted, count, target, "hourly_hashtags", "update"),
         append_to_folder(tweets.where(is_late), target, "late_captures"),
     ]
 
 
 def start_pair_counts(tweets: DataFrame, target: str) -> list[StreamingQuery]:
-    """Keep the `pair_table` current, counting each tweet id and hashtag list once.
+    """Keep the `pair_table` current, counting each tweet id and hashtag list once, in whatever order they come.
 
-    No capture is too late, so the state keeps an id and a digest for every list with a pair in it.
+    No capture is too late, so stream state would grow without end. The counted lists are noted in a table
+    instead. Ids rise with time, so a micro-batch reads only the part of it that its own ids span.
     """
-    lists = tweets.where(F.size("hashtags") >= 2).select("tweet_id", "hashtags", fingerprint("hashtags").alias("digest"))
-    table = pair_table(tweets.sparkSession, target)
+    spark = tweets.sparkSession
+    pairs = pair_table(spark, target)
+    counted = Table(spark, f"{target}/counted_lists", key=["tweet_id", "digest"])
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        _add_counts(table, hashtag_pairs(batch, min_count=1), "n", batch_id)
+        new = materialize(counted.absent(batch.distinct().withColumn("digest", fingerprint("hashtags"))))
+        # Pairs go first: a batch that comes again must still find its lists uncounted.
+        _add_counts(pairs, hashtag_pairs(new, min_count=1), "n", batch_id)
+        counted.append(new.select(counted.key))
 
-    return [for_each_batch(lists.dropDuplicates(["tweet_id", "digest"]).select("hashtags"), count, target, "hashtag_pairs")]
+    lists = tweets.where(F.size("hashtags") >= 2).select("tweet_id", "hashtags")
+    return [for_each_batch(lists, count, target, "hashtag_pairs")]
 
 
 def hashtag_hourly_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the archive by file day and keep hourly hashtag counts."""
     target = output_folder(spark, target)
-    replay(load_table(spark, data_dir, "tweets"), "file_day", lambda tweets: start_hourly_counts(tweets, target))
+    tweets = load_table(spark, data_dir, "tweets").select("search_name", "file_day", "tweet_id", "created_ms", "hashtags")
+    backfill_in_order(tweets, "file_day", target, lambda captures: start_hourly_counts(captures, target))
     return hourly_table(spark, target).read()
 
 
 def related_hashtags_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the archive by file day and keep the counts of hashtags used together."""
+    """Stream the archive's files and keep the counts of hashtags used together."""
     target = output_folder(spark, target)
-    lists = load_table(spark, data_dir, "tweets").select("tweet_id", "hashtags", "file_day")
-    replay(lists, "file_day", lambda tweets: start_pair_counts(tweets, target))
+    backfill(spark, data_dir, "tweets", lambda captures: start_pair_counts(captures, target))
     return pair_table(spark, target).read().where(F.col("n") >= MIN_COUNT)

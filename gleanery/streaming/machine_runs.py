@@ -9,7 +9,7 @@ from gleanery.functions.times import to_instant
 from gleanery.sinks.table import Table
 from gleanery.sources.signals import valid_readings
 from gleanery.sources.tables import load_table
-from gleanery.streaming.replay import replay
+from gleanery.streaming.backfill import backfill_in_order
 from gleanery.streaming.runtime import for_each_batch, lacks_batch, open_aggregates
 from gleanery.workspace import output_folder
 
@@ -75,5 +75,6 @@ def read_machine_runs(spark: SparkSession, target: str) -> DataFrame:
 def machine_run_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the stored sensor lines and cut them into each machine's working runs."""
     target = output_folder(spark, target)
-    replay(load_table(spark, data_dir, "signal_lines"), "received_at", lambda lines: start_machine_runs(lines, target))
+    stored = load_table(spark, data_dir, "signal_lines")
+    backfill_in_order(stored, "received_at", target, lambda lines: start_machine_runs(lines, target))
     return read_machine_runs(spark, target)

@@ -11,7 +11,7 @@ from gleanery.sinks.quarantine import extend_quarantine
 from gleanery.sinks.table import Table
 from gleanery.sources.tables import load_table
 from gleanery.sources.tweets import parse_tweets, stream_tweet_lines
-from gleanery.streaming.replay import replay
+from gleanery.streaming.backfill import backfill
 from gleanery.streaming.runtime import for_each_batch, run_until_stopped
 from gleanery.workspace import output_folder, run_together
 
@@ -36,7 +36,7 @@ def seed_profiles(tweets: DataFrame, target: str) -> Table:
     return table
 
 
-def start_profile_updates(lines: DataFrame, target: str) -> list[StreamingQuery]:
+def start_profile_updates(lines: DataFrame, target: str, every_seconds: int = 0) -> list[StreamingQuery]:
     """Upsert the profiles in captured lines into the `profile_table`; other lines go to the quarantine table.
 
     The `RANKING` alone decides, so late captures and repeated batches do no harm.
@@ -53,18 +53,19 @@ def start_profile_updates(lines: DataFrame, target: str) -> list[StreamingQuery]
         )
 
     parsed = parse_tweets(lines).select(*lines.columns, "reason", "tweet_id", "author")
-    return [for_each_batch(parsed.withColumn("line", F.when(rejected, F.col("line"))), update, target, "profiles")]
+    parsed = parsed.withColumn("line", F.when(rejected, F.col("line")))
+    return [for_each_batch(parsed, update, target, "profiles", every_seconds=every_seconds)]
 
 
-def run_profile_updates(spark: SparkSession, source: str, target: str) -> None:
+def run_profile_updates(spark: SparkSession, source: str, target: str, every_seconds: int = 60) -> None:
     """Watch a path pattern for capture files and keep the profile table current, until stopped."""
-    run_until_stopped(start_profile_updates(stream_tweet_lines(spark, source), target))
+    run_until_stopped(start_profile_updates(stream_tweet_lines(spark, source), target, every_seconds))
 
 
 def user_profile_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the stored capture lines into profiles taken from the archive, and tell what that did to each."""
     target = output_folder(spark, target)
     before = seed_profiles(load_table(spark, data_dir, "tweets"), target).read()
-    replay(load_table(spark, data_dir, "tweet_lines"), "file_day", lambda lines: start_profile_updates(lines, target))
+    backfill(spark, data_dir, "tweet_lines", lambda lines: start_profile_updates(lines, target))
     after = with_action(profile_table(spark, target).read(), before, "user_id", RANKING)
     return after.select("user_id", "tweet_id", "screen_name", "location", "followers", "action")

@@ -1,13 +1,13 @@
 """Starting streaming queries whose output is neither lost nor repeated by a restart."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gleanery.sinks.table import Table
-from gleanery.workspace import fresh_folder, temporary_stages
+from gleanery.workspace import fresh_folder, n_cores, temporary_stages
 
 # Used unless the session says otherwise: state on disk rather than on the heap, checkpointed as changes
 # only, and sessions merged before the shuffle so that a busy key does not flood one task.
@@ -21,10 +21,10 @@ STREAM_DEFAULTS = {
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the defaults while a query starts, which is when it copies the session's settings."""
     # Adaptive execution cannot resize the partitions of a stream's state.
-    defaults = STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = {**STREAM_DEFAULTS, **settings, "spark.sql.shuffle.partitions": str(n_cores(spark))}
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])
@@ -39,15 +39,17 @@ def _checkpoint(target: str, name: str) -> str:
     return f"{target}/checkpoints/{name}"
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every_seconds: int) -> StreamingQuery:
-    with _stream_settings(spark):
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every_seconds: int, settings: Mapping[str, str]
+) -> StreamingQuery:
+    with _stream_settings(spark, settings):
         return writer.trigger(processingTime=f"{every_seconds} seconds").start(checkpointLocation=checkpoint)
 
 
 def append_to_folder(rows: DataFrame, target: str, name: str, every_seconds: int = 0) -> StreamingQuery:
     """Append a stream to the Parquet folder ``target/name``."""
     writer = rows.writeStream.format("parquet").option("path", f"{target}/{name}")
-    return _start(rows.sparkSession, writer, _checkpoint(target, name), every_seconds)
+    return _start(rows.sparkSession, writer, _checkpoint(target, name), every_seconds, {})
 
 
 def for_each_batch(
@@ -73,7 +75,10 @@ def for_each_batch(
             if batch_id == 0 or not stored.isEmpty():
                 handle(stored, batch_id)
 
-    return _start(spark, rows.writeStream.outputMode(mode).foreachBatch(on_batch), _checkpoint(target, name), every_seconds)
+    writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch)
+    # In update mode a micro-batch without input could only drop old state, which the next real one does as well.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"} if mode == "update" else {}
+    return _start(spark, writer, _checkpoint(target, name), every_seconds, settings)
 
 
 def lacks_batch(table: Table, batch_id: int) -> bool:
@@ -97,6 +102,12 @@ def running(queries: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]
             query.stop()
 
 
+def catch_up(queries: Iterable[StreamingQuery]) -> None:
+    """Wait until the queries have worked off all input that is there now."""
+    for query in queries:
+        query.processAllAvailable()
+
+
 def run_until_stopped(queries: Iterable[StreamingQuery]) -> None:
     """Wait until one of a job's queries fails or is stopped, and then stop the others."""
     with running(queries) as started:

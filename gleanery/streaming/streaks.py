@@ -17,7 +17,7 @@ from gleanery.plans.signals.alerts import AlertRule
 from gleanery.sinks.table import Table
 from gleanery.sources.signals import valid_readings
 from gleanery.sources.tables import load_table
-from gleanery.streaming.replay import replay
+from gleanery.streaming.backfill import backfill_in_order
 from gleanery.streaming.runtime import for_each_batch, lacks_batch
 from gleanery.workspace import output_folder
 
@@ -72,5 +72,6 @@ def start_streak_alerts(lines: DataFrame, rule: AlertRule, target: str) -> list[
 def signal_streak_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the stored sensor lines and alert once for each fault of five or more hits in a row."""
     rule, target = AlertRule.load(spark, data_dir), output_folder(spark, target)
-    replay(load_table(spark, data_dir, "signal_lines"), "received_at", lambda lines: start_streak_alerts(lines, rule, target))
+    stored = load_table(spark, data_dir, "signal_lines")
+    backfill_in_order(stored, "received_at", target, lambda lines: start_streak_alerts(lines, rule, target))
     return streak_table(spark, target).read()

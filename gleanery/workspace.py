@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import atexit
+import logging
 import re
 import shutil
 import tempfile
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from gleanery.filesystem import FileSystem
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
@@ -59,8 +62,11 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
 
 
 def output_folder(spark: SparkSession, target: str | None) -> str:
-    """The folder the caller asked for, or else a fresh one."""
-    return target or fresh_folder(spark, "output")
+    """The folder the caller asked for, or else a new one in the shared folder, which is logged and kept."""
+    if not target:
+        target = f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+        log.info("writing to %s", target)
+    return target
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -89,6 +95,11 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["n_rows"]
 
 
+def n_cores(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once; ``spark.default.parallelism`` overrides it."""
+    return spark.sparkContext.defaultParallelism
+
+
 def planned_bytes(rows: DataFrame) -> int:
     """The planner's size for ``rows``, which comes from the files' real sizes when they are read from files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
