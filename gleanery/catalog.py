@@ -1,33 +1,33 @@
 """Finding jobs by name.
 
-A *table job* is a public function of ``(spark, data_dir)``. A *file job* is one of ``(spark, source)`` whose
-name starts with ``run_``. Both may take further arguments.
+A *table job* is a public function that needs nothing but ``(spark, data_dir)``. A *file job* is a function
+``run_<name>(spark, source, ...)``.
 """
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from gleanery import plans, streaming
 
 
-def _functions_taking(first_input: str) -> dict[str, Callable]:
-    found = {}
+def _public_functions() -> Iterator[tuple[Callable, list[str]]]:
+    """Each public function of the job packages, with the names of the arguments it cannot do without."""
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                is_own = function.__module__ == module.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", first_input]:
-                    found[name] = function
-    return found
+                if function.__module__ == module.name and not name.startswith("_"):
+                    parameters = inspect.signature(function).parameters.values()
+                    yield function, [parameter.name for parameter in parameters if parameter.default is parameter.empty]
 
 
 def table_jobs() -> dict[str, Callable]:
     """The jobs that read a folder of stored tables."""
-    return _functions_taking("data_dir")
+    return {job.__name__: job for job, needed in _public_functions() if needed == ["spark", "data_dir"]}
 
 
 def file_jobs() -> dict[str, Callable]:
     """The jobs that read raw files, by their name without ``run_``."""
-    return {name.removeprefix("run_"): job for name, job in _functions_taking("source").items()}
+    jobs = (job for job, needed in _public_functions() if needed[:2] == ["spark", "source"])
+    return {job.__name__.removeprefix("run_"): job for job in jobs}

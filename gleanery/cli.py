@@ -10,17 +10,20 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from gleanery.catalog import file_jobs, table_jobs
+from gleanery.workspace import temporary_stages
 
 ARGUMENT_HELP = {
     "data_dir": "folder with the input tables, each named NAME.parquet",
     "source": "path or pattern of the input files",
     "target": "folder for the job's reports, tables and checkpoints",
     "settings": "folder with signal_refs.parquet and signal_exclusions.parquet",
+    "models": "the target of the job that saved the model",
     "day": "the file's day as YYYY-MM-DD",
     "shop": "the shop whose offers these are",
     "min_count": "least number of occurrences to report",
     "min_occurs": "an alert needs more hits than this",
     "ratio": "how far a band reaches to either side, as a share of the nominal value",
+    "every_seconds": "time between two looks for new files",
     "with_texts": "also export the cleaned texts",
     "view": "name of the SQL view",
 }
@@ -64,8 +67,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("gleanery").setLevel(logging.INFO)
 
-    result = job(SparkSession.builder.appName(job.__name__).getOrCreate(), **options)
-    if output:
-        result.write.parquet(output)
-    elif result is not None:
-        result.show(truncate=60)
+    spark = SparkSession.builder.appName(job.__name__).getOrCreate()
+    with temporary_stages(spark):
+        result = job(spark, **options)
+        if output:
+            result.write.parquet(output)
+        elif result is not None:
+            result.show(truncate=60)

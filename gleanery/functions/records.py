@@ -21,9 +21,6 @@ _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord":
 # How a JSON list, object, boolean or number looks once Spark has read it as a string.
 _OTHER_JSON_VALUE = r"^(?:[\[{]|(?:true|false|\"?-?(?:Infinity|[0-9][0-9.eE+-]*)\"?)\z)"
 
-# A root whose children each hold only text or one CDATA section, and which fills the line.
-_FLAT_XML = r"^<(\w+)>(?:<\w+/>|<\w+>(?:<!\[CDATA\[(?>[^\]]*)]]>|(?>[^<]*))</\w+>)*+</\1>\z"
-
 # A Unicode noncharacter, reserved for a program's internal use. It marks where a nested element begins.
 _CHILD_MARK = chr(0xFDD0)
 _UNTIL_START_TAG = r"(?:[^<]++|</|<!\[CDATA\[.*?(?:]]>|\z)|<!--.*?(?:-->|\z)|<\?.*?(?:\?>|\z)|<!)*+"
@@ -92,14 +89,33 @@ def _any_string(value: Column, kind: T.DataType, test: Callable[[Column], Column
     return found
 
 
+def _is_flat_xml(line: Column, wanted: str) -> Column:
+    """Whether a root fills the line, and each of its children holds only text or one CDATA section."""
+    name = rf"(?:{wanted}|(?!(?i:{wanted})\b)\w+)"
+    content = r"(?:<!\[CDATA\[(?>[^\]]*)]]>|(?>[^<]*))"
+    return line.rlike(rf"^<(\w+)>(?:<{name}(?:/>|>{content}</\w+>))*+</\1>\z")
+
+
+def _marked_xml(line: Column, wanted: str) -> Column:
+    """A line with a mark before each nested element, and ``end_of_line`` as the last child of its last element.
+
+    Spark would take ``<Title>`` for ``<title>``, so a wanted name in another case is doubled to keep it apart.
+    """
+    no_tags = r"<!\[CDATA\[.*?(?:]]>|\z)|<!--.*?(?:-->|\z)|<\?.*?(?:\?>|\z)"
+    other_case = rf"(?!(?:{wanted})[\s/>])((?i:{wanted}))(?=[\s/>])"
+    line = F.regexp_replace(line, rf"(?s)({no_tags})|(</?){other_case}", "$1$2$3$3")
+    line = F.regexp_replace(line, _BETWEEN_START_TAGS, "$0" + _CHILD_MARK)
+    return F.regexp_replace(line, _LAST_END_TAG, "<end_of_line/>$0")
+
+
 def xml_children(line: Column, names: Sequence[str]) -> Column:
     """A struct with the text of the root's first child of each name; null unless the line is well-formed XML.
 
     The text is decoded, untrimmed, and ends where a nested element begins. An absent child gives null
     and an empty one ``''``. Nearly all lines are flat and need no marks, which cost more than the parsing.
     """
-    marked = F.regexp_replace(line, _BETWEEN_START_TAGS, "$0" + _CHILD_MARK)
-    marked = F.regexp_replace(marked, _LAST_END_TAG, "<end_of_line/>$0")
+    wanted = "|".join(names)
+    marked = _marked_xml(line, wanted)
     schema = ", ".join([*(f"`{name}` array<string>" for name in names), "end_of_line string", f"{_CORRUPT} string"])
 
     def leading_texts(root: Column, is_flat: Column) -> Column:
@@ -111,7 +127,7 @@ def xml_children(line: Column, names: Sequence[str]) -> Column:
         parsed = F.from_xml(F.when(is_flat, line).otherwise(marked), schema, _XML_OPTIONS)
         return _using(parsed, lambda root: leading_texts(root, is_flat))
 
-    return _using(line.rlike(_FLAT_XML), read)
+    return _using(_is_flat_xml(line, wanted), read)
 
 
 def csv_fields(line: Column, separator: str) -> Column:

@@ -65,7 +65,7 @@ def _candidates(shards: DataFrame, trees: range, min_jaccard: float) -> DataFram
     )
     # Among sets with the same path, the smallest have the most in common.
     order = ["tree", *path, "size", "owner"]
-    in_order = Window.partitionBy("block").orderBy(order)
+    in_order = Window.partitionBy("block", "tree").orderBy(order)
     nearby = F.array(*(F.lag("a", distance).over(in_order) for distance in range(1, REACH + 1)))
 
     # Each bit in which two bitmaps differ stands for at least one member that the sets do not share.

@@ -67,7 +67,9 @@ def runs(rows: DataFrame, keys: Sequence[str], time: str, block: Column, starts_
     )
 
 
-def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amount: Column) -> DataFrame:
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amount: Column
+) -> DataFrame:
     """Add ``running_total``, the key's ``amount`` up to and including this row, and ``total``, over all its rows."""
     blocks = materialize(with_range_blocks(rows.withColumn("amount", amount), [*keys, *order]))
     by_block = Window.partitionBy(*keys).orderBy("block")

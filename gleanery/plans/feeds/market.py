@@ -1,4 +1,4 @@
-"""Following the suppliers' brands into the shops, the tweets and the news."""
+"""Following the suppliers' brands and articles into the shops, the tweets and the news."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,8 @@ from gleanery.functions.products import shop_brand
 from gleanery.functions.text import WHITE_SPACE, fingerprint
 from gleanery.functions.times import utc_day
 from gleanery.operators.joins import lookup
+from gleanery.plans.feeds.articles import typed_articles
+from gleanery.plans.offers.prices import latest_price
 from gleanery.sources.feeds import Feeds, stored_feeds
 from gleanery.sources.lines import spread
 from gleanery.sources.news import well_formed_items
@@ -34,6 +36,18 @@ def coverage(feeds: Feeds, offer_lines: DataFrame) -> DataFrame:
     return brands.where("brand != ''").withColumn("status", status)
 
 
+def margins(feeds: Feeds, offer_lines: DataFrame) -> DataFrame:
+    """Each shop's latest ``price`` for an EAN against its ``cost`` in the cheapest feed.
+
+    Both sides are reduced to a row or two per EAN before they meet, however often an article is listed or crawled.
+    """
+    listed = typed_articles(feeds).where("price > 0").groupBy(F.trim(F.upper("ean")).alias("ean"))
+    costs = listed.agg(F.min(F.struct(F.col("price").alias("cost"), "feed")).alias("cheapest"))
+    offered = tyre_offers(offer_lines).where("ean != '' AND price > 0").groupBy("ean", "shop")
+    prices = offered.agg(latest_price().alias("price"))
+    return prices.join(costs, "ean").selectExpr("ean", "shop", "price", "cheapest.*", "price - cheapest.cost AS margin")
+
+
 def brand_key(text: Column) -> Column:
     """A text's letters and digits in lower case, so that ``Good-Grip``, ``#goodgrip`` and ``GOOD GRIP`` meet."""
     return F.lower(F.regexp_replace(text, r"[^\p{L}\p{Nd}]+", ""))
@@ -70,6 +84,11 @@ def brand_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage(stored_feeds(spark, data_dir), load_table(spark, data_dir, "offer_lines"))
 
 
+def offer_supplier_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare what the shops ask for each tyre with what its cheapest supplier asks."""
+    return margins(stored_feeds(spark, data_dir), load_table(spark, data_dir, "offer_lines"))
+
+
 def brand_daily_buzz(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each supplier brand's tweets and headlines, day by day."""
     tweets, news_lines = load_table(spark, data_dir, "tweets"), load_table(spark, data_dir, "rss_lines")

@@ -13,7 +13,7 @@ from gleanery.operators.joins import lookup
 from gleanery.operators.ranking import greatest_row
 from gleanery.sinks.quarantine import extend_quarantine, split_rejects
 from gleanery.sinks.table import Table
-from gleanery.sources.news import distinct_day_lines, parse_items, read_news_lines
+from gleanery.sources.news import all_day_files, distinct_day_lines, parse_items, read_news_lines
 from gleanery.sources.tables import load_table
 from gleanery.workspace import materialize, output_folder, run_together
 
@@ -45,19 +45,20 @@ def merge_news_days(lines: DataFrame, target: str, again: bool = False) -> Table
     spark = lines.sparkSession
     articles = article_table(spark, target)
     merged = {datetime.date.fromisoformat(day) for day in articles.notes.get("days", [])}
-    offered = {row.file_day for row in lines.select("file_day").distinct().collect()}
-    if None in offered:
+    if not again:
+        lines = lines.where(F.isnull("file_day") | ~F.col("file_day").isin(merged))
+    days = {row.file_day for row in lines.select("file_day").distinct().collect()}
+    if None in days:
         raise ValueError("news files must be named YYYY/MM/DD.gz")
-    days = offered if again else offered - merged
     if articles.version and not days:
         return articles
 
-    items = parse_items(distinct_day_lines(lines.where(F.col("file_day").isin(days))))
-    items = items.select("file_day", "line", "reason", *(F.nullif(name, F.lit("")).alias(name) for name in SIGHTING[1:]))
+    texts = (F.nullif(name, F.lit("")).alias(name) for name in SIGHTING[1:])
+    items = parse_items(distinct_day_lines(lines)).select("file_day", "line", "reason", *texts)
     items, rejects = split_rejects(items, ["file_day", "line"])
     seen = items.where("link IS NOT NULL").distinct()
     sightings = Table(spark, f"{target}/sightings", key=SIGHTING)
-    run_together(spark, lambda: sightings.insert_new(seen), lambda: extend_quarantine(rejects, target))
+    run_together(spark, lambda: sightings.insert_new(seen), lambda: extend_quarantine(rejects, target, "articles"))
 
     affected = sightings.read()
     if articles.version:
@@ -68,7 +69,7 @@ def merge_news_days(lines: DataFrame, target: str, again: bool = False) -> Table
 
 def run_article_merge(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Merge the days under source/YYYY/MM/DD.gz that the article table does not have yet."""
-    return merge_news_days(read_news_lines(spark, f"{source}/*/*/*.gz"), target).read()
+    return merge_news_days(read_news_lines(spark, all_day_files(source)), target).read()
 
 
 def rss_article_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

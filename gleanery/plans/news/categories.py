@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gleanery.plans.news.stories import item_words
 from gleanery.sinks.reports import write_metrics
 from gleanery.sources.lines import spread
-from gleanery.sources.news import well_formed_items
+from gleanery.sources.news import read_news_lines, well_formed_items
 from gleanery.sources.tables import load_table
 from gleanery.workspace import materialize_measured, output_folder, run_together
 
@@ -76,6 +76,12 @@ def categorise_news(lines: DataFrame, target: str) -> DataFrame:
     return predictions
 
 
+def run_news_categories(spark: SparkSession, source: str, models: str) -> DataFrame:
+    """Categorise the articles in the news files that match a path pattern, with a saved model."""
+    lines = read_news_lines(spark, source).withColumn("line_id", F.xxhash64("line"))
+    return predict_categories(first_items(lines), load_category_model(models))
+
+
 def news_category_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Learn news categories from labelled articles and assign them to recent and unlabelled ones."""
     return categorise_news(load_table(spark, data_dir, "rss_lines"), output_folder(spark, target))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.text import clean_news_text, strip_html_tags
 from gleanery.operators.facets import facet_values, value_counts
-from gleanery.sinks.quarantine import QUARANTINE, split_rejects, write_quarantine
+from gleanery.sinks.quarantine import quarantine_folder, split_rejects, write_quarantine
 from gleanery.sinks.reports import require_new_folders, write_facet_reports, write_tsv
 from gleanery.sources.news import (
+    all_day_files,
     day_file,
     distinct_day_lines,
     parse_items,
@@ -58,7 +59,7 @@ def write_news_report(lines: DataFrame, target: str, by_day: bool = False) -> Da
     With ``by_day`` each folder gets a subfolder per day, so any number of days takes a single pass.
     """
     spark = lines.sparkSession
-    require_new_folders(spark, target, [*FACETS, NEWS_FOLDER, QUARANTINE])
+    require_new_folders(spark, target, [*FACETS, NEWS_FOLDER, quarantine_folder(NEWS_FOLDER)])
     split_by = ["file_day"] if by_day else []
     records, rejects = news_records(lines)
 
@@ -71,10 +72,22 @@ def write_news_report(lines: DataFrame, target: str, by_day: bool = False) -> Da
         spark,
         write_counts,
         lambda: write_tsv(records if by_day else records.drop("file_day"), f"{target}/{NEWS_FOLDER}", split_by),
-        lambda: write_quarantine(rejects, target),
+        lambda: write_quarantine(rejects, target, NEWS_FOLDER),
     )[0]
 
 
+def export_news(lines: DataFrame, target: str) -> DataFrame:
+    """Write only the news records, in a subfolder per day, and give them."""
+    require_new_folders(lines.sparkSession, target, [NEWS_FOLDER, quarantine_folder(NEWS_FOLDER)])
+    records, rejects = news_records(lines)
+    run_together(
+        lines.sparkSession,
+        lambda: write_tsv(records, f"{target}/{NEWS_FOLDER}", ["file_day"]),
+        lambda: write_quarantine(rejects, target, NEWS_FOLDER),
+    )
+    return records
+
+
 def audit_news_lines(lines: DataFrame, target: str) -> DataFrame:
     """Count each day's repeated, malformed, undated and unlinked lines; quarantine the malformed and misdated."""
     published = F.col("published")
@@ -91,7 +104,7 @@ def audit_news_lines(lines: DataFrame, target: str) -> DataFrame:
             (F.coalesce("link", F.lit("")) == "").alias("no_link"),
         )
     )
-    write_quarantine(checked.where("reason IS NOT NULL").select("file_day", "line", "reason"), target)
+    write_quarantine(checked.where("reason IS NOT NULL").select("file_day", "line", "reason"), target, "news_audit")
     is_item = ~F.col("reason").eqNullSafe("malformed")
     return checked.groupBy("file_day").agg(
         F.sum("copies").alias("n_lines"),
@@ -110,6 +123,16 @@ def run_news_report(spark: SparkSession, source: str, target: str, day: datetime
     return write_news_report(read_news_lines(spark, day_file(source, day)), target)
 
 
+def run_news_export(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Export the items of all files source/YYYY/MM/DD.gz as clean, one-line records."""
+    return export_news(read_news_lines(spark, all_day_files(source)), target)
+
+
+def run_news_audit(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Check the quality of all files source/YYYY/MM/DD.gz."""
+    return audit_news_lines(read_news_lines(spark, all_day_files(source)), target)
+
+
 def rss_daily_report_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Report every stored day's items by language, source, category and publication date."""
     return write_news_report(load_table(spark, data_dir, "rss_lines"), output_folder(spark, target), by_day=True)
@@ -117,15 +140,7 @@ def rss_daily_report_job(spark: SparkSession, data_dir: str, target: str | None
 
 def rss_news_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export every stored day's items as clean, one-line records."""
-    target = output_folder(spark, target)
-    require_new_folders(spark, target, [NEWS_FOLDER, QUARANTINE])
-    records, rejects = news_records(load_table(spark, data_dir, "rss_lines"))
-    run_together(
-        spark,
-        lambda: write_tsv(records, f"{target}/{NEWS_FOLDER}", ["file_day"]),
-        lambda: write_quarantine(rejects, target),
-    )
-    return records
+    return export_news(load_table(spark, data_dir, "rss_lines"), output_folder(spark, target))
 
 
 def rss_line_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

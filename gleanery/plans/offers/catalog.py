@@ -44,7 +44,7 @@ def merge_crawls(lines: DataFrame, target: str) -> Table:
 
     crawls = Table(spark, f"{target}/crawls", key=CRAWL)
     loaded = greatest_row(offers, CRAWL, ["line_id"]).withColumn("load_no", F.lit(crawls.version + 1))
-    run_together(spark, lambda: crawls.insert_new(loaded), lambda: extend_quarantine(rejects, target))
+    run_together(spark, lambda: crawls.insert_new(loaded), lambda: extend_quarantine(rejects, target, "catalog"))
 
     catalog = catalog_table(spark, target)
     uncounted = crawls.read().where(F.col("load_no") > catalog.notes.get("load_no", 0))

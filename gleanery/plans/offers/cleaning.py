@@ -8,7 +8,7 @@ from gleanery.sinks.quarantine import split_rejects, write_quarantine
 from gleanery.sources.lines import read_lines
 from gleanery.sources.offers import RETREAD_COLUMNS, is_new_tyre, parse_offers
 from gleanery.sources.tables import load_table
-from gleanery.workspace import output_folder
+from gleanery.workspace import materialize, output_folder
 
 # Both shops sell in Italy.
 MARKET = {"country": "IT", "currency": "EUR"}
@@ -31,15 +31,15 @@ def _features(shop: str) -> list[Column]:
     return [F.regexp_extract(F.upper("size"), pattern, 1).alias(name) for name, pattern in SIZE_FEATURES.items()]
 
 
-def _readable_offers(lines: DataFrame, target: str | None) -> DataFrame:
+def _readable_offers(lines: DataFrame, target: str | None, job: str) -> DataFrame:
     offers, rejects = split_rejects(parse_offers(lines), lines.columns)
-    write_quarantine(rejects, output_folder(lines.sparkSession, target))
+    write_quarantine(rejects, output_folder(lines.sparkSession, target), job)
     return offers
 
 
 def load_offers(lines: DataFrame, target: str | None = None) -> DataFrame:
-    """Every offer as scraped, but for the sales prefix of its name. Malformed lines go to ``target/quarantine``."""
-    return _readable_offers(lines, target).select(
+    """Every offer as scraped, but for the sales prefix of its name. Malformed lines are quarantined."""
+    return _readable_offers(lines, target, "offers").select(
         *lines.drop("line").columns,
         *("id", "ean", "brand", "size", "price", "description"),
         without_sales_prefix(F.col("product")).alias("product"),
@@ -53,7 +53,7 @@ def normalise_offers(lines: DataFrame, shop: str, target: str | None = None) ->
     """
     if shop not in RETREAD_COLUMNS:
         raise ValueError(f"unknown shop {shop}; choose from {', '.join(RETREAD_COLUMNS)}")
-    offers = _readable_offers(lines, target).withColumn("shop", F.lit(shop)).where(is_new_tyre())
+    offers = _readable_offers(lines, target, shop).withColumn("shop", F.lit(shop)).where(is_new_tyre())
     return offers.select(
         *lines.drop("line").columns,
         bare_code(F.col("id"), "MPN").alias("id"),
@@ -71,7 +71,8 @@ def normalise_offers(lines: DataFrame, shop: str, target: str | None = None) ->
 def clean_names(lines: DataFrame) -> DataFrame:
     """Each offer's ``product`` and its ``clean_name`` without sales words and remarks."""
     offers = parse_offers(lines).where("reason IS NULL")
-    return offers.select(*lines.drop("line").columns, "product", without_sales_talk(F.col("product")).alias("clean_name"))
+    clean_name = without_sales_talk(F.col("product"))
+    return offers.select(*lines.drop("line").columns, "product", clean_name.alias("clean_name"))
 
 
 def run_offer_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -80,9 +81,8 @@ def run_offer_load(spark: SparkSession, source: str, target: str | None = None)
 
 
 def run_offer_normalise(spark: SparkSession, source: str, target: str, shop: str) -> DataFrame:
-    """Normalise one shop's JSON-lines files into the Parquet folder target/offers."""
-    normalise_offers(read_lines(spark, source), shop, target).write.parquet(f"{target}/offers")
-    return spark.read.parquet(f"{target}/offers")
+    """Normalise one shop's JSON-lines files into a Parquet folder named after the shop."""
+    return materialize(normalise_offers(read_lines(spark, source), shop, target), f"{target}/{shop}")
 
 
 def _shop_lines(spark: SparkSession, data_dir: str, shop: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What tyres cost: between shops, over time, by size, and against what they should cost."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.products import DIMENSIONS, tyre_dimensions
@@ -12,13 +12,14 @@ from gleanery.sources.tables import load_table
 from gleanery.workspace import materialize
 
 
-def compare_shops(offers: DataFrame) -> DataFrame:
-    """Both shops' latest price for each EAN that both offer. Of two prices at one instant the lower counts."""
+def latest_price(shop: str | None = None) -> Column:
+    """The last price crawled in a group of offers, or in one shop's. Of two prices at one instant the lower counts."""
     recency = F.struct("crawled_at", -F.col("price"), "price")
+    return F.max(F.when(F.col("shop") == shop, recency) if shop else recency)["price"]
 
-    def latest_price(shop: str):
-        return F.max(F.when(F.col("shop") == shop, recency))["price"]
 
+def compare_shops(offers: DataFrame) -> DataFrame:
+    """Both shops' `latest_price` for each EAN that both offer, and which of them is cheaper."""
     prices = offers.where("ean != '' AND price > 0").groupBy("ean")
     prices = prices.agg(latest_price("shop_a").alias("price_a"), latest_price("shop_b").alias("price_b")).dropna()
     difference = F.col("price_a") - F.col("price_b")
@@ -28,10 +29,13 @@ def compare_shops(offers: DataFrame) -> DataFrame:
 
 def price_changes(offers: DataFrame) -> DataFrame:
     """The crawls in which an article's lowest price differs from that of the crawl before."""
-    crawls = offers.where("sku != '' AND price > 0").groupBy("shop", "sku", "crawled_at").agg(F.min("price").alias("price"))
-    crawls = with_previous(crawls, ["shop", "sku"], ["crawled_at"], F.to_date("crawled_at"), F.col("price"))
-    changes = crawls.selectExpr("shop", "sku", "crawled_at AS changed_at", "previous[0] AS old_price", "price AS new_price")
-    return changes.where("old_price != new_price")
+    priced = offers.where("sku != '' AND price > 0")
+    crawls = priced.groupBy("shop", "sku", "crawled_at").agg(F.min("price").alias("price"))
+    return (
+        with_previous(crawls, ["shop", "sku"], ["crawled_at"], F.to_date("crawled_at"), F.col("price"))
+        .selectExpr("shop", "sku", "crawled_at AS changed_at", "previous[0] AS old_price", "price AS new_price")
+        .where("old_price != new_price")
+    )
 
 
 def _sized_offers(offers: DataFrame) -> DataFrame:
@@ -44,7 +48,9 @@ def prices_by_size(offers: DataFrame) -> DataFrame:
     """Each tyre size's numbers of offers and brands, and its lowest, median and highest price."""
     sized = _sized_offers(offers)
     ranges = sized.groupBy(DIMENSIONS).agg(
-        F.count_distinct("brand").alias("n_brands"), F.min("price").alias("min_price"), F.max("price").alias("max_price")
+        F.count_distinct("brand").alias("n_brands"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
     )
     return ranges.join(exact_medians(sized, DIMENSIONS, "price"), DIMENSIONS).selectExpr(
         *DIMENSIONS, "n AS n_offers", "n_brands", "min_price", "median AS median_price", "max_price"

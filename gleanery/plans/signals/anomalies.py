@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.bands import N_SIGNALS, Bands, all_finite
 from gleanery.functions.numbers import double_sql
-from gleanery.sources.signals import history_readings, live_readings, load_bands, melt
+from gleanery.sources.lines import read_lines
+from gleanery.sources.signals import history_readings, live_readings, load_bands, melt, valid_readings
 from gleanery.workspace import output_folder
 
+MODEL_FOLDER = "anomaly_model"
+
 # Signals count as linearly dependent if their correlation matrix has an eigenvalue below this.
 SINGULAR_BELOW = 1e-12
 
@@ -56,22 +59,27 @@ def load_anomaly_model(spark: SparkSession, path: str) -> AnomalyModel | None:
     return AnomalyModel(np.array([row.mean for row in rows]), np.linalg.inv(np.linalg.cholesky(correlation)) / spread)
 
 
-def score_readings(readings: DataFrame, model: AnomalyModel | None) -> DataFrame:
-    """``line_id``, ``machine_id`` and ``score`` of each complete reading; the score is null without a model."""
+def score_readings(readings: DataFrame, model: AnomalyModel | None, *kept: str) -> DataFrame:
+    """The ``kept`` columns and ``score`` of each complete reading; the score is null without a model."""
     complete = readings.where(all_finite())
     if model is None:
-        return complete.select("line_id", "machine_id", F.lit(None).cast("double").alias("score"))
+        return complete.select(*kept, F.lit(None).cast("double").alias("score"))
     # No value is null here. Saying so spares the generated code a null check in each of its 190 products.
     deviations = (
         f"coalesce(get(values, {index}), 0D) - {double_sql(mean)} AS deviation_{index}"
         for index, mean in enumerate(model.mean)
     )
-    centred = complete.selectExpr("line_id", "machine_id", *deviations)
-    return centred.select("line_id", "machine_id", model.squared_distance().alias("score"))
+    return complete.selectExpr(*kept, *deviations).select(*kept, model.squared_distance().alias("score"))
+
+
+def run_anomaly_scores(spark: SparkSession, source: str, models: str) -> DataFrame:
+    """Score the sensor lines in the text files that match a path pattern, with a saved model."""
+    model = load_anomaly_model(spark, f"{models}/{MODEL_FOLDER}")
+    return score_readings(valid_readings(read_lines(spark, source)), model, "machine_id", "date_time")
 
 
 def signal_anomaly_scores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Learn from the history how signals vary together, save that to ``target/anomaly_model`` and score the live lines."""
-    path = f"{output_folder(spark, target)}/anomaly_model"
+    """Learn from the history how signals vary together, save that model and score the live lines."""
+    path = f"{output_folder(spark, target)}/{MODEL_FOLDER}"
     train_anomaly_model(history_readings(spark, data_dir), load_bands(spark, data_dir), path)
-    return score_readings(live_readings(spark, data_dir), load_anomaly_model(spark, path))
+    return score_readings(live_readings(spark, data_dir), load_anomaly_model(spark, path), "line_id", "machine_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.bands import N_SIGNALS, SIGNALS, Bands
 from gleanery.functions.numbers import double_array
 from gleanery.sources.signals import live_readings, load_bands
-from gleanery.workspace import materialize_counted, run_together
+from gleanery.workspace import materialize_measured, run_together
 
 N_MODES = 4
 
@@ -27,8 +27,9 @@ def operating_modes(readings: DataFrame, bands: Bands, n_modes: int = N_MODES) -
     nominal = [bands.nominal.get(signal_no, 0.0) for signal_no in SIGNALS]
     relative = F.zip_with("values", double_array(nominal), lambda value, ref: F.try_divide(value, ref))
     healthy = readings.where(F.lit(all(nominal)) & bands.all_inside())
-    points, n_points = materialize_counted(healthy.select("line_id", "machine_id", relative.alias("point")))
-    if not n_points:
+    points = healthy.select("line_id", "machine_id", relative.alias("point"))
+    points, measured = materialize_measured(points, differ=F.min(F.xxhash64("point")) != F.max(F.xxhash64("point")))
+    if not measured["differ"]:
         return points.selectExpr("line_id", "machine_id", "1 AS mode_no", "0D AS sq_distance")
 
     points = points.withColumn("features", array_to_vector("point"))

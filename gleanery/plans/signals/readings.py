@@ -1,13 +1,33 @@
-"""Sensor lines in long form, and the lines that cannot be read."""
+"""Sensor lines in long form, the lines that cannot be read, and the clocks that cannot be trusted."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gleanery.functions.times import epoch_seconds
 from gleanery.sinks.quarantine import write_quarantine
-from gleanery.sources.signals import invalid_lines, live_readings, melt
+from gleanery.sources.signals import invalid_lines, live_readings, melt, with_clock
 from gleanery.sources.tables import load_table
 from gleanery.workspace import output_folder
 
 
+def clock_quality(readings: DataFrame) -> DataFrame:
+    """Each machine's lines that alerts by its own clock must set aside, and the range of its delays in seconds."""
+    delay = (epoch_seconds(F.col("received_at")) - epoch_seconds(F.col("clock"))).cast("double")
+    machines = with_clock(readings).groupBy("machine_id")
+    return machines.agg(
+        F.count("*").alias("n_lines"),
+        *(F.count_if(F.col("reason") == reason).alias(f"n_{reason}") for reason in ("undated", "late", "early")),
+        F.min(delay).alias("min_delay"),
+        F.avg(delay).alias("mean_delay"),
+        F.max(delay).alias("max_delay"),
+    )
+
+
+def machine_clock_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the machines whose clocks are wrong or whose lines arrive late."""
+    return clock_quality(live_readings(spark, data_dir))
+
+
 def signal_melt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each valid sensor line into one row per signal."""
     melted = melt(live_readings(spark, data_dir), "line_id", "machine_id", "date_time")
@@ -17,4 +37,4 @@ def signal_melt(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_line_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine the invalid sensor lines, and tell what is wrong with each."""
     rejects = invalid_lines(load_table(spark, data_dir, "signal_lines"))
-    return write_quarantine(rejects, output_folder(spark, target)).drop("received_at", "line")
+    return write_quarantine(rejects, output_folder(spark, target), "signal_lines").drop("received_at", "line")

@@ -45,8 +45,8 @@ def hourly_statistics(readings: DataFrame) -> DataFrame:
 
 def usual_ranges(readings: DataFrame) -> DataFrame:
     """The number of values and their approximate 1st, 50th and 99th percentile per machine and signal."""
-    aggregates = f"count({{value}}) AS n, percentile_approx({{value}}, array(0.01, 0.5, 0.99), {QUANTILE_ACCURACY}) AS q"
-    quantiles = _per_signal(readings, ["machine_id"], aggregates).where("n > 0")
+    estimates = f"percentile_approx({{value}}, array(0.01, 0.5, 0.99), {QUANTILE_ACCURACY})"
+    quantiles = _per_signal(readings, ["machine_id"], f"count({{value}}) AS n, {estimates} AS q").where("n > 0")
     return quantiles.selectExpr("machine_id", "signal_no", "n", "q[0] AS p01", "q[1] AS p50", "q[2] AS p99")
 
 

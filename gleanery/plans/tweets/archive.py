@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.times import utc_day
 from gleanery.operators.changes import with_action
 from gleanery.operators.ranking import greatest_row
-from gleanery.sinks.quarantine import QUARANTINE, extend_quarantine, split_rejects
+from gleanery.sinks.quarantine import extend_quarantine, quarantine_folder, split_rejects
 from gleanery.sinks.table import Table
 from gleanery.sources.tables import load_table
 from gleanery.sources.tweets import parse_tweets, read_tweet_lines
@@ -34,7 +34,7 @@ def ingest_captures(lines: DataFrame, target: str) -> DataFrame:
     tweets, rejects = split_rejects(parse_tweets(lines), lines.columns)
     rejects = rejects.withColumnRenamed("reason", "status")
     files = tweets.select(FILE_KEY).union(rejects.select(FILE_KEY))
-    quarantine = Table(spark, f"{target}/{QUARANTINE}", key=FILE_KEY, order=["file_day", "line"])
+    quarantine = Table(spark, f"{target}/{quarantine_folder('captures')}", key=FILE_KEY, order=["file_day", "line"])
     run_together(
         spark,
         lambda: capture_table(spark, target).replace(files, tweets),
@@ -81,7 +81,7 @@ def merge_captures(lines: DataFrame, target: str) -> Table:
     run_together(
         spark,
         lambda: archive.upsert(_archive_rows(tweets.drop("line_id"), merged=True), _newest_captures),
-        lambda: extend_quarantine(rejects, target),
+        lambda: extend_quarantine(rejects, target, "archive"),
     )
     return archive
 

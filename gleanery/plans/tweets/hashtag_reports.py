@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.baskets import pair_counts
 from gleanery.operators.facets import value_counts
-from gleanery.sinks.quarantine import QUARANTINE, split_rejects, write_quarantine
+from gleanery.sinks.quarantine import quarantine_folder, split_rejects, write_quarantine
 from gleanery.sinks.reports import require_new_folders, write_tsv
 from gleanery.sources.tables import load_table
 from gleanery.sources.tweets import hashtag_list, hashtag_uses, parse_tweets, read_tweet_lines
@@ -40,11 +40,11 @@ def users_hashtags(tweets: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
 
 def _tagged_captures(lines: DataFrame, target: str, report: str) -> DataFrame:
     """Parse the lines, set the invalid ones aside, and keep only what these reports read."""
-    require_new_folders(lines.sparkSession, target, [report, QUARANTINE])
+    require_new_folders(lines.sparkSession, target, [report, quarantine_folder(report)])
     author = F.struct("author.screen_name").alias("author")
     parsed = parse_tweets(lines).select(*lines.columns, "reason", "tweet_id", author, "hashtags")
     tweets, rejects = split_rejects(parsed, lines.columns)
-    write_quarantine(rejects, target)
+    write_quarantine(rejects, target, report)
     return tweets
 
 

@@ -41,7 +41,7 @@ def _tag_rules(uses: DataFrame) -> DataFrame:
     tags = materialize(uses.select("tweet_id", "tag").distinct())
     links = tag_links(tags, MIN_RULE_TWEETS).toDF("tag", "next_tag", "n_both")
     rules = lookup(links, tag_counts(tags, MIN_RULE_TWEETS), ["tag"], weight="n_tweets")
-    rules = rules.select("tag", "next_tag", (F.col("n_both") / (F.col("n_tweets") + IMAGINED_TWEETS)).alias("confidence"))
+    rules = rules.selectExpr("tag", "next_tag", f"n_both / (n_tweets + {IMAGINED_TWEETS}) AS confidence")
     return materialize(rules.where(F.col("confidence") >= MIN_CONFIDENCE))
 
 
@@ -71,7 +71,7 @@ def score_unused_tags(uses: DataFrame) -> DataFrame:
     habits = lookup(habits, served, ["user_id"], weight="n_tags")
 
     # The first free places come right after the top of the list, or after one of the user's own places near it.
-    taken = lookup(habits, popularity, ["tag"], weight="n_users").where(F.col("place") < F.col("n_tags") + N_RECOMMENDATIONS)
+    taken = lookup(habits, popularity, ["tag"], weight="n_users").where(f"place < n_tags + {N_RECOMMENDATIONS}")
     anchors = taken.select("user_id", "place").union(served.select("user_id", F.lit(0)))
     places = anchors.selectExpr("user_id", f"explode(sequence(place + 1, place + {N_RECOMMENDATIONS})) AS place")
     popular = lookup(places, popularity, ["place"], weight="n_users").selectExpr("user_id", "tag", "0D", "false")
@@ -96,7 +96,8 @@ def recommend_hashtags(tweets: DataFrame, target: str) -> DataFrame:
     they would have taken up of the most popular tags.
     """
     age = F.datediff(tweets.select(F.max("file_day")).scalar(), "file_day")
-    uses = materialize(_user_tags(tweets.withColumn("held_out", age < HELD_OUT_DAYS), "tweet_id", "held_out").distinct())
+    split = tweets.withColumn("held_out", age < HELD_OUT_DAYS)
+    uses = materialize(_user_tags(split, "tweet_id", "held_out").distinct())
     scored = materialize(score_unused_tags(uses.where("NOT held_out")))
     recommended = materialize(top_rows(scored, ["user_id"], [F.desc("score"), "place"], N_RECOMMENDATIONS))
     most_popular = top_rows(scored, ["user_id"], ["place"], N_RECOMMENDATIONS)
@@ -106,7 +107,8 @@ def recommend_hashtags(tweets: DataFrame, target: str) -> DataFrame:
 
     spark = tweets.sparkSession
     model_hits, baseline_hits = run_together(spark, lambda: count_hits(recommended), lambda: count_hits(most_popular))
-    write_metrics(spark, {"model_hits": model_hits, "baseline_hits": baseline_hits}, f"{target}/recommendation_hits.json")
+    hits = {"model_hits": model_hits, "baseline_hits": baseline_hits}
+    write_metrics(spark, hits, f"{target}/recommendation_hits.json")
     return recommended.select("user_id", "rank_no", "tag")
 
 

@@ -12,7 +12,7 @@ from gleanery.workspace import materialize
 def mention_links(tweets: DataFrame) -> DataFrame:
     """Per ``from_id`` and other ``to_id``: the number of tweets, their first and last day, and whether it is mutual."""
     links = (
-        tweets.select(F.col("author.id").alias("from_id"), F.explode("mentions.id").alias("to_id"), "tweet_id", "created_ms")
+        tweets.selectExpr("author.id AS from_id", "explode(mentions.id) AS to_id", "tweet_id", "created_ms")
         .where("from_id != to_id")
         .groupBy("from_id", "to_id")
         .agg(
@@ -27,9 +27,10 @@ def mention_links(tweets: DataFrame) -> DataFrame:
 
 def influence(tweets: DataFrame) -> DataFrame:
     """Each account's PageRank ``score`` over links weighted by their tweets, and its number of mentioners."""
-    links = materialize(mention_links(tweets).selectExpr("from_id AS node", "to_id AS other_node", "n_tweets AS weight"))
+    links = materialize(mention_links(tweets).select("from_id", "to_id", "n_tweets").toDF("node", "other_node", "weight"))
     mentioners = links.groupBy(F.col("other_node").alias("node")).count()
-    return page_rank(links).join(mentioners, "node", "left").fillna({"count": 0}).toDF("user_id", "score", "n_mentioners")
+    ranked = page_rank(links).join(mentioners, "node", "left")
+    return ranked.fillna({"count": 0}).toDF("user_id", "score", "n_mentioners")
 
 
 def mention_edges(spark: SparkSession, data_dir: str) -> DataFrame:

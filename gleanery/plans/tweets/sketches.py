@@ -72,12 +72,14 @@ def dominant_words(tweets: DataFrame, one_in: int = 1000, min_length: int = 3) -
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
     )
     counters = 10 * one_in
+    # The last merge has a constant key. Without any key, a task that gets no sketch would fail.
     sketch = (
         words.groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"), F.count("*").alias("total"))
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("total").alias("total"))
     )
-    leaders = sketch.where("total > 0").selectExpr("total", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
+    leaders = sketch.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
     return leaders.where(4 * one_in * F.col("count") >= 3 * F.col("total")).selectExpr("item AS word", "count AS n")
 
 

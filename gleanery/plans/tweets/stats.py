@@ -11,7 +11,7 @@ from gleanery.functions.times import utc_day
 from gleanery.operators.facets import facet_values, value_counts
 from gleanery.plans.tweets.profiles import PROFILES_FOLDER, latest_profiles
 from gleanery.plans.tweets.versions import distinct_versions, once_per_version
-from gleanery.sinks.quarantine import QUARANTINE, split_rejects, write_quarantine
+from gleanery.sinks.quarantine import quarantine_folder, split_rejects, write_quarantine
 from gleanery.sinks.reports import require_new_folders, write_count_report, write_facet_reports, write_tsv
 from gleanery.sources.tables import load_table
 from gleanery.sources.tweets import hashtag_list, parse_tweets, read_tweet_lines
@@ -74,7 +74,8 @@ def write_tweet_stats(lines: DataFrame, target: str, min_count: int = MIN_COUNT,
     The lines are parsed once for all outputs. Gives the counts.
     """
     spark = lines.sparkSession
-    require_new_folders(spark, target, [*FACETS, PROFILES_FOLDER, QUARANTINE, *([TEXTS_FOLDER] if with_texts else [])])
+    folders = [*FACETS, PROFILES_FOLDER, quarantine_folder("tweet_stats"), *([TEXTS_FOLDER] if with_texts else [])]
+    require_new_folders(spark, target, folders)
     tweets, rejects = split_rejects(parse_tweets(lines), lines.columns)
 
     def write_counts() -> DataFrame:
@@ -85,7 +86,7 @@ def write_tweet_stats(lines: DataFrame, target: str, min_count: int = MIN_COUNT,
     writers = [
         write_counts,
         lambda: write_tsv(latest_profiles(tweets), f"{target}/{PROFILES_FOLDER}"),
-        lambda: write_quarantine(rejects, target),
+        lambda: write_quarantine(rejects, target, "tweet_stats"),
     ]
     if with_texts:
         writers.append(lambda: write_tsv(clean_texts(tweets), f"{target}/{TEXTS_FOLDER}"))

@@ -1,61 +1,99 @@
-"""The archive's topics, learned from the words of its tweets by latent Dirichlet allocation."""
+"""The archive's topics, learned from the words of its tweets by latent Dirichlet allocation.
 
-from pyspark.ml.clustering import LDA
+Single tweets are too short to learn from: what their words have most in common is a language. Tweets of the
+same search and hashtag are therefore pooled into longer documents (Mehrotra and others, 2013). A pool mixes
+languages but keeps to a subject. Each tweet is then judged by its own words alone.
+"""
+
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import letter_words
 from gleanery.operators.ranking import greatest_row
 from gleanery.sinks.reports import write_tsv
+from gleanery.sources.lines import spread
 from gleanery.sources.tables import load_table
-from gleanery.workspace import materialize, output_folder
+from gleanery.workspace import materialize, materialize_counted, output_folder
 
 N_TOPICS = 10
 N_LEADING_WORDS = 10
+
+# The model is a matrix of this many words by the number of topics, however large the archive is.
 VOCABULARY_SIZE = 1 << 16
 
-# Online training reads a random share of the tweets in each step; this makes two passes over them in all.
+# Pools have this many tweets, or fewer if the archive would otherwise not give each topic enough pools.
+POOL_TWEETS = 30
+POOLS_PER_TOPIC = 40
+BLOCK_TWEETS = 50_000
+
+# Online training reads a random share of the pools in each step; this makes two passes over them in all.
 TRAINING_STEPS = 20
 SHARE_PER_STEP = 0.1
 
-_LINK_OR_MENTION = r"(?i)\b[a-z]+://\S+|@\w+"
+_LINK_OR_MENTION = r"(?i)https?://\S+|@\w+"
 
 
 def tweet_documents(tweets: DataFrame) -> DataFrame:
-    """``tweet_id`` and the ``words`` of its last captured text, hashtags included but not links and mentions."""
-    texts = greatest_row(tweets.select("tweet_id", "file_day", "text"), ["tweet_id"], ["file_day"])
-    return texts.select("tweet_id", letter_words(F.regexp_replace("text", _LINK_OR_MENTION, " "), 3).alias("words"))
+    """``tweet_id``, ``search_name``, first ``tag`` and ``words`` of each tweet as last captured.
+
+    Hashtags count as words, while links and mentions do not.
+    """
+    first_tag = F.lower(F.get("hashtags.text", 0)).alias("tag")
+    captures = tweets.select("tweet_id", "file_day", "text", "search_name", first_tag)
+    words = letter_words(F.regexp_replace("text", _LINK_OR_MENTION, " "), min_length=3)
+    return greatest_row(captures, ["tweet_id"], ["file_day"]).select(
+        "tweet_id", "search_name", "tag", F.coalesce(words, F.array()).alias("words")
+    )
+
+
+def _pools(documents: DataFrame, n_tweets: int, n_topics: int) -> DataFrame:
+    """Deal the tweets into equal blocks, so that a popular tag burdens no task, and cut each block into pools."""
+    size = max(1, min(POOL_TWEETS, n_tweets // (POOLS_PER_TOPIC * n_topics)))
+    position = F.row_number().over(Window.partitionBy("block").orderBy("search_name", "tag", "tweet_id")) - 1
+    return (
+        documents.withColumn("block", F.pmod(F.xxhash64("tweet_id"), F.lit(1 + n_tweets // BLOCK_TWEETS)))
+        .withColumn("pool", F.floor(position / size))
+        .groupBy("block", "pool")
+        .agg(F.flatten(F.collect_list("words")).alias("words"))
+        .select("words")
+    )
+
+
+def _leading_words(model: LDAModel, vocabulary: list[str]) -> list[str]:
+    """For each topic, the words that most set it apart. One that all topics share scores nothing, however common."""
+    weights = model.topicsMatrix().toArray()
+    in_topic = weights / weights.sum(axis=0)
+    overall = weights.sum(axis=1, keepdims=True) / weights.sum()
+    best = np.argsort(-in_topic * np.log(in_topic / overall), axis=0)[:N_LEADING_WORDS]
+    return [" ".join(vocabulary[index] for index in topic) for topic in best.T]
 
 
 def assign_topics(tweets: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:
     """Each tweet's main ``topic_no``, that topic's ``share`` of the tweet, and the topic's ``leading_words``.
 
-    All three are null for a tweet that has no word in common with any other.
+    All three are null for a tweet that has only words too rare to learn from.
     """
-    documents = tweet_documents(tweets).withColumn("words", F.coalesce("words", F.array()))
-    documents = materialize(documents)
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2).fit(documents)
+    documents, n_tweets = materialize_counted(tweet_documents(tweets))
+    pools = spread(materialize(_pools(documents, n_tweets, n_topics)))
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2).fit(pools)
     vocabulary = counter.vocabulary
     if not vocabulary:
-        return documents.selectExpr("tweet_id", "int(NULL) AS topic_no", "double(NULL) AS share", "string(NULL) AS leading_words")
-
-    counted = counter.transform(documents)
-    model = LDA(
-        k=n_topics, seed=1, maxIter=TRAINING_STEPS, subsamplingRate=SHARE_PER_STEP, learningOffset=1.0
-    ).fit(counted)
-    topics = sorted(model.describeTopics(N_LEADING_WORDS).collect())
-    leading_words = F.lit([" ".join(vocabulary[index] for index in topic.termIndices) for topic in topics])
+        nulls = ["int(NULL) AS topic_no", "double(NULL) AS share", "string(NULL) AS leading_words"]
+        return documents.selectExpr("tweet_id", *nulls)
 
+    lda = LDA(k=n_topics, seed=1, maxIter=TRAINING_STEPS, subsamplingRate=SHARE_PER_STEP, learningOffset=1.0)
+    model = lda.setOptimizeDocConcentration(False).fit(counter.transform(pools))
     shares = F.col("shares")
     share = F.nullifzero(F.array_max(shares))
-    topic_no = F.array_position(shares, share).cast("int")
     return (
-        model.transform(counted)
+        model.transform(counter.transform(spread(documents)))
         .withColumn("shares", vector_to_array("topicDistribution"))
-        .select("tweet_id", topic_no.alias("topic_no"), share.alias("share"))
-        .withColumn("leading_words", F.get(leading_words, F.col("topic_no") - 1))
+        .select("tweet_id", F.array_position(shares, share).cast("int").alias("topic_no"), share.alias("share"))
+        .withColumn("leading_words", F.get(F.lit(_leading_words(model, vocabulary)), F.col("topic_no") - 1))
     )
 
 

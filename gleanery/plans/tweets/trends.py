@@ -66,7 +66,11 @@ def monthly_search_summary(tweets: DataFrame) -> DataFrame:
     volume = (
         caught.withColumn("shared", F.min("search_name").over(same_tweet) != F.max("search_name").over(same_tweet))
         .groupBy(key)
-        .agg(F.sum("copies").alias("n_captures"), F.count("*").alias("n_tweets"), F.count_if("shared").alias("n_shared"))
+        .agg(
+            F.sum("copies").alias("n_captures"),
+            F.count("*").alias("n_tweets"),
+            F.count_if("shared").alias("n_shared"),
+        )
     )
     authors = captures.groupBy(key).agg(F.count_distinct("author.id").alias("n_authors"))
     tags = hashtag_uses(captures, *key, "tweet_id").groupBy(*key, "tag").agg(F.count_distinct("tweet_id").alias("n"))
@@ -78,6 +82,24 @@ def monthly_search_summary(tweets: DataFrame) -> DataFrame:
     )
 
 
+def capture_delays(tweets: DataFrame) -> DataFrame:
+    """How many tweets each search first caught ``days_late`` after their creation, and the share caught by then."""
+    delays = (
+        tweets.groupBy("search_name", "tweet_id")
+        .agg(F.min(F.datediff("file_day", utc_day(F.col("created_ms")))).alias("days_late"))
+        .groupBy("search_name", "days_late")
+        .agg(F.count("*").alias("n_tweets"))
+    )
+    search = Window.partitionBy("search_name")
+    so_far = F.sum("n_tweets").over(search.orderBy("days_late"))
+    return delays.withColumn("share_caught", so_far / F.sum("n_tweets").over(search))
+
+
+def tweet_capture_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late each search catches its tweets, and so how long a day's counts keep growing."""
+    return capture_delays(load_table(spark, data_dir, "tweets"))
+
+
 def hashtag_daily_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each day's ten leading hashtags with their share of that day's tweets."""
     return daily_top_hashtags(load_table(spark, data_dir, "tweets"))

@@ -41,7 +41,8 @@ def distinct_versions(tweets: DataFrame, newest_only: bool = False) -> DataFrame
 
 def once_per_version(tweets: DataFrame, column: Column | str) -> DataFrame:
     """One column of each version. Only that column and a digest of the others go through the shuffle."""
-    return _with_screen_name(tweets).select(column, fingerprint(*VERSION_COLUMNS).alias("digest")).distinct().drop("digest")
+    digest = fingerprint(*VERSION_COLUMNS).alias("digest")
+    return _with_screen_name(tweets).select(column, digest).distinct().drop("digest")
 
 
 def version_history(tweets: DataFrame) -> DataFrame:

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from gleanery.sinks.table import Table
 from gleanery.workspace import materialize
 
-QUARANTINE = "quarantine"
+
+def quarantine_folder(job: str) -> str:
+    """Where under its target a job keeps such lines. Each has its own folder, so that jobs can share a target."""
+    return f"quarantine/{job}"
 
 
 def split_rejects(parsed: DataFrame, origin: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -22,11 +25,12 @@ def split_rejects(parsed: DataFrame, origin: Sequence[str]) -> tuple[DataFrame,
     return stored.where(~rejected).drop("line", "reason"), stored.where(rejected).select(*origin, "reason")
 
 
-def write_quarantine(rejects: DataFrame, target: str) -> DataFrame:
-    """Write the rejects of a one-off job to the new Parquet folder ``target/quarantine``, and give its rows."""
-    return materialize(rejects, f"{target}/{QUARANTINE}")
+def write_quarantine(rejects: DataFrame, target: str, job: str) -> DataFrame:
+    """Write the rejects of a one-off job to its new `quarantine_folder`, as Parquet, and give its rows."""
+    return materialize(rejects, f"{target}/{quarantine_folder(job)}")
 
 
-def extend_quarantine(rejects: DataFrame, target: str) -> None:
-    """Add the rejects of a repeatable job to the table ``target/quarantine``, unless they are in it already."""
-    Table(rejects.sparkSession, f"{target}/{QUARANTINE}", key=rejects.columns).insert_new(rejects.distinct())
+def extend_quarantine(rejects: DataFrame, target: str, job: str) -> None:
+    """Add the rejects of a repeatable job to the table in its `quarantine_folder`, unless they are in it already."""
+    table = Table(rejects.sparkSession, f"{target}/{quarantine_folder(job)}", key=rejects.columns)
+    table.insert_new(rejects.distinct())

@@ -18,7 +18,8 @@ NULL_TEXT = r"\N"
 
 def require_new_folders(spark: SparkSession, target: str, names: Iterable[str]) -> None:
     """Fail before any work is done if one of a job's output folders exists."""
-    taken = sorted(set(names) & set(FileSystem(spark, target).sizes(target)))
+    store = FileSystem(spark, target)
+    taken = [name for name in names if store.exists(f"{target}/{name}")]
     if taken:
         raise FileExistsError(f"{target} already holds {', '.join(taken)}")
 

@@ -26,6 +26,9 @@ FILE_BYTES = 128 << 20
 SMALL_FILE_BYTES = 8 << 20
 MAX_SMALL_FILES = 30
 
+# Keys of these types tend to rise with time, so a change spans only a narrow range of them.
+RANGED_TYPES = {"int", "bigint", "date", "timestamp_ntz"}
+
 
 @dataclass(frozen=True)
 class _Snapshot:
@@ -42,6 +45,7 @@ class Table:
     :param order: the columns to sort files by, the key by default. Rows that change together should sort together.
     :param partitioned: whether each key names a group of rows that gets a folder of its own.
 
+    The first change fixes the columns and their types.
     Every change takes keyword ``notes``, such as the stream batch it came from, and publishes them with the rows.
     """
 
@@ -126,7 +130,7 @@ class Table:
 
     def _stage(self, rows: DataFrame) -> tuple[DataFrame, Column]:
         """Compute rows once. Also give the range of their keys, by which Parquet skips most stored data."""
-        ranged = {name: kind for name, kind in rows.dtypes if name in self.key and kind != "string"}
+        ranged = {name: kind for name, kind in rows.dtypes if name in self.key and kind in RANGED_TYPES}
         extremes = {name: F.array(F.min(name), F.max(name)).cast("array<string>") for name in ranged}
         rows, measured = materialize_measured(rows, **extremes)
         in_range = F.lit(True)
@@ -147,8 +151,11 @@ class Table:
         found = self._join(located, keys, "left_semi").select("file_name").distinct()
         return [unquote(row.file_name) for row in found.collect()]
 
+    def _schema(self) -> T.StructType:
+        return T.StructType.fromJson(self._snapshot.schema)
+
     def _read(self, files: Collection[str]) -> DataFrame:
-        schema = T.StructType.fromJson(self._snapshot.schema)
+        schema = self._schema()
         reader = self.spark.read.schema(schema)
         if files:
             reader = reader.option("basePath", f"{self.path}/data")
@@ -175,6 +182,8 @@ class Table:
 
     def _commit(self, rows: DataFrame, dropped: Collection[str], notes: dict[str, Any]) -> None:
         kept = {name: self._snapshot.files[name] for name in self._snapshot.files.keys() - dropped}
+        if self.version:
+            rows = rows.select([F.col(column.name).cast(column.dataType.simpleString()) for column in self._schema()])
         files = self._compacted(kept) | self._write(self._arranged(rows))
         snapshot = _Snapshot(self.version + 1, rows.schema.jsonValue(), files, self.notes | notes)
         draft = f"{self.path}/versions/_{uuid.uuid4().hex}"

@@ -28,6 +28,11 @@ def day_file(source: str, day: datetime.date) -> str:
     return f"{source}/{day:%Y/%m/%d}.gz"
 
 
+def all_day_files(source: str) -> str:
+    """The pattern of every day's file."""
+    return f"{source}/*/*/*.gz"
+
+
 def read_news_lines(spark: SparkSession, source: str) -> DataFrame:
     """``file_day`` and ``line`` of the dated files that a path or pattern names."""
     return read_lines(spark, source).select(day_of_path(F.col("file_path")).alias("file_day"), "line")

@@ -11,6 +11,10 @@ from gleanery.sources.tables import load_table
 N_FIELDS = 2 + N_SIGNALS
 MACHINE_PATTERN = r"\d{1,18}"
 VALUE_PATTERN = r"(?:[+-]?+\d++(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|NaN)?+"
+CLOCK_PATTERN = r"^[^,]*,((?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}),"
+
+# How far a line may be out of order, or its machine's clock off.
+TOLERANCE_MINUTES = 10
 
 
 def is_valid_line(line: Column) -> Column:
@@ -55,6 +59,14 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_clock(lines: DataFrame) -> DataFrame:
+    """Add the machine's ``clock``, and a ``reason`` to distrust it: ``undated``, ``late``, ``early`` or null."""
+    clock = F.regexp_extract("line", CLOCK_PATTERN, 1).try_cast("timestamp_ntz")
+    delay, tolerance = F.col("received_at") - F.col("clock"), F.make_dt_interval(mins=F.lit(TOLERANCE_MINUTES))
+    reason = F.when(delay.isNull(), "undated").when(delay > tolerance, "late").when(delay < -tolerance, "early")
+    return with_parsed(lines, "clock", clock).withColumn("reason", reason)
+
+
 def melt(readings: DataFrame, *kept: Column | str) -> DataFrame:
     """The ``kept`` columns, ``signal_no`` and ``value`` for each of a reading's ``values``."""
     melted = readings.select(*kept, F.posexplode("values").alias("signal_no", "value"))

@@ -8,10 +8,16 @@ from gleanery.functions.bands import RATIO
 from gleanery.functions.text import fingerprint
 from gleanery.functions.times import from_instant, to_instant
 from gleanery.plans.signals.alerts import BATCH_SECONDS, MIN_OCCURS, SENSOR, AlertRule
-from gleanery.sinks.quarantine import QUARANTINE
+from gleanery.sinks.quarantine import quarantine_folder
 from gleanery.sinks.table import Table
-from gleanery.sources.lines import with_parsed
-from gleanery.sources.signals import invalid_lines, is_valid_line, stream_signal_lines, valid_readings
+from gleanery.sources.signals import (
+    TOLERANCE_MINUTES,
+    invalid_lines,
+    is_valid_line,
+    stream_signal_lines,
+    valid_readings,
+    with_clock,
+)
 from gleanery.sources.tables import load_table
 from gleanery.streaming.backfill import backfill_in_order
 from gleanery.streaming.runtime import append_to_folder, for_each_batch, lacks_batch, open_aggregates, run_until_stopped
@@ -19,11 +25,6 @@ from gleanery.workspace import output_folder
 
 CLOCK_ALERTS = "clock_alerts"
 
-# How far a line may be out of order, or its machine's clock off.
-TOLERANCE_MINUTES = 10
-
-_CLOCK_PATTERN = r"^[^,]*,((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}),"
-
 
 def alert_table(spark: SparkSession, target: str) -> Table:
     """The alerts that `start_alerts` has raised."""
@@ -34,7 +35,7 @@ def start_alerts(lines: DataFrame, rule: AlertRule, target: str, every_seconds:
     """Apply the rule to each ten seconds of ``received_at``, keeping every hit's clock and value as ``history``.
 
     An alert is added to the `alert_table` as soon as it has enough hits. If a later micro-batch brings more of
-    the same ten seconds, that row is completed and not repeated. Invalid lines go to ``target/quarantine``.
+    the same ten seconds, that row is completed and not repeated. Invalid lines are quarantined.
     """
     timed = lines.withColumn("time", to_instant(F.col("received_at")))
     hit = F.concat("date_time", F.lit("="), F.element_at("texts", F.col("signal_no").cast("int")))
@@ -53,18 +54,10 @@ def start_alerts(lines: DataFrame, rule: AlertRule, target: str, every_seconds:
 
     return [
         for_each_batch(alerts, store, target, "alerts", "update", every_seconds),
-        append_to_folder(invalid_lines(lines), target, QUARANTINE, every_seconds),
+        append_to_folder(invalid_lines(lines), target, quarantine_folder("alerts"), every_seconds),
     ]
 
 
-def _with_clock(lines: DataFrame) -> DataFrame:
-    """Add the machine's ``clock``, and a ``reason`` if the line cannot be placed by it."""
-    clock = F.regexp_extract("line", _CLOCK_PATTERN, 1).try_cast("timestamp_ntz")
-    delay, tolerance = F.col("received_at") - F.col("clock"), F.make_dt_interval(mins=F.lit(TOLERANCE_MINUTES))
-    reason = F.when(delay.isNull(), "undated").when(delay > tolerance, "late").when(delay < -tolerance, "early")
-    return with_parsed(lines, "clock", clock).withColumn("reason", reason)
-
-
 def _window_alerts(distinct_hits: DataFrame, rule: AlertRule) -> DataFrame:
     return (
         distinct_hits.groupBy("window", *SENSOR)
@@ -83,11 +76,11 @@ def start_clock_alerts(lines: DataFrame, rule: AlertRule, target: str) -> list[S
     """Apply the rule to each ten seconds of the machines' own clocks, counting a resent line once.
 
     A window's alerts are appended to the `clock_alert_table` when no acceptable line can reach it any more.
-    Lines that are invalid, undated, or too far from their arrival go to ``target/quarantine``.
+    Lines that are invalid, undated, or too far from their arrival are quarantined.
     """
     # One clock may run ahead by the whole tolerance while the next lags by as much.
     timed = (
-        _with_clock(lines)
+        with_clock(lines)
         .where("reason IS NULL")
         .withColumn("time", to_instant(F.col("clock")))
         .withWatermark("time", f"{2 * TOLERANCE_MINUTES} minutes 1 second")
@@ -101,8 +94,11 @@ def start_clock_alerts(lines: DataFrame, rule: AlertRule, target: str) -> list[S
             table.append(_window_alerts(closed, rule), batch_id=batch_id)
 
     reason = F.when(is_valid_line(F.col("line")), F.col("reason")).otherwise("invalid")
-    rejects = _with_clock(lines).select(*lines.columns, reason.alias("reason")).where("reason IS NOT NULL")
-    return [for_each_batch(distinct_hits, store, target, CLOCK_ALERTS), append_to_folder(rejects, target, QUARANTINE)]
+    rejects = with_clock(lines).select(*lines.columns, reason.alias("reason")).where("reason IS NOT NULL")
+    return [
+        for_each_batch(distinct_hits, store, target, CLOCK_ALERTS),
+        append_to_folder(rejects, target, quarantine_folder(CLOCK_ALERTS)),
+    ]
 
 
 def read_clock_alerts(spark: SparkSession, rule: AlertRule, target: str) -> DataFrame:

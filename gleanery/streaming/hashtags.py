@@ -92,7 +92,8 @@ def start_pair_counts(tweets: DataFrame, target: str) -> list[StreamingQuery]:
 def hashtag_hourly_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the archive by file day and keep hourly hashtag counts."""
     target = output_folder(spark, target)
-    tweets = load_table(spark, data_dir, "tweets").select("search_name", "file_day", "tweet_id", "created_ms", "hashtags")
+    columns = ["search_name", "file_day", "tweet_id", "created_ms", "hashtags"]
+    tweets = load_table(spark, data_dir, "tweets").select(columns)
     backfill_in_order(tweets, "file_day", target, lambda captures: start_hourly_counts(captures, target))
     return hourly_table(spark, target).read()
 

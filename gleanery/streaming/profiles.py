@@ -49,7 +49,7 @@ def start_profile_updates(lines: DataFrame, target: str, every_seconds: int = 0)
         run_together(
             spark,
             lambda: table.upsert(_newest(captured_profiles(batch)), _newest),
-            lambda: extend_quarantine(batch.where(rejected).select(*lines.columns, "reason"), target),
+            lambda: extend_quarantine(batch.where(rejected).select(*lines.columns, "reason"), target, "profiles"),
         )
 
     parsed = parse_tweets(lines).select(*lines.columns, "reason", "tweet_id", "author")

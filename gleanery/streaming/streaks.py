@@ -36,8 +36,9 @@ def streak_alerts(marks: DataFrame, rule: AlertRule) -> DataFrame:
     """
     length = rule.min_occurs + 1
     blocks = with_range_blocks(marks, ["machine_id", *LINE_ORDER])
-    lines = with_previous(blocks, ["machine_id"], LINE_ORDER, F.col("block"), F.struct("received_at", "hit_mask"), length)
-    recent = [F.struct("received_at", "hit_mask"), *(F.col("previous")[back] for back in range(length))]
+    mark = F.struct("received_at", "hit_mask")
+    lines = with_previous(blocks, ["machine_id"], LINE_ORDER, F.col("block"), mark, length)
+    recent = [mark, *(F.col("previous")[back] for back in range(length))]
     *streak, before = (F.zeroifnull(line["hit_mask"]) for line in recent)
     raised = reduce(Column.bitwiseAND, streak, F.bitwise_not(before))
     return rule.signals_in(lines.where("is_new"), raised).select(

@@ -1,10 +1,13 @@
 """Building small inputs and comparing results."""
 
+import contextlib
 import datetime
 import gzip
+import io
 import json
 import math
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from gleanery.crosscheck import crosscheck_sql
+from gleanery.filesystem import FileSystem
 from gleanery.sources.tables import SCHEMAS
 
 DAY = datetime.date(2024, 1, 10)
@@ -33,7 +37,8 @@ def second(offset: float) -> datetime.datetime:
 
 def _arrow(rows, schema: str) -> pa.Table:
     fields = to_arrow_schema(DataType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark, rows, schema: str) -> DataFrame:
@@ -41,6 +46,30 @@ def frame(spark, rows, schema: str) -> DataFrame:
     return spark.createDataFrame(_arrow(rows, schema), SCHEMAS.get(schema, schema))
 
 
+def evaluate(spark, inputs, function, kind: str = "string") -> dict:
+    """What a function of one column makes of each input."""
+    rows = frame(spark, [(value,) for value in inputs], f"input {kind}").repartition(2)
+    return dict(rows.select("input", function(rows["input"])).collect())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def failing(table: str):
+    """A context in which changes to the table of that name stop just before they would be published."""
+    rename = FileSystem.rename
+
+    def rename_or_stop(store: FileSystem, source: str, destination: str) -> None:
+        if Path(destination).match(f"target/{table}/versions/*"):
+            raise OSError("stopped by the test")
+        rename(store, source, destination)
+
+    return mock.patch.object(FileSystem, "rename", rename_or_stop)
+
+
 def write_parquet(path: Path, rows, schema: str) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow(rows, schema), path)
@@ -59,10 +88,11 @@ def write_lines(path: Path, lines) -> None:
     path.write_bytes(gzip.compress(data) if path.suffix == ".gz" else data)
 
 
-def report_lines(folder) -> list[str]:
+def report_lines(folder, subfolder: str = "") -> list[str]:
     """The lines of a report's part files, in order."""
     assert Path(folder, "_SUCCESS").exists()
-    return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_bytes().decode().split("\n")[:-1]]
+    parts = sorted(Path(folder, subfolder).glob("part-*"))
+    return [line for part in parts for line in part.read_bytes().decode().split("\n")[:-1]]
 
 
 def tweet(tweet_id, tags=(), user=1, name="ann", mentions=(), **columns) -> dict:
@@ -125,7 +155,8 @@ def rows_of(rows: DataFrame) -> list[tuple]:
 
 def _sort_key(row: tuple):
     exact = [(value is not None, value) for value in row if not isinstance(value, float) and value is not None]
-    return repr(exact), [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)], repr(row)
+    doubles = [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
+    return repr(exact), doubles, repr(row)
 
 
 def assert_rows(actual, expected, rel: float = 1e-9) -> None:
