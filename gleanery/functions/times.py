@@ -7,6 +7,7 @@ does silently, would read them in the session's zone, so these helpers count fro
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROS_PER_SECOND = 1_000_000
 MILLIS_PER_HOUR = 3_600_000
 MILLIS_PER_DAY = 24 * MILLIS_PER_HOUR
 SECONDS_PER_HOUR = 3_600
@@ -16,6 +17,10 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def _microsecond() -> Column:
+    return F.expr("INTERVAL '0.000001' SECOND")
+
+
 def _whole_units(epoch_ms: Column, unit: int) -> Column:
     return F.call_function("div", epoch_ms - F.pmod(epoch_ms, F.lit(unit)), F.lit(unit))
 
@@ -30,19 +35,19 @@ def hour_instant(epoch_ms: Column) -> Column:
     return F.timestamp_micros(F.try_multiply(_whole_units(epoch_ms, MILLIS_PER_HOUR), F.lit(MILLIS_PER_HOUR * 1000)))
 
 
-def epoch_seconds(time: Column) -> Column:
-    """Exact decimal seconds from the epoch to a stored time, or to the start of a date."""
-    return (time.cast("timestamp_ntz") - _epoch()).cast("decimal(18,6)")
+def epoch_micros(time: Column) -> Column:
+    """The microseconds from the epoch to a stored time, or to the start of a date."""
+    return F.call_function("div", time.cast("timestamp_ntz") - _epoch(), _microsecond())
 
 
 def interval_start(time: Column, seconds: int) -> Column:
     """The start of the epoch-aligned interval of the given length that holds a stored time."""
-    return time - F.make_dt_interval(secs=F.pmod(epoch_seconds(time), F.lit(seconds)))
+    return time - _microsecond() * F.pmod(epoch_micros(time), F.lit(seconds * MICROS_PER_SECOND))
 
 
 def to_instant(time: Column) -> Column:
     """A stored time as the ``timestamp`` that watermarks and windows need."""
-    return F.timestamp_seconds(epoch_seconds(time))
+    return F.timestamp_micros(epoch_micros(time))
 
 
 def from_instant(instant: Column) -> Column:

@@ -11,6 +11,9 @@ from gleanery.workspace import materialize, materialize_counted
 
 TILE_ITEMS = 32
 
+# Above this size it pays to look a basket up rather than list its pairs.
+GIANT_ITEMS = 1000
+
 
 def position_pairs(rows: DataFrame, items: Column, kept: Sequence[str] = ()) -> DataFrame:
     """The ``kept`` columns and ``item_a <= item_b`` for every two positions of each list, with a weight ``n``.
@@ -42,6 +45,31 @@ def pair_counts(rows: DataFrame, items: Column, min_count: int = 1) -> DataFrame
     return counts.where(F.col("n") >= min_count)
 
 
+def frequent_pairs(memberships: DataFrame, min_count: int) -> DataFrame:
+    """``item_a < item_b`` and the ``n >= min_count`` baskets that hold both.
+
+    ``memberships`` is stored and has distinct ``basket`` and ``item``. Items too rare for such a pair are taken
+    out first. The ``min_count - 1`` largest baskets cannot make a pair frequent by themselves, so giants among
+    them list no pairs: they only add to those that the other baskets have.
+    """
+    sizes = memberships.groupBy("basket").count().where(F.col("count") > GIANT_ITEMS)
+    giants = [row.basket for row in sizes.orderBy(F.desc("count")).take(min_count - 1)]
+    common = memberships.groupBy("item").count().where(F.col("count") >= min_count)
+    listed = lookup(memberships.where(~F.col("basket").isin(giants)), common, ["item"], "left_semi", weight="count")
+    baskets = listed.groupBy("basket").agg(F.collect_list("item").alias("items"))
+    pairs = pair_counts(baskets, F.col("items"), min_count - len(giants))
+    if not giants:
+        return pairs
+
+    in_giants = F.collect_list(F.when(F.col("basket").isin(giants), F.col("basket")))
+    items = materialize(memberships.groupBy("item").agg(in_giants, F.count("*")))
+    for side in "ab":
+        table = items.toDF(f"item_{side}", f"giants_{side}", f"count_{side}")
+        pairs = lookup(pairs, table, [f"item_{side}"], weight=f"count_{side}")
+    totals = pairs.selectExpr("item_a", "item_b", "n + size(array_intersect(giants_a, giants_b)) AS n")
+    return totals.where(F.col("n") >= min_count)
+
+
 def frequent_sets(memberships: DataFrame, min_count: int, max_size: int) -> DataFrame:
     """The sorted ``items`` of each set of 2 to ``max_size`` that ``n >= min_count`` baskets hold in full.
 

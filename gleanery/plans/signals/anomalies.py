@@ -1,18 +1,21 @@
 """Scoring readings by how unusual their signals are together, which catches faults that leave no single band."""
 
-from dataclasses import dataclass
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.filesystem import FileSystem
 from gleanery.functions.bands import N_SIGNALS, Bands, all_finite
 from gleanery.functions.numbers import double_sql
 from gleanery.sources.lines import read_lines
 from gleanery.sources.signals import history_readings, live_readings, load_bands, melt, valid_readings
 from gleanery.workspace import output_folder
 
-MODEL_FOLDER = "anomaly_model"
+MODEL_FILE = "anomaly_model.json"
 
 # Signals count as linearly dependent if their correlation matrix has an eigenvalue below this.
 SINGULAR_BELOW = 1e-12
@@ -20,66 +23,77 @@ SINGULAR_BELOW = 1e-12
 
 @dataclass(frozen=True)
 class AnomalyModel:
-    """The ``mean`` of healthy readings, and a lower triangular ``whitening`` that gives them unit covariance."""
+    """The ``mean`` and sample ``covariance`` of ``n`` healthy readings; both are missing if there are too few."""
 
-    mean: np.ndarray
-    whitening: np.ndarray
+    n: int
+    mean: list[float] | None = None
+    covariance: list[list[float]] | None = None
 
-    def squared_distance(self) -> Column:
-        """The squared Mahalanobis distance of a reading's ``deviation_0``, ``deviation_1``, ... from the mean."""
-        axes = (
-            " + ".join(f"{double_sql(row[j])} * deviation_{j}" for j in range(i + 1))
-            for i, row in enumerate(self.whitening)
-        )
-        return F.expr(" + ".join(f"pow({axis}, 2)" for axis in axes))
+    def save(self, spark: SparkSession, folder: str) -> None:
+        FileSystem(spark, folder).create_text(f"{folder}/{MODEL_FILE}", json.dumps(asdict(self)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "AnomalyModel":
+        return cls(**json.loads(FileSystem(spark, folder).read_text(f"{folder}/{MODEL_FILE}")))
 
-def train_anomaly_model(history: DataFrame, bands: Bands, path: str) -> None:
-    """Save the mean and sample covariance of the complete, in-band readings, as one Parquet row per signal."""
+    def whitening(self) -> np.ndarray | None:
+        """The lower triangular matrix that gives the readings unit covariance; none if the covariance is singular."""
+        if self.covariance is None or not np.isfinite(self.covariance).all() or min(np.diag(self.covariance)) <= 0:
+            return None
+        spread = np.sqrt(np.diag(self.covariance))
+        correlation = self.covariance / np.outer(spread, spread)
+        if np.linalg.eigvalsh(correlation)[0] < SINGULAR_BELOW:
+            return None
+        return np.linalg.inv(np.linalg.cholesky(correlation)) / spread
+
+
+def _deviations_sql(centre: Sequence[float]) -> list[str]:
+    """Each value of a complete reading less the centre's. Declaring it never null saves a check in every product."""
+    return [f"(coalesce(get(values, {index}), 0D) - {double_sql(value)})" for index, value in enumerate(centre)]
+
+
+def train_anomaly_model(history: DataFrame, bands: Bands) -> AnomalyModel:
+    """Learn from the complete, in-band readings of all machines together, in one pass.
+
+    The sums are taken around one of those readings, so that large values do not drown their small variation.
+    """
     healthy = history.where(bands.all_inside())
-    covariances = ", ".join(f"covar_samp(value, values[{index}])" for index in range(N_SIGNALS))
-    melt(healthy, "values").groupBy("signal_no").agg(
-        F.count("*").alias("n"),
-        F.avg("value").alias("mean"),
-        (F.min("value") < F.max("value")).alias("varies"),
-        F.expr(f"array({covariances})").alias("covariances"),
-    ).write.parquet(path)
-
-
-def load_anomaly_model(spark: SparkSession, path: str) -> AnomalyModel | None:
-    """A saved model; none if its covariance matrix is undefined or singular."""
-    rows = sorted(spark.read.parquet(path).collect(), key=lambda row: row.signal_no)
-    if not rows or rows[0].n <= N_SIGNALS or not all(row.varies for row in rows):
-        return None
-    covariance = np.array([row.covariances for row in rows])
-    spread = np.sqrt(np.diag(covariance))
-    correlation = covariance / np.outer(spread, spread)
-    if not np.isfinite(correlation).all() or np.linalg.eigvalsh(correlation)[0] < SINGULAR_BELOW:
-        return None
-    return AnomalyModel(np.array([row.mean for row in rows]), np.linalg.inv(np.linalg.cholesky(correlation)) / spread)
-
-
-def score_readings(readings: DataFrame, model: AnomalyModel | None, *kept: str) -> DataFrame:
-    """The ``kept`` columns and ``score`` of each complete reading; the score is null without a model."""
-    complete = readings.where(all_finite())
-    if model is None:
-        return complete.select(*kept, F.lit(None).cast("double").alias("score"))
-    # No value is null here. Saying so spares the generated code a null check in each of its 190 products.
-    deviations = (
-        f"coalesce(get(values, {index}), 0D) - {double_sql(mean)} AS deviation_{index}"
-        for index, mean in enumerate(model.mean)
-    )
-    return complete.selectExpr(*kept, *deviations).select(*kept, model.squared_distance().alias("score"))
+    origin = healthy.first()
+    if origin is None:
+        return AnomalyModel(n=0)
+    deviations = healthy.selectExpr(f"array({', '.join(_deviations_sql(origin['values']))}) AS values")
+    products = ", ".join(f"sum(value * get(values, {index}))" for index in range(N_SIGNALS))
+    signals = melt(deviations, "values").groupBy("signal_no")
+    rows = signals.agg(F.count("*"), F.avg("value"), F.expr(f"array({products})")).collect()
+
+    _, (n, *_), offset, moments = zip(*sorted(rows))
+    if n <= N_SIGNALS:
+        return AnomalyModel(n)
+    covariance = (np.array(moments) - n * np.outer(offset, offset)) / (n - 1)
+    return AnomalyModel(n, np.add(origin["values"], offset).tolist(), covariance.tolist())
+
+
+def score_readings(readings: DataFrame, model: AnomalyModel, *kept: str) -> DataFrame:
+    """The ``kept`` columns of each complete reading, and as ``score`` its squared Mahalanobis distance from the mean.
+
+    The score is null if the model's covariance is missing or singular.
+    """
+    complete, whitening = readings.where(all_finite()), model.whitening()
+    if whitening is None:
+        return complete.selectExpr(*kept, "double(NULL) AS score")
+    centred = complete.selectExpr(*kept, *(f"{sql} AS d{j}" for j, sql in enumerate(_deviations_sql(model.mean))))
+    axes = (" + ".join(f"{double_sql(row[j])} * d{j}" for j in range(i + 1)) for i, row in enumerate(whitening))
+    return centred.selectExpr(*kept, " + ".join(f"pow({axis}, 2)" for axis in axes) + " AS score")
 
 
 def run_anomaly_scores(spark: SparkSession, source: str, models: str) -> DataFrame:
     """Score the sensor lines in the text files that match a path pattern, with a saved model."""
-    model = load_anomaly_model(spark, f"{models}/{MODEL_FOLDER}")
-    return score_readings(valid_readings(read_lines(spark, source)), model, "machine_id", "date_time")
+    readings = valid_readings(read_lines(spark, source))
+    return score_readings(readings, AnomalyModel.load(spark, models), "machine_id", "date_time")
 
 
 def signal_anomaly_scores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Learn from the history how signals vary together, save that model and score the live lines."""
-    path = f"{output_folder(spark, target)}/{MODEL_FOLDER}"
-    train_anomaly_model(history_readings(spark, data_dir), load_bands(spark, data_dir), path)
-    return score_readings(live_readings(spark, data_dir), load_anomaly_model(spark, path), "line_id", "machine_id")
+    model = train_anomaly_model(history_readings(spark, data_dir), load_bands(spark, data_dir))
+    model.save(spark, output_folder(spark, target))
+    return score_readings(live_readings(spark, data_dir), model, "line_id", "machine_id")

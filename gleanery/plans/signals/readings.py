@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.times import epoch_seconds
+from gleanery.functions.times import MICROS_PER_SECOND, epoch_micros
 from gleanery.sinks.quarantine import write_quarantine
 from gleanery.sources.signals import invalid_lines, live_readings, melt, with_clock
 from gleanery.sources.tables import load_table
@@ -12,7 +12,7 @@ from gleanery.workspace import output_folder
 
 def clock_quality(readings: DataFrame) -> DataFrame:
     """Each machine's lines that alerts by its own clock must set aside, and the range of its delays in seconds."""
-    delay = (epoch_seconds(F.col("received_at")) - epoch_seconds(F.col("clock"))).cast("double")
+    delay = (epoch_micros(F.col("received_at")) - epoch_micros(F.col("clock"))) / MICROS_PER_SECOND
     machines = with_clock(readings).groupBy("machine_id")
     return machines.agg(
         F.count("*").alias("n_lines"),

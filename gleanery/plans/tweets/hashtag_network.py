@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.operators.baskets import frequent_sets, pair_counts
+from gleanery.operators.baskets import frequent_pairs, frequent_sets
 from gleanery.operators.communities import find_communities
 from gleanery.operators.components import connected_components, shortest_hops
 from gleanery.operators.graphs import both_ways, name_groups
@@ -32,13 +32,8 @@ def tag_counts(tags: DataFrame, min_tweets: int = MIN_TWEETS) -> DataFrame:
 
 
 def tag_links(tags: DataFrame, min_tweets: int = MIN_TWEETS) -> DataFrame:
-    """``node``, ``other_node`` and their number of tweets as ``weight``, in both directions.
-
-    Tags too rare for a link are taken out of the `tweet_tags` before any pair is formed.
-    """
-    common = lookup(tags, tag_counts(tags, min_tweets), ["tag"], "left_semi", weight="n_tweets")
-    tag_sets = common.groupBy("tweet_id").agg(F.collect_list("tag").alias("tags"))
-    return both_ways(pair_counts(tag_sets, F.col("tags"), min_tweets).toDF("node", "other_node", "weight"))
+    """The links between `tweet_tags`: ``node``, ``other_node`` and their tweets as ``weight``, in both directions."""
+    return both_ways(frequent_pairs(tags.toDF("basket", "item"), min_tweets).toDF("node", "other_node", "weight"))
 
 
 def closest_hashtags(tweets: DataFrame, limit: int = 5) -> DataFrame:

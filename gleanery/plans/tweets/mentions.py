@@ -12,7 +12,8 @@ from gleanery.workspace import materialize
 def mention_links(tweets: DataFrame) -> DataFrame:
     """Per ``from_id`` and other ``to_id``: the number of tweets, their first and last day, and whether it is mutual."""
     links = (
-        tweets.selectExpr("author.id AS from_id", "explode(mentions.id) AS to_id", "tweet_id", "created_ms")
+        tweets.selectExpr("author.id AS from_id", "mentions.id AS to_id", "tweet_id", "created_ms")
+        .withColumn("to_id", F.explode("to_id"))
         .where("from_id != to_id")
         .groupBy("from_id", "to_id")
         .agg(

@@ -71,5 +71,6 @@ def hashtag_list(hashtags: Column) -> Column:
 
 def hashtag_uses(tweets: DataFrame, *columns: Column | str) -> DataFrame:
     """The given columns and the lower-cased ``tag``, for each hashtag written in each row."""
-    uses = tweets.select(*columns, F.explode("hashtags.text").alias("tag"))
+    # Selected beside the generator, a field such as ``author.id`` would make the scan read the whole struct.
+    uses = tweets.select(*columns, F.col("hashtags.text").alias("tag")).withColumn("tag", F.explode("tag"))
     return uses.where(F.col("tag").isNotNull()).withColumn("tag", F.lower("tag"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.filesystem import FileSystem
-from gleanery.functions.times import epoch_seconds
+from gleanery.functions.times import epoch_micros
 from gleanery.sources.lines import has_few_splits, spread
 from gleanery.sources.tables import load_table, table_path
 from gleanery.streaming.runtime import catch_up, running
@@ -63,10 +63,10 @@ def backfill_in_order(rows: DataFrame, clock: str, target: str, start: Start) ->
 
 
 def _write_steps(rows: DataFrame, clock: str, folder: str) -> None:
-    n_rows, first, last = rows.select(F.count("*"), epoch_seconds(F.min(clock)), epoch_seconds(F.max(clock))).first()
+    n_rows, first, last = rows.select(F.count("*"), epoch_micros(F.min(clock)), epoch_micros(F.max(clock))).first()
     if not n_rows:
         rows.write.parquet(f"{folder}/step=0")
         return
     n_steps = max(MIN_STEPS, math.ceil(n_rows / ROWS_PER_CORE / n_cores(rows.sparkSession)))
-    step = F.floor((epoch_seconds(F.col(clock)).cast("double") - float(first)) * (n_steps / float(last - first + 1)))
+    step = F.call_function("div", epoch_micros(F.col(clock)) - first, F.lit((last - first) // n_steps + 1))
     spread(rows).withColumn("step", F.lpad(step.cast("string"), 9, "0")).write.partitionBy("step").parquet(folder)

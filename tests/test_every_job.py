@@ -9,6 +9,7 @@ from gleanery.catalog import file_jobs, table_jobs
 from gleanery.cli import build_parser, main
 from gleanery.plans.offers.prices import offer_price_comparison
 from gleanery.plans.tweets.mentions import mention_edges
+from gleanery.plans.tweets.sketches import hashtag_reach_approx
 from gleanery.workspace import shared_folder
 from tests.support import assert_rows, capture, physical_plan, report_lines, write_lines, write_tables
 
@@ -29,8 +30,10 @@ def test_filters_do_not_multiply_the_parsing(spark, tiny_dir):
     assert physical_plan(offer_price_comparison(spark, tiny_dir)).count("from_json") == 1
 
 
-def test_scans_read_only_the_nested_fields_they_need(spark, tiny_dir):
-    assert "author:struct<id:bigint>,mentions:array<struct<id:" in physical_plan(mention_edges(spark, tiny_dir))
+@pytest.mark.parametrize("job", [mention_edges, hashtag_reach_approx])
+def test_scans_read_only_the_nested_fields_they_need(spark, tiny_dir, job):
+    plan = physical_plan(job(spark, tiny_dir))
+    assert "author:struct<id:bigint>," in plan and "start_pos" not in plan
 
 
 def test_every_job_is_a_command_and_is_in_the_readme():

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gleanery.operators.baskets import TILE_ITEMS, frequent_sets, pair_counts
+from gleanery.operators.baskets import GIANT_ITEMS, TILE_ITEMS, frequent_pairs, frequent_sets, pair_counts
 from gleanery.operators.facets import value_counts
 from gleanery.operators.joins import lookup
 from gleanery.operators.medians import exact_medians
@@ -120,6 +120,17 @@ def test_pairs_of_lists_of_any_length(spark, chance):
     assert_rows(pair_counts(rows, F.col("items")), [(*pair, n) for pair, n in expected.items()])
 
 
+@pytest.mark.parametrize("n_giants", [0, 1, 3])
+def test_frequent_pairs_count_giant_baskets_in_full(spark, chance, n_giants):
+    baskets = [chance.sample(range(40), chance.randrange(1, 6)) for _ in range(100)]
+    for giant in range(1, n_giants + 1):
+        baskets.append([*chance.sample(range(40), 30), *range(giant * GIANT_ITEMS, (giant + 1) * GIANT_ITEMS)])
+    counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    found = frequent_pairs(materialize(frame(spark, rows, "basket int, item int")), min_count=3)
+    assert_rows(found, [(*pair, n) for pair, n in counts.items() if n >= 3])
+
+
 def test_frequent_sets(spark, either_plan, chance):
     baskets = [chance.sample(range(10), chance.randrange(1, 7)) for _ in range(80)] + [list(range(40))]
     counts = Counter(items for basket in baskets for size in (2, 3, 4) for items in combinations(sorted(basket), size))
