@@ -55,8 +55,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gleanery", description="Run one of the library's Spark jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in (file_jobs() | table_jobs()).items():
-        summary = inspect.getdoc(job).splitlines()[0].replace("`", "")
-        _add_job(commands.add_parser(name, help=summary, description=summary), job)
+        description = inspect.getdoc(job).replace("`", "")
+        _add_job(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
 
 

@@ -37,6 +37,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     shares = shares.select("node", "other_node", (damping * F.col("weight") / F.col("outgoing")).alias("share"))
     # Along a link to itself with no share, a node carries its earlier iterates into the next step.
     routes = materialize(shares.union(nodes.select("node", "node", F.lit(None))))
+    # With the null check that Catalyst would add to some steps only, all steps share one shuffle of the routes.
+    routes = routes.where("other_node IS NOT NULL")
     hot = None if fits_broadcast(routes) else hot_keys(nodes, ["node"], "outgoing")
 
     for _ in range(MAX_CYCLES):

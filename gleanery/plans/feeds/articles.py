@@ -23,6 +23,7 @@ def summarise_feeds(feeds: Feeds) -> DataFrame:
         )
     )
     headers = feeds.layout_rows().select("feed", F.array_join("columns", ",").alias("column_names"))
+    # The counts have one row per feed, and `Feeds` has checked how many those are.
     return headers.join(F.broadcast(counts), "feed", "left").fillna(0)
 
 
@@ -62,10 +63,18 @@ def run_feed_union(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 
 def feed_scan_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Inspect the stored feeds for records that do not fit their header."""
+    """Inspect the stored feeds for records that do not fit their header.
+
+    This catches a supplier's changed layout before the feed is used. Gives each ``feed`` with its ``column_names``,
+    ``n_records``, ``n_short``, ``n_long`` and ``n_no_brand``, and writes the totals to the target.
+    """
     return report_feed_scan(stored_feeds(spark, data_dir), output_folder(spark, target))
 
 
 def feed_article_union(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Unite the stored feeds into one typed article table."""
+    """Unite the stored feeds into one typed article table.
+
+    Columns go by their header names, wherever they stand. Gives each record's ``line_id``, ``feed``,
+    ``article_no``, ``ean``, ``brand``, ``title``, ``price`` and ``stock``.
+    """
     return write_article_union(stored_feeds(spark, data_dir), output_folder(spark, target))

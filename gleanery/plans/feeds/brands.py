@@ -99,20 +99,34 @@ def run_brand_list(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 
 def brand_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how many of the stored feeds list each brand."""
+    """Count how many of the stored feeds list each brand.
+
+    Gives the upper-cased ``brand`` and ``n_feeds``, most first. Records without a brand count under null.
+    """
     return feeds_per_brand(stored_feeds(spark, data_dir))
 
 
 def brand_master_list(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the list of all brands in the stored feeds."""
+    """Write the list of all brands in the stored feeds.
+
+    Spellings that differ only in case or padding are one ``brand``. An existing list is never overwritten.
+    """
     return write_brand_list(stored_feeds(spark, data_dir), output_folder(spark, target))
 
 
 def brand_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far the brand ranges of every two feeds overlap."""
+    """Show how far the brand ranges of every two feeds overlap.
+
+    Gives ``feed_a < feed_b``, ``n_both``, ``n_only_a``, ``n_only_b`` and ``jaccard``, also for feeds that share
+    nothing.
+    """
     return feed_overlap(stored_feeds(spark, data_dir))
 
 
 def brand_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find likely misspelt brands and suggest the commoner spelling."""
+    """Find likely misspelt brands and suggest the commoner spelling.
+
+    Brands of under four characters are too easily alike to take part. Gives ``brand`` and its ``n_records``, with
+    the ``suggestion`` and its ``n_suggestion``.
+    """
     return spelling_variants(stored_feeds(spark, data_dir))

@@ -80,16 +80,27 @@ def daily_buzz(feeds: Feeds, tweets: DataFrame, news_lines: DataFrame) -> DataFr
 
 
 def brand_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the brands that suppliers list with those that shops offer."""
+    """Compare the brands that suppliers list with those that shops offer.
+
+    Hyphens and underscores count as spaces on both sides. Gives ``brand``, ``n_feeds``, ``n_records``, ``n_shops``,
+    ``n_offers`` and a ``status`` of ``both``, ``feeds_only`` or ``shops_only``.
+    """
     return coverage(stored_feeds(spark, data_dir), load_table(spark, data_dir, "offer_lines"))
 
 
 def offer_supplier_margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare what the shops ask for each tyre with what its cheapest supplier asks."""
+    """Compare what the shops ask for each tyre with what its cheapest supplier asks.
+
+    Tyres are matched by ``ean``. Gives the ``shop`` and its ``price``, the ``cost`` and its ``feed``, and the
+    ``margin`` between them.
+    """
     return margins(stored_feeds(spark, data_dir), load_table(spark, data_dir, "offer_lines"))
 
 
 def brand_daily_buzz(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each supplier brand's tweets and headlines, day by day."""
+    """Count each supplier brand's tweets and headlines, day by day.
+
+    Gives ``brand_key``, ``buzz_day``, ``n_tweets`` and ``n_news`` for the days on which a brand came up at all.
+    """
     tweets, news_lines = load_table(spark, data_dir, "tweets"), load_table(spark, data_dir, "rss_lines")
     return daily_buzz(stored_feeds(spark, data_dir), tweets, news_lines)

@@ -73,5 +73,9 @@ def run_article_merge(spark: SparkSession, source: str, target: str) -> DataFram
 
 
 def rss_article_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Fold the stored news days into one article table, tracking repeats and edited headlines."""
+    """Fold the stored news days into one article table, tracking repeats and edited headlines.
+
+    An article is known by its ``link``. Gives its latest ``title`` and ``source``, its ``first_day`` and
+    ``last_day``, and its numbers of distinct days and titles.
+    """
     return merge_news_days(load_table(spark, data_dir, "rss_lines"), output_folder(spark, target)).read()

@@ -11,10 +11,13 @@ from gleanery.sinks.reports import write_metrics
 from gleanery.sources.lines import spread
 from gleanery.sources.news import read_news_lines, well_formed_items
 from gleanery.sources.tables import load_table
-from gleanery.workspace import materialize_measured, output_folder, run_together
+from gleanery.workspace import materialize_measured, n_cores, output_folder, run_together
 
 HELD_OUT_DAYS = 7
+
+# The model knows the commonest words. Those in a tiny share of the articles are dropped before any are ranked.
 VOCABULARY_SIZE = 1 << 18
+MIN_WORD_SHARE = 1e-6
 
 
 def first_items(lines: DataFrame) -> DataFrame:
@@ -32,11 +35,12 @@ def train_category_model(articles: DataFrame) -> PipelineModel:
     """Fit naive Bayes to labelled `first_items`. The model's size depends on the vocabulary, not on the articles."""
     labels = StringIndexer(inputCol="category", outputCol="label").fit(articles)
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=MIN_WORD_SHARE),
         NaiveBayes(),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
     ]
-    return Pipeline(stages=stages).fit(labels.transform(articles))
+    # Each task hands on a whole vocabulary of counts per category, so there should be no more tasks than cores.
+    return Pipeline(stages=stages).fit(labels.transform(articles).coalesce(n_cores(articles.sparkSession)))
 
 
 def load_category_model(target: str) -> PipelineModel:
@@ -83,5 +87,9 @@ def run_news_categories(spark: SparkSession, source: str, models: str) -> DataFr
 
 
 def news_category_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Learn news categories from labelled articles and assign them to recent and unlabelled ones."""
+    """Learn news categories from labelled articles and assign them to recent and unlabelled ones.
+
+    The last week is held out to measure accuracy. Gives ``link``, the outlet's ``category`` and the ``predicted``
+    one, and saves the model and its accuracy to the target.
+    """
     return categorise_news(load_table(spark, data_dir, "rss_lines"), output_folder(spark, target))

@@ -118,7 +118,10 @@ def audit_news_lines(lines: DataFrame, target: str) -> DataFrame:
 
 
 def run_news_report(spark: SparkSession, source: str, target: str, day: datetime.date | None = None) -> DataFrame:
-    """Report on one day's file, source/YYYY/MM/DD.gz; by default yesterday's, in UTC."""
+    """Report on one day's file, source/YYYY/MM/DD.gz; by default yesterday's, in UTC.
+
+    The target gets the count reports language, source, category and pubDate, and the clean items in news.
+    """
     day = day or datetime.datetime.now(datetime.UTC).date() - datetime.timedelta(days=1)
     return write_news_report(read_news_lines(spark, day_file(source, day)), target)
 
@@ -134,15 +137,27 @@ def run_news_audit(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 
 def rss_daily_report_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Report every stored day's items by language, source, category and publication date."""
+    """Report every stored day's items by language, source, category and publication date.
+
+    A line repeated within its day counts once. Gives ``file_day``, ``facet``, ``value`` and ``n``, where the value
+    is ``''`` for an absent element and null for an empty one or an unreadable date.
+    """
     return write_news_report(load_table(spark, data_dir, "rss_lines"), output_folder(spark, target), by_day=True)
 
 
 def rss_news_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Export every stored day's items as clean, one-line records."""
+    """Export every stored day's items as clean, one-line records.
+
+    Descriptions lose their HTML tags, and an undated item takes the day of its file. Gives ``file_day``,
+    ``language``, ``source``, ``category``, ``pub_date``, ``title``, ``link`` and ``description``.
+    """
     return export_news(load_table(spark, data_dir, "rss_lines"), output_folder(spark, target))
 
 
 def rss_line_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Check the quality of every stored day's news file."""
+    """Check the quality of every stored day's news file.
+
+    Splits each ``file_day``'s ``n_lines`` into ``n_repeats``, ``n_malformed`` and ``n_items``, and counts the items
+    with no date, a bad date or no link. A jump in any of them points to a broken outlet or poller.
+    """
     return audit_news_lines(load_table(spark, data_dir, "rss_lines"), output_folder(spark, target))

@@ -50,10 +50,16 @@ def shared_headlines(lines: DataFrame) -> DataFrame:
 
 
 def news_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the twenty most widely used words of each language and category."""
+    """List the twenty most widely used words of each language and category.
+
+    A word counts once per item. Gives ``language``, ``category``, ``rank_no``, ``word`` and ``n_items``.
+    """
     return top_words(load_table(spark, data_dir, "rss_lines"))
 
 
 def news_shared_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stories that several outlets ran under one headline."""
+    """Find the stories that several outlets ran under one headline.
+
+    Gives the plain ``headline``, its ``n_sources``, its ``first_day`` and ``last_day``, and the ``first_source``.
+    """
     return shared_headlines(load_table(spark, data_dir, "rss_lines"))

@@ -54,5 +54,9 @@ def merge_crawls(lines: DataFrame, target: str) -> Table:
 
 
 def offer_catalog_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the stored offers of both shops into a catalogue of each article's current offer."""
+    """Merge the stored offers of both shops into a catalogue of each article's current offer.
+
+    Gives each ``shop`` and ``sku`` with the ``ean``, ``brand`` and ``price`` of its latest crawl, ``first_seen``,
+    ``last_seen`` and ``n_crawls``.
+    """
     return merge_crawls(load_table(spark, data_dir, "offer_lines"), output_folder(spark, target)).read().drop("line_id")

@@ -90,20 +90,35 @@ def _shop_lines(spark: SparkSession, data_dir: str, shop: str) -> DataFrame:
 
 
 def offer_load_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load the stored offers of all shops and strip the sales prefix from their names."""
+    """Load the stored offers of all shops and strip the sales prefix from their names.
+
+    Gives each readable line's ``line_id`` and ``shop`` with its members as text; other lines are quarantined.
+    """
     return load_offers(load_table(spark, data_dir, "offer_lines"), target).drop("crawled_at")
 
 
 def offer_normalize_shop_a(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Normalise the offers of the shop that labels its tyre features."""
+    """Normalise the offers of the shop that labels its tyre features.
+
+    Drops incomplete offers and the retreads that the description names. Besides the common columns, gives
+    ``season``, ``runflat`` and ``chiodabile``.
+    """
     return normalise_offers(_shop_lines(spark, data_dir, "shop_a"), "shop_a", target)
 
 
 def offer_normalize_shop_b(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Normalise the offers of the shop that writes tyre features into the size."""
+    """Normalise the offers of the shop that writes tyre features into the size.
+
+    Drops incomplete offers and the retreads that the size names. Besides the common columns, gives the
+    `SIZE_FEATURES`, each ``''`` if the size lacks it.
+    """
     return normalise_offers(_shop_lines(spark, data_dir, "shop_b"), "shop_b", target)
 
 
 def offer_noise_strip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove sales words and trailing remarks from the stored product names."""
+    """Remove sales words and trailing remarks from the stored product names.
+
+    What is left names the tyre's model and can be compared across shops. Gives ``line_id``, ``product`` and
+    ``clean_name``.
+    """
     return clean_names(load_table(spark, data_dir, "offer_lines").select("line_id", "line"))

@@ -32,5 +32,8 @@ def identity_groups(offers: DataFrame) -> DataFrame:
 
 
 def offer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the stored offers by the tyre they are for."""
+    """Group the stored offers by the tyre they are for.
+
+    Gives each offer's ``line_id``, the lowest one in its group as ``group_id``, and the group's ``n_offers``.
+    """
     return identity_groups(tyre_offers(load_table(spark, data_dir, "offer_lines")))

@@ -75,20 +75,35 @@ def _stored_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offer_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the two shops' current prices for the same tyre."""
+    """Compare the two shops' current prices for the same tyre.
+
+    Gives ``ean``, ``price_a``, ``price_b``, their ``difference``, and as ``cheaper`` a shop or ``same``.
+    """
     return compare_shops(_stored_offers(spark, data_dir))
 
 
 def offer_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every price change of each shop's articles."""
+    """List every price change of each shop's articles.
+
+    Crawls without a readable price are passed over. Gives ``shop``, ``sku``, ``changed_at``, ``old_price`` and
+    ``new_price``.
+    """
     return price_changes(_stored_offers(spark, data_dir))
 
 
 def tyre_size_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the price range of each tyre size."""
+    """Report the price range of each tyre size.
+
+    Gives ``width``, ``aspect`` and ``rim`` with ``n_offers``, ``n_brands``, ``min_price``, the exact
+    ``median_price`` and ``max_price``, over all crawls of both shops.
+    """
     return prices_by_size(_stored_offers(spark, data_dir))
 
 
 def offer_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn what a tyre should cost, to spot offers that are unusually cheap or dear."""
+    """Learn what a tyre should cost, to spot offers that are unusually cheap or dear.
+
+    Gives ``line_id``, ``price``, ``expected_price`` and their ``price_ratio`` for each offer with a readable size
+    and price.
+    """
     return expected_prices(_stored_offers(spark, data_dir))

@@ -128,15 +128,26 @@ def backtest(
 
 
 def signal_alerts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the alert rule to the whole history, to find the sensors that misbehave most."""
+    """Apply the alert rule to the whole history, to find the sensors that misbehave most.
+
+    Gives ``machine_id`` and ``signal_no`` with ``n_hits``, split into ``n_empty``, ``n_low`` and ``n_high``, and
+    the times ``first_at`` and ``last_at``.
+    """
     return sensor_alerts(history_readings(spark, data_dir), AlertRule.load(spark, data_dir))
 
 
 def signal_fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find when each sensor fault in the history began and ended."""
+    """Find when each sensor fault in the history began and ended.
+
+    A fault is five or more hits in a row, at most 30 seconds apart. Gives ``machine_id``, ``signal_no``,
+    ``start_at``, ``end_at`` and ``n_hits``.
+    """
     return fault_episodes(history_readings(spark, data_dir), AlertRule.load(spark, data_dir))
 
 
 def signal_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """See how many alerts other band widths and minimum counts would have raised on the history."""
+    """See how many alerts other band widths and minimum counts would have raised on the history.
+
+    Gives ``n_alerts`` and ``n_machines`` for every ``ratio_pct`` and ``min_occurs`` tried, to tune the live job by.
+    """
     return backtest(history_readings(spark, data_dir), AlertRule.load(spark, data_dir))

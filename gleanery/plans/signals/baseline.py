@@ -31,7 +31,11 @@ def try_nominal_values(nominal: DataFrame, readings: DataFrame, ratio: float = R
 
 
 def signal_baseline_fit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Learn each machine's nominal values, store them in ``target/machine_refs`` and try them on the live lines."""
+    """Learn each machine's nominal values, store them in ``target/machine_refs`` and try them on the live lines.
+
+    Gives each sensor's ``ref_value`` with the ``n_train`` values behind it, and how many live numbers it checked
+    (``n_checked``) and would have flagged (``n_outside``).
+    """
     learned = learn_nominal_values(history_readings(spark, data_dir))
     nominal = materialize(learned, f"{output_folder(spark, target)}/machine_refs")
     return try_nominal_values(nominal, live_readings(spark, data_dir))

@@ -41,11 +41,15 @@ def operating_modes(readings: DataFrame, bands: Bands, n_modes: int = N_MODES) -
     mean = ", ".join(f"avg(point[{index}])" for index in range(N_SIGNALS))
     centres = labelled.groupBy("mode_no").agg(F.expr(f"array({mean})").alias("centre"))
     distance = " + ".join(f"pow(point[{index}] - centre[{index}], 2)" for index in range(N_SIGNALS))
+    # There are at most `n_modes` centres.
     return labelled.join(F.broadcast(centres), "mode_no").selectExpr(
         "line_id", "machine_id", "mode_no", f"{distance} AS sq_distance"
     )
 
 
 def machine_operating_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every healthy live reading with one of four operating modes."""
+    """Label every healthy live reading with one of four operating modes.
+
+    Gives ``line_id``, ``machine_id``, ``mode_no`` and the reading's ``sq_distance`` from the mean of that mode.
+    """
     return operating_modes(live_readings(spark, data_dir), load_bands(spark, data_dir))

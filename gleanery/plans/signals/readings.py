@@ -24,17 +24,29 @@ def clock_quality(readings: DataFrame) -> DataFrame:
 
 
 def machine_clock_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the machines whose clocks are wrong or whose lines arrive late."""
+    """Find the machines whose clocks are wrong or whose lines arrive late.
+
+    Gives each ``machine_id``'s valid lines, how many are undated or over ten minutes late or early, and the least,
+    mean and greatest delay from clock to arrival.
+    """
     return clock_quality(live_readings(spark, data_dir))
 
 
 def signal_melt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each valid sensor line into one row per signal."""
+    """Turn each valid sensor line into one row per signal.
+
+    Gives ``line_id``, ``signal_no``, ``machine_id``, ``date_time`` as written, and a ``value`` that is null if
+    empty.
+    """
     melted = melt(live_readings(spark, data_dir), "line_id", "machine_id", "date_time")
     return melted.select("line_id", "signal_no", "machine_id", "date_time", "value")
 
 
 def signal_line_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Quarantine the invalid sensor lines, and tell what is wrong with each."""
+    """Quarantine the invalid sensor lines, and tell what is wrong with each.
+
+    Gives ``line_id``, ``n_fields`` and a ``reason``: ``short``, ``bad_machine`` or ``bad_value``. For the last,
+    ``signal_no`` and ``bad_text`` name the first such value.
+    """
     rejects = invalid_lines(load_table(spark, data_dir, "signal_lines"))
     return write_quarantine(rejects, output_folder(spark, target), "signal_lines").drop("received_at", "line")

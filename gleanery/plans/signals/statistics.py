@@ -75,15 +75,26 @@ def correlations(readings: DataFrame) -> DataFrame:
 
 
 def signal_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the history up to hourly statistics for each machine and signal."""
+    """Roll the history up to hourly statistics for each machine and signal.
+
+    Gives ``machine_id``, ``hour_start`` and ``signal_no`` with ``n_values``, ``n_missing``, and the least, greatest
+    and mean value.
+    """
     return hourly_statistics(history_readings(spark, data_dir))
 
 
 def signal_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the usual range of each machine's signals, as a basis for setting bands."""
+    """Estimate the usual range of each machine's signals, as a basis for setting bands.
+
+    Gives ``machine_id``, ``signal_no``, the exact ``n``, and the percentiles ``p01``, ``p50`` and ``p99``, each a
+    value that really occurred.
+    """
     return usual_ranges(history_readings(spark, data_dir))
 
 
 def signal_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure which of each machine's signals move together."""
+    """Measure which of each machine's signals move together.
+
+    Gives ``machine_id``, ``signal_a < signal_b``, the ``n`` readings that have both, and their ``correlation``.
+    """
     return correlations(history_readings(spark, data_dir))

@@ -97,12 +97,20 @@ def run_archive_merge(spark: SparkSession, source: str, target: str) -> DataFram
 
 
 def tweet_lines_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Land the stored capture lines as a typed table, and tell what became of each."""
+    """Land the stored capture lines as a typed table, and tell what became of each.
+
+    Gives each ``line_id`` with its ``status``: ``ok``, ``blank``, ``malformed`` or ``no_tweet``. An ``ok`` line
+    also has its tweet's id, day, author and text, and its numbers of hashtags, mentions and media.
+    """
     return ingest_captures(load_table(spark, data_dir, "tweet_lines"), output_folder(spark, target)).drop(*FILE_KEY)
 
 
 def tweet_archive_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the stored capture lines into the archive, and tell what that did to each tweet."""
+    """Merge the stored capture lines into the archive, and tell what that did to each tweet.
+
+    A new archive starts from the table ``tweets``. Gives each ``tweet_id`` with its winning ``text``, the first and
+    last day it was caught, and an ``action``: ``inserted``, ``updated`` if its text changed, or ``kept``.
+    """
     target = output_folder(spark, target)
     before = seed_archive(load_table(spark, data_dir, "tweets"), target).read()
     after = merge_captures(load_table(spark, data_dir, "tweet_lines"), target).read()

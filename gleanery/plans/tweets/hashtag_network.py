@@ -80,25 +80,44 @@ def hops_from_leading_tag(tweets: DataFrame) -> DataFrame:
 
 
 def hashtag_top_related(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each hashtag its five most closely related ones."""
+    """Give each hashtag its five most closely related ones.
+
+    Gives ``tag``, ``rank_no``, ``related_tag``, the ``n_both`` tweets that have both, ``jaccard`` and ``lift``.
+    Candidates for widening a search are best taken from here, as the raw pair counts favour popular tags.
+    """
     return closest_hashtags(load_table(spark, data_dir, "tweets"))
 
 
 def hashtag_frequent_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sets of two to four hashtags that are often used together."""
+    """Find the sets of two to four hashtags that are often used together.
+
+    A set needs three tweets, and one in 2000 of all tagged tweets. Gives its tags in rising order as ``tag_1`` to
+    ``tag_4``, its ``n_tweets``, and their share of the tagged tweets as ``support``.
+    """
     return common_tag_sets(load_table(spark, data_dir, "tweets"))
 
 
 def hashtag_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the network of related hashtags into its connected groups."""
+    """Split the network of related hashtags into its connected groups.
+
+    Gives each linked ``tag``, the lowest tag of its group as ``component``, the group's ``n_tags`` and the tag's
+    own ``n_links``. Small groups are conversations that stand apart from all others.
+    """
     return tag_components(load_table(spark, data_dir, "tweets"))
 
 
 def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group related hashtags into themes, also inside one large connected group."""
+    """Group related hashtags into themes, also inside one large connected group.
+
+    A theme is connected and has more links inside than chance would give it. Gives each linked ``tag``, the lowest
+    tag of its theme as ``community``, and the theme's ``n_tags``. The same input always gives the same themes.
+    """
     return tag_communities(load_table(spark, data_dir, "tweets"))
 
 
 def hashtag_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Widen a search from the leading hashtag to every tag that related ones lead to."""
+    """Widen a search from the leading hashtag to every tag that related ones lead to.
+
+    Gives ``tag``, its least number of ``hops`` from the leading one, and the ``via_tag`` one hop nearer.
+    """
     return hops_from_leading_tag(load_table(spark, data_dir, "tweets"))

@@ -54,37 +54,51 @@ def _write_by_falling_key(counts: DataFrame, folder: str) -> DataFrame:
     return counts
 
 
-def _positive(min_count: int) -> int:
+def positive_minimum(min_count: int) -> int:
+    """The given minimum count, or `MIN_COUNT` in place of one below 1."""
     return min_count if min_count > 0 else MIN_COUNT
 
 
 def write_related_hashtags(lines: DataFrame, target: str, min_count: int = MIN_COUNT) -> DataFrame:
     """Turn captured lines into the report of `related_hashtags`. A minimum below 1 means the default."""
     tweets = _tagged_captures(lines, target, RELATED_FOLDER)
-    return _write_by_falling_key(related_hashtags(tweets, _positive(min_count)), f"{target}/{RELATED_FOLDER}")
+    return _write_by_falling_key(related_hashtags(tweets, positive_minimum(min_count)), f"{target}/{RELATED_FOLDER}")
 
 
 def write_users_hashtags(lines: DataFrame, target: str, min_count: int = MIN_COUNT) -> DataFrame:
     """Turn captured lines into the report of `users_hashtags`. A minimum below 1 means the default."""
     tweets = _tagged_captures(lines, target, USERS_FOLDER)
-    return _write_by_falling_key(users_hashtags(tweets, _positive(min_count)), f"{target}/{USERS_FOLDER}")
+    return _write_by_falling_key(users_hashtags(tweets, positive_minimum(min_count)), f"{target}/{USERS_FOLDER}")
 
 
 def run_related_hashtags(spark: SparkSession, source: str, target: str, min_count: int = MIN_COUNT) -> DataFrame:
-    """Report the hashtags used together in the capture files that match a path pattern."""
+    """Report the hashtags used together in the capture files that match a path pattern.
+
+    The folder related_hashtags gets both tags and their count, by falling pair.
+    """
     return write_related_hashtags(read_tweet_lines(spark, source), target, min_count)
 
 
 def run_users_hashtags(spark: SparkSession, source: str, target: str, min_count: int = MIN_COUNT) -> DataFrame:
-    """Report each user's hashtags in the capture files that match a path pattern."""
+    """Report each user's hashtags in the capture files that match a path pattern.
+
+    The folder users_hashtags gets screen name, tag and count, by falling name and tag.
+    """
     return write_users_hashtags(read_tweet_lines(spark, source), target, min_count)
 
 
 def related_hashtags_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Report the hashtags used together in the stored capture lines."""
+    """Report the hashtags used together in the stored capture lines.
+
+    Gives ``tag_a <= tag_b`` and ``n`` for each pair that occurs at least three times.
+    """
     return write_related_hashtags(load_table(spark, data_dir, "tweet_lines"), output_folder(spark, target))
 
 
 def users_hashtags_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Report each user's hashtags in the stored capture lines."""
+    """Report each user's hashtags in the stored capture lines.
+
+    Gives ``screen_name``, ``tag`` and ``n`` wherever that is at least three. Tweets without a name share a null
+    one.
+    """
     return write_users_hashtags(load_table(spark, data_dir, "tweet_lines"), output_folder(spark, target))

@@ -113,10 +113,18 @@ def recommend_hashtags(tweets: DataFrame, target: str) -> DataFrame:
 
 
 def similar_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each user the three users with the most similar hashtags."""
+    """Find for each user the three users with the most similar hashtags.
+
+    Users need five distinct tags to take part, and a Jaccard index of 0.3 to be similar. Gives ``user_id``,
+    ``other_id`` and that ``jaccard``, which is exact although the search may miss a neighbour.
+    """
     return similar_users(load_table(spark, data_dir, "tweets"))
 
 
 def hashtag_recommendations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Recommend to each user five hashtags they have not used yet."""
+    """Recommend to each user five hashtags they have not used yet.
+
+    The last week is held out to check the advice against; users need three distinct tags before it. Gives
+    ``user_id``, ``rank_no`` and ``tag``, and writes the outcome of the check to the target.
+    """
     return recommend_hashtags(load_table(spark, data_dir, "tweets"), output_folder(spark, target))

@@ -28,17 +28,26 @@ def mention_links(tweets: DataFrame) -> DataFrame:
 
 def influence(tweets: DataFrame) -> DataFrame:
     """Each account's PageRank ``score`` over links weighted by their tweets, and its number of mentioners."""
-    links = materialize(mention_links(tweets).select("from_id", "to_id", "n_tweets").toDF("node", "other_node", "weight"))
+    links = mention_links(tweets).select("from_id", "to_id", "n_tweets")
+    links = materialize(links.toDF("node", "other_node", "weight"))
     mentioners = links.groupBy(F.col("other_node").alias("node")).count()
     ranked = page_rank(links).join(mentioners, "node", "left")
     return ranked.fillna({"count": 0}).toDF("user_id", "score", "n_mentioners")
 
 
 def mention_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the network of who mentions whom, marking the ties that go both ways."""
+    """Build the network of who mentions whom, marking the ties that go both ways.
+
+    Mentions of oneself are left out. Gives ``from_id``, ``to_id``, ``n_tweets``, ``first_day``, ``last_day`` and
+    ``mutual``.
+    """
     return mention_links(load_table(spark, data_dir, "tweets"))
 
 
 def mention_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank accounts by their influence in the network of mentions."""
+    """Rank accounts by their influence in the network of mentions.
+
+    A mention is worth more the more influential its author is. Gives ``user_id``, its PageRank as a ``score`` with
+    a mean of 1, and ``n_mentioners``.
+    """
     return influence(load_table(spark, data_dir, "tweets"))

@@ -45,12 +45,19 @@ def profile_periods(tweets: DataFrame) -> DataFrame:
 
 
 def user_latest_profile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Export one profile per user: the one captured with their newest tweet."""
+    """Export one profile per user: the one captured with their newest tweet.
+
+    Gives that ``tweet_id``, the ``user_id`` and the ten profile fields, all from a single capture.
+    """
     profiles = materialize(latest_profiles(load_table(spark, data_dir, "tweets")))
     write_tsv(profiles, f"{output_folder(spark, target)}/{PROFILES_FOLDER}")
     return profiles
 
 
 def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each user's renames and profile edits as periods of validity."""
+    """Rebuild each user's renames and profile edits as periods of validity.
+
+    Gives ``user_id``, ``valid_from``, ``valid_to`` and the period's ``screen_name``, ``location`` and
+    ``description``. The dates are days of capture, and a period ends on the day the next begins.
+    """
     return profile_periods(load_table(spark, data_dir, "tweets"))

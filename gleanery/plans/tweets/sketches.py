@@ -84,16 +84,27 @@ def dominant_words(tweets: DataFrame, one_in: int = 1000, min_length: int = 3) -
 
 
 def hashtag_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many users use each hashtag, to tell broad interest from one busy account."""
+    """Estimate how many users use each hashtag, to tell broad interest from one busy account.
+
+    Gives every ``tag`` with ``n_users``, which is exact up to some thousands and about 1% off beyond.
+    """
     return hashtag_reach(load_table(spark, data_dir, "tweets"))
 
 
 def weekly_authors_approx(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store daily author sketches and estimate each search's distinct authors over a rolling week."""
+    """Store daily author sketches and estimate each search's distinct authors over a rolling week.
+
+    Gives ``search_name``, ``file_day``, ``n_day`` and ``n_week``. From the stored sketches, `authors_between`
+    answers for any other range of days without reading a tweet.
+    """
     sketches = store_author_sketches(load_table(spark, data_dir, "tweets"), output_folder(spark, target))
     return rolling_week_authors(sketches)
 
 
 def word_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the archive's dominant words without keeping a count for every word."""
+    """Find the archive's dominant words without keeping a count for every word.
+
+    Gives ``word`` and an estimate ``n`` for every word that makes up a thousandth of all words, and for some that
+    come close.
+    """
     return dominant_words(load_table(spark, data_dir, "tweets"))

@@ -1,4 +1,8 @@
-"""Count reports over tweet versions, and the export of their texts."""
+"""Count reports over tweet versions, and the export of their texts.
+
+A report lists the values of at least `MIN_LENGTH` characters that occur at least `MIN_COUNT` times. It is written
+to the folder of its name in `FACETS`, as count and value, commonest first.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -9,6 +13,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.text import anchor_label, clean_tweet_text, tweet_words
 from gleanery.functions.times import utc_day
 from gleanery.operators.facets import facet_values, value_counts
+from gleanery.plans.tweets.hashtag_reports import positive_minimum
 from gleanery.plans.tweets.profiles import PROFILES_FOLDER, latest_profiles
 from gleanery.plans.tweets.versions import distinct_versions, once_per_version
 from gleanery.sinks.quarantine import quarantine_folder, split_rejects, write_quarantine
@@ -79,7 +84,7 @@ def write_tweet_stats(lines: DataFrame, target: str, min_count: int = MIN_COUNT,
     tweets, rejects = split_rejects(parse_tweets(lines), lines.columns)
 
     def write_counts() -> DataFrame:
-        counts = materialize(all_facet_counts(tweets, min_count))
+        counts = materialize(all_facet_counts(tweets, positive_minimum(min_count)))
         write_facet_reports(counts, FACETS, target)
         return counts
 
@@ -96,12 +101,20 @@ def write_tweet_stats(lines: DataFrame, target: str, min_count: int = MIN_COUNT,
 def run_tweet_stats(
     spark: SparkSession, source: str, target: str, min_count: int = MIN_COUNT, with_texts: bool = False
 ) -> DataFrame:
-    """Write the tweet statistics of the capture files that match a path pattern."""
+    """Write the tweet statistics of the capture files that match a path pattern.
+
+    The target gets one folder of counts each for days, hashtags, languages, replies, clients, words, authors,
+    mentions and media, commonest first, and users_details with each user's latest profile.
+    """
     return write_tweet_stats(read_tweet_lines(spark, source), target, min_count, with_texts)
 
 
 def tweet_stats_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the tweet statistics of the stored capture lines."""
+    """Write the tweet statistics of the stored capture lines.
+
+    Gives ``facet``, ``value`` and ``n`` for each value of three or more characters that occurs at least twice.
+    Repeated captures of a tweet count once; see `gleanery.plans.tweets.versions`.
+    """
     return write_tweet_stats(load_table(spark, data_dir, "tweet_lines"), output_folder(spark, target))
 
 
@@ -114,52 +127,82 @@ def _archive_report(
 
 
 def tweet_day_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Report the archive's tweets per UTC day of creation."""
+    """Report the archive's tweets per UTC day of creation.
+
+    A late capture counts on the day the tweet was written. Gives ``tweet_day`` and ``n``.
+    """
     return _archive_report(spark, data_dir, target, "tweets_by_day")
 
 
 def tweet_hashtag_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Report how often each lower-cased hashtag is used."""
+    """Report how often each lower-cased hashtag is used.
+
+    A tag written twice in a tweet is used twice. Gives ``tag`` and ``n``.
+    """
     return _archive_report(spark, data_dir, target, "hashtags")
 
 
 def tweet_lang_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Report tweets per language, keeping the two-letter codes that the usual minimum length would drop."""
+    """Report tweets per language, keeping the two-letter codes that the usual minimum length would drop.
+
+    This is the tweet's language and not its author's, in the case it was given in. Gives ``lang`` and ``n``.
+    """
     return _archive_report(spark, data_dir, target, "langs", min_length=1)
 
 
 def tweet_reply_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Report how many replies each account receives."""
+    """Report how many replies each account receives.
+
+    Accounts go by screen name here and need no tweets of their own. Gives ``reply_to`` and ``n``.
+    """
     return _archive_report(spark, data_dir, target, "reply_to_user")
 
 
 def tweet_source_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Report tweets per client application, named by the label of its HTML anchor."""
+    """Report tweets per client application, named by the label of its HTML anchor.
+
+    A source that is no anchor, such as ``web``, is its own name. Gives ``client`` and ``n``.
+    """
     return _archive_report(spark, data_dir, target, "sources")
 
 
 def tweet_word_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Report how often each word occurs once links, digits and punctuation are gone."""
+    """Report how often each word occurs once links, digits and punctuation are gone.
+
+    Words are lower-cased, and repeats within a text count. Gives ``word`` and ``n``.
+    """
     return _archive_report(spark, data_dir, target, "words")
 
 
 def tweet_mention_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Report how often each screen name is mentioned."""
+    """Report how often each screen name is mentioned.
+
+    Names keep their case, and repeats within a tweet count. Gives ``screen_name`` and ``n``.
+    """
     return _archive_report(spark, data_dir, target, "users_mentions")
 
 
 def tweet_media_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Report the pictures that are shared more than once."""
+    """Report the pictures that are shared more than once.
+
+    A picture is known by its exact address. Gives ``url`` and ``n``.
+    """
     return _archive_report(spark, data_dir, target, "media")
 
 
 def tweet_author_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Report tweets per author screen name."""
+    """Report tweets per author screen name.
+
+    A renamed account appears under each of its names. Gives ``screen_name`` and ``n``.
+    """
     return _archive_report(spark, data_dir, target, "users")
 
 
 def tweet_text_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Export every text of the archive on one clean line, with its author and id."""
+    """Export every text of the archive on one clean line, with its author and id.
+
+    The export is meant for tools that read line by line. Gives ``clean_text``, ``screen_name`` and ``tweet_id``.
+    """
     texts = materialize(clean_texts(load_table(spark, data_dir, "tweets")))
     write_tsv(texts, f"{output_folder(spark, target)}/{TEXTS_FOLDER}")
     return texts

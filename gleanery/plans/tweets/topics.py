@@ -25,6 +25,10 @@ N_LEADING_WORDS = 10
 # The model is a matrix of this many words by the number of topics, however large the archive is.
 VOCABULARY_SIZE = 1 << 16
 
+# A word must be in this many pools, and in this share of the tweets, to be ranked for the vocabulary at all.
+MIN_WORD_POOLS = 2
+MIN_WORD_SHARE = 1e-6
+
 # Pools have this many tweets, or fewer if the archive would otherwise not give each topic enough pools.
 POOL_TWEETS = 30
 POOLS_PER_TOPIC = 40
@@ -79,7 +83,8 @@ def assign_topics(tweets: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:
     """
     documents, n_tweets = materialize_counted(tweet_documents(tweets))
     pools = spread(materialize(_pools(documents, n_tweets, n_topics)))
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2).fit(pools)
+    least = max(MIN_WORD_POOLS, MIN_WORD_SHARE * n_tweets)
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=least).fit(pools)
     vocabulary = counter.vocabulary
     if not vocabulary:
         nulls = ["int(NULL) AS topic_no", "double(NULL) AS share", "string(NULL) AS leading_words"]
@@ -98,7 +103,10 @@ def assign_topics(tweets: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:
 
 
 def tweet_topics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Give every tweet its main topic, and list the topics with their size and leading words in ``target/topics``."""
+    """Give every tweet its main topic, and list the topics with their size and leading words in ``target/topics``.
+
+    Gives ``tweet_id``, ``topic_no``, that topic's ``share`` of the tweet, and its ``leading_words``.
+    """
     assigned = materialize(assign_topics(load_table(spark, data_dir, "tweets")))
     topics = assigned.dropna().groupBy("topic_no", "leading_words").count().orderBy("topic_no")
     write_tsv(topics.select("topic_no", "count", "leading_words"), f"{output_folder(spark, target)}/topics")

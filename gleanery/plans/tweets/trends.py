@@ -96,20 +96,35 @@ def capture_delays(tweets: DataFrame) -> DataFrame:
 
 
 def tweet_capture_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late each search catches its tweets, and so how long a day's counts keep growing."""
+    """Show how late each search catches its tweets, and so how long a day's counts keep growing.
+
+    Gives ``search_name``, ``days_late``, ``n_tweets``, and the ``share_caught`` with at most that delay.
+    """
     return capture_delays(load_table(spark, data_dir, "tweets"))
 
 
 def hashtag_daily_top(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each day's ten leading hashtags with their share of that day's tweets."""
+    """List each day's ten leading hashtags with their share of that day's tweets.
+
+    Tweets count once, on their UTC day of creation. Gives ``tweet_day``, ``rank_no``, ``tag``, ``n_tweets`` and
+    ``share``.
+    """
     return daily_top_hashtags(load_table(spark, data_dir, "tweets"))
 
 
 def hashtag_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days on which a hashtag is used far more than in the week before."""
+    """Find the days on which a hashtag is used far more than in the week before.
+
+    A spike takes three tweets and over three times that week's daily mean, so a new tag can make one. Gives
+    ``tag``, ``tweet_day``, ``n_tweets`` and ``n_week_before``.
+    """
     return spiking_hashtags(load_table(spark, data_dir, "tweets"))
 
 
 def search_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each standing search month by month."""
+    """Summarise each standing search month by month.
+
+    This shows which searches earn their keep. Gives ``search_name``, ``file_month``, ``n_captures``, ``n_tweets``,
+    ``n_authors``, the ``n_shared`` tweets that another search caught too, and the ``top_tag``.
+    """
     return monthly_search_summary(load_table(spark, data_dir, "tweets"))

@@ -57,7 +57,11 @@ def version_history(tweets: DataFrame) -> DataFrame:
 
 
 def tweet_distinct_view(spark: SparkSession, data_dir: str, view: str = "tweet_versions") -> DataFrame:
-    """Register the tweet versions as a SQL view, and show which tweets were captured repeatedly or in conflict."""
+    """Register the tweet versions as a SQL view, and show which tweets were captured repeatedly or in conflict.
+
+    Gives one row per version, with its ``n_copies``, its ``first_file_day`` and the ``n_versions`` of its tweet.
+    The view also has the entity lists.
+    """
     version_history(load_table(spark, data_dir, "tweets")).createOrReplaceTempView(view)
     return spark.table(view).select(
         "tweet_id",

@@ -27,7 +27,7 @@ def split_rejects(parsed: DataFrame, origin: Sequence[str]) -> tuple[DataFrame,
 
 def write_quarantine(rejects: DataFrame, target: str, job: str) -> DataFrame:
     """Write the rejects of a one-off job to its new `quarantine_folder`, as Parquet, and give its rows."""
-    return materialize(rejects, f"{target}/{quarantine_folder(job)}")
+    return materialize(rejects.hint("rebalance"), f"{target}/{quarantine_folder(job)}")
 
 
 def extend_quarantine(rejects: DataFrame, target: str, job: str) -> None:

@@ -72,7 +72,7 @@ def clock_alert_table(spark: SparkSession, target: str) -> Table:
     return Table(spark, f"{target}/{CLOCK_ALERTS}")
 
 
-def start_clock_alerts(lines: DataFrame, rule: AlertRule, target: str) -> list[StreamingQuery]:
+def start_clock_alerts(lines: DataFrame, rule: AlertRule, target: str, every_seconds: int = 0) -> list[StreamingQuery]:
     """Apply the rule to each ten seconds of the machines' own clocks, counting a resent line once.
 
     A window's alerts are appended to the `clock_alert_table` when no acceptable line can reach it any more.
@@ -96,8 +96,8 @@ def start_clock_alerts(lines: DataFrame, rule: AlertRule, target: str) -> list[S
     reason = F.when(is_valid_line(F.col("line")), F.col("reason")).otherwise("invalid")
     rejects = with_clock(lines).select(*lines.columns, reason.alias("reason")).where("reason IS NOT NULL")
     return [
-        for_each_batch(distinct_hits, store, target, CLOCK_ALERTS),
-        append_to_folder(rejects, target, quarantine_folder(CLOCK_ALERTS)),
+        for_each_batch(distinct_hits, store, target, CLOCK_ALERTS, every_seconds=every_seconds),
+        append_to_folder(rejects, target, quarantine_folder(CLOCK_ALERTS), every_seconds),
     ]
 
 
@@ -110,13 +110,28 @@ def read_clock_alerts(spark: SparkSession, rule: AlertRule, target: str) -> Data
 def run_signal_alerts(
     spark: SparkSession, source: str, settings: str, target: str, ratio: float = RATIO, min_occurs: int = MIN_OCCURS
 ) -> None:
-    """Watch a folder for text files of sensor lines and raise alerts every ten seconds, until stopped."""
+    """Watch a folder for text files of sensor lines and raise alerts every ten seconds, until stopped.
+
+    Alerts go to the table alerts under the target. Started again, the job loses and repeats none.
+    """
     rule = AlertRule.load(spark, settings, ratio, min_occurs)
     run_until_stopped(start_alerts(stream_signal_lines(spark, source), rule, target, BATCH_SECONDS))
 
 
+def run_clock_alerts(
+    spark: SparkSession, source: str, settings: str, target: str, ratio: float = RATIO, min_occurs: int = MIN_OCCURS
+) -> None:
+    """Watch a folder for text files of sensor lines and raise alerts by the machines' own clocks, until stopped."""
+    rule = AlertRule.load(spark, settings, ratio, min_occurs)
+    run_until_stopped(start_clock_alerts(stream_signal_lines(spark, source), rule, target, BATCH_SECONDS))
+
+
 def signal_alert_stream_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the stored sensor lines and raise alerts by time of arrival."""
+    """Stream the stored sensor lines and raise alerts by time of arrival.
+
+    Hits never carry over from one ten-second batch to the next. Gives ``batch_start``, ``machine_id``,
+    ``signal_no``, ``n_hits`` and a ``history`` of the hits, each written ``date_time=value``.
+    """
     rule, target = AlertRule.load(spark, data_dir), output_folder(spark, target)
     stored = load_table(spark, data_dir, "signal_lines")
     backfill_in_order(stored, "received_at", target, lambda lines: start_alerts(lines, rule, target))
@@ -124,7 +139,11 @@ def signal_alert_stream_job(spark: SparkSession, data_dir: str, target: str | No
 
 
 def signal_alerts_event_time(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the stored sensor lines and raise alerts by the machines' own clocks."""
+    """Stream the stored sensor lines and raise alerts by the machines' own clocks.
+
+    Unlike alerts by arrival, these are not fooled by resent lines or by a backlog that comes in one burst. Gives
+    ``window_start``, ``machine_id``, ``signal_no`` and ``n_hits``.
+    """
     rule, target = AlertRule.load(spark, data_dir), output_folder(spark, target)
     stored = load_table(spark, data_dir, "signal_lines")
     backfill_in_order(stored, "received_at", target, lambda lines: start_clock_alerts(lines, rule, target))

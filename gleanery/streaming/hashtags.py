@@ -11,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from gleanery.functions.text import fingerprint
 from gleanery.functions.times import from_instant, hour_instant, to_instant, utc_day
 from gleanery.plans.tweets.hashtag_reports import MIN_COUNT, hashtag_pairs
+from gleanery.sinks.quarantine import quarantine_folder
 from gleanery.sinks.table import Table
 from gleanery.sources.tables import load_table
-from gleanery.sources.tweets import hashtag_uses
+from gleanery.sources.tweets import hashtag_uses, parse_tweets, stream_tweet_lines
 from gleanery.streaming.backfill import backfill, backfill_in_order
-from gleanery.streaming.runtime import append_to_folder, for_each_batch, lacks_batch
+from gleanery.streaming.runtime import append_to_folder, for_each_batch, lacks_batch, run_until_stopped
 from gleanery.workspace import materialize, output_folder
 
 MAX_DAYS_LATE = 2
@@ -42,7 +43,7 @@ def _first_arrivals(rows: DataFrame) -> DataFrame:
     return arrivals.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
 
 
-def start_hourly_counts(tweets: DataFrame, target: str) -> list[StreamingQuery]:
+def start_hourly_counts(tweets: DataFrame, target: str, every_seconds: int = 0) -> list[StreamingQuery]:
     """Keep the `hourly_table` current, counting a tweet once per tag however often it is caught.
 
     Captures must come in the order of ``file_day``. Those from more than `MAX_DAYS_LATE` after the day of
@@ -64,12 +65,12 @@ def start_hourly_counts(tweets: DataFrame, target: str) -> list[StreamingQuery]:
 
     counted = first_uses.select(from_instant(F.col("hour")).alias("hour_start"), "tag")
     return [
-        for_each_batch(counted, count, target, "hourly_hashtags", "update"),
-        append_to_folder(tweets.where(is_late), target, "late_captures"),
+        for_each_batch(counted, count, target, "hourly_hashtags", "update", every_seconds),
+        append_to_folder(tweets.where(is_late), target, "late_captures", every_seconds),
     ]
 
 
-def start_pair_counts(tweets: DataFrame, target: str) -> list[StreamingQuery]:
+def start_pair_counts(tweets: DataFrame, target: str, every_seconds: int = 0) -> list[StreamingQuery]:
     """Keep the `pair_table` current, counting each tweet id and hashtag list once, in whatever order they come.
 
     No capture is too late, so stream state would grow without end. The counted lists are noted in a table
@@ -86,11 +87,32 @@ def start_pair_counts(tweets: DataFrame, target: str) -> list[StreamingQuery]:
         counted.append(new.select(counted.key))
 
     lists = tweets.where(F.size("hashtags") >= 2).select("tweet_id", "hashtags")
-    return [for_each_batch(lists, count, target, "hashtag_pairs")]
+    return [for_each_batch(lists, count, target, "hashtag_pairs", every_seconds=every_seconds)]
+
+
+def run_hashtag_updates(spark: SparkSession, source: str, target: str, every_seconds: int = 60) -> None:
+    """Watch a path pattern for capture files and keep the hourly counts and the pair counts current, until stopped.
+
+    The files must be named <search>/YYYY/MM/DD.gz and arrive day by day. Lines of other files are quarantined.
+    """
+    lines = stream_tweet_lines(spark, source)
+    parsed = parse_tweets(lines).withColumn("reason", F.coalesce("reason", F.when(F.isnull("file_day"), "undated")))
+    tweets = parsed.where("reason IS NULL").drop("line", "reason")
+    rejects = parsed.where("reason IS NOT NULL").select(*lines.columns, "reason")
+    run_until_stopped(
+        [
+            *start_hourly_counts(tweets, target, every_seconds),
+            *start_pair_counts(tweets, target, every_seconds),
+            append_to_folder(rejects, target, quarantine_folder("hashtag_updates"), every_seconds),
+        ]
+    )
 
 
 def hashtag_hourly_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the archive by file day and keep hourly hashtag counts."""
+    """Stream the archive by file day and keep hourly hashtag counts.
+
+    Gives ``hour_start``, ``tag`` and ``n_tweets``, without the captures that came more than two days late.
+    """
     target = output_folder(spark, target)
     columns = ["search_name", "file_day", "tweet_id", "created_ms", "hashtags"]
     tweets = load_table(spark, data_dir, "tweets").select(columns)
@@ -99,7 +121,10 @@ def hashtag_hourly_stream(spark: SparkSession, data_dir: str, target: str | None
 
 
 def related_hashtags_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the archive's files and keep the counts of hashtags used together."""
+    """Stream the archive's files and keep the counts of hashtags used together.
+
+    Gives ``tag_a <= tag_b`` and ``n`` for each pair that has occurred three times, in however many batches.
+    """
     target = output_folder(spark, target)
     backfill(spark, data_dir, "tweets", lambda captures: start_pair_counts(captures, target))
     return pair_table(spark, target).read().where(F.col("n") >= MIN_COUNT)

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from gleanery.functions.bands import N_SIGNALS
 from gleanery.functions.times import to_instant
 from gleanery.sinks.table import Table
-from gleanery.sources.signals import valid_readings
+from gleanery.sources.signals import stream_signal_lines, valid_readings
 from gleanery.sources.tables import load_table
 from gleanery.streaming.backfill import backfill_in_order
-from gleanery.streaming.runtime import for_each_batch, lacks_batch, open_aggregates
+from gleanery.streaming.runtime import for_each_batch, lacks_batch, open_aggregates, run_until_stopped
 from gleanery.workspace import output_folder
 
 RUNS = "runs"
@@ -37,7 +37,9 @@ def _with_previous_end(runs: DataFrame, last_ends: Table) -> DataFrame:
     return _after_stored_ends(runs, last_ends).withColumn("previous_end_at", previous_end).where("start_at IS NOT NULL")
 
 
-def start_machine_runs(lines: DataFrame, target: str, max_delay: str = "1 minute") -> list[StreamingQuery]:
+def start_machine_runs(
+    lines: DataFrame, target: str, every_seconds: int = 0, max_delay: str = "1 minute"
+) -> list[StreamingQuery]:
     """Append each run to the `run_table` once its machine has been silent for over `GAP_SECONDS`.
 
     Lines may come up to ``max_delay`` out of the order of ``received_at``.
@@ -62,7 +64,7 @@ def start_machine_runs(lines: DataFrame, target: str, max_delay: str = "1 minute
             ends = _after_stored_ends(batch, last_ends).groupBy("machine_id").agg(F.max("end_at").alias("end_at"))
             last_ends.overwrite(ends, batch_id=batch_id)
 
-    return [for_each_batch(ended, store, target, RUNS)]
+    return [for_each_batch(ended, store, target, RUNS, every_seconds=every_seconds)]
 
 
 def read_machine_runs(spark: SparkSession, target: str) -> DataFrame:
@@ -72,8 +74,17 @@ def read_machine_runs(spark: SparkSession, target: str) -> DataFrame:
     return run_table(spark, target).read().unionByName(going_on)
 
 
+def run_machine_runs(spark: SparkSession, source: str, target: str, every_seconds: int = 10) -> None:
+    """Watch a folder for text files of sensor lines and record each machine's working runs, until stopped."""
+    run_until_stopped(start_machine_runs(stream_signal_lines(spark, source), target, every_seconds))
+
+
 def machine_run_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the stored sensor lines and cut them into each machine's working runs."""
+    """Stream the stored sensor lines and cut them into each machine's working runs.
+
+    A minute's silence is the most a run survives. Gives ``machine_id``, ``start_at``, ``end_at``, ``n_lines``, the
+    ``n_empty`` values among them, and the ``previous_end_at`` of the machine's run before.
+    """
     target = output_folder(spark, target)
     stored = load_table(spark, data_dir, "signal_lines")
     backfill_in_order(stored, "received_at", target, lambda lines: start_machine_runs(lines, target))

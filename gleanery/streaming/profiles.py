@@ -63,7 +63,11 @@ def run_profile_updates(spark: SparkSession, source: str, target: str, every_sec
 
 
 def user_profile_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the stored capture lines into profiles taken from the archive, and tell what that did to each."""
+    """Stream the stored capture lines into profiles taken from the archive, and tell what that did to each.
+
+    Gives ``user_id``, the newest ``tweet_id`` with its ``screen_name``, ``location`` and ``followers``, and an
+    ``action`` of ``inserted``, ``updated`` or ``kept``.
+    """
     target = output_folder(spark, target)
     before = seed_profiles(load_table(spark, data_dir, "tweets"), target).read()
     backfill(spark, data_dir, "tweet_lines", lambda lines: start_profile_updates(lines, target))

@@ -71,7 +71,11 @@ def start_streak_alerts(lines: DataFrame, rule: AlertRule, target: str) -> list[
 
 
 def signal_streak_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the stored sensor lines and alert once for each fault of five or more hits in a row."""
+    """Stream the stored sensor lines and alert once for each fault of five or more hits in a row.
+
+    Gives the fifth hit's ``line_id``, the ``signal_no`` and ``machine_id``, and the arrival of the first and fifth
+    hit as ``started_at`` and ``raised_at``.
+    """
     rule, target = AlertRule.load(spark, data_dir), output_folder(spark, target)
     stored = load_table(spark, data_dir, "signal_lines")
     backfill_in_order(stored, "received_at", target, lambda lines: start_streak_alerts(lines, rule, target))

@@ -3,6 +3,7 @@
 All readings, accounts and broken lines are made up.
 """
 
+import datetime
 import random
 from collections import Counter
 from pathlib import Path
@@ -148,6 +149,20 @@ def test_the_live_alert_job_takes_its_rule_from_outside(spark, tmp_path, sensor_
     assert_rows(alerts.alert_table(spark, target).read().drop("batch_start"), [(2, 3, 2, "a=16.0;b=16.0")])
 
 
+def test_live_lines_arrive_with_their_micro_batch(spark, tmp_path, sensor_dir, rule, target, monkeypatch):
+    for module in (alerts, machine_runs):
+        monkeypatch.setattr(module, "run_until_stopped", work_off)
+    monkeypatch.setattr(alerts, "BATCH_SECONDS", 1)
+    now = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
+    write_lines(tmp_path / "live/1.txt", [sensor_line(1, now, s1=value) for value in [*range(30, 35), 30, ""]])
+
+    alerts.run_clock_alerts(spark, str(tmp_path / "live"), sensor_dir, target)
+    assert_rows(alerts.read_clock_alerts(spark, rule, target), [(now.replace(microsecond=0), 1, 1, 6)])
+    machine_runs.run_machine_runs(spark, str(tmp_path / "live"), target, every_seconds=0)
+    [run] = machine_runs.read_machine_runs(spark, target).collect()
+    assert (run.n_lines, run.n_empty) == (7, 1) and now < run.start_at < now + datetime.timedelta(minutes=10)
+
+
 @pytest.fixture(scope="module")
 def captures() -> list[dict]:
     """Tweets caught several times and up to four days late, and one that is dated years ahead."""
@@ -190,6 +205,17 @@ def test_a_later_backfill_takes_in_only_the_added_files(spark, tmp_path, target)
     assert_rows(hashtags.related_hashtags_stream(spark, str(tmp_path / "in"), target), [("a", "b", 3)])
 
 
+def test_the_live_hashtag_job_reads_capture_files(spark, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(hashtags, "run_until_stopped", work_off)
+    write_lines(tmp_path / "live/tyres/2024/01/11.gz", [capture(1, "ab"), capture(1, "ab"), "cut"])
+    write_lines(tmp_path / "live/tyres/2024/01/extra.gz", [capture(2, "ab")])
+    hashtags.run_hashtag_updates(spark, f"{tmp_path}/live/*/*/*/*.gz", target, every_seconds=0)
+    assert_rows(hashtags.hourly_table(spark, target).read(), [(second(0), "a", 1), (second(0), "b", 1)])
+    assert_rows(hashtags.pair_table(spark, target).read(), [("a", "b", 1)])
+    quarantined = spark.read.parquet(f"{target}/quarantine/hashtag_updates")
+    assert_rows(quarantined.select("reason"), [("malformed",), ("undated",)])
+
+
 def test_profiles_follow_the_newest_tweet_whenever_it_arrives(spark, target):
     lines = [capture(5, name="five"), "cut", capture(9, name=None), capture(1, user=2), capture(7, name="late"), "{}"]
     rows = [(number, "tyres", day(number), line) for number, line in enumerate(lines)]
