@@ -10,7 +10,7 @@ from gleanery.operators.joins import lookup
 from gleanery.plans.feeds.articles import typed_articles
 from gleanery.plans.offers.prices import latest_price
 from gleanery.sources.feeds import Feeds, stored_feeds
-from gleanery.sources.lines import spread
+from gleanery.sources.lines import spread, with_parsed
 from gleanery.sources.news import well_formed_items
 from gleanery.sources.offers import tyre_offers
 from gleanery.sources.tables import load_table
@@ -70,7 +70,7 @@ def daily_buzz(feeds: Feeds, tweets: DataFrame, news_lines: DataFrame) -> DataFr
     named = titles.select("buzz_day", "item", F.explode(F.concat("words", two_words)).alias("name"))
 
     mentions = tagged.unionByName(named, allowMissingColumns=True)
-    mentions = mentions.select(brand_key(F.col("name")).alias("brand_key"), "buzz_day", "tweet_id", "item")
+    mentions = with_parsed(mentions, "brand_key", brand_key(F.col("name"))).drop("name")
     return (
         lookup(mentions, brands, ["brand_key"], "left_semi")
         .distinct()

@@ -11,15 +11,15 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gleanery.filesystem import FileSystem
+from gleanery.functions.times import epoch_micros
 from gleanery.workspace import materialize_measured
 
 FILE_BYTES = 128 << 20
@@ -27,15 +27,18 @@ SMALL_FILE_BYTES = 8 << 20
 MAX_SMALL_FILES = 30
 
 # Keys of these types tend to rise with time, so a change spans only a narrow range of them.
-RANGED_TYPES = {"int", "bigint", "date", "timestamp_ntz"}
+RISING_TYPES = {"int", "bigint", "date", "timestamp_ntz"}
 
 
-@dataclass(frozen=True)
-class _Snapshot:
-    version: int = 0
-    schema: dict | None = None
-    files: dict[str, int] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
+class _File(NamedTuple):
+    """A file's size, and bounds on the first rising key of its rows."""
+
+    size: int
+    low: int
+    high: int
+
+    def overlaps(self, low: int, high: int) -> bool:
+        return low <= self.high and self.low <= high
 
 
 class Table:
@@ -45,7 +48,7 @@ class Table:
     :param order: the columns to sort files by, the key by default. Rows that change together should sort together.
     :param partitioned: whether each key names a group of rows that gets a folder of its own.
 
-    The first change fixes the columns and their types.
+    The first change fixes the columns and their types. ``version`` counts the changes, and is 0 before the first.
     Every change takes keyword ``notes``, such as the stream batch it came from, and publishes them with the rows.
     """
 
@@ -63,30 +66,25 @@ class Table:
         self._order = list(order or key)
         self._partition_columns = self.key if partitioned else []
         self._store = FileSystem(spark, path)
-        self._snapshot = self._newest_snapshot()
 
-    @property
-    def version(self) -> int:
-        """The number of changes so far; 0 if the table does not exist."""
-        return self._snapshot.version
-
-    @property
-    def notes(self) -> dict[str, Any]:
-        """The latest value of each note."""
-        return self._snapshot.notes
+        self.version = self._newest_version()
+        published = json.loads(self._store.read_text(self._version_file(self.version))) if self.version else {}
+        self.notes: dict[str, Any] = published.get("notes", {})
+        self._files = {name: _File(*file) for name, file in published.get("files", {}).items()}
+        self._schema = T.StructType.fromJson(published["schema"]) if published else None
 
     def read(self) -> DataFrame:
         """The current rows. Later changes do not affect the DataFrame."""
         if not self.version:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self._read(self._snapshot.files)
+        return self._read(self._files)
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored."""
-        if not self.version:
+        if not self._files:
             return rows
-        rows, in_range = self._stage(rows)
-        return self._join(rows, self.read().where(in_range), "left_anti")
+        rows, nearby = self._stage(rows)
+        return rows if nearby is None else self._join(rows, nearby, "left_anti")
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows without looking at the stored ones."""
@@ -94,7 +92,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, self._snapshot.files, notes)
+        self._commit(rows, self._files, notes)
 
     def insert_new(self, rows: DataFrame, **notes: Any) -> None:
         """Add the rows whose key is not stored yet."""
@@ -105,8 +103,8 @@ class Table:
 
         ``combine`` reduces stored and new rows to one per key. Without it the new row wins.
         """
-        rows, in_range = self._stage(rows)
-        touched = self._files_holding(rows, in_range)
+        rows, nearby = self._stage(rows)
+        touched = self._files_holding(rows, nearby)
         if touched and combine:
             rows = combine(self._read(touched).unionByName(rows))
         elif touched:
@@ -116,9 +114,9 @@ class Table:
     def replace(self, keys: DataFrame, rows: DataFrame, **notes: Any) -> None:
         """Drop every row that has one of ``keys``, and add ``rows``."""
         touched = []
-        if self.version:
-            keys, in_range = self._stage(keys.select(self.key).distinct())
-            touched = self._files_holding(keys, in_range)
+        if self._files:
+            keys, nearby = self._stage(keys.select(self.key).distinct())
+            touched = self._files_holding(keys, nearby)
         if touched and not self._partition_columns:
             rows = self._join(self._read(touched), keys, "left_anti").unionByName(rows)
         self._commit(rows, touched, notes)
@@ -126,80 +124,94 @@ class Table:
     def unused_files(self) -> list[str]:
         """Files that only older versions or stopped changes refer to, for whoever runs the store's retention."""
         stored = self._store.sizes(f"{self.path}/data", depth=2 + len(self._partition_columns))
-        return [f"{self.path}/data/{name}" for name in stored if name not in self._snapshot.files]
-
-    def _stage(self, rows: DataFrame) -> tuple[DataFrame, Column]:
-        """Compute rows once. Also give the range of their keys, by which Parquet skips most stored data."""
-        ranged = {name: kind for name, kind in rows.dtypes if name in self.key and kind in RANGED_TYPES}
-        extremes = {name: F.array(F.min(name), F.max(name)).cast("array<string>") for name in ranged}
-        rows, measured = materialize_measured(rows, **extremes)
-        in_range = F.lit(True)
-        for name, kind in ranged.items():
-            low, high = (F.lit(extreme).cast(kind) for extreme in measured[name])
-            in_range &= F.col(name).between(low, high) | F.col(name).isNull()
-        return rows, in_range
+        return [f"{self.path}/data/{name}" for name in stored if name not in self._files]
+
+    def _rising_keys(self, rows: DataFrame) -> dict[str, str]:
+        kinds = dict(rows.dtypes)
+        return {name: kinds[name] for name in self.key if kinds[name] in RISING_TYPES}
+
+    def _span(self, rows: DataFrame) -> Column:
+        """The extremes of the first rising key, as numbers. Null, or the lack of such a key, counts as 0."""
+        rising = self._rising_keys(rows).items()
+        numbers = [F.col(name) if kind.endswith("int") else epoch_micros(F.col(name)) for name, kind in rising]
+        number = F.coalesce(*numbers[:1], F.lit(0))
+        return F.array(F.min(number), F.max(number))
+
+    def _stage(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """Compute rows once. Also give the stored rows within the range of their keys, unless no file has any."""
+        rising = self._rising_keys(rows)
+        extremes = {name: F.array(F.min(name), F.max(name)).cast("array<string>") for name in rising}
+        rows, measured = materialize_measured(rows, key_span=self._span(rows), **extremes)
+        low, high = measured["key_span"]
+        files = [name for name, file in self._files.items() if low is not None and file.overlaps(low, high)]
+        if not files:
+            return rows, None
+        nearby = self._read(files)
+        for name, kind in rising.items():
+            in_range = F.col(name).between(*(F.lit(extreme).cast(kind) for extreme in measured[name]))
+            nearby = nearby.where(in_range | F.col(name).isNull())
+        return rows, nearby
 
     def _join(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         keys = others.select([F.col(name).alias(f"other_{name}") for name in self.key])
         return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in self.key], how)
 
-    def _files_holding(self, keys: DataFrame, in_range: Column) -> list[str]:
-        if not self._snapshot.files:
+    def _files_holding(self, keys: DataFrame, stored: DataFrame | None) -> list[str]:
+        if stored is None:
             return []
         name = F.substring_index("_metadata.file_path", "/", -2 - len(self._partition_columns))
-        located = self.read().where(in_range).select(*self.key, name.alias("file_name"))
-        found = self._join(located, keys, "left_semi").select("file_name").distinct()
-        return [unquote(row.file_name) for row in found.collect()]
-
-    def _schema(self) -> T.StructType:
-        return T.StructType.fromJson(self._snapshot.schema)
+        found = self._join(stored.select(*self.key, name.alias("file_name")), keys, "left_semi")
+        return [unquote(row.file_name) for row in found.select("file_name").distinct().collect()]
 
     def _read(self, files: Collection[str]) -> DataFrame:
-        schema = self._schema()
-        reader = self.spark.read.schema(schema)
+        reader = self.spark.read.schema(self._schema)
         if files:
             reader = reader.option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/data/{name}" for name in files)).select(schema.names)
-
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        folder = f"change=c{uuid.uuid4().hex}"
-        rows.write.partitionBy(self._partition_columns).parquet(f"{self.path}/data/{folder}")
+        return reader.parquet(*(f"{self.path}/data/{name}" for name in files)).select(self._schema.names)
+
+    def _write(self, rows: DataFrame) -> dict[str, _File]:
+        folder, observation = f"change=c{uuid.uuid4().hex}", Observation()
+        observed = rows.observe(observation, self._span(rows).alias("span"))
+        observed.write.partitionBy(self._partition_columns).parquet(f"{self.path}/data/{folder}")
+        low, high = observation.get["span"]
+        if low is None:
+            return {}
         sizes = self._store.sizes(f"{self.path}/data/{folder}", depth=1 + len(self._partition_columns))
-        return {f"{folder}/{name}": size for name, size in sizes.items()}
+        return {f"{folder}/{name}": _File(size, low, high) for name, size in sizes.items()}
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         if self._partition_columns:
             return rows.hint("rebalance", *self._partition_columns)
         return rows.orderBy(self._order) if self._order else rows
 
-    def _compacted(self, files: dict[str, int]) -> dict[str, int]:
+    def _compacted(self, files: dict[str, _File]) -> dict[str, _File]:
         """The same rows in fewer files, once a stream has left many small ones."""
-        small = {name: size for name, size in files.items() if size < SMALL_FILE_BYTES}
+        small = {name: file.size for name, file in files.items() if file.size < SMALL_FILE_BYTES}
         if self._partition_columns or len(small) <= MAX_SMALL_FILES:
             return files
         merged = self._write(self._arranged(self._read(small)).coalesce(1 + sum(small.values()) // FILE_BYTES))
         return {name: files[name] for name in files.keys() - small.keys()} | merged
 
     def _commit(self, rows: DataFrame, dropped: Collection[str], notes: dict[str, Any]) -> None:
-        kept = {name: self._snapshot.files[name] for name in self._snapshot.files.keys() - dropped}
         if self.version:
-            rows = rows.select([F.col(column.name).cast(column.dataType.simpleString()) for column in self._schema()])
-        files = self._compacted(kept) | self._write(self._arranged(rows))
-        snapshot = _Snapshot(self.version + 1, rows.schema.jsonValue(), files, self.notes | notes)
+            rows = rows.select([F.col(column.name).cast(column.dataType.simpleString()) for column in self._schema])
+        kept = {name: self._files[name] for name in self._files.keys() - dropped}
+        files, notes = self._compacted(kept) | self._write(self._arranged(rows)), self.notes | notes
         draft = f"{self.path}/versions/_{uuid.uuid4().hex}"
-        self._store.create_text(draft, json.dumps(asdict(snapshot)))
-        self._store.rename(draft, self._version_file(snapshot.version))
-        self._snapshot = snapshot
+        self._store.create_text(draft, json.dumps({"schema": rows.schema.jsonValue(), "files": files, "notes": notes}))
+        self._store.rename(draft, self._version_file(self.version + 1))
+        self.version, self.notes, self._files, self._schema = self.version + 1, notes, files, rows.schema
 
     def _version_file(self, version: int) -> str:
         return f"{self.path}/versions/{version:010}.json"
 
-    def _newest_snapshot(self) -> _Snapshot:
+    def _newest_version(self) -> int:
+        """Found by bisection, since a stream leaves too many versions to list."""
+
         def is_free(version: int) -> bool:
             return not self._store.exists(self._version_file(version))
 
         limit = 1
         while not is_free(limit):
             limit *= 2
-        newest = bisect_left(range(1, limit), True, key=is_free)
-        return _Snapshot(**json.loads(self._store.read_text(self._version_file(newest)))) if newest else _Snapshot()
+        return bisect_left(range(1, limit), True, key=is_free)

@@ -36,6 +36,7 @@ def start_alerts(lines: DataFrame, rule: AlertRule, target: str, every_seconds:
 
     An alert is added to the `alert_table` as soon as it has enough hits. If a later micro-batch brings more of
     the same ten seconds, that row is completed and not repeated. Invalid lines are quarantined.
+    Lines may come up to `TOLERANCE_MINUTES` out of the order of ``received_at``.
     """
     timed = lines.withColumn("time", to_instant(F.col("received_at")))
     hit = F.concat("date_time", F.lit("="), F.element_at("texts", F.col("signal_no").cast("int")))

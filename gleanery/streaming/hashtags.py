@@ -27,14 +27,18 @@ def hourly_table(spark: SparkSession, target: str) -> Table:
     return Table(spark, f"{target}/hourly_hashtags", key=["hour_start", "tag"])
 
 
-def pair_table(spark: SparkSession, target: str) -> Table:
-    """The count of every pair of tags, also of those still too rare to report."""
-    return Table(spark, f"{target}/hashtag_pairs", key=["tag_a", "tag_b"])
+def _pair_table(spark: SparkSession, target: str) -> Table:
+    """The pair counts of successive micro-batches, so that one pair may have several rows."""
+    return Table(spark, f"{target}/hashtag_pairs")
 
 
-def _add_counts(table: Table, counts: DataFrame, column: str, batch_id: int) -> None:
-    if lacks_batch(table, batch_id):
-        table.upsert(counts, lambda both: both.groupBy(table.key).agg(F.sum(column).alias(column)), batch_id=batch_id)
+def _summed_pairs(pairs: Table) -> DataFrame:
+    return pairs.read().groupBy("tag_a", "tag_b").agg(F.sum("n").alias("n"))
+
+
+def read_pair_counts(spark: SparkSession, target: str, min_count: int = MIN_COUNT) -> DataFrame:
+    """``tag_a <= tag_b`` and ``n`` of the pairs that `start_pair_counts` has seen often enough so far."""
+    return _summed_pairs(_pair_table(spark, target)).where(F.col("n") >= min_count)
 
 
 def _first_arrivals(rows: DataFrame) -> DataFrame:
@@ -60,8 +64,12 @@ def start_hourly_counts(tweets: DataFrame, target: str, every_seconds: int = 0)
     first_uses = first_uses.unionByName(file_days.where("hour IS NULL"), allowMissingColumns=True)
     table = hourly_table(tweets.sparkSession, target)
 
+    def summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(table.key).agg(F.sum("n_tweets").alias("n_tweets"))
+
     def count(batch: DataFrame, batch_id: int) -> None:
-        _add_counts(table, batch.dropna().groupBy(table.key).agg(F.count("*").alias("n_tweets")), "n_tweets", batch_id)
+        if lacks_batch(table, batch_id):
+            table.upsert(summed(batch.dropna().withColumn("n_tweets", F.lit(1))), summed, batch_id=batch_id)
 
     counted = first_uses.select(from_instant(F.col("hour")).alias("hour_start"), "tag")
     return [
@@ -71,20 +79,26 @@ def start_hourly_counts(tweets: DataFrame, target: str, every_seconds: int = 0)
 
 
 def start_pair_counts(tweets: DataFrame, target: str, every_seconds: int = 0) -> list[StreamingQuery]:
-    """Keep the `pair_table` current, counting each tweet id and hashtag list once, in whatever order they come.
+    """Keep `read_pair_counts` current, counting each tweet id and hashtag list once, in whatever order they come.
 
     No capture is too late, so stream state would grow without end. The counted lists are noted in a table
     instead. Ids rise with time, so a micro-batch reads only the part of it that its own ids span.
+
+    A micro-batch's pairs are scattered over all stored ones, and an upsert would rewrite them all. Its counts are
+    therefore appended, and summed with the stored ones each time the number of micro-batches has doubled.
     """
     spark = tweets.sparkSession
-    pairs = pair_table(spark, target)
+    pairs = _pair_table(spark, target)
     counted = Table(spark, f"{target}/counted_lists", key=["tweet_id", "digest"])
 
     def count(batch: DataFrame, batch_id: int) -> None:
         new = materialize(counted.absent(batch.distinct().withColumn("digest", fingerprint("hashtags"))))
         # Pairs go first: a batch that comes again must still find its lists uncounted.
-        _add_counts(pairs, hashtag_pairs(new, min_count=1), "n", batch_id)
+        if lacks_batch(pairs, batch_id):
+            pairs.append(hashtag_pairs(new, min_count=1), batch_id=batch_id)
         counted.append(new.select(counted.key))
+        if batch_id.bit_count() == 1:
+            pairs.overwrite(_summed_pairs(pairs))
 
     lists = tweets.where(F.size("hashtags") >= 2).select("tweet_id", "hashtags")
     return [for_each_batch(lists, count, target, "hashtag_pairs", every_seconds=every_seconds)]
@@ -127,4 +141,4 @@ def related_hashtags_stream(spark: SparkSession, data_dir: str, target: str | No
     """
     target = output_folder(spark, target)
     backfill(spark, data_dir, "tweets", lambda captures: start_pair_counts(captures, target))
-    return pair_table(spark, target).read().where(F.col("n") >= MIN_COUNT)
+    return read_pair_counts(spark, target)

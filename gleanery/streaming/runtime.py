@@ -1,5 +1,6 @@
 """Starting streaming queries whose output is neither lost nor repeated by a restart."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -19,20 +20,23 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+_settings_lock = threading.Lock()
+
 
 @contextmanager
 def _stream_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the defaults while a query starts, which is when it copies the session's settings."""
     # Adaptive execution cannot resize the partitions of a stream's state.
     defaults = {**STREAM_DEFAULTS, **settings, "spark.sql.shuffle.partitions": str(n_cores(spark))}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
+    with _settings_lock:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def _checkpoint(target: str, name: str) -> str:

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,12 @@ from pyspark.sql import SparkSession
 
 pytest.register_assert_rewrite("tests.support")
 
+# Plan as for large data: nothing fits a broadcast, and shuffles keep all their partitions.
+LARGE_DATA_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,8 +24,10 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.host", "127.0.0.1")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.checkpoint.dir", str(folder / "shared"))
@@ -32,15 +41,47 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan as for large data: nothing fits a broadcast, and shuffles keep all their partitions."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
+    """Give the session the `LARGE_DATA_SETTINGS` for one test."""
+    for name, value in LARGE_DATA_SETTINGS.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in LARGE_DATA_SETTINGS:
         spark.conf.unset(name)
 
 
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    """A second session that always has the `LARGE_DATA_SETTINGS`."""
+    session = spark.newSession()
+    for name, value in LARGE_DATA_SETTINGS.items():
+        session.conf.set(name, value)
+    return session
+
+
+@pytest.fixture(scope="module")
+def started_checks(spark):
+    pool = ThreadPoolExecutor(4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, started_checks):
+    """Runs ``check(name)`` for one case of a test that has a case per job.
+
+    A small job leaves most cores idle, so the first case starts the checks of all the selected ones.
+    """
+    pool, outcomes = started_checks
+
+    def run(check, name: str) -> None:
+        if request.function not in outcomes:
+            names = [case.callspec.params["name"] for case in request.session.items if case.obj is request.function]
+            outcomes[request.function] = {name: pool.submit(check, name) for name in names}
+        outcomes[request.function][name].result()
+
+    return run
+
+
 @pytest.fixture(params=["small", "large"])
 def either_plan(request):
     """Run a test once with the plans for small data and once with those for large data."""

@@ -1,9 +1,7 @@
 """Building small inputs and comparing results."""
 
-import contextlib
 import datetime
 import gzip
-import io
 import json
 import math
 from pathlib import Path
@@ -53,9 +51,7 @@ def evaluate(spark, inputs, function, kind: str = "string") -> dict:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().simpleString()
 
 
 def failing(table: str):

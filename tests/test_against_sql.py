@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared with that SQL."""
 
+from functools import partial
+
 import pytest
 
 from gleanery.catalog import table_jobs
@@ -9,14 +11,18 @@ from tests.support import assert_matches_sql
 JOBS = {name: job for name, job in table_jobs().items() if name in SQL_FILES}
 
 
+def check(spark, data_dir: str, name: str) -> None:
+    assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_sample_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), name, small_dir)
+def test_sample_tables(spark, small_dir, side_by_side, name):
+    side_by_side(partial(check, spark, small_dir), name)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_odd_tables_with_the_plans_for_large_data(spark, samples, as_if_large, name):
+def test_odd_tables_with_the_plans_for_large_data(large_spark, samples, side_by_side, name):
     odd_dir = samples / "odd"
     if not odd_dir.exists():
         pytest.skip("there is no sample with nulls and repeated keys")
-    assert_matches_sql(JOBS[name](spark, str(odd_dir)), name, str(odd_dir))
+    side_by_side(partial(check, large_spark, str(odd_dir)), name)

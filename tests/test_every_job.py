@@ -20,10 +20,13 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", table_jobs())
-def test_empty_tables_give_an_empty_result_from_a_native_plan(spark, empty_dir, name):
-    result = table_jobs()[name](spark, empty_dir)
-    assert not re.search("Python|Pandas|Cartesian|NestedLoop", physical_plan(result))
-    assert len(result.collect()) == (15 if name == "signal_threshold_backtest" else 0)
+def test_empty_tables_give_an_empty_result_from_a_native_plan(spark, empty_dir, side_by_side, name):
+    def check(name: str) -> None:
+        result = table_jobs()[name](spark, empty_dir)
+        assert not re.search("Python|Pandas|Cartesian|NestedLoop", physical_plan(result))
+        assert len(result.collect()) == (15 if name == "signal_threshold_backtest" else 0)
+
+    side_by_side(check, name)
 
 
 def test_filters_do_not_multiply_the_parsing(spark, tiny_dir):

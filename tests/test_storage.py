@@ -10,7 +10,7 @@ from gleanery.sinks import table as table_module
 from gleanery.sinks.reports import write_count_report, write_tsv
 from gleanery.sinks.table import Table
 from gleanery.sources import lines
-from tests.support import assert_rows, frame, report_lines, write_lines
+from tests.support import assert_rows, day, frame, report_lines, write_lines
 
 ROW = "key int, value int"
 
@@ -41,6 +41,16 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, target):
     assert len(table.unused_files()) == 1
 
 
+def test_a_change_does_not_open_files_outside_its_span_of_time(spark, target):
+    table = Table(spark, target, key=["day"])
+    table.append(frame(spark, [(day(0), 1)], "day date, value int"))
+    [old_file] = table.read().inputFiles()
+    Path(old_file.removeprefix("file://")).write_bytes(b"would fail if it were opened")
+    for value in (2, 3):
+        table.upsert(frame(spark, [(day(1), value)], "day date, value int"))
+    assert_rows(spark.read.parquet(*set(table.read().inputFiles()) - {old_file}), [(day(1), 3)])
+
+
 def test_a_failed_change_leaves_the_table_as_it_was(spark, target):
     Table(spark, target).append(frame(spark, [(1, 1)], ROW))
     failing = spark.range(100).selectExpr("int(id) AS key", "if(id < 99, 0, raise_error('lost')) AS value")

@@ -193,7 +193,7 @@ def test_hashtag_pairs(spark, tmp_path, captures, target):
         return hashtags.start_pair_counts(tweets, target)
 
     feed_with_stops(spark, captures, "tweets", target, start, "counted_lists")
-    found = hashtags.pair_table(spark, target).read().where("n >= 3")
+    found = hashtags.read_pair_counts(spark, target)
     assert_matches_sql(found, "related_hashtags_stream", write_tables(tmp_path / "in", tweets=captures))
 
 
@@ -211,7 +211,7 @@ def test_the_live_hashtag_job_reads_capture_files(spark, tmp_path, target, monke
     write_lines(tmp_path / "live/tyres/2024/01/extra.gz", [capture(2, "ab")])
     hashtags.run_hashtag_updates(spark, f"{tmp_path}/live/*/*/*/*.gz", target, every_seconds=0)
     assert_rows(hashtags.hourly_table(spark, target).read(), [(second(0), "a", 1), (second(0), "b", 1)])
-    assert_rows(hashtags.pair_table(spark, target).read(), [("a", "b", 1)])
+    assert_rows(hashtags.read_pair_counts(spark, target, min_count=1), [("a", "b", 1)])
     quarantined = spark.read.parquet(f"{target}/quarantine/hashtag_updates")
     assert_rows(quarantined.select("reason"), [("malformed",), ("undated",)])
 
