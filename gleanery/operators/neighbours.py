@@ -13,7 +13,7 @@ from gleanery.operators.ranking import top_rows
 from gleanery.operators.sequences import with_range_blocks
 from gleanery.workspace import materialize, materialize_measured
 
-FIRST_TREES = 16
+FIRST_TREES = 8
 TREE_DEPTH = 5
 REACH = 8
 MIN_IMPROVEMENT = 0.03

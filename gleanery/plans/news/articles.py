@@ -13,7 +13,8 @@ from gleanery.operators.joins import lookup
 from gleanery.operators.ranking import greatest_row
 from gleanery.sinks.quarantine import extend_quarantine, split_rejects
 from gleanery.sinks.table import Table
-from gleanery.sources.news import all_day_files, distinct_day_lines, parse_items, read_news_lines
+from gleanery.sources.lines import spread
+from gleanery.sources.news import all_day_files, parse_items, read_news_lines
 from gleanery.sources.tables import load_table
 from gleanery.workspace import materialize, output_folder, run_together
 
@@ -54,7 +55,7 @@ def merge_news_days(lines: DataFrame, target: str, again: bool = False) -> Table
         return articles
 
     texts = (F.nullif(name, F.lit("")).alias(name) for name in SIGHTING[1:])
-    items = parse_items(distinct_day_lines(lines)).select("file_day", "line", "reason", *texts)
+    items = parse_items(spread(lines)).select("file_day", "line", "reason", *texts)
     items, rejects = split_rejects(items, ["file_day", "line"])
     seen = items.where("link IS NOT NULL").distinct()
     sightings = Table(spark, f"{target}/sightings", key=SIGHTING)

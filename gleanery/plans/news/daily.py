@@ -5,19 +5,12 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import clean_news_text, strip_html_tags
+from gleanery.functions.text import clean_news_text, fingerprint, strip_html_tags
 from gleanery.operators.facets import facet_values, value_counts
 from gleanery.sinks.quarantine import quarantine_folder, split_rejects, write_quarantine
 from gleanery.sinks.reports import require_new_folders, write_facet_reports, write_tsv
-from gleanery.sources.news import (
-    all_day_files,
-    day_file,
-    distinct_day_lines,
-    parse_items,
-    publication_day,
-    read_news_lines,
-    stated_day,
-)
+from gleanery.sources.lines import spread
+from gleanery.sources.news import all_day_files, day_file, parse_items, publication_day, read_news_lines, stated_day
 from gleanery.sources.tables import load_table
 from gleanery.workspace import materialize, output_folder, run_together
 
@@ -34,7 +27,7 @@ def _reported(name: str) -> Column:
 
 def news_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A clean record for each distinct well-formed line of each day, and the malformed lines."""
-    records = parse_items(distinct_day_lines(lines)).select(
+    records = parse_items(lines.select("file_day", "line").distinct()).select(
         "file_day",
         "line",
         "reason",
@@ -89,31 +82,40 @@ def export_news(lines: DataFrame, target: str) -> DataFrame:
 
 
 def audit_news_lines(lines: DataFrame, target: str) -> DataFrame:
-    """Count each day's repeated, malformed, undated and unlinked lines; quarantine the malformed and misdated."""
+    """Count each day's repeated, malformed, undated and unlinked lines; quarantine the malformed and misdated.
+
+    Of a sound line, only a digest goes through the shuffle that finds the repeats.
+    """
     published = F.col("published")
     bad_date = publication_day(published, F.col("file_day")).isNull()
-    checked = materialize(
-        parse_items(lines.groupBy("file_day", "line").agg(F.count("*").alias("copies")))
+    checked = (
+        parse_items(spread(lines))
         .withColumn("reason", F.coalesce("reason", F.when(bad_date, "bad_date")))
         .select(
             "file_day",
-            "copies",
             "reason",
+            fingerprint("line").alias("digest"),
             F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
             (stated_day(published) == "").alias("no_date"),
             (F.coalesce("link", F.lit("")) == "").alias("no_link"),
         )
     )
-    write_quarantine(checked.where("reason IS NOT NULL").select("file_day", "line", "reason"), target, "news_audit")
+    kinds = checked.groupBy(checked.drop("digest").columns)
+    kinds = materialize(kinds.agg(F.count("*").alias("n_lines"), F.count_distinct("digest").alias("n_distinct")))
+    write_quarantine(kinds.where("reason IS NOT NULL").select("file_day", "line", "reason"), target, "news_audit")
+
+    def distinct_lines(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n_distinct")).otherwise(0))
+
     is_item = ~F.col("reason").eqNullSafe("malformed")
-    return checked.groupBy("file_day").agg(
-        F.sum("copies").alias("n_lines"),
-        F.sum(F.col("copies") - 1).alias("n_repeats"),
-        F.count_if(~is_item).alias("n_malformed"),
-        F.count_if(is_item).alias("n_items"),
-        F.count_if(is_item & F.col("no_date")).alias("n_no_date"),
-        F.count_if(F.col("reason") == "bad_date").alias("n_bad_date"),
-        F.count_if(is_item & F.col("no_link")).alias("n_no_link"),
+    return kinds.groupBy("file_day").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.sum(F.col("n_lines") - F.col("n_distinct")).alias("n_repeats"),
+        distinct_lines(~is_item).alias("n_malformed"),
+        distinct_lines(is_item).alias("n_items"),
+        distinct_lines(is_item & F.col("no_date")).alias("n_no_date"),
+        distinct_lines(F.col("reason") == "bad_date").alias("n_bad_date"),
+        distinct_lines(is_item & F.col("no_link")).alias("n_no_link"),
     )
 
 

@@ -31,7 +31,8 @@ def ingest_captures(lines: DataFrame, target: str) -> DataFrame:
     Each search and day among the lines replaces what was loaded for it before, in both tables.
     """
     spark = lines.sparkSession
-    tweets, rejects = split_rejects(parse_tweets(lines), lines.columns)
+    # A partition folder cannot tell an empty name from none.
+    tweets, rejects = split_rejects(parse_tweets(lines.replace("", None, "search_name")), lines.columns)
     rejects = rejects.withColumnRenamed("reason", "status")
     files = tweets.select(FILE_KEY).union(rejects.select(FILE_KEY))
     quarantine = Table(spark, f"{target}/{quarantine_folder('captures')}", key=FILE_KEY, order=["file_day", "line"])

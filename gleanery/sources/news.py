@@ -38,11 +38,6 @@ def read_news_lines(spark: SparkSession, source: str) -> DataFrame:
     return read_lines(spark, source).select(day_of_path(F.col("file_path")).alias("file_day"), "line")
 
 
-def distinct_day_lines(lines: DataFrame) -> DataFrame:
-    """Each day's lines once. The shuffle also spreads a day's single gzip file before it is parsed."""
-    return lines.select("file_day", "line").distinct()
-
-
 def parse_items(lines: DataFrame) -> DataFrame:
     """Add the item's fields to each ``line``, and a ``reason`` that is ``malformed`` or null.
 

@@ -6,7 +6,8 @@ import pytest
 
 from gleanery.catalog import table_jobs
 from gleanery.crosscheck import SQL_FILES
-from tests.support import assert_matches_sql
+from tests.odd_tables import odd_tables
+from tests.support import assert_matches_sql, write_tables
 
 JOBS = {name: job for name, job in table_jobs().items() if name in SQL_FILES}
 
@@ -20,6 +21,16 @@ def test_sample_tables(spark, small_dir, side_by_side, name):
     side_by_side(partial(check, spark, small_dir), name)
 
 
+@pytest.fixture(scope="module")
+def odd_rows_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd_rows"), **odd_tables(seed=1))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_odd_rows(spark, odd_rows_dir, side_by_side, name):
+    side_by_side(partial(check, spark, odd_rows_dir), name)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_odd_tables_with_the_plans_for_large_data(large_spark, samples, side_by_side, name):
     odd_dir = samples / "odd"
