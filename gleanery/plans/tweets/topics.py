@@ -79,7 +79,8 @@ def _leading_words(model: LDAModel, vocabulary: list[str]) -> list[str]:
 def assign_topics(tweets: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:
     """Each tweet's main ``topic_no``, that topic's ``share`` of the tweet, and the topic's ``leading_words``.
 
-    All three are null for a tweet that has only words too rare to learn from.
+    All three are null for a tweet that has only words too rare to learn from. Training is randomised, so two runs
+    may find somewhat different topics.
     """
     documents, n_tweets = materialize_counted(tweet_documents(tweets))
     pools = spread(materialize(_pools(documents, n_tweets, n_topics)))

@@ -21,6 +21,9 @@ from gleanery.workspace import materialize, output_folder
 
 MAX_DAYS_LATE = 2
 
+# What these jobs need of a capture, to count it or to find it again.
+COUNTED_COLUMNS = ["search_name", "file_day", "tweet_id", "created_ms", "hashtags"]
+
 
 def hourly_table(spark: SparkSession, target: str) -> Table:
     """The number of tweets per hour of creation and tag."""
@@ -110,11 +113,19 @@ def run_hashtag_updates(spark: SparkSession, source: str, target: str, every_sec
     The files must be named <search>/YYYY/MM/DD.gz and arrive day by day. Lines of other files are quarantined.
     """
     lines = stream_tweet_lines(spark, source)
-    parsed = parse_tweets(lines).withColumn("reason", F.coalesce("reason", F.when(F.isnull("file_day"), "undated")))
-    tweets = parsed.where("reason IS NULL").drop("line", "reason")
+    parsed = (
+        parse_tweets(lines)
+        .withColumn("reason", F.coalesce("reason", F.when(F.isnull("file_day"), "undated")))
+        .select(*COUNTED_COLUMNS, "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"))
+    )
+    # One query parses the lines, and the others read what it has written.
+    parsing = append_to_folder(parsed, target, "parsed_captures", every_seconds)
+    parsed = spark.readStream.schema(parsed.schema).parquet(f"{target}/parsed_captures")
+    tweets = parsed.where("reason IS NULL").select(COUNTED_COLUMNS)
     rejects = parsed.where("reason IS NOT NULL").select(*lines.columns, "reason")
     run_until_stopped(
         [
+            parsing,
             *start_hourly_counts(tweets, target, every_seconds),
             *start_pair_counts(tweets, target, every_seconds),
             append_to_folder(rejects, target, quarantine_folder("hashtag_updates"), every_seconds),
@@ -128,8 +139,7 @@ def hashtag_hourly_stream(spark: SparkSession, data_dir: str, target: str | None
     Gives ``hour_start``, ``tag`` and ``n_tweets``, without the captures that came more than two days late.
     """
     target = output_folder(spark, target)
-    columns = ["search_name", "file_day", "tweet_id", "created_ms", "hashtags"]
-    tweets = load_table(spark, data_dir, "tweets").select(columns)
+    tweets = load_table(spark, data_dir, "tweets").select(COUNTED_COLUMNS)
     backfill_in_order(tweets, "file_day", target, lambda captures: start_hourly_counts(captures, target))
     return hourly_table(spark, target).read()
 

@@ -1,5 +1,6 @@
 """Starting streaming queries whose output is neither lost nor repeated by a restart."""
 
+import logging
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -10,6 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from gleanery.sinks.table import Table
 from gleanery.workspace import fresh_folder, n_cores, temporary_stages
 
+log = logging.getLogger(__name__)
+
+WATCH_SECONDS = 5
+
 # Used unless the session says otherwise: state on disk rather than on the heap, checkpointed as changes
 # only, and sessions merged before the shuffle so that a busy key does not flood one task.
 STREAM_DEFAULTS = {
@@ -106,6 +111,16 @@ def running(queries: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]
             query.stop()
 
 
+def _warn_of_dropped_rows(query: StreamingQuery, after_batch: int) -> int:
+    """Log the later micro-batches that had rows too old for the watermark. Gives the last batch looked at."""
+    for progress in query.recentProgress:
+        if progress.batchId > after_batch and progress.numInputRows:
+            after_batch = progress.batchId
+            if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+                log.warning("batch %s of query %s ignored rows that came too far out of order", after_batch, query.id)
+    return after_batch
+
+
 def catch_up(queries: Iterable[StreamingQuery]) -> None:
     """Wait until the queries have worked off all input that is there now."""
     for query in queries:
@@ -113,7 +128,12 @@ def catch_up(queries: Iterable[StreamingQuery]) -> None:
 
 
 def run_until_stopped(queries: Iterable[StreamingQuery]) -> None:
-    """Wait until one of a job's queries fails or is stopped, and then stop the others."""
+    """Wait until one of a job's queries fails or is stopped, and then stop the others.
+
+    Live input may break the order that a job relies on. Spark drops such rows in silence, so this warns of them.
+    """
     with running(queries) as started:
-        while not any(query.awaitTermination(1) for query in started):
-            pass
+        checked, ended = [-1] * len(started), False
+        while not ended:
+            ended = any(query.awaitTermination(WATCH_SECONDS) for query in started)
+            checked = list(map(_warn_of_dropped_rows, started, checked))

@@ -15,7 +15,7 @@ from gleanery.plans.signals.alerts import AlertRule
 from gleanery.sinks.table import Table
 from gleanery.sources.tables import SCHEMAS
 from gleanery.streaming import alerts, hashtags, machine_runs, profiles, streaks
-from gleanery.streaming.runtime import catch_up, running
+from gleanery.streaming.runtime import catch_up, run_until_stopped, running
 from tests.support import (
     DAY_MS,
     NOMINAL_TENS,
@@ -133,6 +133,19 @@ def test_machine_runs(spark, sensor_lines, sensor_dir, target):
     assert_matches_sql(machine_runs.read_machine_runs(spark, target), "machine_run_sessions", sensor_dir)
 
 
+def test_a_live_job_warns_of_lines_that_are_too_far_out_of_order(spark, tmp_path, target, caplog):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    lines = spark.readStream.schema(SCHEMAS["signal_lines"]).parquet(str(inbox))
+    with running(machine_runs.start_machine_runs(lines, target)) as queries:
+        for number, time in enumerate([3600, 0]):
+            write_parquet(tmp_path / "new.parquet", [(number, second(time), sensor_line())], "signal_lines")
+            (tmp_path / "new.parquet").rename(inbox / f"{number}.parquet")
+            catch_up(queries)
+    run_until_stopped(queries)
+    assert caplog.text.count("too far out of order") == 1
+
+
 def test_a_stopped_backfill_goes_on_and_a_finished_one_adds_nothing(spark, sensor_dir, target):
     with failing("alerts"), pytest.raises(StreamingQueryException):
         alerts.signal_alert_stream_job(spark, sensor_dir, target)
