@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.components import connected_components
-from gleanery.operators.graphs import follow, relabel
+from gleanery.operators.graphs import at_both_ends, contract, follow
 from gleanery.operators.joins import lookup
 from gleanery.workspace import materialize, materialize_measured
 
@@ -22,10 +22,9 @@ MAX_SWEEPS = 20
 
 def find_communities(links: DataFrame) -> DataFrame:
     """Labels for the nodes of stored links that have a ``weight``."""
-    nodes, measured = materialize_measured(_volumes(links), total=F.sum("volume"))
-    total = float(measured["total"] or 1)
+    total = float(links.select(F.sum("weight")).first()[0] or 1)
     labels = _merge(links, total)
-    refined = _move_nodes(links, nodes, labels, total)
+    refined = _move_nodes(links, labels, total)
     if refined is labels:
         return labels
     # A node that left may have been what held its community together.
@@ -33,24 +32,13 @@ def find_communities(links: DataFrame) -> DataFrame:
     return follow(pieces, [_merge(_contract(links, pieces), total)])
 
 
-def _volumes(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.sum("weight").alias("volume"))
-
-
 def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
-    contracted = relabel(links, labels, "node", "other_node")
-    return materialize(contracted.groupBy("node", "other_node").agg(F.sum("weight").alias("weight")))
-
-
-def _at_both_ends(links: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    """Add a column of a table by node as ``column`` and ``other_<column>``."""
-    near = table.select("node", column)
-    return lookup(lookup(links, near, ["node"]), near.toDF("other_node", f"other_{column}"), ["other_node"])
+    return materialize(contract(links, labels).groupBy("node", "other_node").agg(F.sum("weight").alias("weight")))
 
 
 def _inner_links(links: DataFrame, labels: DataFrame) -> DataFrame:
     """The links inside communities. Any other link becomes a loop, so that no node is lost."""
-    labelled = _at_both_ends(links, labels, "label")
+    labelled = at_both_ends(links, labels)
     return materialize(labelled.selectExpr("node", "if(label = other_label, other_node, node) AS other_node"))
 
 
@@ -64,7 +52,7 @@ def _merge(links: DataFrame, total: float) -> DataFrame:
     while True:
         offers, _, pays = _assess(_merge_offers(links, total))
         if not pays:
-            steps.append(offers.selectExpr("node", "node AS label"))
+            steps.append(offers.selectExpr("node", "node AS label", "volume"))
             return follow(steps[0], steps[1:-1])
         steps.append(materialize(_accept_offers(offers, len(steps))))
         links = _contract(links, steps[-1])
@@ -92,7 +80,7 @@ def _merge_offers(links: DataFrame, total: float) -> DataFrame:
     choice = F.when(gain.isNotNull(), F.struct(gain / F.sqrt(expected), draw, larger.alias("target")))
     inside = F.sum(F.when(is_loop, F.col("weight")).otherwise(0))
     return (
-        _at_both_ends(links, _volumes(links), "volume")
+        at_both_ends(links, links.groupBy("node").agg(F.sum("weight").alias("volume")))
         .groupBy("node", "volume")
         .agg(
             F.max(choice)["target"].alias("target"),
@@ -108,42 +96,44 @@ def _accept_offers(offers: DataFrame, toss: int) -> DataFrame:
     A target stays if it made no offer. In a long chain of offers, coins pick further nodes to stay.
     """
     ahead = offers.select("node", "target")
-    chain = lookup(ahead, ahead.toDF("target", "second"), ["target"], "left")
+    chain = lookup(offers.select("node", "volume", "target"), ahead.toDF("target", "second"), ["target"], "left")
     chain = lookup(chain, ahead.toDF("second", "third"), ["second"], "left")
     by_coin = F.col("third").isNotNull() & _coin("target", toss) & ~_coin("node", toss)
     joined = F.when(F.col("second").isNull() | by_coin, F.col("target"))
-    return chain.select("node", F.coalesce(joined, "node").alias("label"))
+    return chain.select("node", F.coalesce(joined, "node").alias("label"), "volume")
 
 
-def _move_nodes(links: DataFrame, nodes: DataFrame, labels: DataFrame, total: float) -> DataFrame:
+def _move_nodes(links: DataFrame, labels: DataFrame, total: float) -> DataFrame:
     """Move half of the nodes at a time to their best neighbouring community. Gives the best labels seen."""
     best, best_quality = labels, -total
     for sweep in range(MAX_SWEEPS):
-        moves, quality, pays = _assess(_best_moves(links, nodes, labels, total))
+        moves, quality, pays = _assess(_best_moves(links, labels, total))
         if quality > best_quality:
             best, best_quality = labels, quality
         if not pays:
             break
         has_turn = _coin("node", sweep // 2) == bool(sweep % 2)
-        labels = moves.select("node", F.when(has_turn, F.col("target")).otherwise(F.col("label")).alias("label"))
+        label = F.when(has_turn, F.col("target")).otherwise(F.col("label"))
+        labels = moves.select("node", label.alias("label"), "volume")
     return best
 
 
-def _best_moves(links: DataFrame, nodes: DataFrame, labels: DataFrame, total: float) -> DataFrame:
-    members = labels.join(nodes, "node")
-    communities = members.groupBy(F.col("label").alias("other_node")).agg(F.sum("volume").alias("other_volume"))
-    staying = labels.selectExpr("node", "label AS other_node", "0L AS weight")
-    ties = relabel(links, labels, "other_node").unionByName(staying)
-    ties = ties.groupBy("node", "other_node").agg(F.sum("weight").alias("weight"))
-    ties = lookup(ties, materialize(communities), ["other_node"], weight="other_volume")
-    ties = lookup(lookup(ties, nodes, ["node"], weight="volume"), labels, ["node"])
+def _best_moves(links: DataFrame, labels: DataFrame, total: float) -> DataFrame:
+    """Each node's ``target``: the community to which its links most exceed what chance would give, or its own."""
+    far_ends = labels.toDF("other_node", "community", "other_volume")
+    staying = labels.selectExpr("node", "label AS community", "0L AS weight")
+    ties = lookup(links, far_ends, ["other_node"], weight="other_volume").select(staying.columns).union(staying)
+    ties = ties.groupBy("node", "community").agg(F.sum("weight").alias("weight"))
+    communities = far_ends.groupBy("community").agg(F.sum("other_volume").alias("community_volume"))
+    ties = lookup(ties, communities, ["community"], weight="community_volume")
+    ties = lookup(ties, labels, ["node"], weight="volume")
 
-    is_home = F.col("label") == F.col("other_node")
-    others = F.col("other_volume") - F.when(is_home, F.col("volume")).otherwise(0)
+    is_home = F.col("label") == F.col("community")
+    others = F.col("community_volume") - F.when(is_home, F.col("volume")).otherwise(0)
     fit = F.col("weight") - F.col("volume").cast("double") * others / total
     fit_at_home = F.max(F.when(is_home, fit))
     return ties.groupBy("node", "label", "volume").agg(
-        F.max(F.struct(fit, is_home, "other_node"))["other_node"].alias("target"),
+        F.max(F.struct(fit, is_home, "community"))["community"].alias("target"),
         (2 * (F.max(fit) - fit_at_home)).alias("gain"),
         (fit_at_home - F.pow("volume", 2) / total).alias("quality"),
     )

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.graphs import DEGREE, follow, relabel
+from gleanery.operators.graphs import contract, follow
 from gleanery.operators.joins import lookup
 from gleanery.workspace import materialize, materialize_counted
 
@@ -21,19 +21,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     steps, n_links = [], None
     while n_links != 0:
         labels = materialize(_nearby_leaders(links, seed=len(steps)))
-        contracted = relabel(links, labels, "node", "other_node")
-        links, n_links = materialize_counted(contracted.where("node != other_node").distinct())
+        links, n_links = materialize_counted(contract(links, labels).where("node != other_node").distinct())
         steps.append(labels)
-    return follow(steps[0].select("node", "label"), steps[1:])
+    return follow(steps[0], steps[1:])
 
 
 def _nearby_leaders(links: DataFrame, seed: int) -> DataFrame:
     """Every node picks its neighbour with the least hash. Its label is that pick or, if less, the pick's own pick."""
     draw = F.struct(F.xxhash64(F.lit(seed), "other_node").alias("hash"), F.col("other_node").alias("node"))
-    picks = links.groupBy("node").agg(F.min(draw).alias("pick"), F.count("*").alias(DEGREE))
-    onward = picks.toDF("picked", "next_pick", "picked_degree")
-    paths = lookup(picks.withColumn("picked", F.col("pick.node")), onward, ["picked"], weight="picked_degree")
-    return paths.select("node", F.least("pick", "next_pick")["node"].alias("label"), DEGREE)
+    picks = links.groupBy("node").agg(F.min(draw).alias("pick"), F.count("*").alias("volume"))
+    onward = picks.toDF("picked", "next_pick", "picked_volume")
+    paths = lookup(picks.withColumn("picked", F.col("pick.node")), onward, ["picked"], weight="picked_volume")
+    return paths.select("node", F.least("pick", "next_pick")["node"].alias("label"), "volume")
 
 
 def shortest_hops(links: DataFrame, starts: DataFrame) -> DataFrame:

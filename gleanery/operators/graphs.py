@@ -1,7 +1,8 @@
 """Building blocks of the graph operators.
 
 *Links* are rows of ``node`` and ``other_node``; an undirected link is stored in both directions. *Labels* are
-rows of ``node`` and ``label``. Every join on a node goes through `lookup`, since a hub may have most links.
+rows of ``node``, ``label`` and the node's ``volume``: the number of its links, or their weight if they have one.
+Every join on a node goes through `lookup`, since a hub may have most links. The volumes show it the hubs.
 """
 
 from collections.abc import Sequence
@@ -12,9 +13,6 @@ from pyspark.sql import functions as F
 from gleanery.operators.joins import fits_broadcast, lookup
 from gleanery.workspace import materialize
 
-# An optional column of labels: the node's number of links.
-DEGREE = "degree"
-
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Each link and its reverse."""
@@ -22,17 +20,16 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr(ends, *links.drop("node", "other_node").columns)
 
 
-def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
-    """Replace the nodes in the given columns by their stored labels. A node without one stays.
+def at_both_ends(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add the columns of a table by ``node``, among them its ``volume``, and those of the far end as ``other_...``."""
+    others = nodes.toDF(*(f"other_{name}" for name in nodes.columns))
+    return lookup(lookup(links, nodes, ["node"], weight="volume"), others, ["other_node"], weight="other_volume")
 
-    Labels that come with a `DEGREE` show the hubs, which saves searching the rows for them.
-    """
-    weight = DEGREE if DEGREE in labels.columns else None
-    for column in columns:
-        renamed = labels.withColumnRenamed("label", "new_label").withColumnRenamed("node", column)
-        joined = lookup(rows, renamed, [column], "left", weight)
-        rows = joined.withColumn(column, F.coalesce("new_label", column)).select(rows.columns)
-    return rows
+
+def contract(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The links with both ends replaced by their stored labels, which leaves loops and repeats."""
+    carried = links.drop("node", "other_node").columns
+    return at_both_ends(links, labels).selectExpr("label AS node", "other_label AS other_node", *carried)
 
 
 def follow(labels: DataFrame, steps: Sequence[DataFrame]) -> DataFrame:
@@ -40,17 +37,17 @@ def follow(labels: DataFrame, steps: Sequence[DataFrame]) -> DataFrame:
 
     Small steps are applied in a single pass. Otherwise the later steps, which are smaller, are combined first.
     """
-    steps = [step.select("node", "label") for step in steps]
     if not steps:
         return labels
     if not all(map(fits_broadcast, steps)):
         steps = [follow(steps[0], steps[1:])]
     for step in steps:
-        labels = relabel(labels, step, "label")
+        joined = lookup(labels, step.selectExpr("node AS label", "label AS next_label"), ["label"], "left")
+        labels = joined.selectExpr("node", "coalesce(next_label, label) AS label", "volume")
     return materialize(labels)
 
 
-def name_groups(labels: DataFrame) -> DataFrame:
-    """``node``, the ``lowest`` node with the same stored label, and ``n_nodes``, how many have it."""
-    groups = materialize(labels.groupBy("label").agg(F.min("node").alias("lowest"), F.count("*").alias("n_nodes")))
-    return lookup(labels, groups, ["label"], weight="n_nodes").select("node", "lowest", "n_nodes")
+def name_groups(labels: DataFrame, *kept: str) -> DataFrame:
+    """``node``, the ``lowest`` node with the same stored label, the ``n_nodes`` that have it, and ``kept`` columns."""
+    groups = labels.groupBy("label").agg(F.min("node").alias("lowest"), F.count("*").alias("n_nodes"))
+    return lookup(labels, groups, ["label"], weight="n_nodes").select("node", "lowest", "n_nodes", *kept)

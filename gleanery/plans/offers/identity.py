@@ -24,9 +24,9 @@ def identity_groups(offers: DataFrame) -> DataFrame:
 
     codes = coded.groupBy("node").agg(F.min("line_id").alias("first_line"), F.count("*").alias("n_lines"))
     components = connected_components(materialize(both_ways(coded.select("node", "other_node").distinct())))
-    codes = materialize(codes.join(components, "node"))
+    codes = materialize(codes.join(components.drop("volume"), "node"))
     groups = codes.groupBy("label").agg(F.min("first_line").alias("group_id"), F.sum("n_lines").alias("n_offers"))
-    codes = lookup(codes, materialize(groups), ["label"], weight="n_offers")
+    codes = lookup(codes, groups, ["label"], weight="n_offers")
     codes = materialize(codes.select("node", "n_lines", "group_id", "n_offers"))
     return lookup(coded.drop("other_node"), codes, ["node"], weight="n_lines").select("line_id", "group_id", "n_offers")
 

@@ -62,8 +62,7 @@ def common_tag_sets(tweets: DataFrame, one_in: int = 2000, max_size: int = 4) ->
 def tag_components(tweets: DataFrame) -> DataFrame:
     """Each linked tag's connected group, named by its lowest tag, with the group's size and the tag's own links."""
     links = materialize(tag_links(tweet_tags(tweets)))
-    groups = name_groups(connected_components(links))
-    return groups.join(links.groupBy("node").count(), "node").toDF("tag", "component", "n_tags", "n_links")
+    return name_groups(connected_components(links), "volume").toDF("tag", "component", "n_tags", "n_links")
 
 
 def tag_communities(tweets: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ same search and hashtag are therefore pooled into longer documents (Mehrotra and
 languages but keeps to a subject. Each tweet is then judged by its own words alone.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
+import pyarrow as pa
+from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from gleanery.operators.ranking import greatest_row
 from gleanery.sinks.reports import write_tsv
 from gleanery.sources.lines import spread
 from gleanery.sources.tables import load_table
-from gleanery.workspace import materialize, materialize_counted, output_folder
+from gleanery.workspace import materialize, output_folder
 
 N_TOPICS = 10
 N_LEADING_WORDS = 10
@@ -38,7 +40,11 @@ BLOCK_TWEETS = 50_000
 TRAINING_STEPS = 20
 SHARE_PER_STEP = 0.1
 
+# This share of a tweet's words is taken to come from its topic, and the rest from everyday language.
+TOPICAL_SHARE = 0.3
+
 _LINK_OR_MENTION = r"(?i)https?://\S+|@\w+"
+_FIT_SCHEMA = pa.schema({"word": pa.string(), "fits": pa.list_(pa.float64())})
 
 
 def tweet_documents(tweets: DataFrame) -> DataFrame:
@@ -67,46 +73,72 @@ def _pools(documents: DataFrame, n_tweets: int, n_topics: int) -> DataFrame:
     )
 
 
-def _leading_words(model: LDAModel, vocabulary: list[str]) -> list[str]:
-    """For each topic, the words that most set it apart. One that all topics share scores nothing, however common."""
-    weights = model.topicsMatrix().toArray()
-    in_topic = weights / weights.sum(axis=0)
-    overall = weights.sum(axis=1, keepdims=True) / weights.sum()
-    best = np.argsort(-in_topic * np.log(in_topic / overall), axis=0)[:N_LEADING_WORDS]
-    return [" ".join(vocabulary[index] for index in topic) for topic in best.T]
+@dataclass(frozen=True)
+class TopicModel:
+    """How much each word of the ``vocabulary`` (rows of ``weights``) was used under each topic (columns)."""
 
+    vocabulary: list[str]
+    weights: np.ndarray
 
-def assign_topics(tweets: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:
-    """Each tweet's main ``topic_no``, that topic's ``share`` of the tweet, and the topic's ``leading_words``.
+    def lifts(self) -> np.ndarray:
+        """How many times likelier each word is under each topic than in the whole archive."""
+        overall = self.weights.sum(axis=1, keepdims=True) / self.weights.sum()
+        return self.weights / self.weights.sum(axis=0) / overall
 
-    All three are null for a tweet that has only words too rare to learn from. Training is randomised, so two runs
-    may find somewhat different topics.
-    """
-    documents, n_tweets = materialize_counted(tweet_documents(tweets))
+    def leading_words(self) -> list[str]:
+        """For each topic, the words that most set it apart. One that all share scores nothing, however common."""
+        best = np.argsort(-self.weights * np.log(self.lifts()), axis=0)[:N_LEADING_WORDS]
+        return [" ".join(self.vocabulary[index] for index in topic) for topic in best.T]
+
+
+def learn_topics(documents: DataFrame, n_topics: int = N_TOPICS) -> TopicModel:
+    """Fit a model to stored `tweet_documents`. It has no words if none is common enough."""
+    n_tweets = documents.count()
     pools = spread(materialize(_pools(documents, n_tweets, n_topics)))
     least = max(MIN_WORD_POOLS, MIN_WORD_SHARE * n_tweets)
     counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=least).fit(pools)
     vocabulary = counter.vocabulary
     if not vocabulary:
-        nulls = ["int(NULL) AS topic_no", "double(NULL) AS share", "string(NULL) AS leading_words"]
-        return documents.selectExpr("tweet_id", *nulls)
-
+        return TopicModel([], np.ones((0, n_topics)))
     lda = LDA(k=n_topics, seed=1, maxIter=TRAINING_STEPS, subsamplingRate=SHARE_PER_STEP, learningOffset=1.0)
-    model = lda.setOptimizeDocConcentration(False).fit(counter.transform(pools))
-    shares = F.col("shares")
-    share = F.nullifzero(F.array_max(shares))
-    return (
-        model.transform(counter.transform(spread(documents)))
-        .withColumn("shares", vector_to_array("topicDistribution"))
-        .select("tweet_id", F.array_position(shares, share).cast("int").alias("topic_no"), share.alias("share"))
-        .withColumn("leading_words", F.get(F.lit(_leading_words(model, vocabulary)), F.col("topic_no") - 1))
+    fitted = lda.setOptimizeDocConcentration(False).fit(counter.transform(pools))
+    return TopicModel(vocabulary, fitted.topicsMatrix().toArray())
+
+
+def main_topics(documents: DataFrame, model: TopicModel) -> DataFrame:
+    """The ``topic_no`` under which each tweet's words are likeliest, its ``probability`` and its ``leading_words``.
+
+    All three are null for a tweet without a word that the model knows.
+    """
+    log_odds = np.log(TOPICAL_SHARE * model.lifts() + 1 - TOPICAL_SHARE)
+    fits = pa.table({"word": model.vocabulary, "fits": log_odds.tolist()}, schema=_FIT_SCHEMA)
+    words = documents.select("tweet_id", F.explode_outer("words").alias("word"))
+    # The broadcast has at most `VOCABULARY_SIZE` rows.
+    tweets = (
+        words.join(F.broadcast(documents.sparkSession.createDataFrame(fits)), "word", "left")
+        .groupBy("tweet_id")
+        .agg(F.array(*(F.sum(F.get("fits", topic)) for topic in range(model.weights.shape[1]))).alias("fits"))
+        .withColumn("best", F.array_max("fits"))
     )
+    topic_no = F.expr("int(array_position(fits, best))")
+    return tweets.select(
+        "tweet_id",
+        topic_no.alias("topic_no"),
+        F.expr("1 / aggregate(fits, 0D, (odds, fit) -> odds + exp(fit - best))").alias("probability"),
+        F.get(F.lit(model.leading_words()), topic_no - 1).alias("leading_words"),
+    )
+
+
+def assign_topics(tweets: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:
+    """The tweets' `main_topics` by a model learned from them. Training is randomised, so runs differ somewhat."""
+    documents = materialize(tweet_documents(tweets))
+    return main_topics(documents, learn_topics(documents, n_topics))
 
 
 def tweet_topics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Give every tweet its main topic, and list the topics with their size and leading words in ``target/topics``.
 
-    Gives ``tweet_id``, ``topic_no``, that topic's ``share`` of the tweet, and its ``leading_words``.
+    Gives ``tweet_id``, ``topic_no``, that topic's ``probability`` and its ``leading_words``.
     """
     assigned = materialize(assign_topics(load_table(spark, data_dir, "tweets")))
     topics = assigned.dropna().groupBy("topic_no", "leading_words").count().orderBy("topic_no")

@@ -88,14 +88,13 @@ class Feeds:
         fields = F.lit(None).cast("array<string>")
         for separator in sorted({layout.separator for layout in self.layouts}):
             fields = F.when(F.col("separator") == separator, csv_fields(F.col("line"), separator)).otherwise(fields)
-        lines = self.lines.where(~is_blank(F.col("line"))).join(F.broadcast(self.layout_rows()), "feed")
-        texts = (
-            f"nullif(get(fields, int(array_position(columns, '{name}')) - 1), '') AS {column}"
-            for column, name in HEADER_NAMES.items()
-        )
-        origin = self.lines.drop("line").columns
+        places = (f"int(array_position(columns, '{name}')) - 1 AS {column}_at" for column, name in HEADER_NAMES.items())
+        layouts = self.layout_rows().selectExpr("feed", "separator", "size(columns) AS n_columns", *places)
+        lines = self.lines.where(~is_blank(F.col("line"))).join(F.broadcast(layouts), "feed")
         return with_parsed(lines, "fields", fields).selectExpr(
-            *origin, *texts, "size(fields) - size(columns) AS n_surplus"
+            *self.lines.drop("line").columns,
+            *(f"nullif(get(fields, {column}_at), '') AS {column}" for column in HEADER_NAMES),
+            "size(fields) - n_columns AS n_surplus",
         )
 
 

@@ -16,12 +16,13 @@ log = logging.getLogger(__name__)
 WATCH_SECONDS = 5
 
 # Used unless the session says otherwise: state on disk rather than on the heap, checkpointed as changes
-# only, and sessions merged before the shuffle so that a busy key does not flood one task.
+# only and not counted on every write, and sessions merged before the shuffle so that a busy key floods no task.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 

@@ -2,7 +2,6 @@
 
 import atexit
 import logging
-import re
 import shutil
 import tempfile
 import uuid
@@ -28,13 +27,13 @@ _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", defau
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out. It gets a temporary folder that goes when Python exits.
+    Only a session on one machine may leave the setting out. It gets a temporary folder that goes when Python exits.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if not folder:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="gleanery-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
