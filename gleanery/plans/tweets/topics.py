@@ -40,6 +40,9 @@ BLOCK_TWEETS = 50_000
 TRAINING_STEPS = 20
 SHARE_PER_STEP = 0.1
 
+# A flat prior on a pool's mix of topics. With a sparse one, two subjects can settle in one topic early on.
+TOPIC_MIX_PRIOR = 1.0
+
 # This share of a tweet's words is taken to come from its topic, and the rest from everyday language.
 TOPICAL_SHARE = 0.3
 
@@ -80,6 +83,11 @@ class TopicModel:
     vocabulary: list[str]
     weights: np.ndarray
 
+    def shares(self) -> np.ndarray:
+        """Each topic's share of all words."""
+        sizes = 1 + self.weights.sum(axis=0)
+        return sizes / sizes.sum()
+
     def lifts(self) -> np.ndarray:
         """How many times likelier each word is under each topic than in the whole archive."""
         overall = self.weights.sum(axis=1, keepdims=True) / self.weights.sum()
@@ -101,23 +109,24 @@ def learn_topics(documents: DataFrame, n_topics: int = N_TOPICS) -> TopicModel:
     if not vocabulary:
         return TopicModel([], np.ones((0, n_topics)))
     lda = LDA(k=n_topics, seed=1, maxIter=TRAINING_STEPS, subsamplingRate=SHARE_PER_STEP, learningOffset=1.0)
-    fitted = lda.setOptimizeDocConcentration(False).fit(counter.transform(pools))
+    fitted = lda.setDocConcentration([TOPIC_MIX_PRIOR]).setOptimizeDocConcentration(False).fit(counter.transform(pools))
     return TopicModel(vocabulary, fitted.topicsMatrix().toArray())
 
 
 def main_topics(documents: DataFrame, model: TopicModel) -> DataFrame:
-    """The ``topic_no`` under which each tweet's words are likeliest, its ``probability`` and its ``leading_words``.
+    """Each tweet's likeliest ``topic_no`` given its words, with its ``probability`` and its ``leading_words``.
 
     All three are null for a tweet without a word that the model knows.
     """
     log_odds = np.log(TOPICAL_SHARE * model.lifts() + 1 - TOPICAL_SHARE)
     fits = pa.table({"word": model.vocabulary, "fits": log_odds.tolist()}, schema=_FIT_SCHEMA)
     words = documents.select("tweet_id", F.explode_outer("words").alias("word"))
+    totals = (F.sum(F.get("fits", topic)) + prior for topic, prior in enumerate(np.log(model.shares()).tolist()))
     # The broadcast has at most `VOCABULARY_SIZE` rows.
     tweets = (
         words.join(F.broadcast(documents.sparkSession.createDataFrame(fits)), "word", "left")
         .groupBy("tweet_id")
-        .agg(F.array(*(F.sum(F.get("fits", topic)) for topic in range(model.weights.shape[1]))).alias("fits"))
+        .agg(F.array(*totals).alias("fits"))
         .withColumn("best", F.array_max("fits"))
     )
     topic_no = F.expr("int(array_position(fits, best))")
