@@ -49,13 +49,22 @@ def salted_join(
 ) -> DataFrame:
     """Join, dealing the rows of each of `hot_keys` out to many tasks that each get a copy of its table row.
 
-    The salt is a hash of the row, so a retried task deals the same way. Rows should differ in some column.
+    The salt follows from the partition a row comes from. Copies of one row are thus parted too, no task gets much
+    more of a hot key than the tasks before it held, and a retried task deals the same way.
     """
     if not hot:
         return rows.join(table, list(on), how)
-    n_salts = min(MAX_HOT_KEYS, 4 * n_cores(rows.sparkSession))
+    n_salts, name = min(MAX_HOT_KEYS, 4 * n_cores(rows.sparkSession)), unused_name("salt", rows, table)
     is_hot = F.expr(f"xxhash64({', '.join(on)}) IN ({', '.join(f'{key_hash}L' for key_hash in hot)})")
-    salt = F.when(is_hot, F.pmod(F.hash(F.xxhash64(*rows.columns)), F.lit(n_salts))).otherwise(0)
+    salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-    copies = table.withColumn("salt", F.explode(all_salts))
-    return rows.withColumn("salt", salt).join(copies, [*on, "salt"], how).drop("salt")
+    copies = table.withColumn(name, F.explode(all_salts))
+    return rows.withColumn(name, salt).join(copies, [*on, name], how).drop(name)
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that clashes with no column of the tables."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name

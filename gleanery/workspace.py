@@ -20,6 +20,7 @@ from gleanery.filesystem import FileSystem
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
@@ -60,6 +61,21 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
         store.remove(folder)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, rather than at some later garbage collection.
+
+    A job that stores every step then needs the disk of its largest step, and not that of all steps together.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def output_folder(spark: SparkSession, target: str | None) -> str:
     """The folder the caller asked for, or else a new one in the shared folder, which is logged and kept."""
     if not target:
