@@ -9,9 +9,6 @@ ASCII white-space characters. Unless an operator says otherwise:
 - Other columns pass through unchanged, but one that is named like an added column is replaced by it.
 """
 
-import sys
+from gleanery.shipping import ship_with_tasks
 
-from pyspark import cloudpickle
-
-# Tasks carry the code they run, so this package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)

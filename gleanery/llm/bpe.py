@@ -19,6 +19,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from gleanery.llm.batches import cut_bytes, flat_bytes, slices
 from gleanery.llm.rows import whole_text, with_fields
+from gleanery.shipping import broadcast
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 SLICE_BYTES = 8 << 20
@@ -150,7 +151,7 @@ def encode_texts(
     offsets in code points. ``decoded`` holds the bytes that the ids decode to, for checking a round trip in the same
     pass. A null text has no tokens, and bytes that are not UTF-8 are read as U+FFFD.
     """
-    shared, outputs = docs.sparkSession.sparkContext.broadcast(bpe), list(outputs)
+    shared, outputs = broadcast(docs.sparkSession, bpe), list(outputs)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -166,7 +167,7 @@ def decode_tokens(rows: DataFrame, bpe: ByteBpe) -> DataFrame:
 
     Where the ids begin or end inside a character, as a window cut from a longer text may, the reading has U+FFFD.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(bpe)
+    shared = broadcast(rows.sparkSession, bpe)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -23,6 +23,7 @@ from gleanery.llm.batches import per_row
 from gleanery.llm.perfect_hash import PerfectHash
 from gleanery.llm.rows import row_key, text_bytes, with_match
 from gleanery.operators.joins import fits_broadcast, lookup
+from gleanery.shipping import broadcast
 from gleanery.workspace import materialize, materialize_measured, n_cores, short_lived_shuffles
 
 SHARD_SCHEMA = """
@@ -126,7 +127,7 @@ def probe_line_index(index: LineIndex, lines: DataFrame, min_documents: int, tas
     if fits_broadcast(index.shards):
         table = index.shards.toArrow()
         loaded = {number: _Shard.load(table, row) for row, number in enumerate(table["shard"].to_pylist())}
-        shards = lines.sparkSession.sparkContext.broadcast(loaded)
+        shards = broadcast(lines.sparkSession, loaded)
 
         def probe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
