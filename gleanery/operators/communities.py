@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.components import connected_components
 from gleanery.operators.graphs import at_both_ends, contract, follow
-from gleanery.operators.joins import lookup
+from gleanery.operators.joins import HotKeys, hot_keys_once, lookup
 from gleanery.workspace import materialize, materialize_measured
 
 # A phase ends once all its possible steps together would raise modularity by less than this share.
 MIN_IMPROVEMENT = 0.02
 
-# Nodes that move at the same time can undo each other's gains forever.
-MAX_SWEEPS = 20
+# Nodes that move at the same time can undo each other's gains, so moving also ends after this many sweeps without one.
+IDLE_SWEEPS = 2
+MAX_SWEEPS = 1000
 
 
 def find_communities(links: DataFrame) -> DataFrame:
@@ -96,8 +97,10 @@ def _accept_offers(offers: DataFrame, toss: int) -> DataFrame:
     A target stays if it made no offer. In a long chain of offers, coins pick further nodes to stay.
     """
     ahead = offers.select("node", "target")
-    chain = lookup(offers.select("node", "volume", "target"), ahead.toDF("target", "second"), ["target"], "left")
-    chain = lookup(chain, ahead.toDF("second", "third"), ["second"], "left")
+    hubs = hot_keys_once(offers, ["node"], "volume")
+    chain = offers.select("node", "volume", "target")
+    chain = lookup(chain, ahead.toDF("target", "second"), ["target"], "left", hot=hubs)
+    chain = lookup(chain, ahead.toDF("second", "third"), ["second"], "left", hot=hubs)
     by_coin = F.col("third").isNotNull() & _coin("target", toss) & ~_coin("node", toss)
     joined = F.when(F.col("second").isNull() | by_coin, F.col("target"))
     return chain.select("node", F.coalesce(joined, "node").alias("label"), "volume")
@@ -105,28 +108,30 @@ def _accept_offers(offers: DataFrame, toss: int) -> DataFrame:
 
 def _move_nodes(links: DataFrame, labels: DataFrame, total: float) -> DataFrame:
     """Move half of the nodes at a time to their best neighbouring community. Gives the best labels seen."""
-    best, best_quality = labels, -total
+    hubs = hot_keys_once(labels, ["node"], "volume")
+    giants = hot_keys_once(labels.groupBy("label").agg(F.sum("volume").alias("volume")), ["label"], "volume")
+    best, best_quality, best_sweep = labels, -total, 0
     for sweep in range(MAX_SWEEPS):
-        moves, quality, pays = _assess(_best_moves(links, labels, total))
+        moves, quality, pays = _assess(_best_moves(links, labels, total, hubs, giants))
         if quality > best_quality:
-            best, best_quality = labels, quality
-        if not pays:
-            break
+            best, best_quality, best_sweep = labels, quality, sweep
+        if not pays or sweep - best_sweep >= IDLE_SWEEPS:
+            return best
         has_turn = _coin("node", sweep // 2) == bool(sweep % 2)
         label = F.when(has_turn, F.col("target")).otherwise(F.col("label"))
         labels = moves.select("node", label.alias("label"), "volume")
-    return best
+    raise RuntimeError(f"the communities did not settle in {MAX_SWEEPS} sweeps")
 
 
-def _best_moves(links: DataFrame, labels: DataFrame, total: float) -> DataFrame:
+def _best_moves(links: DataFrame, labels: DataFrame, total: float, hubs: HotKeys, giants: HotKeys) -> DataFrame:
     """Each node's ``target``: the community to which its links most exceed what chance would give, or its own."""
     far_ends = labels.toDF("other_node", "community", "other_volume")
     staying = labels.selectExpr("node", "label AS community", "0L AS weight")
-    ties = lookup(links, far_ends, ["other_node"], weight="other_volume").select(staying.columns).union(staying)
+    ties = lookup(links, far_ends, ["other_node"], hot=hubs).select(staying.columns).union(staying)
     ties = ties.groupBy("node", "community").agg(F.sum("weight").alias("weight"))
     communities = far_ends.groupBy("community").agg(F.sum("other_volume").alias("community_volume"))
-    ties = lookup(ties, communities, ["community"], weight="community_volume")
-    ties = lookup(ties, labels, ["node"], weight="volume")
+    ties = lookup(ties, communities, ["community"], hot=giants)
+    ties = lookup(ties, labels, ["node"], hot=hubs)
 
     is_home = F.col("label") == F.col("community")
     others = F.col("community_volume") - F.when(is_home, F.col("volume")).otherwise(0)

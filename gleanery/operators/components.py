@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.graphs import contract, follow
-from gleanery.operators.joins import lookup
+from gleanery.operators.joins import hot_keys_once, lookup
 from gleanery.workspace import materialize, materialize_counted
 
 
@@ -43,10 +43,10 @@ def shortest_hops(links: DataFrame, starts: DataFrame) -> DataFrame:
     """
     no_node = F.lit(None).cast(starts.schema["node"].dataType)
     layer, size = materialize_counted(starts.select("node", F.lit(0).alias("hops"), no_node.alias("via")))
-    layers = [layer]
+    layers, hubs = [layer], hot_keys_once(links, ["node"])
     while size:
         reached = (
-            lookup(links, layer.select("node"), ["node"], "left_semi")
+            lookup(links, layer.select("node"), ["node"], "left_semi", hot=hubs)
             .groupBy(F.col("other_node").alias("node"))
             .agg(F.lit(len(layers)).alias("hops"), F.min("node").alias("via"))
         )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.joins import fits_broadcast, lookup
+from gleanery.operators.joins import fits_broadcast, hot_keys_once, lookup
 from gleanery.workspace import materialize
 
 
@@ -23,7 +23,8 @@ def both_ways(links: DataFrame) -> DataFrame:
 def at_both_ends(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add the columns of a table by ``node``, among them its ``volume``, and those of the far end as ``other_...``."""
     others = nodes.toDF(*(f"other_{name}" for name in nodes.columns))
-    return lookup(lookup(links, nodes, ["node"], weight="volume"), others, ["other_node"], weight="other_volume")
+    hubs = hot_keys_once(nodes, ["node"], "volume")
+    return lookup(lookup(links, nodes, ["node"], hot=hubs), others, ["other_node"], hot=hubs)
 
 
 def contract(links: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Joining many rows to a table with one or a few rows per key, when one key may own a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,22 +11,30 @@ from gleanery.workspace import n_cores, planned_bytes
 # A key is hot if it owns at least one in this many rows, so there are never more hot keys than this.
 MAX_HOT_KEYS = 1000
 
+HotKeys = Callable[[], list[int]]
+
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", weight: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    weight: str | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table``: by broadcast if the table is small, else with the hot keys salted.
 
     :param table: stored rows (see `materialize`), at most filtered or grouped, so that its files bound its size.
     :param how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     :param weight: a column of the table that grows with the number of rows a key has. It saves a pass over ``rows``.
+    :param hot: `hot_keys_once`, where several joins have the same hot keys.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     if rows.isStreaming and not weight:
         return rows.join(table, list(on), how)
-    hot = hot_keys(table, on, weight) if weight else hot_keys(rows, on)
-    return salted_join(rows, table, on, hot, how)
+    hot = hot or (hot_keys_once(table, on, weight) if weight else hot_keys_once(rows, on))
+    return salted_join(rows, table, on, hot(), how)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -44,6 +53,11 @@ def hot_keys(rows: DataFrame, on: Sequence[str], weight: str | None = None) -> l
     return rows.select(key_hash).freqItems(["key_hash"], 1 / MAX_HOT_KEYS).first()[0]
 
 
+def hot_keys_once(rows: DataFrame, on: Sequence[str], weight: str | None = None) -> HotKeys:
+    """`hot_keys`, looked for when a join first needs them and then remembered."""
+    return cache(partial(hot_keys, rows, on, weight))
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], hot: Sequence[int], how: str = "inner"
 ) -> DataFrame:

@@ -5,12 +5,12 @@ which puts similar sets next to each other however many sets share a popular mem
 compare all sets in such a bucket. The forest is doubled until that no longer improves the result.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import lookup
 from gleanery.operators.ranking import top_rows
-from gleanery.operators.sequences import with_range_blocks
+from gleanery.operators.sequences import with_previous, with_range_blocks
 from gleanery.workspace import materialize, materialize_measured
 
 FIRST_TREES = 8
@@ -65,16 +65,13 @@ def _candidates(shards: DataFrame, trees: range, min_jaccard: float) -> DataFram
     )
     # Among sets with the same path, the smallest have the most in common.
     order = ["tree", *path, "size", "owner"]
-    in_order = Window.partitionBy("block", "tree").orderBy(order)
-    nearby = F.array(*(F.lag("a", distance).over(in_order) for distance in range(1, REACH + 1)))
+    placed = with_previous(with_range_blocks(leaves, order), ["tree"], order[1:], F.col("block"), F.col("a"), REACH)
 
     # Each bit in which two bitmaps differ stands for at least one member that the sets do not share.
     differing_bits = " + ".join(f"bit_count(a.word_{word} ^ b.word_{word})" for word in range(BITMAP_WORDS))
     unshared = f"greatest({differing_bits}, abs(a.size - b.size))"
     return (
-        with_range_blocks(leaves, order)
-        .select("a", nearby.alias("nearby"))
-        .select("a", F.explode("nearby").alias("b"))
+        placed.select("a", F.explode("previous").alias("b"))
         .where(F.expr(f"(a.size + b.size - {unshared}) / (a.size + b.size + {unshared})") >= min_jaccard)
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .selectExpr(

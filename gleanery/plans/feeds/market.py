@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from gleanery.functions.products import shop_brand
 from gleanery.functions.text import WHITE_SPACE, fingerprint
 from gleanery.functions.times import utc_day
-from gleanery.operators.joins import lookup
 from gleanery.plans.feeds.articles import typed_articles
 from gleanery.plans.offers.prices import latest_price
 from gleanery.sources.feeds import Feeds, stored_feeds
@@ -71,12 +70,10 @@ def daily_buzz(feeds: Feeds, tweets: DataFrame, news_lines: DataFrame) -> DataFr
 
     mentions = tagged.unionByName(named, allowMissingColumns=True)
     mentions = with_parsed(mentions, "brand_key", brand_key(F.col("name"))).drop("name")
-    return (
-        lookup(mentions, brands, ["brand_key"], "left_semi")
-        .distinct()
-        .groupBy("brand_key", "buzz_day")
-        .agg(F.count("tweet_id").alias("n_tweets"), F.count("item").alias("n_news"))
-    )
+    days = mentions.distinct().groupBy("brand_key", "buzz_day")
+    # After the counting no word is hot any more. Catalyst moves the join ahead of it if the brands fit a broadcast.
+    counts = days.agg(F.count("tweet_id").alias("n_tweets"), F.count("item").alias("n_news"))
+    return counts.join(brands, "brand_key", "left_semi")
 
 
 def brand_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def price_changes(offers: DataFrame) -> DataFrame:
     priced = offers.where("sku != '' AND price > 0")
     crawls = priced.groupBy("shop", "sku", "crawled_at").agg(F.min("price").alias("price"))
     return (
-        with_previous(crawls, ["shop", "sku"], ["crawled_at"], F.to_date("crawled_at"), F.col("price"))
+        with_previous(crawls, ["shop", "sku"], ["crawled_at"], F.trunc(F.to_date("crawled_at"), "month"), F.col("price"))
         .selectExpr("shop", "sku", "crawled_at AS changed_at", "previous[0] AS old_price", "price AS new_price")
         .where("old_price != new_price")
     )

@@ -20,10 +20,10 @@ def learn_nominal_values(history: DataFrame) -> DataFrame:
 
 def try_nominal_values(nominal: DataFrame, readings: DataFrame, ratio: float = RATIO) -> DataFrame:
     """Add to stored nominal values how many of the readings' numbers they checked and found out of band."""
-    numbers = melt(readings, "machine_id", "line_id").where("value IS NOT NULL AND NOT isnan(value)")
+    numbers = melt(readings, "machine_id").where("value IS NOT NULL AND NOT isnan(value)")
     outside = is_outside(F.col("value"), F.col("ref_value"), ratio)
     checks = (
-        lookup(numbers, nominal, SENSOR)
+        lookup(numbers, nominal, SENSOR, weight="n_train")
         .groupBy(SENSOR)
         .agg(F.count("*").alias("n_checked"), F.count_if(outside).alias("n_outside"))
     )

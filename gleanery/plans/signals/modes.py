@@ -16,7 +16,7 @@ N_MODES = 4
 
 # k-means can settle in a poor local optimum, so it starts from several seeds and the best outcome is kept.
 N_STARTS = 3
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 2000
 
 
 def operating_modes(readings: DataFrame, bands: Bands, n_modes: int = N_MODES) -> DataFrame:
@@ -36,6 +36,8 @@ def operating_modes(readings: DataFrame, bands: Bands, n_modes: int = N_MODES) -
     starts = (KMeans(k=n_modes, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-6) for seed in range(N_STARTS))
     models = run_together(readings.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= MAX_ITERATIONS:
+        raise RuntimeError(f"the modes did not settle in {MAX_ITERATIONS} iterations")
 
     labelled = best.transform(points).selectExpr("line_id", "machine_id", "prediction + 1 AS mode_no", "point")
     mean = ", ".join(f"avg(point[{index}])" for index in range(N_SIGNALS))

@@ -1,9 +1,11 @@
 """What users are interested in, judged by their hashtags: who is alike, and what they might use next."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.operators.joins import lookup
+from gleanery.operators.joins import hot_keys_once, lookup
 from gleanery.operators.neighbours import nearest_sets
 from gleanery.operators.ranking import top_rows
 from gleanery.operators.sequences import with_running_total
@@ -17,14 +19,25 @@ HELD_OUT_DAYS = 7
 MIN_OWN_TAGS = 3
 N_RECOMMENDATIONS = 5
 
-# A rule "tweets with A also have B" needs this many tweets and this confidence. The confidence counts a few
-# imagined tweets with A alone, so that a rare tag's rules do not look certain.
-MIN_RULE_TWEETS = 2
-MIN_CONFIDENCE = 0.01
-IMAGINED_TWEETS = 5
 
-# How much a tag that all users have is worth, against the confidence of the rules that lead to it.
-POPULARITY_WEIGHT = 2.0
+@dataclass(frozen=True)
+class Scoring:
+    """How tags are scored from rules of the form "tweets with A also have B".
+
+    :param min_rule_tweets: how many tweets a rule needs.
+    :param min_confidence: the share of A's tweets that must have B. A tag thus has at most as many rules as its tweets
+        have tags on average, divided by this.
+    :param imagined_tweets: tweets with A alone that are counted on top, so that a rare tag's rules do not look certain.
+    :param popularity_weight: what a tag that all users have is worth, against the confidence of the rules that lead to it.
+    """
+
+    min_rule_tweets: int = 2
+    min_confidence: float = 0.01
+    imagined_tweets: int = 5
+    popularity_weight: float = 2.0
+
+
+DEFAULT_SCORING = Scoring()
 
 
 def _user_tags(tweets: DataFrame, *columns: str) -> DataFrame:
@@ -37,12 +50,12 @@ def similar_users(tweets: DataFrame, min_tags: int = 5, min_jaccard: float = 0.3
     return nearest.toDF("user_id", "other_id", "jaccard")
 
 
-def _tag_rules(uses: DataFrame) -> DataFrame:
+def _tag_rules(uses: DataFrame, scoring: Scoring) -> DataFrame:
     tags = materialize(uses.select("tweet_id", "tag").distinct())
-    links = tag_links(tags, MIN_RULE_TWEETS).toDF("tag", "next_tag", "n_both")
-    rules = lookup(links, tag_counts(tags, MIN_RULE_TWEETS), ["tag"], weight="n_tweets")
-    rules = rules.selectExpr("tag", "next_tag", f"n_both / (n_tweets + {IMAGINED_TWEETS}) AS confidence")
-    return materialize(rules.where(F.col("confidence") >= MIN_CONFIDENCE))
+    links = tag_links(tags, scoring.min_rule_tweets).toDF("tag", "next_tag", "n_both")
+    rules = lookup(links, tag_counts(tags, scoring.min_rule_tweets), ["tag"], weight="n_tweets")
+    rules = rules.selectExpr("tag", "next_tag", f"n_both / (n_tweets + {scoring.imagined_tweets}) AS confidence")
+    return materialize(rules.where(F.col("confidence") >= scoring.min_confidence))
 
 
 def _popularity(habits: DataFrame) -> DataFrame:
@@ -52,8 +65,8 @@ def _popularity(habits: DataFrame) -> DataFrame:
     return materialize(ranked.selectExpr("tag", "n_users", "running_total AS place"))
 
 
-def score_unused_tags(uses: DataFrame) -> DataFrame:
-    """``user_id``, ``tag``, ``score`` and popularity ``place`` of the tags worth recommending to each active user.
+def rank_unused_tags(uses: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> tuple[DataFrame, DataFrame]:
+    """``user_id``, ``tag`` and ``rank_no`` of each active user's best unused tags, and of their most popular unused ones.
 
     ``uses`` has distinct ``user_id``, ``tweet_id`` and ``tag``. Each of a user's tweets adds the confidence of
     the rules that its tags set off, and popularity adds the rest. A tag that no rule leads to can only win by
@@ -63,34 +76,38 @@ def score_unused_tags(uses: DataFrame) -> DataFrame:
     habits = materialize(uses.groupBy("user_id", "tag").agg(F.count("*").alias("n_uses")))
     rules, popularity, (users, n_users) = run_together(
         spark,
-        lambda: _tag_rules(uses),
+        lambda: _tag_rules(uses, scoring),
         lambda: _popularity(habits),
         lambda: materialize_counted(habits.groupBy("user_id").agg(F.count("*").alias("n_tags"))),
     )
     served = users.where(F.col("n_tags") >= MIN_OWN_TAGS)
     habits = lookup(habits, served, ["user_id"], weight="n_tags")
+    hot_tags = hot_keys_once(popularity, ["tag"], "n_users")
 
     # The first free places come right after the top of the list, or after one of the user's own places near it.
-    taken = lookup(habits, popularity, ["tag"], weight="n_users").where(f"place < n_tags + {N_RECOMMENDATIONS}")
+    taken = lookup(habits, popularity, ["tag"], hot=hot_tags).where(f"place < n_tags + {N_RECOMMENDATIONS}")
     anchors = taken.select("user_id", "place").union(served.select("user_id", F.lit(0)))
     places = anchors.selectExpr("user_id", f"explode(sequence(place + 1, place + {N_RECOMMENDATIONS})) AS place")
-    popular = lookup(places, popularity, ["place"], weight="n_users").selectExpr("user_id", "tag", "0D", "false")
+    free_places = places.subtract(taken.select("user_id", "place"))
+    first_free = top_rows(free_places, ["user_id"], ["place"], N_RECOMMENDATIONS)
+    popular = materialize(lookup(first_free, popularity, ["place"], weight="n_users"))
 
     owned = habits.selectExpr("user_id", "tag", "0D AS evidence", "true AS owned")
-    related = lookup(habits, rules, ["tag"]).selectExpr("user_id", "next_tag", "n_uses * confidence", "false")
+    related = lookup(habits, rules, ["tag"], hot=hot_tags).selectExpr("user_id", "next_tag", "n_uses * confidence", "false")
     unused = (
         owned.union(related)
-        .union(popular)
+        .union(popular.selectExpr("user_id", "tag", "0D", "false"))
         .groupBy("user_id", "tag")
         .agg(F.sum("evidence").alias("evidence"), F.bool_or("owned").alias("owned"))
         .where("NOT owned")
     )
-    score = F.round(F.col("evidence") + POPULARITY_WEIGHT / max(n_users, 1) * F.col("n_users"), 9)
-    return lookup(unused, popularity, ["tag"], weight="n_users").select("user_id", "tag", score.alias("score"), "place")
+    score = F.round(F.col("evidence") + scoring.popularity_weight / max(n_users, 1) * F.col("n_users"), 9)
+    scored = lookup(unused, popularity, ["tag"], hot=hot_tags).select("user_id", "tag", score.alias("score"), "place")
+    return materialize(top_rows(scored, ["user_id"], [F.desc("score"), "place"], N_RECOMMENDATIONS)), popular
 
 
-def recommend_hashtags(tweets: DataFrame, target: str) -> DataFrame:
-    """Each active user's best unused tags by `score_unused_tags`, learned without the last week.
+def recommend_hashtags(tweets: DataFrame, target: str, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
+    """Each active user's best unused tags by `rank_unused_tags`, learned without the last week.
 
     ``target/recommendation_hits.json`` tells how many of them the users took up in that week, and how many
     they would have taken up of the most popular tags.
@@ -98,9 +115,7 @@ def recommend_hashtags(tweets: DataFrame, target: str) -> DataFrame:
     age = F.datediff(tweets.select(F.max("file_day")).scalar(), "file_day")
     split = tweets.withColumn("held_out", age < HELD_OUT_DAYS)
     uses = materialize(_user_tags(split, "tweet_id", "held_out").distinct())
-    scored = materialize(score_unused_tags(uses.where("NOT held_out")))
-    recommended = materialize(top_rows(scored, ["user_id"], [F.desc("score"), "place"], N_RECOMMENDATIONS))
-    most_popular = top_rows(scored, ["user_id"], ["place"], N_RECOMMENDATIONS)
+    recommended, most_popular = rank_unused_tags(uses.where("NOT held_out"), scoring)
 
     def count_hits(choices: DataFrame) -> int:
         return choices.join(uses.where("held_out").select("user_id", "tag").distinct(), ["user_id", "tag"]).count()

@@ -2,12 +2,17 @@
 
 import re
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from gleanery.catalog import file_jobs, table_jobs
 from gleanery.cli import build_parser, main
+from gleanery.operators import joins
+from gleanery.plans.feeds.market import brand_daily_buzz
 from gleanery.plans.offers.prices import offer_price_comparison
+from gleanery.plans.signals.baseline import signal_baseline_fit
+from gleanery.plans.tweets.hashtag_network import hashtag_hops
 from gleanery.plans.tweets.mentions import mention_edges
 from gleanery.plans.tweets.sketches import hashtag_reach_approx
 from gleanery.workspace import shared_folder
@@ -33,6 +38,19 @@ def test_filters_do_not_multiply_the_parsing(spark, tiny_dir):
     assert physical_plan(offer_price_comparison(spark, tiny_dir)).count("from_json") == 1
 
 
+@pytest.mark.parametrize(("job", "parser"), [(brand_daily_buzz, "from_xml"), (signal_baseline_fit, "split(line")])
+def test_the_search_for_hot_keys_parses_nothing_again(large_spark, tiny_dir, job, parser):
+    with mock.patch.object(joins, "hot_keys", wraps=joins.hot_keys) as search:
+        result = job(large_spark, tiny_dir)
+    assert sum(physical_plan(rows).count(parser) for rows in [result, *(call.args[0] for call in search.mock_calls)]) == 1
+
+
+def test_hubs_are_looked_for_once_for_all_hops(large_spark, small_dir):
+    with mock.patch.object(joins, "hot_keys", wraps=joins.hot_keys) as search:
+        assert not hashtag_hops(large_spark, small_dir).where("hops > 1").isEmpty()
+    assert [call.args[1] for call in search.mock_calls].count(["node"]) == 1
+
+
 @pytest.mark.parametrize("job", [mention_edges, hashtag_reach_approx])
 def test_scans_read_only_the_nested_fields_they_need(spark, tiny_dir, job):
     plan = physical_plan(job(spark, tiny_dir))
