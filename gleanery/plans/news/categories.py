@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +15,10 @@ from gleanery.workspace import materialize_measured, n_cores, output_folder, run
 
 HELD_OUT_DAYS = 7
 
-# The model knows the commonest words. Those in a tiny share of the articles are dropped before any are ranked.
-VOCABULARY_SIZE = 1 << 18
-MIN_WORD_SHARE = 1e-6
+# Words are hashed into this many cells, so none is dropped and the model's size is fixed.
+WORD_CELLS = 1 << 17
+# Added to every cell's count. It is well below 1, or empty cells would outweigh the words of a small category.
+SMOOTHING = 0.1
 
 
 def first_items(lines: DataFrame) -> DataFrame:
@@ -32,14 +33,14 @@ def first_items(lines: DataFrame) -> DataFrame:
 
 
 def train_category_model(articles: DataFrame) -> PipelineModel:
-    """Fit naive Bayes to labelled `first_items`. The model's size depends on the vocabulary, not on the articles."""
+    """Fit naive Bayes to every word of all labelled `first_items`."""
     labels = StringIndexer(inputCol="category", outputCol="label").fit(articles)
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=MIN_WORD_SHARE),
-        NaiveBayes(),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_CELLS),
+        NaiveBayes(smoothing=SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
     ]
-    # Each task hands on a whole vocabulary of counts per category, so there should be no more tasks than cores.
+    # Each task hands on the counts of all cells per category, so there should be no more tasks than cores.
     return Pipeline(stages=stages).fit(labels.transform(articles).coalesce(n_cores(articles.sparkSession)))
 
 

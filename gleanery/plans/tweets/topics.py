@@ -1,147 +1,186 @@
-"""The archive's topics, learned from the words of its tweets by latent Dirichlet allocation.
+"""The archive's topics, learned from the words of its tweets as a mixture of word distributions.
 
-Single tweets are too short to learn from: what their words have most in common is a language. Tweets of the
-same search and hashtag are therefore pooled into longer documents (Mehrotra and others, 2013). A pool mixes
-languages but keeps to a subject. Each tweet is then judged by its own words alone.
+Single tweets are short, and what their words have most in common is a language. So tweets of the same search and
+hashtag are pooled (Mehrotra and others, 2013), and a word speaks for a topic only by its *lift*: how much commoner it is
+there than in its language as a whole. Each tweet is then judged by its own words alone.
+
+Expectation maximisation reads every pool in every pass, until the counts settle. Words are hashed into a fixed number of
+cells, so none is dropped and the model's size is bounded. All sums are of integers, and the start is a hash of the cell,
+so neither a rerun nor another partitioning changes the result.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import letter_words
-from gleanery.operators.ranking import greatest_row
+from gleanery.operators.joins import lookup
+from gleanery.operators.ranking import greatest_row, top_rows
+from gleanery.shipping import broadcast, ship_with_tasks
 from gleanery.sinks.reports import write_tsv
-from gleanery.sources.lines import spread
 from gleanery.sources.tables import load_table
 from gleanery.workspace import materialize, output_folder
 
+ship_with_tasks(__name__)
+
 N_TOPICS = 10
 N_LEADING_WORDS = 10
-
-# The model is a matrix of this many words by the number of topics, however large the archive is.
-VOCABULARY_SIZE = 1 << 16
-
-# A word must be in this many pools, and in this share of the tweets, to be ranked for the vocabulary at all.
-MIN_WORD_POOLS = 2
-MIN_WORD_SHARE = 1e-6
-
-# Pools have this many tweets, or fewer if the archive would otherwise not give each topic enough pools.
 POOL_TWEETS = 30
-POOLS_PER_TOPIC = 40
-BLOCK_TWEETS = 50_000
 
-# Online training reads a random share of the pools in each step; this makes two passes over them in all.
-TRAINING_STEPS = 20
-SHARE_PER_STEP = 0.1
+# The commonest languages have a block of cells each, and all others share one. That bounds the model, which is
+# broadcast, to 2^20 cells by the number of topics.
+N_LANGUAGES = 8
+WORD_CELLS = 1 << 17
 
-# A flat prior on a pool's mix of topics. With a sparse one, two subjects can settle in one topic early on.
-TOPIC_MIX_PRIOR = 1.0
+# Counts and logarithms are kept in these fractions of 1.
+UNIT = 1 << 12
+# A lift is taken as if the word had also been seen this often just as chance predicts, so a rare word proves little.
+IMAGINED_USES = 1
 
-# This share of a tweet's words is taken to come from its topic, and the rest from everyday language.
-TOPICAL_SHARE = 0.3
+# Training ends when a pass moves the counts by less than this share of their distance from chance.
+TOLERANCE = 0.02
+MAX_PASSES = 1000
 
 _LINK_OR_MENTION = r"(?i)https?://\S+|@\w+"
-_FIT_SCHEMA = pa.schema({"word": pa.string(), "fits": pa.list_(pa.float64())})
 
 
 def tweet_documents(tweets: DataFrame) -> DataFrame:
-    """``tweet_id``, ``search_name``, first ``tag`` and ``words`` of each tweet as last captured.
+    """``tweet_id``, ``search_name``, first ``tag``, ``words`` and their ``cells`` for each tweet as last captured.
 
     Hashtags count as words, while links and mentions do not.
     """
+    language = F.coalesce("lang", F.lit(""))
+    commonest = tweets.groupBy(language.alias("lang")).count().orderBy(F.desc("count"), "lang").take(N_LANGUAGES - 1)
+    block = F.array_position(F.lit([row.lang for row in commonest]).cast("array<string>"), language)
+    cells = F.transform("words", lambda word: (block * WORD_CELLS + F.pmod(F.hash(word), F.lit(WORD_CELLS))).cast("int"))
+
     first_tag = F.lower(F.get("hashtags.text", 0)).alias("tag")
-    captures = tweets.select("tweet_id", "file_day", "text", "search_name", first_tag)
+    captures = tweets.select("tweet_id", "file_day", "text", "lang", "search_name", first_tag)
     words = letter_words(F.regexp_replace("text", _LINK_OR_MENTION, " "), min_length=3)
-    return greatest_row(captures, ["tweet_id"], ["file_day"]).select(
-        "tweet_id", "search_name", "tag", F.coalesce(words, F.array()).alias("words")
-    )
-
-
-def _pools(documents: DataFrame, n_tweets: int, n_topics: int) -> DataFrame:
-    """Deal the tweets into equal blocks, so that a popular tag burdens no task, and cut each block into pools."""
-    size = max(1, min(POOL_TWEETS, n_tweets // (POOLS_PER_TOPIC * n_topics)))
-    position = F.row_number().over(Window.partitionBy("block").orderBy("search_name", "tag", "tweet_id")) - 1
-    return (
-        documents.withColumn("block", F.pmod(F.xxhash64("tweet_id"), F.lit(1 + n_tweets // BLOCK_TWEETS)))
-        .withColumn("pool", F.floor(position / size))
-        .groupBy("block", "pool")
-        .agg(F.flatten(F.collect_list("words")).alias("words"))
-        .select("words")
-    )
-
-
-@dataclass(frozen=True)
-class TopicModel:
-    """How much each word of the ``vocabulary`` (rows of ``weights``) was used under each topic (columns)."""
-
-    vocabulary: list[str]
-    weights: np.ndarray
-
-    def shares(self) -> np.ndarray:
-        """Each topic's share of all words."""
-        sizes = 1 + self.weights.sum(axis=0)
-        return sizes / sizes.sum()
-
-    def lifts(self) -> np.ndarray:
-        """How many times likelier each word is under each topic than in the whole archive."""
-        overall = self.weights.sum(axis=1, keepdims=True) / self.weights.sum()
-        return self.weights / self.weights.sum(axis=0) / overall
-
-    def leading_words(self) -> list[str]:
-        """For each topic, the words that most set it apart. One that all share scores nothing, however common."""
-        best = np.argsort(-self.weights * np.log(self.lifts()), axis=0)[:N_LEADING_WORDS]
-        return [" ".join(self.vocabulary[index] for index in topic) for topic in best.T]
-
-
-def learn_topics(documents: DataFrame, n_topics: int = N_TOPICS) -> TopicModel:
-    """Fit a model to stored `tweet_documents`. It has no words if none is common enough."""
-    n_tweets = documents.count()
-    pools = spread(materialize(_pools(documents, n_tweets, n_topics)))
-    least = max(MIN_WORD_POOLS, MIN_WORD_SHARE * n_tweets)
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=least).fit(pools)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return TopicModel([], np.ones((0, n_topics)))
-    lda = LDA(k=n_topics, seed=1, maxIter=TRAINING_STEPS, subsamplingRate=SHARE_PER_STEP, learningOffset=1.0)
-    fitted = lda.setDocConcentration([TOPIC_MIX_PRIOR]).setOptimizeDocConcentration(False).fit(counter.transform(pools))
-    return TopicModel(vocabulary, fitted.topicsMatrix().toArray())
+    newest = greatest_row(captures, ["tweet_id"], ["file_day"]).withColumn("words", F.coalesce(words, F.array()))
+    return newest.select("tweet_id", "search_name", "tag", "words", cells.alias("cells"))
+
+
+def _pools(documents: DataFrame) -> DataFrame:
+    """The tweets of a search and tag, dealt into pools of about `POOL_TWEETS` at most. One without a tag is a pool."""
+    subject = ["search_name", "tag"]
+    sizes = materialize(documents.groupBy(subject).agg(F.ceil(F.count("*") / POOL_TWEETS).alias("n_pools")))
+    pool = F.coalesce(F.pmod(F.xxhash64("tweet_id"), "n_pools"), "tweet_id")
+    pooled = lookup(documents, sizes, subject, "left", "n_pools").groupBy(*subject, pool)
+    pools = pooled.agg(F.flatten(F.collect_list("cells")).alias("cells"), F.count("*").alias("n_tweets"))
+    return pools.select("cells", "n_tweets")
+
+
+class TopicModel(NamedTuple):
+    """The ``cells`` in use, rising, and each one's logarithmic lift under every topic, in multiples of 1 / `UNIT`."""
+
+    cells: np.ndarray
+    log_lifts: np.ndarray
+
+    def locate(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """For each word in lists of cells, the number of its list and its row in the model."""
+        rows = np.zeros(N_LANGUAGES * WORD_CELLS, np.intp)
+        rows[self.cells] = np.arange(len(self.cells))
+        return np.repeat(np.arange(len(texts)), texts.value_lengths()), rows[texts.flatten().to_numpy()]
+
+    def probabilities(self, texts: np.ndarray, rows: np.ndarray, n_tweets: np.ndarray) -> np.ndarray:
+        """How likely each topic is for an average tweet of each text, given the places of its words from `locate`."""
+        fits = _sum_by(texts, self.log_lifts, rows, len(n_tweets)) / (UNIT * n_tweets[:, None])
+        odds = np.exp(fits - fits.max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True)
+
+
+def _sum_by(groups: np.ndarray, values: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
+    return np.column_stack([np.bincount(groups, column[rows], n_groups) for column in values.T.copy()]).astype(np.int64)
+
+
+def _count_uses(pools: DataFrame, model: TopicModel) -> np.ndarray:
+    """One pass: how often each cell is used under each topic, if every pool is shared out by its probabilities."""
+    shared = broadcast(pools.sparkSession, model)
+    topics = [f"topic_{topic}" for topic in range(model.log_lifts.shape[1])]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros(shared.value.log_lifts.shape, np.int64)
+        for batch in batches:
+            texts, rows = shared.value.locate(batch["cells"])
+            shares = np.rint(UNIT * shared.value.probabilities(texts, rows, batch["n_tweets"].to_numpy()))
+            uses += _sum_by(rows, shares, texts, len(uses))
+        used = np.flatnonzero(uses.any(axis=1))
+        yield pa.record_batch([used, *uses[used].T], ["row", *topics])
+
+    partial_counts = pools.mapInArrow(count, ", ".join(f"{name} bigint" for name in ["row", *topics]))
+    totals = partial_counts.groupBy("row").sum(*topics).toArrow()
+    shared.destroy()
+    uses = np.zeros(model.log_lifts.shape)
+    uses[totals["row"].to_numpy()] = np.column_stack(totals.columns[1:]) / UNIT
+    return uses
+
+
+def _by_chance(cells: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """The uses to expect if, within each language, words had nothing to do with topics."""
+    languages = cells // WORD_CELLS
+    volumes = np.stack([uses[languages == language].sum(axis=0) for language in range(N_LANGUAGES)])[languages]
+    return uses.sum(axis=1, keepdims=True) * volumes / volumes.sum(axis=1, keepdims=True)
+
+
+def learn_topics(documents: DataFrame, n_topics: int = N_TOPICS, tolerance: float = TOLERANCE) -> TopicModel:
+    """Fit a model to stored `tweet_documents`."""
+    pools = materialize(_pools(documents))
+    in_use = pools.select(F.explode("cells").alias("cell")).distinct()
+    draws = (F.hash("cell", F.lit(topic)) % (UNIT // 4) for topic in range(n_topics))
+    start = in_use.select("cell", *draws).toArrow().sort_by("cell")
+    model, before = TopicModel(start["cell"].to_numpy(), np.column_stack(start.columns[1:])), 0
+    for _ in range(MAX_PASSES):
+        uses = _count_uses(pools, model)
+        expected = _by_chance(model.cells, uses)
+        log_lifts = np.log((uses + IMAGINED_USES) / (expected + IMAGINED_USES))
+        model = TopicModel(model.cells, np.rint(UNIT * log_lifts).astype(np.int32))
+        # Where there are no topics to find, the counts settle on chance itself, but for rounding.
+        if np.abs(uses - before).sum() <= tolerance * np.abs(uses - expected).sum() + uses.sum() / UNIT:
+            return model
+        before = uses
+    raise RuntimeError(f"the topics did not settle in {MAX_PASSES} passes")
 
 
 def main_topics(documents: DataFrame, model: TopicModel) -> DataFrame:
-    """Each tweet's likeliest ``topic_no`` given its words, with its ``probability`` and its ``leading_words``.
+    """The likeliest ``topic_no`` of each tweet that the model was fitted to, and its ``probability``.
 
-    All three are null for a tweet without a word that the model knows.
+    Ties go to the lowest number, so a tweet without words gets topic 1, and no more than an even chance of it.
     """
-    log_odds = np.log(TOPICAL_SHARE * model.lifts() + 1 - TOPICAL_SHARE)
-    fits = pa.table({"word": model.vocabulary, "fits": log_odds.tolist()}, schema=_FIT_SCHEMA)
-    words = documents.select("tweet_id", F.explode_outer("words").alias("word"))
-    totals = (F.sum(F.get("fits", topic)) + prior for topic, prior in enumerate(np.log(model.shares()).tolist()))
-    # The broadcast has at most `VOCABULARY_SIZE` rows.
-    tweets = (
-        words.join(F.broadcast(documents.sparkSession.createDataFrame(fits)), "word", "left")
-        .groupBy("tweet_id")
-        .agg(F.array(*totals).alias("fits"))
-        .withColumn("best", F.array_max("fits"))
-    )
-    topic_no = F.expr("int(array_position(fits, best))")
-    return tweets.select(
-        "tweet_id",
-        topic_no.alias("topic_no"),
-        F.expr("1 / aggregate(fits, 0D, (odds, fit) -> odds + exp(fit - best))").alias("probability"),
-        F.get(F.lit(model.leading_words()), topic_no - 1).alias("leading_words"),
-    )
+    shared = broadcast(documents.sparkSession, model)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chances = shared.value.probabilities(*shared.value.locate(batch["cells"]), np.ones(len(batch)))
+            topic_no = chances.argmax(axis=1).astype(np.int32) + 1
+            yield pa.record_batch({"tweet_id": batch["tweet_id"], "topic_no": topic_no, "probability": chances.max(axis=1)})
+
+    return documents.select("tweet_id", "cells").mapInArrow(judge, "tweet_id bigint, topic_no int, probability double")
+
+
+def leading_words(documents: DataFrame, assigned: DataFrame) -> DataFrame:
+    """For each ``topic_no``, the words that most set its tweets apart. One that all share scores nothing."""
+    words = documents.join(assigned, "tweet_id").select("topic_no", F.explode("words").alias("word"))
+    uses = materialize(words.groupBy("topic_no", "word").agg(F.count("*").alias("n")))
+    volumes = dict(uses.groupBy("topic_no").sum("n").collect())
+    shares = F.lit([volumes.get(topic, 0) / sum(volumes.values()) for topic in range(1, max(volumes, default=0) + 1)])
+    expected = F.sum("n").over(Window.partitionBy("word")) * F.element_at(shares.cast("array<double>"), F.col("topic_no"))
+    scored = uses.withColumn("score", F.col("n") * F.log(F.col("n") / expected))
+    leaders = top_rows(scored, ["topic_no"], [F.desc("score"), "word"], N_LEADING_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("rank_no", "word")))["word"]
+    return leaders.groupBy("topic_no").agg(F.array_join(in_order, " ").alias("leading_words"))
 
 
 def assign_topics(tweets: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:
-    """The tweets' `main_topics` by a model learned from them. Training is randomised, so runs differ somewhat."""
+    """The tweets' `main_topics` by a model learned from them, each with its `leading_words`."""
     documents = materialize(tweet_documents(tweets))
-    return main_topics(documents, learn_topics(documents, n_topics))
+    assigned = materialize(main_topics(documents, learn_topics(documents, n_topics)))
+    labelled = lookup(assigned, materialize(leading_words(documents, assigned)), ["topic_no"], "left")
+    return labelled.select(*assigned.columns, "leading_words")
 
 
 def tweet_topics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -149,7 +188,7 @@ def tweet_topics(spark: SparkSession, data_dir: str, target: str | None = None)
 
     Gives ``tweet_id``, ``topic_no``, that topic's ``probability`` and its ``leading_words``.
     """
-    assigned = materialize(assign_topics(load_table(spark, data_dir, "tweets")))
-    topics = assigned.dropna().groupBy("topic_no", "leading_words").count().orderBy("topic_no")
+    assigned = assign_topics(load_table(spark, data_dir, "tweets"))
+    topics = assigned.groupBy("topic_no", "leading_words").count().orderBy("topic_no")
     write_tsv(topics.select("topic_no", "count", "leading_words"), f"{output_folder(spark, target)}/topics")
     return assigned

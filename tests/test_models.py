@@ -10,10 +10,13 @@ import numpy as np
 import pytest
 
 from gleanery.plans.news.categories import news_category_model, run_news_categories
+from gleanery.plans.signals import modes
 from gleanery.plans.signals.anomalies import run_anomaly_scores, signal_anomaly_scores
 from gleanery.plans.signals.modes import machine_operating_modes
+from gleanery.plans.tweets import topics
 from gleanery.plans.tweets.interests import hashtag_recommendations, recommend_hashtags
-from gleanery.plans.tweets.topics import assign_topics
+from gleanery.plans.tweets.topics import assign_topics, tweet_topics
+from gleanery.sources.tables import load_table
 from tests.support import (
     DAY,
     NOMINAL_TENS,
@@ -23,6 +26,7 @@ from tests.support import (
     frame,
     item,
     query,
+    report_lines,
     rows_of,
     sensor_line,
     stored_reading,
@@ -72,10 +76,10 @@ def test_operating_modes_recover_planted_clusters(spark, tmp_path):
     points = chance.uniform(5, 15, size=(4, 19))[planted] + chance.normal(scale=0.3, size=(len(planted), 19))
     unhealthy = [(1000 + number, NOON, sensor_line(s1=text)) for number, text in enumerate(["", "NaN", "19.6"])]
     data_dir = write_tables(tmp_path, signal_lines=live_lines(points) + unhealthy, signal_refs=NOMINAL_TENS)
-    line_ids, _, modes, distances = zip(*sorted(rows_of(machine_operating_modes(spark, data_dir))))
+    line_ids, _, found, distances = zip(*sorted(rows_of(machine_operating_modes(spark, data_dir))))
 
     assert line_ids == tuple(range(len(points)))
-    assert set(modes) == {1, 2, 3, 4} and len(set(zip(modes, planted))) == 4
+    assert set(found) == {1, 2, 3, 4} and len(set(zip(found, planted))) == 4
     means = np.array([points[planted == mode].mean(axis=0) for mode in range(4)])
     assert distances == pytest.approx((((points - means[planted]) / 10) ** 2).sum(axis=1))
 
@@ -151,19 +155,37 @@ def test_recommendations_of_the_sample_beat_popularity(spark, medium_dir, target
     assert reported == {"model_hits": hits, "baseline_hits": baseline}
 
 
-def test_topics_recover_planted_subjects(spark):
-    chance = random.Random(8)
-    subjects = chance.choices(list(SUBJECTS), k=1500)
+@pytest.mark.parametrize("seed", [8, 9])
+def test_topics_recover_planted_subjects_from_words_alone(spark, tmp_path, target, seed):
+    chance = random.Random(seed)
+    subjects = chance.choices(list(SUBJECTS), [6, 3, 1], k=1500)
     tweets = [
-        tweet(number, search_name=subject, text=" ".join(["the and @ann", *chance.choices(SUBJECTS[subject], k=6)]))
+        tweet(number, text=" ".join(["the and @ann", *chance.choices(SUBJECTS[subject], k=6)]))
         for number, subject in enumerate(subjects)
     ]
     wordless = [tweet(-1, None, text=None), tweet(-2, text="12 http://x.example/raina")]
-    found = {row.tweet_id: row for row in assign_topics(frame(spark, tweets * 2 + wordless, "tweets"), 5).collect()}
-    assert [found.pop(tweet_id)[1:] for tweet_id in (-1, -2)] == [(None, None, None)] * 2
+    assigned = tweet_topics(spark, write_tables(tmp_path / "in", tweets=tweets * 2 + wordless), target).collect()
+    found = {row.tweet_id: row for row in assigned}
+    assert [found[tweet_id][1:3] for tweet_id in (-1, -2)] == [(1, 0.1)] * 2
 
-    topics = defaultdict(Counter)
+    members = defaultdict(Counter)
     for number, subject in enumerate(subjects):
-        topics[found[number].leading_words][subject] += 1
-    assert sum(max(counts.values()) for counts in topics.values()) >= 0.95 * len(subjects)
-    assert all(words.startswith(counts.most_common(1)[0][0]) for words, counts in topics.items())
+        members[found[number].leading_words][subject] += 1
+    assert sum(max(counts.values()) for counts in members.values()) >= 0.95 * len(subjects)
+    assert all(words.startswith(counts.most_common(1)[0][0]) for words, counts in members.items())
+    sizes = Counter((row.topic_no, row.leading_words or "\\N") for row in assigned)
+    assert report_lines(f"{target}/topics") == [f"{no}\t{n}\t{words}" for (no, words), n in sorted(sizes.items())]
+
+
+def test_topics_of_the_sample_do_not_depend_on_the_run_or_its_partitions(spark, large_spark, small_dir):
+    first, second = (assign_topics(load_table(session, small_dir, "tweets")) for session in (spark, large_spark))
+    assert_rows(first, second)
+    assert first.where("topic_no IS NULL").isEmpty() and first.select("topic_no").distinct().count() == topics.N_TOPICS
+
+
+def test_a_model_that_has_not_settled_is_refused(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(topics, "MAX_PASSES", 1)
+    monkeypatch.setattr(modes, "MAX_ITERATIONS", 1)
+    for job in tweet_topics, machine_operating_modes:
+        with pytest.raises(RuntimeError, match="did not settle"):
+            job(spark, small_dir)
