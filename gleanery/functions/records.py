@@ -4,6 +4,7 @@ Spark's parsers stop at the end of the first record and overlook whatever follow
 readers therefore add an end mark that the parser reaches only if the record fills the whole line.
 """
 
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -18,6 +19,9 @@ _JSON_OPTIONS = {
 }
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": _CORRUPT}
 
+# The name of the envelope's members. No line can know it, and so none can close the envelope and open another.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 # How a JSON list, object, boolean or number looks once Spark has read it as a string.
 _OTHER_JSON_VALUE = r"^(?:[\[{]|(?:true|false|\"?-?(?:Infinity|[0-9][0-9.eE+-]*)\"?)\z)"
 
@@ -35,19 +39,23 @@ def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), expression)[0]
 
 
-def json_object(line: Column, schema: T.StructType) -> Column:
+def json_object(line: Column, schema: T.StructType | T.MapType) -> Column:
     """The members of a line that is exactly one JSON object fitting ``schema``, else null.
 
-    A string member takes the JSON text of any other value; `typed_json_object` refuses those.
+    A string member takes the JSON text of any other value; `typed_json_object` refuses those. A map of strings takes
+    the members whatever their names.
     """
-    envelope = T.StructType().add("records", T.ArrayType(schema)).add("complete", "boolean").add(_CORRUPT, "string")
-    parsed = F.from_json(F.concat(F.lit('{"records":['), line, F.lit('],"complete":true}')), envelope, _JSON_OPTIONS)
+    is_struct = isinstance(schema, T.StructType)
+    sealable = T.StructType([*schema, T.StructField(_SEAL, T.StringType())]) if is_struct else schema
+    envelope = T.StructType().add(_SEAL, T.ArrayType(sealable)).add(_CORRUPT, "string")
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), line, F.lit(f',{{"{_SEAL}":"end"}}]}}'))
 
     def only_record(result: Column) -> Column:
-        sound = result[_CORRUPT].isNull() & result["complete"] & (F.size(result["records"]) == 1)
-        return F.when(sound, F.get(result["records"], 0))
+        record, end_mark = F.get(result[_SEAL], 0), F.get(result[_SEAL], 1)
+        sound = result[_CORRUPT].isNull() & end_mark[_SEAL].isNotNull()
+        return F.when(sound, record.dropFields(_SEAL) if is_struct else record)
 
-    return _using(parsed, only_record)
+    return _using(F.from_json(sealed, envelope, _JSON_OPTIONS), only_record)
 
 
 def typed_json_object(line: Column, schema: T.StructType) -> Column:

@@ -29,6 +29,11 @@ NOT_ONE_OBJECT = [
     '{"id": 1}{"id": 2}',
     '{"id": 1},{"id": 2}',
     '{"id": 1},',
+    '{"id": 1}],"x":[1',
+    '{"id": 1}],"complete":true} junk',
+    '{"id": 1},{}],"x":[{}',
+    '{"id": 1},null]} junk',
+    '{}],"records":[{"id": 1}',
     '{"id": 1,}',
     "{'id': 1}",
     "{id: 1}",
