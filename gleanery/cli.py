@@ -21,6 +21,9 @@ ARGUMENT_HELP = {
     "day": "the file's day as YYYY-MM-DD",
     "shop": "the shop whose offers these are",
     "min_count": "least number of occurrences to report",
+    "min_length": "least number of characters of a value to report",
+    "strip_https": "also leave secure links out of the words",
+    "shop_b_source": "path or pattern of shop_b's files, where source names shop_a's",
     "min_occurs": "an alert needs more hits than this",
     "ratio": "how far a band reaches to either side, as a share of the nominal value",
     "every_seconds": "time between two looks for new files",

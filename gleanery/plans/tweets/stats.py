@@ -5,7 +5,8 @@ to the folder of its name in `FACETS`, as count and value, commonest first.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,10 +61,18 @@ def facet_counts(tweets: DataFrame, report: str, min_count: int = MIN_COUNT, min
 
 
 def all_facet_counts(
-    tweets: DataFrame, min_count: int = MIN_COUNT, min_length: int = MIN_LENGTH, newest_only: bool = False
+    tweets: DataFrame,
+    min_count: int = MIN_COUNT,
+    min_length: int = MIN_LENGTH,
+    newest_only: bool = False,
+    strip_https: bool = False,
 ) -> DataFrame:
-    """``facet``, ``value`` and ``n`` for all `FACETS` in one pass. With ``newest_only`` each tweet id counts once."""
-    arrays = {report: facet.values_in(F.col(facet.column)).cast("array<string>") for report, facet in FACETS.items()}
+    """``facet``, ``value`` and ``n`` for all `FACETS` in one pass.
+
+    With ``newest_only`` each tweet id counts once. With ``strip_https`` secure links give no words either.
+    """
+    facets = FACETS | {"words": replace(FACETS["words"], values_in=partial(tweet_words, strip_https=strip_https))}
+    arrays = {report: facet.values_in(F.col(facet.column)).cast("array<string>") for report, facet in facets.items()}
     return value_counts(facet_values(distinct_versions(tweets, newest_only), arrays), "value", min_count, min_length)
 
 
@@ -73,7 +82,14 @@ def clean_texts(tweets: DataFrame) -> DataFrame:
     return texts.select(clean_tweet_text(F.col("text")).alias("clean_text"), "screen_name", "tweet_id")
 
 
-def write_tweet_stats(lines: DataFrame, target: str, min_count: int = MIN_COUNT, with_texts: bool = False) -> DataFrame:
+def write_tweet_stats(
+    lines: DataFrame,
+    target: str,
+    min_count: int = MIN_COUNT,
+    with_texts: bool = False,
+    min_length: int = MIN_LENGTH,
+    strip_https: bool = False,
+) -> DataFrame:
     """Turn captured lines into the nine count reports, the profile list and, if asked, the text export.
 
     The lines are parsed once for all outputs. Gives the counts.
@@ -84,7 +100,7 @@ def write_tweet_stats(lines: DataFrame, target: str, min_count: int = MIN_COUNT,
     tweets, rejects = split_rejects(parse_tweets(lines), lines.columns)
 
     def write_counts() -> DataFrame:
-        counts = materialize(all_facet_counts(tweets, positive_minimum(min_count)))
+        counts = materialize(all_facet_counts(tweets, positive_minimum(min_count), min_length, strip_https=strip_https))
         write_facet_reports(counts, FACETS, target)
         return counts
 
@@ -99,14 +115,20 @@ def write_tweet_stats(lines: DataFrame, target: str, min_count: int = MIN_COUNT,
 
 
 def run_tweet_stats(
-    spark: SparkSession, source: str, target: str, min_count: int = MIN_COUNT, with_texts: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    min_count: int = MIN_COUNT,
+    with_texts: bool = False,
+    min_length: int = MIN_LENGTH,
+    strip_https: bool = False,
 ) -> DataFrame:
     """Write the tweet statistics of the capture files that match a path pattern.
 
     The target gets one folder of counts each for days, hashtags, languages, replies, clients, words, authors,
     mentions and media, commonest first, and users_details with each user's latest profile.
     """
-    return write_tweet_stats(read_tweet_lines(spark, source), target, min_count, with_texts)
+    return write_tweet_stats(read_tweet_lines(spark, source), target, min_count, with_texts, min_length, strip_https)
 
 
 def tweet_stats_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
