@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from itertools import islice
+
 from pyspark.sql import SparkSession
 
 
@@ -7,47 +9,52 @@ class FileSystem:
     """Hadoop's file system client for the store that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._client = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._client.exists(self._path(path))
 
-    def is_folder(self, path: str) -> bool:
-        return self._client.getFileStatus(self._path(path)).isDirectory()
-
     def make_folder(self, path: str) -> None:
         self._client.mkdirs(self._path(path))
 
     def remove(self, folder: str) -> None:
         self._client.delete(self._path(folder), True)
 
-    def sizes(self, folder: str, depth: int = 1) -> dict[str, int]:
-        """Relative path and size of each entry ``depth`` levels down, without the hidden ones that Spark ignores."""
+    def size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._client.getContentSummary(self._path(folder)).getLength()
+
+    def names(self, folder: str, depth: int = 1, limit: int | None = None) -> list[str]:
+        """The relative paths of all entries ``depth`` levels down, or of a few, less the hidden ones that Spark ignores."""
         if depth > 1:
-            return {
-                f"{child}/{name}": size
-                for child in self.sizes(folder)
-                for name, size in self.sizes(f"{folder}/{child}", depth - 1).items()
-            }
+            return [f"{child}/{name}" for child in self.names(folder) for name in self.names(f"{folder}/{child}", depth - 1)]
         if not self.exists(folder):
-            return {}
-        entries = {entry.getPath().getName(): entry.getLen() for entry in self._client.listStatus(self._path(folder))}
-        return {name: entries[name] for name in sorted(entries) if not name.startswith(("_", "."))}
+            return []
+        names = (entry.getPath().getName() for entry in self._client.listStatus(self._path(folder)))
+        return sorted(islice((name for name in names if not name.startswith(("_", "."))), limit))
 
     def rename(self, source: str, destination: str) -> None:
         """Give a file or folder a name that must still be free."""
         if self.exists(destination):
             raise FileExistsError(destination)
+        self._client.mkdirs(self._path(destination).getParent())
         if not self._client.rename(self._path(source), self._path(destination)):
             raise OSError(f"could not rename {source} to {destination}")
 
-    def read_text(self, path: str) -> str:
-        stream = self._client.open(self._path(path))
+    def first_line(self, path: str) -> str:
+        """The first line of a plain or compressed text file that has a visible character; empty if none has."""
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._client.getConf())
+        stream, codec = self._client.open(self._path(path)), codecs.getCodec(self._path(path))
+        if codec and self.size(path):
+            stream = codec.createInputStream(stream)
+        reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            lines = (line.removeprefix("\N{BYTE ORDER MARK}") for line in iter(reader.readLine, None))
+            return next((line for line in lines if max(line, default=" ") > " "), "")
         finally:
-            stream.close()
+            reader.close()
 
     def create_text(self, path: str, text: str) -> None:
         """Write a new file; fails if it exists."""

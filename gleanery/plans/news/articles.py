@@ -4,16 +4,15 @@ Counts of distinct days and titles cannot be updated from the counts alone. A se
 the distinct sightings, and each merge works out the articles it touches from those.
 """
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import lookup
 from gleanery.operators.ranking import greatest_row
+from gleanery.sinks.folders import BatchTable, SnapshotTable
 from gleanery.sinks.quarantine import extend_quarantine, split_rejects
-from gleanery.sinks.table import Table
-from gleanery.sources.lines import spread
+from gleanery.sources.files import file_states
+from gleanery.sources.lines import day_of_path, spread
 from gleanery.sources.news import all_day_files, parse_items, read_news_lines
 from gleanery.sources.tables import load_table
 from gleanery.workspace import materialize, output_folder, run_together
@@ -21,9 +20,10 @@ from gleanery.workspace import materialize, output_folder, run_together
 SIGHTING = ["file_day", "link", "title", "source"]
 
 
-def article_table(spark: SparkSession, target: str) -> Table:
-    """The articles. Recently seen ones are the likeliest to be seen again, so they share files."""
-    return Table(spark, f"{target}/articles", key=["link"], order=["last_day", "link"])
+def article_table(spark: SparkSession, target: str) -> SnapshotTable:
+    """The articles. Sightings are only ever added, so of two summaries of an article the fuller one is the later."""
+    fullness = ["n_days", "n_titles", "last_day", "title", "source"]
+    return SnapshotTable(spark, f"{target}/articles", lambda articles: greatest_row(articles, ["link"], fullness))
 
 
 def summarise_articles(sightings: DataFrame) -> DataFrame:
@@ -37,40 +37,55 @@ def summarise_articles(sightings: DataFrame) -> DataFrame:
     )
 
 
-def merge_news_days(lines: DataFrame, target: str, again: bool = False) -> Table:
-    """Upsert the days of ``lines`` that the `article_table` does not have yet.
+def _day_states(lines: DataFrame) -> DataFrame:
+    checksum = F.sum(F.xxhash64("line").cast("decimal(38,0)"))
+    return lines.groupBy("file_day").agg(F.xxhash64(F.count("*"), checksum).alias("state"))
+
+
+def merge_news_days(lines: DataFrame, target: str, states: DataFrame | None = None) -> SnapshotTable:
+    """Upsert the days of ``lines`` that are new to the `article_table` or have changed since they were merged.
 
-    A day counts as merged only once its articles are published, so a stopped merge is simply run anew.
-    ``again`` also takes in merged days, for files that have grown since; lines seen before change nothing.
+    A day counts as merged only once its articles are stored, so a stopped merge is simply run anew. Lines seen before
+    change nothing.
+
+    :param states: each ``file_day`` with a number ``state`` that changes with its lines; by default their checksum.
     """
     spark = lines.sparkSession
     articles = article_table(spark, target)
-    merged = {datetime.date.fromisoformat(day) for day in articles.notes.get("days", [])}
-    if not again:
-        lines = lines.where(F.isnull("file_day") | ~F.col("file_day").isin(merged))
-    days = {row.file_day for row in lines.select("file_day").distinct().collect()}
+    sightings, merged_days = BatchTable(spark, f"{target}/sightings"), BatchTable(spark, f"{target}/merged_days")
+    states = materialize(merged_days.absent(_day_states(lines) if states is None else states, ["file_day", "state"]))
+    days = {row.file_day for row in states.select("file_day").distinct().collect()}
     if None in days:
         raise ValueError("news files must be named YYYY/MM/DD.gz")
-    if articles.version and not days:
+    if articles.exists() and not days:
         return articles
 
     texts = (F.nullif(name, F.lit("")).alias(name) for name in SIGHTING[1:])
-    items = parse_items(spread(lines)).select("file_day", "line", "reason", *texts)
+    items = parse_items(spread(lines.where(F.col("file_day").isin(days)))).select("file_day", "line", "reason", *texts)
     items, rejects = split_rejects(items, ["file_day", "line"])
     seen = items.where("link IS NOT NULL").distinct()
-    sightings = Table(spark, f"{target}/sightings", key=SIGHTING)
-    run_together(spark, lambda: sightings.insert_new(seen), lambda: extend_quarantine(rejects, target, "articles"))
+    run_together(
+        spark,
+        lambda: sightings.append(sightings.absent(seen, SIGHTING, "file_day")),
+        lambda: extend_quarantine(rejects, target, "articles", "file_day"),
+    )
 
     affected = sightings.read()
-    if articles.version:
-        affected = lookup(affected, materialize(seen.select("link").distinct()), ["link"], "left_semi")
-    articles.upsert(summarise_articles(affected), days=sorted(day.isoformat() for day in merged | days))
+    if articles.exists():
+        links = materialize(seen.select("link").distinct())
+        known_since = articles.read().join(links, "link", "left_semi").select(F.min("first_day")).first()[0]
+        recent = affected.where(F.col("file_day") >= min(days | {known_since} - {None}))
+        affected = lookup(recent, links, ["link"], "left_semi")
+    articles.merge(summarise_articles(affected))
+    merged_days.append(states)
     return articles
 
 
 def run_article_merge(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Merge the days under source/YYYY/MM/DD.gz that the article table does not have yet."""
-    return merge_news_days(read_news_lines(spark, all_day_files(source)), target).read()
+    """Merge the files under source/YYYY/MM/DD.gz that are new or have changed into the article table."""
+    state = F.xxhash64("file_size", "file_modification_time").alias("state")
+    states = file_states(spark, all_day_files(source)).select(day_of_path(F.col("file_path")).alias("file_day"), state)
+    return merge_news_days(read_news_lines(spark, all_day_files(source)), target, states).read()
 
 
 def rss_article_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -79,4 +94,4 @@ def rss_article_upsert(spark: SparkSession, data_dir: str, target: str | None =
     An article is known by its ``link``. Gives its latest ``title`` and ``source``, its ``first_day`` and
     ``last_day``, and its numbers of distinct days and titles.
     """
-    return merge_news_days(load_table(spark, data_dir, "rss_lines"), output_folder(spark, target)).read()
+    return merge_news_days(load_table(spark, data_dir, "rss_lines"), output_folder(spark, target)).publish()

@@ -1,16 +1,16 @@
 """The catalogue: each shop's current offer for each article.
 
 Everything about an article can be merged twice without harm, except its number of crawls. New crawl times
-therefore go into a history table first, stamped with the number of their load, and the catalogue counts the
-loads it has not seen. A merge reads only the history of its own time span, and may be stopped and run again.
+therefore go into a history table first, as a numbered batch, and the catalogue counts the batches
+that it has not seen. A merge reads only the history of its own time span, and may be stopped and run again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators.ranking import greatest_row
+from gleanery.sinks.folders import BatchTable, SnapshotTable
 from gleanery.sinks.quarantine import extend_quarantine, split_rejects
-from gleanery.sinks.table import Table
 from gleanery.sources.offers import comparable_columns, is_new_tyre, parse_offers
 from gleanery.sources.tables import load_table
 from gleanery.workspace import output_folder, run_together
@@ -20,9 +20,9 @@ CRAWL = ["crawled_at", *ARTICLE]
 DETAILS = ["ean", "brand", "price"]
 
 
-def catalog_table(spark: SparkSession, target: str) -> Table:
+def catalog_table(spark: SparkSession, target: str) -> SnapshotTable:
     """One row per shop and article number."""
-    return Table(spark, f"{target}/catalog", key=ARTICLE)
+    return SnapshotTable(spark, f"{target}/catalog", _current_offers)
 
 
 def _current_offers(offers: DataFrame) -> DataFrame:
@@ -35,21 +35,22 @@ def _catalog_rows(offers: DataFrame, n_crawls: int) -> DataFrame:
     return offers.selectExpr(*ARTICLE, "line_id", *DETAILS, *seen)
 
 
-def merge_crawls(lines: DataFrame, target: str) -> Table:
+def merge_crawls(lines: DataFrame, target: str) -> SnapshotTable:
     """Upsert offer lines into the `catalog_table`. The latest crawl wins, whenever it is merged."""
     spark = lines.sparkSession
     parsed = parse_offers(lines).where(F.col("reason").isNotNull() | is_new_tyre()).withColumns(comparable_columns())
     offers, rejects = split_rejects(parsed.select(*lines.columns, "reason", "sku", *DETAILS), lines.columns)
     offers = offers.where("sku != ''")
 
-    crawls = Table(spark, f"{target}/crawls", key=CRAWL)
-    loaded = greatest_row(offers, CRAWL, ["line_id"]).withColumn("load_no", F.lit(crawls.version + 1))
-    run_together(spark, lambda: crawls.insert_new(loaded), lambda: extend_quarantine(rejects, target, "catalog"))
-
-    catalog = catalog_table(spark, target)
-    uncounted = crawls.read().where(F.col("load_no") > catalog.notes.get("load_no", 0))
+    crawls, catalog = BatchTable(spark, f"{target}/crawls"), catalog_table(spark, target)
+    run_together(
+        spark,
+        lambda: crawls.append(crawls.absent(greatest_row(offers, CRAWL, ["line_id"]), CRAWL, "crawled_at")),
+        lambda: extend_quarantine(rejects, target, "catalog", "crawled_at"),
+    )
+    uncounted = crawls.read(after=catalog.last_batch())
     changes = _catalog_rows(offers, n_crawls=0).unionByName(_catalog_rows(uncounted, n_crawls=1))
-    catalog.upsert(_current_offers(changes), _current_offers, load_no=crawls.version)
+    catalog.merge(changes, crawls.last_batch())
     return catalog
 
 
@@ -59,4 +60,5 @@ def offer_catalog_upsert(spark: SparkSession, data_dir: str, target: str | None
     Gives each ``shop`` and ``sku`` with the ``ean``, ``brand`` and ``price`` of its latest crawl, ``first_seen``,
     ``last_seen`` and ``n_crawls``.
     """
-    return merge_crawls(load_table(spark, data_dir, "offer_lines"), output_folder(spark, target)).read().drop("line_id")
+    catalog = merge_crawls(load_table(spark, data_dir, "offer_lines"), output_folder(spark, target))
+    return catalog.publish().drop("line_id")

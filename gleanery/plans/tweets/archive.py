@@ -6,23 +6,33 @@ from pyspark.sql import functions as F
 from gleanery.functions.times import utc_day
 from gleanery.operators.changes import with_action
 from gleanery.operators.ranking import greatest_row
+from gleanery.sinks.folders import PartitionedTable
 from gleanery.sinks.quarantine import extend_quarantine, quarantine_folder, split_rejects
-from gleanery.sinks.table import Table
-from gleanery.sources.tables import load_table
+from gleanery.sources.tables import SCHEMAS, load_table
 from gleanery.sources.tweets import parse_tweets, read_tweet_lines
 from gleanery.workspace import output_folder, run_together
 
 FILE_KEY = ["search_name", "file_day"]
 
+# Ids rise with time. Those that agree but for this many low bits span a day or a few, and share a folder of the archive.
+ID_RANGE_BITS = 48
 
-def capture_table(spark: SparkSession, target: str) -> Table:
+
+def capture_table(spark: SparkSession, target: str) -> PartitionedTable:
     """All valid captures, in one folder per search and file day."""
-    return Table(spark, f"{target}/captures", key=FILE_KEY, partitioned=True)
+    return PartitionedTable(spark, f"{target}/captures", SCHEMAS["tweets"], FILE_KEY)
+
+
+def rejected_capture_table(spark: SparkSession, target: str) -> PartitionedTable:
+    """The lines that `ingest_captures` could not land, each with its ``status``."""
+    schema = "search_name string, file_day date, line string, status string"
+    return PartitionedTable(spark, f"{target}/{quarantine_folder('captures')}", schema, FILE_KEY)
 
 
-def archive_table(spark: SparkSession, target: str) -> Table:
-    """One full row per tweet. Ids rise with time, so a merge rewrites only the most recent files."""
-    return Table(spark, f"{target}/archive", key=["tweet_id"])
+def archive_table(spark: SparkSession, target: str) -> PartitionedTable:
+    """One full row per tweet, in folders by ``id_range``, so that a merge rewrites only those of recent tweets."""
+    schema = f"{SCHEMAS['tweets']}, first_file_day date, merged boolean, id_range bigint"
+    return PartitionedTable(spark, f"{target}/archive", schema, ["id_range"])
 
 
 def ingest_captures(lines: DataFrame, target: str) -> DataFrame:
@@ -34,12 +44,10 @@ def ingest_captures(lines: DataFrame, target: str) -> DataFrame:
     # A partition folder cannot tell an empty name from none.
     tweets, rejects = split_rejects(parse_tweets(lines.replace("", None, "search_name")), lines.columns)
     rejects = rejects.withColumnRenamed("reason", "status")
-    files = tweets.select(FILE_KEY).union(rejects.select(FILE_KEY))
-    quarantine = Table(spark, f"{target}/{quarantine_folder('captures')}", key=FILE_KEY, order=["file_day", "line"])
     run_together(
         spark,
-        lambda: capture_table(spark, target).replace(files, tweets),
-        lambda: quarantine.replace(files, rejects),
+        lambda: capture_table(spark, target).replace(tweets, covered=rejects),
+        lambda: rejected_capture_table(spark, target).replace(rejects, covered=tweets),
     )
     landed = tweets.select(
         *lines.drop("line").columns,
@@ -59,19 +67,12 @@ def _newest_captures(captures: DataFrame) -> DataFrame:
 
 
 def _archive_rows(tweets: DataFrame, merged: bool) -> DataFrame:
-    return _newest_captures(tweets.withColumns({"first_file_day": F.col("file_day"), "merged": F.lit(merged)}))
-
-
-def seed_archive(tweets: DataFrame, target: str) -> Table:
-    """Create the `archive_table` from stored captures, unless it exists."""
-    archive = archive_table(tweets.sparkSession, target)
-    if not archive.version:
-        archive.overwrite(_archive_rows(tweets, merged=False))
-    return archive
+    id_range = F.shiftright("tweet_id", ID_RANGE_BITS)
+    return tweets.withColumns({"first_file_day": F.col("file_day"), "merged": F.lit(merged), "id_range": id_range})
 
 
-def merge_captures(lines: DataFrame, target: str) -> Table:
-    """Upsert captured lines into the `archive_table`.
+def merge_captures(lines: DataFrame, target: str, seed: DataFrame | None = None) -> PartitionedTable:
+    """Upsert captured lines into the `archive_table`. If that is still empty, it starts from the captures in ``seed``.
 
     The capture of the latest file day wins; then a merged one beats a seeded one, then the greater text.
     That is a total order, so repeating or reordering merges cannot change the outcome.
@@ -79,10 +80,13 @@ def merge_captures(lines: DataFrame, target: str) -> Table:
     spark = lines.sparkSession
     archive = archive_table(spark, target)
     tweets, rejects = split_rejects(parse_tweets(lines), lines.columns)
+    rows = _archive_rows(tweets.drop("line_id"), merged=True)
+    if seed is not None and archive.read().isEmpty():
+        rows = rows.unionByName(_archive_rows(seed, merged=False))
     run_together(
         spark,
-        lambda: archive.upsert(_archive_rows(tweets.drop("line_id"), merged=True), _newest_captures),
-        lambda: extend_quarantine(rejects, target, "archive"),
+        lambda: archive.merge(rows, _newest_captures),
+        lambda: extend_quarantine(rejects, target, "archive", "file_day"),
     )
     return archive
 
@@ -111,9 +115,10 @@ def tweet_archive_merge(spark: SparkSession, data_dir: str, target: str | None =
 
     A new archive starts from the table ``tweets``. Gives each ``tweet_id`` with its winning ``text``, the first and
     last day it was caught, and an ``action``: ``inserted``, ``updated`` if its text changed, or ``kept``.
+    That compares with ``tweets``, so a rerun tells the same.
     """
-    target = output_folder(spark, target)
-    before = seed_archive(load_table(spark, data_dir, "tweets"), target).read()
-    after = merge_captures(load_table(spark, data_dir, "tweet_lines"), target).read()
+    tweets, lines = load_table(spark, data_dir, "tweets"), load_table(spark, data_dir, "tweet_lines")
+    before = greatest_row(tweets.select("tweet_id", "file_day", "text"), ["tweet_id"], ["file_day", "text"])
+    after = merge_captures(lines, output_folder(spark, target), seed=tweets).read()
     report = after.select("tweet_id", "text", "first_file_day", F.col("file_day").alias("last_file_day"))
     return with_action(report, before, "tweet_id", ["text"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import tweet_words
-from gleanery.sinks.table import Table
+from gleanery.sinks.folders import PartitionedTable
 from gleanery.sources.tables import load_table
 from gleanery.sources.tweets import hashtag_uses
 from gleanery.workspace import output_folder
@@ -25,18 +25,17 @@ def hashtag_reach(tweets: DataFrame) -> DataFrame:
     return uses.groupBy("tag").agg(F.theta_sketch_estimate(F.theta_sketch_agg("user_id", SKETCH_BITS)).alias("n_users"))
 
 
-def author_sketch_table(spark: SparkSession, target: str) -> Table:
-    """One sketch of the ``authors`` per search and file day."""
-    return Table(spark, f"{target}/author_sketches", key=["file_day", "search_name"])
+def author_sketch_table(spark: SparkSession, target: str) -> PartitionedTable:
+    """One sketch of the ``authors`` per search and file day, in a folder per day."""
+    schema = "file_day date, search_name string, authors binary"
+    return PartitionedTable(spark, f"{target}/author_sketches", schema, ["file_day"])
 
 
 def store_author_sketches(tweets: DataFrame, target: str) -> DataFrame:
     """Add the tweets' authors to the `author_sketch_table` and give its rows. Adding them again changes nothing."""
-    table = author_sketch_table(tweets.sparkSession, target)
-    sketches = tweets.groupBy(table.key).agg(F.theta_sketch_agg("author.id", SKETCH_BITS).alias("authors"))
-    table.upsert(
-        sketches, lambda both: both.groupBy(table.key).agg(F.theta_union_agg("authors", SKETCH_BITS).alias("authors"))
-    )
+    table, key = author_sketch_table(tweets.sparkSession, target), ["file_day", "search_name"]
+    sketches = tweets.groupBy(key).agg(F.theta_sketch_agg("author.id", SKETCH_BITS).alias("authors"))
+    table.merge(sketches, lambda both: both.groupBy(key).agg(F.theta_union_agg("authors", SKETCH_BITS).alias("authors")))
     return table.read()
 
 

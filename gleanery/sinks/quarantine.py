@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.sinks.table import Table
+from gleanery.sinks.folders import BatchTable
 from gleanery.workspace import materialize
 
 
@@ -30,7 +30,12 @@ def write_quarantine(rejects: DataFrame, target: str, job: str) -> DataFrame:
     return materialize(rejects.hint("rebalance"), f"{target}/{quarantine_folder(job)}")
 
 
-def extend_quarantine(rejects: DataFrame, target: str, job: str) -> None:
-    """Add the rejects of a repeatable job to the table in its `quarantine_folder`, unless they are in it already."""
-    table = Table(rejects.sparkSession, f"{target}/{quarantine_folder(job)}", key=rejects.columns)
-    table.insert_new(rejects.distinct())
+def quarantine_table(spark: SparkSession, target: str, job: str) -> BatchTable:
+    """The `quarantine_folder` of a job that runs more than once."""
+    return BatchTable(spark, f"{target}/{quarantine_folder(job)}")
+
+
+def extend_quarantine(rejects: DataFrame, target: str, job: str, clock: str) -> None:
+    """Add rejects to a job's `quarantine_table`, unless it has them already among those of their day or time."""
+    table = quarantine_table(rejects.sparkSession, target, job)
+    table.append(table.absent(rejects.distinct(), rejects.columns, clock))

@@ -53,8 +53,9 @@ def write_facet_reports(counts: DataFrame, facets: Iterable[str], target: str, s
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write headerless CSV to a new folder, doubling quotes and keeping white space."""
-    rows.write.csv(folder, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    """Write headerless CSV to a new folder, doubling quotes and keeping white space. Null is `NULL_TEXT`."""
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.csv(folder, escape='"', nullValue=NULL_TEXT, **spaces)
 
 
 def write_metrics(spark: SparkSession, metrics: Mapping[str, float | None], path: str) -> None:

@@ -38,33 +38,44 @@ def valid_readings(lines: DataFrame) -> DataFrame:
     return with_parsed(readings, "values", F.col("texts").try_cast("array<double>"))
 
 
-def invalid_lines(lines: DataFrame) -> DataFrame:
-    """Add to each invalid line its ``reason`` and ``n_fields``, and for a ``bad_value`` which one comes first.
-
-    The reason is the first of ``short``, ``bad_machine`` and ``bad_value`` that applies.
-    """
-    fields = F.split("line", ",")
-    reason = (
-        F.when(F.size(fields) < N_FIELDS, "short")
+def line_fault() -> Column:
+    """Null for a valid ``line``, else the first of ``short``, ``bad_machine`` and ``bad_value`` that applies."""
+    return (
+        F.when(is_valid_line(F.col("line")), None)
+        .when(F.size(F.split("line", ",")) < N_FIELDS, "short")
         .when(~F.col("line").rlike(f"^{MACHINE_PATTERN},"), "bad_machine")
         .otherwise("bad_value")
     )
+
+
+def invalid_lines(lines: DataFrame) -> DataFrame:
+    """Add to each invalid line its `line_fault` as ``reason``, its ``n_fields``, and which bad value comes first."""
+    fields = F.split("line", ",")
     readable = F.transform(F.slice(fields, 3, N_SIGNALS), lambda text: text.rlike(rf"^{VALUE_PATTERN}\z"))
     signal_no = F.when(F.col("reason") == "bad_value", F.array_position(readable, False))
     return (
         lines.where(~is_valid_line(F.col("line")))
-        .withColumns({"reason": reason, "n_fields": F.size(fields)})
+        .withColumns({"reason": line_fault(), "n_fields": F.size(fields)})
         .withColumn("signal_no", signal_no)
         .withColumn("bad_text", F.get(fields, (F.col("signal_no") + 1).cast("int")))
     )
 
 
+def machine_clock() -> Column:
+    """The time that a ``line`` states; null unless that is a real one in the usual format."""
+    return F.regexp_extract("line", CLOCK_PATTERN, 1).try_cast("timestamp_ntz")
+
+
+def clock_fault(clock: Column) -> Column:
+    """Why to distrust a line's clock: ``undated``, ``late``, ``early`` or null."""
+    delay, tolerance = F.col("received_at") - clock, F.make_dt_interval(mins=F.lit(TOLERANCE_MINUTES))
+    fault = F.when(F.abs(delay) <= tolerance, None).when(delay > tolerance, "late").when(delay < -tolerance, "early")
+    return fault.otherwise("undated")
+
+
 def with_clock(lines: DataFrame) -> DataFrame:
-    """Add the machine's ``clock``, and a ``reason`` to distrust it: ``undated``, ``late``, ``early`` or null."""
-    clock = F.regexp_extract("line", CLOCK_PATTERN, 1).try_cast("timestamp_ntz")
-    delay, tolerance = F.col("received_at") - F.col("clock"), F.make_dt_interval(mins=F.lit(TOLERANCE_MINUTES))
-    reason = F.when(delay.isNull(), "undated").when(delay > tolerance, "late").when(delay < -tolerance, "early")
-    return with_parsed(lines, "clock", clock).withColumn("reason", reason)
+    """Add the `machine_clock` as ``clock``, and its `clock_fault` as ``reason``."""
+    return with_parsed(lines, "clock", machine_clock()).withColumn("reason", clock_fault(F.col("clock")))
 
 
 def melt(readings: DataFrame, *kept: Column | str) -> DataFrame:

@@ -1,105 +1,130 @@
 """Alerts for sensors with too many hits within ten seconds, by time of arrival or by the machine's clock."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.functions.bands import RATIO
 from gleanery.functions.text import fingerprint
 from gleanery.functions.times import from_instant, to_instant
+from gleanery.operators.ranking import greatest_row
 from gleanery.plans.signals.alerts import BATCH_SECONDS, MIN_OCCURS, SENSOR, AlertRule
-from gleanery.sinks.quarantine import quarantine_folder
-from gleanery.sinks.table import Table
+from gleanery.sinks.folders import BatchTable, SnapshotTable
 from gleanery.sources.signals import (
     TOLERANCE_MINUTES,
-    invalid_lines,
+    clock_fault,
     is_valid_line,
+    line_fault,
+    machine_clock,
     stream_signal_lines,
     valid_readings,
-    with_clock,
 )
-from gleanery.sources.tables import load_table
-from gleanery.streaming.backfill import backfill_in_order
-from gleanery.streaming.runtime import append_to_folder, for_each_batch, lacks_batch, open_aggregates, run_until_stopped
+from gleanery.streaming.backfill import backfill
+from gleanery.streaming.ordering import FOLLOW_SECONDS, admit_in_order
+from gleanery.streaming.runtime import for_each_batch, open_aggregates, run_until_stopped
 from gleanery.workspace import output_folder
 
+ALERTS = "alerts"
 CLOCK_ALERTS = "clock_alerts"
 
 
-def alert_table(spark: SparkSession, target: str) -> Table:
-    """The alerts that `start_alerts` has raised."""
-    return Table(spark, f"{target}/alerts", key=["batch_start", "machine_id", "signal_no"])
+def alert_table(spark: SparkSession, target: str) -> SnapshotTable:
+    """The alerts that `start_alerts` has raised, each with the most hits seen for it."""
+    return SnapshotTable(spark, f"{target}/{ALERTS}", lambda rows: greatest_row(rows, ["batch_start", *SENSOR], ["n_hits"]))
+
+
+def _minutes(count: int) -> Column:
+    return F.make_dt_interval(mins=F.lit(count))
 
 
 def start_alerts(lines: DataFrame, rule: AlertRule, target: str, every_seconds: int = 0) -> list[StreamingQuery]:
     """Apply the rule to each ten seconds of ``received_at``, keeping every hit's clock and value as ``history``.
 
     An alert is added to the `alert_table` as soon as it has enough hits. If a later micro-batch brings more of
-    the same ten seconds, that row is completed and not repeated. Invalid lines are quarantined.
-    Lines may come up to `TOLERANCE_MINUTES` out of the order of ``received_at``.
+    the same ten seconds, that row is completed and not repeated. Lines are quarantined if they are invalid, or come
+    over `TOLERANCE_MINUTES` behind the ``received_at`` of an earlier hit.
     """
-    timed = lines.withColumn("time", to_instant(F.col("received_at")))
-    hit = F.concat("date_time", F.lit("="), F.element_at("texts", F.col("signal_no").cast("int")))
+
+    def hits_of(valid: DataFrame) -> DataFrame:
+        hit = F.concat("date_time", F.lit("="), F.element_at("texts", F.col("signal_no").cast("int")))
+        return rule.hits(valid_readings(valid)).select("received_at", *SENSOR, hit.alias("hit"))
+
+    admitting, hits = admit_in_order(
+        lines,
+        target,
+        ALERTS,
+        reason=line_fault(),
+        clock="received_at",
+        is_behind=lambda latest: F.col("received_at") < latest - _minutes(TOLERANCE_MINUTES),
+        reduce=hits_of,
+        every_seconds=every_seconds,
+    )
     alerts = (
-        rule.hits(valid_readings(timed.withWatermark("time", f"{TOLERANCE_MINUTES} minutes")))
+        hits.withColumn("time", to_instant(F.col("received_at")))
+        .withWatermark("time", f"{TOLERANCE_MINUTES} minutes")
         .groupBy(F.window("time", f"{BATCH_SECONDS} seconds"), *SENSOR)
-        .agg(F.count("*").alias("n_hits"), F.array_join(F.sort_array(F.collect_list(hit)), ";").alias("history"))
+        .agg(F.count("*").alias("n_hits"), F.array_join(F.sort_array(F.collect_list("hit")), ";").alias("history"))
         .where(F.col("n_hits") > rule.min_occurs)
         .select(from_instant(F.col("window.start")).alias("batch_start"), *SENSOR, "n_hits", "history")
     )
     table = alert_table(lines.sparkSession, target)
+    return [admitting, for_each_batch(alerts, table.merge, target, ALERTS, "update", min(every_seconds, FOLLOW_SECONDS))]
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if lacks_batch(table, batch_id):
-            table.upsert(batch, batch_id=batch_id)
-
-    return [
-        for_each_batch(alerts, store, target, "alerts", "update", every_seconds),
-        append_to_folder(invalid_lines(lines), target, quarantine_folder("alerts"), every_seconds),
-    ]
 
-
-def _window_alerts(distinct_hits: DataFrame, rule: AlertRule) -> DataFrame:
+def _window_alerts(distinct_lines: DataFrame, rule: AlertRule) -> DataFrame:
     return (
-        distinct_hits.groupBy("window", *SENSOR)
+        rule.signals_in(distinct_lines, F.col("hit_mask"))
+        .groupBy("window", *SENSOR)
         .agg(F.count("*").alias("n_hits"))
         .where(F.col("n_hits") > rule.min_occurs)
         .select(from_instant(F.col("window.start")).alias("window_start"), *SENSOR, "n_hits")
     )
 
 
-def clock_alert_table(spark: SparkSession, target: str) -> Table:
+def clock_alert_table(spark: SparkSession, target: str) -> BatchTable:
     """The alerts of the windows that `start_clock_alerts` has closed."""
-    return Table(spark, f"{target}/{CLOCK_ALERTS}")
+    return BatchTable(spark, f"{target}/{CLOCK_ALERTS}")
 
 
 def start_clock_alerts(lines: DataFrame, rule: AlertRule, target: str, every_seconds: int = 0) -> list[StreamingQuery]:
     """Apply the rule to each ten seconds of the machines' own clocks, counting a resent line once.
 
-    A window's alerts are appended to the `clock_alert_table` when no acceptable line can reach it any more.
-    Lines that are invalid, undated, or too far from their arrival are quarantined.
+    A window's alerts are appended to the `clock_alert_table` when no acceptable line can reach it any more. Until then
+    the state has one row for each distinct line with a hit. Lines are quarantined if they are invalid, undated, too
+    far from their arrival, or so far out of order that their window may have closed.
     """
     # One clock may run ahead by the whole tolerance while the next lags by as much.
-    timed = (
-        with_clock(lines)
-        .where("reason IS NULL")
-        .withColumn("time", to_instant(F.col("clock")))
-        .withWatermark("time", f"{2 * TOLERANCE_MINUTES} minutes 1 second")
+    open_minutes = 2 * TOLERANCE_MINUTES
+
+    def marks_of(valid: DataFrame) -> DataFrame:
+        marked = rule.with_hit_mask(valid_readings(valid)).where("hit_mask != 0")
+        return marked.select(machine_clock().alias("clock"), "machine_id", "hit_mask", fingerprint("line").alias("line"))
+
+    admitting, marks = admit_in_order(
+        lines,
+        target,
+        CLOCK_ALERTS,
+        reason=F.when(is_valid_line(F.col("line")), clock_fault(machine_clock())).otherwise("invalid"),
+        clock="clock",
+        is_behind=lambda latest: machine_clock() < latest - _minutes(open_minutes),
+        reduce=marks_of,
+        every_seconds=every_seconds,
+    )
+    distinct_lines = (
+        marks.withColumn("time", to_instant(F.col("clock")))
+        .withWatermark("time", f"{open_minutes} minutes 1 second")
+        .groupBy(F.window("time", f"{BATCH_SECONDS} seconds"), "machine_id", "hit_mask", "line")
+        .agg(F.count("*").alias("copies"))
     )
-    window, line = F.window("time", f"{BATCH_SECONDS} seconds"), fingerprint("line").alias("line")
-    distinct_hits = rule.hits(valid_readings(timed)).groupBy(window, *SENSOR, line).agg(F.count("*").alias("copies"))
     table = clock_alert_table(lines.sparkSession, target)
 
     def store(closed: DataFrame, batch_id: int) -> None:
-        if lacks_batch(table, batch_id):
-            table.append(_window_alerts(closed, rule), batch_id=batch_id)
+        table.append(_window_alerts(closed, rule), batch_id)
 
-    reason = F.when(is_valid_line(F.col("line")), F.col("reason")).otherwise("invalid")
-    rejects = with_clock(lines).select(*lines.columns, reason.alias("reason")).where("reason IS NOT NULL")
-    return [
-        for_each_batch(distinct_hits, store, target, CLOCK_ALERTS, every_seconds=every_seconds),
-        append_to_folder(rejects, target, quarantine_folder(CLOCK_ALERTS), every_seconds),
-    ]
+    seconds = min(every_seconds, FOLLOW_SECONDS)
+    return [admitting, for_each_batch(distinct_lines, store, target, CLOCK_ALERTS, every_seconds=seconds)]
 
 
 def read_clock_alerts(spark: SparkSession, rule: AlertRule, target: str) -> DataFrame:
@@ -134,9 +159,9 @@ def signal_alert_stream_job(spark: SparkSession, data_dir: str, target: str | No
     ``signal_no``, ``n_hits`` and a ``history`` of the hits, each written ``date_time=value``.
     """
     rule, target = AlertRule.load(spark, data_dir), output_folder(spark, target)
-    stored = load_table(spark, data_dir, "signal_lines")
-    backfill_in_order(stored, "received_at", target, lambda lines: start_alerts(lines, rule, target))
-    return alert_table(spark, target).read()
+    start = partial(start_alerts, rule=rule, target=target)
+    backfill(spark, data_dir, "signal_lines", "received_at", f"{target}/backfill/{ALERTS}", start)
+    return alert_table(spark, target).publish()
 
 
 def signal_alerts_event_time(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -146,6 +171,6 @@ def signal_alerts_event_time(spark: SparkSession, data_dir: str, target: str | N
     ``window_start``, ``machine_id``, ``signal_no`` and ``n_hits``.
     """
     rule, target = AlertRule.load(spark, data_dir), output_folder(spark, target)
-    stored = load_table(spark, data_dir, "signal_lines")
-    backfill_in_order(stored, "received_at", target, lambda lines: start_clock_alerts(lines, rule, target))
+    start = partial(start_clock_alerts, rule=rule, target=target)
+    backfill(spark, data_dir, "signal_lines", "received_at", f"{target}/backfill/{CLOCK_ALERTS}", start)
     return read_clock_alerts(spark, rule, target)

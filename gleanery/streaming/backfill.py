@@ -1,8 +1,11 @@
-"""Running a streaming job over a stored table. A stopped backfill goes on when run again on the same target."""
+"""Running a streaming job over a stored table.
+
+Run again on the same target, a backfill finishes what a stop left undone and then takes in the rows added since.
+"""
 
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,63 +13,64 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.filesystem import FileSystem
 from gleanery.functions.times import epoch_micros
-from gleanery.sources.lines import has_few_splits, spread
+from gleanery.sources.files import file_states, from_files
+from gleanery.sources.lines import spread
 from gleanery.sources.tables import load_table, table_path
 from gleanery.streaming.runtime import catch_up, running
-from gleanery.workspace import n_cores
+from gleanery.workspace import materialize, n_cores, run_together
 
 Start = Callable[[DataFrame], list[StreamingQuery]]
 
 # How much one micro-batch should hold.
-BYTES_PER_CORE = 256 << 20
 ROWS_PER_CORE = 2_000_000
 MIN_STEPS = 2
 
 
-def backfill(spark: SparkSession, data_dir: str, table: str, start: Start) -> None:
-    """Feed a table's files to the queries that ``start`` begins, for jobs to which the order makes no difference.
-
-    The files are read where they lie, and a later run takes in only those that have been added since.
-    """
-    stored, path = load_table(spark, data_dir, table), table_path(data_dir, table)
-    if not FileSystem(spark, path).is_folder(path):
-        # A stream cannot read a single file, but it can read a pattern that matches only that file.
-        path = table_path(data_dir, f"{{{table}}}")
-    reader = spark.readStream.schema(stored.schema).option("maxBytesPerTrigger", n_cores(spark) * BYTES_PER_CORE)
-    rows = reader.parquet(path)
-    with running(start(rows.repartition(n_cores(spark)) if has_few_splits(stored) else rows)) as queries:
-        catch_up(queries)
-
-
-def backfill_in_order(rows: DataFrame, clock: str, target: str, start: Start) -> None:
-    """Feed rows, unchanged and in the order of a date or time column, to the queries that ``start`` begins.
+def backfill(
+    spark: SparkSession, data_dir: str, table: str, clock: str, folder: str, start: Start, columns: Sequence[str] = ("*",)
+) -> None:
+    """Feed a table's rows, unchanged and in the order of a date or time column, to the queries that ``start`` begins.
 
-    Stored files promise no order, so the rows are first laid out under ``target/backfill`` in steps of time. Each
-    step is one micro-batch. Watermarks thus advance and old state is dropped, as it would have been live.
-    A target takes one such backfill: another run only finishes the steps that are laid out there.
+    Stored files promise no order, so the rows are first laid out under ``folder`` in steps of time. Each step is one
+    micro-batch. Watermarks thus advance and old state is dropped, as it would have been live. Added rows come after
+    all earlier steps; a job that cannot place them any more quarantines them, as it does with live input.
     """
-    spark = rows.sparkSession
-    folder = f"{target}/backfill"
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+    rows, inbox = load_table(spark, data_dir, table).select(*columns), f"{folder}/inbox"
     store = FileSystem(spark, folder)
-    if not store.exists(waiting):
-        draft = f"{folder}/draft-{uuid.uuid4().hex}"
-        _write_steps(rows, clock, draft)
-        store.rename(draft, waiting)
-
     store.make_folder(inbox)
     with running(start(spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True))) as queries:
-        catch_up(queries)
-        for step in store.sizes(waiting):
-            store.rename(f"{waiting}/{step}", f"{inbox}/{step}")
+
+        def feed(load: str) -> None:
+            for step in store.names(f"{folder}/loads/{load}/steps"):
+                store.rename(f"{folder}/loads/{load}/steps/{step}", f"{inbox}/{load}-{step}")
+                catch_up(queries)
+
+        loads, draft = store.names(f"{folder}/loads"), f"{folder}/draft-{uuid.uuid4().hex}"
+        files = file_states(spark, table_path(data_dir, table))
+        if loads:
             catch_up(queries)
+            feed(loads[-1])
+            fed = spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+            rows = _added_rows(rows, files, fed, spark.read.parquet(f"{folder}/loads/{loads[-1]}/files"))
+        run_together(spark, lambda: files.write.parquet(f"{draft}/files"), lambda: _write_steps(rows, clock, draft))
+        store.rename(draft, f"{folder}/loads/{len(loads):06}")
+        feed(f"{len(loads):06}")
+
+
+def _added_rows(rows: DataFrame, files: DataFrame, fed: DataFrame, fed_files: DataFrame) -> DataFrame:
+    """Those of the new files. Only if an earlier file has changed or gone is the whole table compared with what was fed."""
+    if not fed_files.subtract(files).isEmpty():
+        return materialize(rows.exceptAll(fed))
+    added = files.subtract(fed_files)
+    return rows.limit(0) if added.isEmpty() else materialize(from_files(rows, added))
 
 
-def _write_steps(rows: DataFrame, clock: str, folder: str) -> None:
+def _write_steps(rows: DataFrame, clock: str, load: str) -> None:
     n_rows, first, last = rows.select(F.count("*"), epoch_micros(F.min(clock)), epoch_micros(F.max(clock))).first()
-    if not n_rows:
-        rows.write.parquet(f"{folder}/step=0")
+    if first is None:
+        rows.write.parquet(f"{load}/steps/step=0")
         return
     n_steps = max(MIN_STEPS, math.ceil(n_rows / ROWS_PER_CORE / n_cores(rows.sparkSession)))
     step = F.call_function("div", epoch_micros(F.col(clock)) - first, F.lit((last - first) // n_steps + 1))
-    spread(rows).withColumn("step", F.lpad(step.cast("string"), 9, "0")).write.partitionBy("step").parquet(folder)
+    stepped = spread(rows).withColumn("step", F.lpad(step.cast("string"), 9, "0"))
+    stepped.write.partitionBy("step").parquet(f"{load}/steps")

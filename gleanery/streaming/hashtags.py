@@ -4,44 +4,49 @@ The same tweet is often captured again, so each job first picks out what it has
 themselves are in tables, to which each micro-batch adds its own.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.functions.text import fingerprint
 from gleanery.functions.times import from_instant, hour_instant, to_instant, utc_day
 from gleanery.plans.tweets.hashtag_reports import MIN_COUNT, hashtag_pairs
+from gleanery.sinks.folders import BatchTable, SnapshotTable
 from gleanery.sinks.quarantine import quarantine_folder
-from gleanery.sinks.table import Table
-from gleanery.sources.tables import load_table
 from gleanery.sources.tweets import hashtag_uses, parse_tweets, stream_tweet_lines
-from gleanery.streaming.backfill import backfill, backfill_in_order
-from gleanery.streaming.runtime import append_to_folder, for_each_batch, lacks_batch, run_until_stopped
+from gleanery.streaming.backfill import backfill
+from gleanery.streaming.ordering import FOLLOW_SECONDS, admit_in_order
+from gleanery.streaming.runtime import append_to_folder, for_each_batch, run_until_stopped
 from gleanery.workspace import materialize, output_folder
 
+HOURLY = "hourly_hashtags"
+PAIRS = "hashtag_pairs"
 MAX_DAYS_LATE = 2
 
 # What these jobs need of a capture, to count it or to find it again.
 COUNTED_COLUMNS = ["search_name", "file_day", "tweet_id", "created_ms", "hashtags"]
 
 
-def hourly_table(spark: SparkSession, target: str) -> Table:
-    """The number of tweets per hour of creation and tag."""
-    return Table(spark, f"{target}/hourly_hashtags", key=["hour_start", "tag"])
+def _summed(counts: DataFrame) -> DataFrame:
+    *key, count = counts.columns
+    return counts.groupBy(key).agg(F.sum(count).alias(count))
 
 
-def _pair_table(spark: SparkSession, target: str) -> Table:
-    """The pair counts of successive micro-batches, so that one pair may have several rows."""
-    return Table(spark, f"{target}/hashtag_pairs")
+def hourly_table(spark: SparkSession, target: str) -> SnapshotTable:
+    """The number of tweets per hour of creation and tag."""
+    return SnapshotTable(spark, f"{target}/{HOURLY}", _summed)
 
 
-def _summed_pairs(pairs: Table) -> DataFrame:
-    return pairs.read().groupBy("tag_a", "tag_b").agg(F.sum("n").alias("n"))
+def pair_table(spark: SparkSession, target: str) -> SnapshotTable:
+    """The number of times that each two tags were used together."""
+    return SnapshotTable(spark, f"{target}/{PAIRS}", _summed)
 
 
 def read_pair_counts(spark: SparkSession, target: str, min_count: int = MIN_COUNT) -> DataFrame:
     """``tag_a <= tag_b`` and ``n`` of the pairs that `start_pair_counts` has seen often enough so far."""
-    return _summed_pairs(_pair_table(spark, target)).where(F.col("n") >= min_count)
+    return pair_table(spark, target).read().where(F.col("n") >= min_count)
 
 
 def _first_arrivals(rows: DataFrame) -> DataFrame:
@@ -53,32 +58,38 @@ def _first_arrivals(rows: DataFrame) -> DataFrame:
 def start_hourly_counts(tweets: DataFrame, target: str, every_seconds: int = 0) -> list[StreamingQuery]:
     """Keep the `hourly_table` current, counting a tweet once per tag however often it is caught.
 
-    Captures must come in the order of ``file_day``. Those from more than `MAX_DAYS_LATE` after the day of
-    creation go to ``target/late_captures``, so the state never holds more than those few days.
+    A capture from more than `MAX_DAYS_LATE` after its day of creation is quarantined as ``late``, so the state never
+    holds more than those few days. So is one that arrives only after a file of such a day, as ``out_of_order``.
     """
-    is_late = F.datediff("file_day", utc_day(F.col("created_ms"))) > MAX_DAYS_LATE
+
+    def is_late_by(day: Column) -> Column:
+        return F.datediff(day, utc_day(F.col("created_ms"))) > MAX_DAYS_LATE
+
+    admitting, timely = admit_in_order(
+        tweets,
+        target,
+        HOURLY,
+        reason=F.when(is_late_by(F.col("file_day")), "late"),
+        clock="file_day",
+        is_behind=is_late_by,
+        reduce=lambda captures: hashtag_uses(captures, "file_day", "created_ms", "tweet_id"),
+        every_seconds=every_seconds,
+    )
     horizon = f"{MAX_DAYS_LATE} days 1 hour"
-    uses = hashtag_uses(tweets.where(~is_late), hour_instant(F.col("created_ms")).alias("hour"), "tweet_id")
+    uses = timely.select(hour_instant(F.col("created_ms")).alias("hour"), "tweet_id", "tag")
     first_uses = _first_arrivals(uses.withWatermark("hour", horizon))
 
     # A stream follows the earliest of its watermarks. This branch yields no rows, but holds the watermark to the
     # file days, so that one tweet dated in the far future cannot make all later ones look late.
-    file_days = tweets.select(to_instant(F.col("file_day")).alias("hour")).withWatermark("hour", horizon)
+    file_days = timely.select(to_instant(F.col("file_day")).alias("hour")).withWatermark("hour", horizon)
     first_uses = first_uses.unionByName(file_days.where("hour IS NULL"), allowMissingColumns=True)
     table = hourly_table(tweets.sparkSession, target)
 
-    def summed(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(table.key).agg(F.sum("n_tweets").alias("n_tweets"))
-
     def count(batch: DataFrame, batch_id: int) -> None:
-        if lacks_batch(table, batch_id):
-            table.upsert(summed(batch.dropna().withColumn("n_tweets", F.lit(1))), summed, batch_id=batch_id)
+        table.merge(batch.dropna().withColumn("n_tweets", F.lit(1)), batch_id)
 
     counted = first_uses.select(from_instant(F.col("hour")).alias("hour_start"), "tag")
-    return [
-        for_each_batch(counted, count, target, "hourly_hashtags", "update", every_seconds),
-        append_to_folder(tweets.where(is_late), target, "late_captures", every_seconds),
-    ]
+    return [admitting, for_each_batch(counted, count, target, HOURLY, "update", min(every_seconds, FOLLOW_SECONDS))]
 
 
 def start_pair_counts(tweets: DataFrame, target: str, every_seconds: int = 0) -> list[StreamingQuery]:
@@ -86,25 +97,18 @@ def start_pair_counts(tweets: DataFrame, target: str, every_seconds: int = 0) ->
 
     No capture is too late, so stream state would grow without end. The counted lists are noted in a table
     instead. Ids rise with time, so a micro-batch reads only the part of it that its own ids span.
-
-    A micro-batch's pairs are scattered over all stored ones, and an upsert would rewrite them all. Its counts are
-    therefore appended, and summed with the stored ones each time the number of micro-batches has doubled.
     """
     spark = tweets.sparkSession
-    pairs = _pair_table(spark, target)
-    counted = Table(spark, f"{target}/counted_lists", key=["tweet_id", "digest"])
+    pairs, counted, key = pair_table(spark, target), BatchTable(spark, f"{target}/counted_lists"), ["tweet_id", "digest"]
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        new = materialize(counted.absent(batch.distinct().withColumn("digest", fingerprint("hashtags"))))
+        new = materialize(counted.absent(batch.distinct().withColumn("digest", fingerprint("hashtags")), key, "tweet_id"))
         # Pairs go first: a batch that comes again must still find its lists uncounted.
-        if lacks_batch(pairs, batch_id):
-            pairs.append(hashtag_pairs(new, min_count=1), batch_id=batch_id)
-        counted.append(new.select(counted.key))
-        if batch_id.bit_count() == 1:
-            pairs.overwrite(_summed_pairs(pairs))
+        pairs.merge(hashtag_pairs(new, min_count=1), batch_id)
+        counted.append(new.select(key), batch_id)
 
     lists = tweets.where(F.size("hashtags") >= 2).select("tweet_id", "hashtags")
-    return [for_each_batch(lists, count, target, "hashtag_pairs", every_seconds=every_seconds)]
+    return [for_each_batch(lists, count, target, PAIRS, every_seconds=every_seconds)]
 
 
 def run_hashtag_updates(spark: SparkSession, source: str, target: str, every_seconds: int = 60) -> None:
@@ -139,16 +143,17 @@ def hashtag_hourly_stream(spark: SparkSession, data_dir: str, target: str | None
     Gives ``hour_start``, ``tag`` and ``n_tweets``, without the captures that came more than two days late.
     """
     target = output_folder(spark, target)
-    tweets = load_table(spark, data_dir, "tweets").select(COUNTED_COLUMNS)
-    backfill_in_order(tweets, "file_day", target, lambda captures: start_hourly_counts(captures, target))
-    return hourly_table(spark, target).read()
+    start = partial(start_hourly_counts, target=target)
+    backfill(spark, data_dir, "tweets", "file_day", f"{target}/backfill/{HOURLY}", start, COUNTED_COLUMNS)
+    return hourly_table(spark, target).publish()
 
 
 def related_hashtags_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the archive's files and keep the counts of hashtags used together.
+    """Stream the archive by file day and keep the counts of hashtags used together.
 
     Gives ``tag_a <= tag_b`` and ``n`` for each pair that has occurred three times, in however many batches.
     """
     target = output_folder(spark, target)
-    backfill(spark, data_dir, "tweets", lambda captures: start_pair_counts(captures, target))
-    return read_pair_counts(spark, target)
+    start = partial(start_pair_counts, target=target)
+    backfill(spark, data_dir, "tweets", "file_day", f"{target}/backfill/{PAIRS}", start, COUNTED_COLUMNS)
+    return pair_table(spark, target).publish().where(F.col("n") >= MIN_COUNT)

@@ -1,77 +1,94 @@
 """Each machine's working runs: the stretches in which its lines keep arriving."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.functions.bands import N_SIGNALS
 from gleanery.functions.times import to_instant
-from gleanery.sinks.table import Table
-from gleanery.sources.signals import stream_signal_lines, valid_readings
-from gleanery.sources.tables import load_table
-from gleanery.streaming.backfill import backfill_in_order
-from gleanery.streaming.runtime import for_each_batch, lacks_batch, open_aggregates, run_until_stopped
-from gleanery.workspace import output_folder
+from gleanery.operators.joins import lookup
+from gleanery.sinks.folders import BatchTable, SnapshotTable
+from gleanery.sources.signals import line_fault, stream_signal_lines, valid_readings
+from gleanery.streaming.backfill import backfill
+from gleanery.streaming.ordering import FOLLOW_SECONDS, admit_in_order, admitted_table
+from gleanery.streaming.runtime import for_each_batch, run_until_stopped
+from gleanery.workspace import materialize, output_folder
 
 RUNS = "runs"
 GAP_SECONDS = 60
-RUN_COLUMNS = ["machine_id", "start_at", "end_at", "n_lines", "n_empty"]
 
 
-def run_table(spark: SparkSession, target: str) -> Table:
+def run_table(spark: SparkSession, target: str) -> BatchTable:
     """The runs that have ended."""
-    return Table(spark, f"{target}/{RUNS}")
-
+    return BatchTable(spark, f"{target}/{RUNS}")
 
-def _last_end_table(spark: SparkSession, target: str) -> Table:
-    return Table(spark, f"{target}/last_run_ends")
 
+def _last_ends(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("machine_id").agg(F.max("end_at").alias("end_at"), F.sum("n_lines").alias("n_lines"))
 
-def _after_stored_ends(runs: DataFrame, last_ends: Table) -> DataFrame:
-    return runs.unionByName(last_ends.read(), allowMissingColumns=True) if last_ends.version else runs
 
-
-def _with_previous_end(runs: DataFrame, last_ends: Table) -> DataFrame:
+def _with_previous_end(runs: DataFrame, last_ends: DataFrame | None) -> DataFrame:
     """A machine has at most one run a minute however much it sends, so this window stays short."""
+    if last_ends is not None:
+        runs = runs.unionByName(last_ends, allowMissingColumns=True)
     previous_end = F.lag("end_at").over(Window.partitionBy("machine_id").orderBy("end_at"))
-    return _after_stored_ends(runs, last_ends).withColumn("previous_end_at", previous_end).where("start_at IS NOT NULL")
+    return runs.withColumn("previous_end_at", previous_end).where("start_at IS NOT NULL")
+
+
+def _arrivals(lines: DataFrame) -> DataFrame:
+    n_empty = N_SIGNALS - F.size(F.array_remove("texts", ""))
+    time = to_instant(F.col("received_at"))
+    return valid_readings(lines).select("machine_id", "received_at", time.alias("time"), n_empty.alias("n_empty"))
+
+
+def _runs(arrivals: DataFrame) -> DataFrame:
+    sessions = arrivals.groupBy("machine_id", F.session_window("time", f"{GAP_SECONDS} seconds"))
+    return sessions.agg(
+        F.min("received_at").alias("start_at"),
+        F.max("received_at").alias("end_at"),
+        F.count("*").alias("n_lines"),
+        F.sum("n_empty").alias("n_empty"),
+    ).drop("session_window")
 
 
 def start_machine_runs(
-    lines: DataFrame, target: str, every_seconds: int = 0, max_delay: str = "1 minute"
+    lines: DataFrame, target: str, every_seconds: int = 0, max_delay_seconds: int = 60
 ) -> list[StreamingQuery]:
     """Append each run to the `run_table` once its machine has been silent for over `GAP_SECONDS`.
 
-    Lines may come up to ``max_delay`` out of the order of ``received_at``.
+    Lines are quarantined if they are invalid, or come over ``max_delay_seconds`` out of the order of ``received_at``.
     """
     spark = lines.sparkSession
-    timed = lines.withColumn("time", to_instant(F.col("received_at"))).withWatermark("time", max_delay)
-    ended = (
-        valid_readings(timed)
-        .select("machine_id", "time", "received_at", (N_SIGNALS - F.size(F.array_remove("texts", ""))).alias("n_empty"))
-        .groupBy("machine_id", F.session_window("time", f"{GAP_SECONDS} seconds"))
-        .agg(F.min("received_at"), F.max("received_at"), F.count("*"), F.sum("n_empty"))
-        .drop("session_window")
-        .toDF(*RUN_COLUMNS)
+    admitting, arrivals = admit_in_order(
+        lines,
+        target,
+        RUNS,
+        reason=line_fault(),
+        clock="received_at",
+        is_behind=lambda latest: F.col("received_at") < latest - F.make_dt_interval(secs=F.lit(max_delay_seconds)),
+        reduce=_arrivals,
+        every_seconds=every_seconds,
     )
-    runs, last_ends = run_table(spark, target), _last_end_table(spark, target)
+    ended = _runs(arrivals.withWatermark("time", f"{max_delay_seconds + 1} seconds"))
+    runs, last_ends = run_table(spark, target), SnapshotTable(spark, f"{target}/last_run_ends", _last_ends)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # Runs go first: a batch that comes again must still find the ends it started from.
-        if lacks_batch(runs, batch_id):
-            runs.append(_with_previous_end(batch, last_ends), batch_id=batch_id)
-        if lacks_batch(last_ends, batch_id):
-            ends = _after_stored_ends(batch, last_ends).groupBy("machine_id").agg(F.max("end_at").alias("end_at"))
-            last_ends.overwrite(ends, batch_id=batch_id)
+        runs.append(_with_previous_end(batch, last_ends.read() if last_ends.exists() else None), batch_id)
+        last_ends.merge(batch, batch_id)
 
-    return [for_each_batch(ended, store, target, RUNS, every_seconds=every_seconds)]
+    return [admitting, for_each_batch(ended, store, target, RUNS, every_seconds=min(every_seconds, FOLLOW_SECONDS))]
 
 
 def read_machine_runs(spark: SparkSession, target: str) -> DataFrame:
-    """The runs of a stopped `start_machine_runs`, with those that were still going on."""
-    going_on = open_aggregates(spark, target, RUNS).select("value.*").select("machine_id", "min", "max", "count", "sum")
-    going_on = _with_previous_end(going_on.toDF(*RUN_COLUMNS), _last_end_table(spark, target))
-    return run_table(spark, target).read().unionByName(going_on)
+    """The runs of a stopped `start_machine_runs`. Those still going on are made from the lines since each last end."""
+    ended = run_table(spark, target).read()
+    last_ends = materialize(_last_ends(ended))
+    arrivals = lookup(admitted_table(spark, target, RUNS).read(), last_ends, ["machine_id"], "left", "n_lines")
+    going_on = _runs(arrivals.where("end_at IS NULL OR received_at > end_at"))
+    return ended.unionByName(_with_previous_end(going_on, last_ends))
 
 
 def run_machine_runs(spark: SparkSession, source: str, target: str, every_seconds: int = 10) -> None:
@@ -86,6 +103,6 @@ def machine_run_sessions(spark: SparkSession, data_dir: str, target: str | None
     ``n_empty`` values among them, and the ``previous_end_at`` of the machine's run before.
     """
     target = output_folder(spark, target)
-    stored = load_table(spark, data_dir, "signal_lines")
-    backfill_in_order(stored, "received_at", target, lambda lines: start_machine_runs(lines, target))
+    start = partial(start_machine_runs, target=target)
+    backfill(spark, data_dir, "signal_lines", "received_at", f"{target}/backfill/{RUNS}", start)
     return read_machine_runs(spark, target)

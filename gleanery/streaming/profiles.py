@@ -1,5 +1,7 @@
 """A table of user profiles that stays current as capture files arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gleanery.operators.changes import with_action
 from gleanery.operators.ranking import greatest_row
 from gleanery.plans.tweets.profiles import captured_profiles
-from gleanery.sinks.quarantine import extend_quarantine
-from gleanery.sinks.table import Table
+from gleanery.sinks.folders import SnapshotTable
+from gleanery.sinks.quarantine import quarantine_table
 from gleanery.sources.tables import load_table
 from gleanery.sources.tweets import parse_tweets, stream_tweet_lines
 from gleanery.streaming.backfill import backfill
@@ -19,20 +21,20 @@ from gleanery.workspace import output_folder, run_together
 RANKING = ["tweet_id", "file_day", "screen_name", "location", "followers"]
 
 
-def profile_table(spark: SparkSession, target: str) -> Table:
-    """One profile per user."""
-    return Table(spark, f"{target}/profiles", key=["user_id"])
-
-
 def _newest(profiles: DataFrame) -> DataFrame:
     return greatest_row(profiles.where("user_id IS NOT NULL"), ["user_id"], RANKING)
 
 
-def seed_profiles(tweets: DataFrame, target: str) -> Table:
+def profile_table(spark: SparkSession, target: str) -> SnapshotTable:
+    """One profile per user."""
+    return SnapshotTable(spark, f"{target}/profiles", _newest)
+
+
+def seed_profiles(tweets: DataFrame, target: str) -> SnapshotTable:
     """Create the `profile_table` from stored captures, unless it exists."""
     table = profile_table(tweets.sparkSession, target)
-    if not table.version:
-        table.overwrite(_newest(captured_profiles(tweets)))
+    if not table.exists():
+        table.merge(captured_profiles(tweets))
     return table
 
 
@@ -42,14 +44,14 @@ def start_profile_updates(lines: DataFrame, target: str, every_seconds: int = 0)
     The `RANKING` alone decides, so late captures and repeated batches do no harm.
     """
     spark = lines.sparkSession
-    table = profile_table(spark, target)
+    table, quarantine = profile_table(spark, target), quarantine_table(spark, target, "profiles")
     rejected = F.col("reason").isNotNull()
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         run_together(
             spark,
-            lambda: table.upsert(_newest(captured_profiles(batch)), _newest),
-            lambda: extend_quarantine(batch.where(rejected).select(*lines.columns, "reason"), target, "profiles"),
+            lambda: table.merge(captured_profiles(batch)),
+            lambda: quarantine.append(batch.where(rejected).select(*lines.columns, "reason"), batch_id),
         )
 
     parsed = parse_tweets(lines).select(*lines.columns, "reason", "tweet_id", "author")
@@ -66,10 +68,11 @@ def user_profile_upsert(spark: SparkSession, data_dir: str, target: str | None =
     """Stream the stored capture lines into profiles taken from the archive, and tell what that did to each.
 
     Gives ``user_id``, the newest ``tweet_id`` with its ``screen_name``, ``location`` and ``followers``, and an
-    ``action`` of ``inserted``, ``updated`` or ``kept``.
+    ``action`` of ``inserted``, ``updated`` or ``kept``. That compares with the archive, so a rerun tells the same.
     """
-    target = output_folder(spark, target)
-    before = seed_profiles(load_table(spark, data_dir, "tweets"), target).read()
-    backfill(spark, data_dir, "tweet_lines", lambda lines: start_profile_updates(lines, target))
-    after = with_action(profile_table(spark, target).read(), before, "user_id", RANKING)
+    tweets, target = load_table(spark, data_dir, "tweets"), output_folder(spark, target)
+    table, start = seed_profiles(tweets, target), partial(start_profile_updates, target=target)
+    backfill(spark, data_dir, "tweet_lines", "file_day", f"{target}/backfill/profiles", start)
+    before = _newest(captured_profiles(tweets).select("user_id", *RANKING))
+    after = with_action(table.publish(), before, "user_id", RANKING)
     return after.select("user_id", "tweet_id", "screen_name", "location", "followers", "action")

@@ -1,18 +1,15 @@
 """Starting streaming queries whose output is neither lost nor repeated by a restart."""
 
-import logging
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gleanery.sinks.table import Table
 from gleanery.workspace import fresh_folder, n_cores, temporary_stages
 
-log = logging.getLogger(__name__)
-
 WATCH_SECONDS = 5
 
 # Used unless the session says otherwise: state on disk rather than on the heap, checkpointed as changes
@@ -69,21 +66,22 @@ def for_each_batch(
     name: str,
     mode: str = "append",
     every_seconds: int = 0,
+    store: bool = True,
 ) -> StreamingQuery:
-    """Call ``handle(batch, batch_id)`` for the first micro-batch and every later one that has rows.
+    """Call ``handle(batch, batch_id)`` for the micro-batches. After a stop the last one may come again, with its id.
 
-    The batch is stored first, so its stateful steps run exactly once whatever ``handle`` does with it. After
-    a stop the last batch may come again; see `lacks_batch`.
+    With ``store`` a batch is stored first, so that its stateful steps run exactly once whatever ``handle`` does with
+    it, and any but the first is passed over if it is empty.
     """
     spark = rows.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with temporary_stages(spark):
-            folder = fresh_folder(spark, "batch")
-            batch.write.parquet(folder)
-            stored = spark.read.schema(batch.schema).parquet(folder)
-            if batch_id == 0 or not stored.isEmpty():
-                handle(stored, batch_id)
+            if store:
+                batch.write.parquet(folder := fresh_folder(spark, "batch"))
+                batch = spark.read.schema(batch.schema).parquet(folder)
+            if not (store and batch_id and batch.isEmpty()):
+                handle(batch, batch_id)
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch)
     # In update mode a micro-batch without input could only drop old state, which the next real one does as well.
@@ -91,11 +89,6 @@ def for_each_batch(
     return _start(spark, writer, _checkpoint(target, name), every_seconds, settings)
 
 
-def lacks_batch(table: Table, batch_id: int) -> bool:
-    """Whether a micro-batch has yet to reach a table whose changes note their ``batch_id``."""
-    return table.notes.get("batch_id", -1) < batch_id
-
-
 def open_aggregates(spark: SparkSession, target: str, name: str) -> DataFrame:
     """The ``key`` and ``value`` of the groups that a query's last aggregation still holds back for its watermark."""
     return spark.read.format("statestore").load(_checkpoint(target, name))
@@ -112,16 +105,6 @@ def running(queries: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]
             query.stop()
 
 
-def _warn_of_dropped_rows(query: StreamingQuery, after_batch: int) -> int:
-    """Log the later micro-batches that had rows too old for the watermark. Gives the last batch looked at."""
-    for progress in query.recentProgress:
-        if progress.batchId > after_batch and progress.numInputRows:
-            after_batch = progress.batchId
-            if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-                log.warning("batch %s of query %s ignored rows that came too far out of order", after_batch, query.id)
-    return after_batch
-
-
 def catch_up(queries: Iterable[StreamingQuery]) -> None:
     """Wait until the queries have worked off all input that is there now."""
     for query in queries:
@@ -129,12 +112,8 @@ def catch_up(queries: Iterable[StreamingQuery]) -> None:
 
 
 def run_until_stopped(queries: Iterable[StreamingQuery]) -> None:
-    """Wait until one of a job's queries fails or is stopped, and then stop the others.
-
-    Live input may break the order that a job relies on. Spark drops such rows in silence, so this warns of them.
-    """
+    """Wait until one of a job's queries fails or is stopped, and then stop the others."""
     with running(queries) as started:
-        checked, ended = [-1] * len(started), False
-        while not ended:
-            ended = any(query.awaitTermination(WATCH_SECONDS) for query in started)
-            checked = list(map(_warn_of_dropped_rows, started, checked))
+        for query in cycle(started):
+            if query.awaitTermination(WATCH_SECONDS):
+                return

@@ -5,28 +5,34 @@ and are kept in a table. A stateful function per machine would instead have to s
 micro-batch in one task.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gleanery.functions.bands import RATIO
+from gleanery.functions.times import from_instant
+from gleanery.operators.joins import lookup
 from gleanery.operators.ranking import top_rows
 from gleanery.operators.sequences import with_previous, with_range_blocks
-from gleanery.plans.signals.alerts import AlertRule
-from gleanery.sinks.table import Table
+from gleanery.plans.signals.alerts import BATCH_SECONDS, MIN_OCCURS, AlertRule
+from gleanery.sinks.folders import BatchTable, SnapshotTable
+from gleanery.sinks.quarantine import quarantine_table
 from gleanery.sources.signals import valid_readings
-from gleanery.sources.tables import load_table
-from gleanery.streaming.backfill import backfill_in_order
-from gleanery.streaming.runtime import for_each_batch, lacks_batch
-from gleanery.workspace import output_folder
+from gleanery.streaming.backfill import backfill
+from gleanery.streaming.ordering import OUT_OF_ORDER
+from gleanery.streaming.runtime import for_each_batch, run_until_stopped
+from gleanery.workspace import materialize, output_folder, run_together
 
+STREAK_ALERTS = "streak_alerts"
 LINE_ORDER = ["received_at", "line_id"]
+MARK = ["machine_id", *LINE_ORDER, "hit_mask"]
 
 
-def streak_table(spark: SparkSession, target: str) -> Table:
+def streak_table(spark: SparkSession, target: str) -> BatchTable:
     """The alerts that `start_streak_alerts` has raised."""
-    return Table(spark, f"{target}/streak_alerts")
+    return BatchTable(spark, f"{target}/{STREAK_ALERTS}")
 
 
 def streak_alerts(marks: DataFrame, rule: AlertRule) -> DataFrame:
@@ -50,24 +56,60 @@ def streak_alerts(marks: DataFrame, rule: AlertRule) -> DataFrame:
     )
 
 
-def start_streak_alerts(lines: DataFrame, rule: AlertRule, target: str) -> list[StreamingQuery]:
-    """Append `streak_alerts` to the `streak_table`. Micro-batches must follow each other in `LINE_ORDER`."""
+def start_streak_alerts(lines: DataFrame, rule: AlertRule, target: str, every_seconds: int = 0) -> list[StreamingQuery]:
+    """Append `streak_alerts` to the `streak_table`.
+
+    A line is quarantined if an earlier micro-batch had one of its machine that is later in `LINE_ORDER`. Lines
+    without a ``line_id`` are numbered within their micro-batch, in the order in which they are read.
+    """
     spark = lines.sparkSession
-    alerts, tails = streak_table(spark, target), Table(spark, f"{target}/streak_tails")
+    newest_first = [F.desc(name) for name in LINE_ORDER]
 
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        marks = batch.withColumn("is_new", F.lit(True))
-        if tails.version:
-            marks = marks.unionByName(tails.read().withColumn("is_new", F.lit(False)))
-        # Alerts go first: a batch that comes again must still find the tails it started from.
-        if lacks_batch(alerts, batch_id):
-            alerts.append(streak_alerts(marks, rule), batch_id=batch_id)
-        if lacks_batch(tails, batch_id):
-            last = top_rows(marks, ["machine_id"], [F.desc(name) for name in LINE_ORDER], rule.min_occurs + 1)
-            tails.overwrite(last.select(batch.columns), batch_id=batch_id)
+    def last_marks(marks: DataFrame) -> DataFrame:
+        return top_rows(marks.select(MARK), ["machine_id"], newest_first, rule.min_occurs + 1).select(MARK)
 
-    marked = rule.with_hit_mask(valid_readings(lines)).select("machine_id", *LINE_ORDER, "hit_mask")
-    return [for_each_batch(marked, advance, target, "streak_alerts")]
+    alerts, quarantine = streak_table(spark, target), quarantine_table(spark, target, STREAK_ALERTS)
+    tails = SnapshotTable(spark, f"{target}/streak_tails", last_marks)
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        if "line_id" not in batch.columns:
+            batch = batch.withColumn("line_id", F.monotonically_increasing_id())
+        marks = materialize(batch.select(*MARK, "line"))
+        before = tails.read() if tails.exists() else marks.select(MARK).limit(0)
+        ends = before.groupBy("machine_id").agg(F.max(F.struct(*LINE_ORDER)).alias("end"))
+        reason = F.when(F.struct(*LINE_ORDER) < F.col("end"), OUT_OF_ORDER)
+        judged = lookup(marks, ends, ["machine_id"], "left").withColumn("reason", reason)
+        new = judged.where("reason IS NULL").select(MARK)
+        both = new.withColumn("is_new", F.lit(True)).union(before.withColumn("is_new", F.lit(False)))
+        # Tails go last: a batch that comes again must still find those it started from.
+        run_together(
+            spark,
+            lambda: alerts.append(streak_alerts(both, rule), batch_id),
+            lambda: quarantine.append(judged.where("reason IS NOT NULL").select(*LINE_ORDER, "line", "reason"), batch_id),
+        )
+        tails.merge(new, batch_id)
+
+    marked = rule.with_hit_mask(valid_readings(lines)).select(*lines.columns, "machine_id", "hit_mask")
+    return [for_each_batch(marked, advance, target, STREAK_ALERTS, every_seconds=every_seconds, store=False)]
+
+
+def run_streak_alerts(
+    spark: SparkSession,
+    source: str,
+    settings: str,
+    target: str,
+    ratio: float = RATIO,
+    min_occurs: int = MIN_OCCURS,
+    every_seconds: int = BATCH_SECONDS,
+) -> None:
+    """Watch a folder for text files of sensor lines and alert once for each streak of hits, until stopped.
+
+    Files follow each other by the time they were written, and lines by their place in the file.
+    """
+    written_at = from_instant(F.col("_metadata.file_modification_time"))
+    lines = spark.readStream.text(source).select(written_at.alias("received_at"), F.col("value").alias("line"))
+    rule = AlertRule.load(spark, settings, ratio, min_occurs)
+    run_until_stopped(start_streak_alerts(lines, rule, target, every_seconds))
 
 
 def signal_streak_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -77,6 +119,6 @@ def signal_streak_stream(spark: SparkSession, data_dir: str, target: str | None
     hit as ``started_at`` and ``raised_at``.
     """
     rule, target = AlertRule.load(spark, data_dir), output_folder(spark, target)
-    stored = load_table(spark, data_dir, "signal_lines")
-    backfill_in_order(stored, "received_at", target, lambda lines: start_streak_alerts(lines, rule, target))
+    start = partial(start_streak_alerts, rule=rule, target=target)
+    backfill(spark, data_dir, "signal_lines", "received_at", f"{target}/backfill/{STREAK_ALERTS}", start)
     return streak_table(spark, target).read()

@@ -2,8 +2,10 @@
 
 import atexit
 import logging
+import re
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -22,23 +24,32 @@ log = logging.getLogger(__name__)
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_folder_lock = threading.Lock()
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
+def _configured_folder(spark: SparkSession) -> str | None:
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if folder or re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+        return folder
+    if folder := spark.sparkContext.getCheckpointDir():
+        return folder
+    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
 
     Only a session on one machine may leave the setting out. It gets a temporary folder that goes when Python exits.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-            folder = tempfile.mkdtemp(prefix="gleanery-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
+    with _folder_lock:
+        if context.getCheckpointDir() is None:
+            folder = _configured_folder(spark)
+            if not folder:
+                folder = tempfile.mkdtemp(prefix="gleanery-")
+                atexit.register(shutil.rmtree, folder, ignore_errors=True)
+            context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -77,10 +88,18 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def output_folder(spark: SparkSession, target: str | None) -> str:
-    """The folder the caller asked for, or else a new one in the shared folder, which is logged and kept."""
-    if not target:
-        target = f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
-        log.info("writing to %s", target)
+    """The folder the caller asked for, or else a new one that is logged and outlives the process.
+
+    It lies in ``outputs`` under ``spark.checkpoint.dir``, apart from the intermediate results. A session on one machine
+    without that setting gets one in the machine's temporary folder.
+    """
+    if target:
+        return target
+    if configured := _configured_folder(spark):
+        target = f"{configured}/outputs/{uuid.uuid4().hex}"
+    else:
+        target = tempfile.mkdtemp(prefix="gleanery-output-")
+    log.info("writing to %s", target)
     return target
 
 

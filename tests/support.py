@@ -4,6 +4,7 @@ import datetime
 import gzip
 import json
 import math
+import os
 from pathlib import Path
 from unittest import mock
 
@@ -59,7 +60,7 @@ def failing(table: str):
     rename = FileSystem.rename
 
     def rename_or_stop(store: FileSystem, source: str, destination: str) -> None:
-        if Path(destination).match(f"target/{table}/versions/*"):
+        if f"/target/{table}/" in destination:
             raise OSError("stopped by the test")
         rename(store, source, destination)
 
@@ -71,6 +72,13 @@ def write_parquet(path: Path, rows, schema: str) -> None:
     pq.write_table(_arrow(rows, schema), path)
 
 
+def spoil_unnoticed(path: Path) -> None:
+    """Make a file unreadable, but keep the size and time by which jobs tell that they have seen it."""
+    before = path.stat()
+    path.write_bytes(b"?" * before.st_size)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def write_tables(folder: Path, **tables) -> str:
     """A folder with all input tables; those not given are empty."""
     for name in SCHEMAS:

@@ -4,10 +4,20 @@ import datetime
 
 import pytest
 
-from gleanery.plans.news.articles import article_table, merge_news_days, run_article_merge
+from gleanery.plans.news.articles import article_table, merge_news_days, rss_article_upsert, run_article_merge
 from gleanery.plans.news.daily import FACETS, run_news_audit, run_news_export, run_news_report
-from gleanery.sinks.table import Table
-from tests.support import DAY, assert_rows, day, failing, frame, item, report_lines, write_lines
+from tests.support import (
+    DAY,
+    assert_rows,
+    day,
+    failing,
+    frame,
+    item,
+    report_lines,
+    spoil_unnoticed,
+    write_lines,
+    write_tables,
+)
 
 FULL = item(
     title="It's\twet",
@@ -67,22 +77,38 @@ def test_the_audit_quarantines_malformed_and_misdated_lines(spark, source, targe
 
 def test_the_article_merge_reads_only_new_days(spark, source, target, tmp_path):
     run_article_merge(spark, source, target)
-    (tmp_path / "in/2024/01/10.gz").write_bytes(b"would fail to unpack if it were read again")
+    spoil_unnoticed(tmp_path / "in/2024/01/10.gz")
     write_lines(tmp_path / "in/2024/01/08.gz", [item(title="Dry", link="http://news.example/1")])
     expected = [
         ("http://news.example/1", "Dry", None, day(-2), day(1), 3, 2),
         ("http://news.example/2", None, "post", DAY, DAY, 1, 0),
     ]
     assert_rows(run_article_merge(spark, source, target), expected)
-    version = article_table(spark, target).version
+    version = article_table(spark, target).last_batch()
     assert_rows(run_article_merge(spark, source, target), expected)
-    assert article_table(spark, target).version == version
+    assert article_table(spark, target).last_batch() == version
 
 
 def test_a_stopped_or_repeated_article_merge_counts_nothing_twice(spark, target):
     lines = frame(spark, [(1, DAY, FULL), (2, day(1), FULL), (3, DAY, MALFORMED)], "rss_lines")
     with failing("articles"), pytest.raises(OSError, match="stopped"):
         merge_news_days(lines, target)
-    for again in (False, True):
-        assert_rows(merge_news_days(lines, target, again).read().select("n_days", "n_titles"), [(2, 1)])
-    assert Table(spark, f"{target}/quarantine/articles").read().count() == 1
+    for _ in range(2):
+        assert_rows(merge_news_days(lines, target).read().select("n_days", "n_titles"), [(2, 1)])
+    assert spark.read.parquet(f"{target}/quarantine/articles").count() == 1
+
+
+def test_a_stored_day_that_has_grown_is_merged_again(spark, tmp_path, target):
+    lines = [(1, DAY, FULL), (2, day(1), FULL), (3, day(1), MISDATED), (4, day(1), FULL.replace("wet", "dry"))]
+    rss_article_upsert(spark, write_tables(tmp_path / "in", rss_lines=lines[:2]), target)
+    data_dir = write_tables(tmp_path / "in", rss_lines=lines)
+    fresh = rss_article_upsert(spark, data_dir)
+    assert_rows(fresh.select("n_days", "n_titles"), [(2, 2), (1, 0)])
+    assert_rows(rss_article_upsert(spark, data_dir, target), fresh)
+    assert_rows(spark.read.parquet(f"{target}/articles").drop("snapshot"), fresh)
+
+
+def test_a_file_that_has_grown_is_merged_again(spark, source, target, tmp_path):
+    run_article_merge(spark, source, target)
+    write_lines(tmp_path / "in/2024/01/11.gz", [item(title="Dry", link=f"http://news.example/{n}") for n in (1, 3)])
+    assert run_article_merge(spark, source, target).count() == 3

@@ -10,7 +10,6 @@ from gleanery.plans.offers.catalog import merge_crawls
 from gleanery.plans.offers.cleaning import run_offer_load, run_offer_normalise
 from gleanery.plans.offers.identity import identity_groups
 from gleanery.plans.offers.prices import offer_price_model, price_changes
-from gleanery.sinks.table import Table
 from gleanery.sources.offers import tyre_offers
 from gleanery.sources.tables import load_table
 from tests.support import assert_rows, failing, frame, offer, rows_of, second, write_lines
@@ -62,7 +61,7 @@ def test_late_repeated_and_stopped_merges_give_one_catalogue(spark, target):
     ]
     for lines in (older, newer):
         assert_rows(merge_crawls(lines, target).read().drop("line_id"), expected)
-    assert Table(spark, f"{target}/quarantine/catalog").read().count() == 1
+    assert spark.read.parquet(f"{target}/quarantine/catalog").count() == 1
 
 
 def test_price_changes_reach_across_days(spark):

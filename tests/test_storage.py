@@ -1,89 +1,117 @@
 """Tables, reports, text files and the shared workspace."""
 
+import os
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from gleanery import workspace
-from gleanery.sinks import table as table_module
+from gleanery.filesystem import FileSystem
+from gleanery.sinks.folders import MIN_CHANGES_TO_FOLD, BatchTable, PartitionedTable, SnapshotTable
 from gleanery.sinks.reports import write_count_report, write_tsv
-from gleanery.sinks.table import Table
 from gleanery.sources import lines
-from tests.support import assert_rows, day, frame, report_lines, write_lines
+from tests.support import assert_rows, frame, report_lines, spoil_unnoticed, write_lines
 
 ROW = "key int, value int"
 
 
-def test_upserts_replace_or_combine_and_null_is_a_key(spark, target):
-    table = Table(spark, target, key=["key"])
+def summed(rows):
+    return rows.groupBy("key").agg(F.sum("value").cast("int").alias("value"))
+
+
+def data_files(folder: str) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def test_a_batch_is_appended_once_and_null_is_a_key(spark, target):
+    table = BatchTable(spark, target)
+    for _ in range(2):
+        table.append(frame(spark, [(1, 1), (None, 2)], ROW), batch=4)
+    table.append(table.absent(frame(spark, [(1, 0), (None, 0), (5, 50)], ROW), ["key"], rising="key"))
+    assert_rows(spark.read.parquet(target), [(1, 1, 4), (None, 2, 4), (5, 50, 5)])
+    assert_rows(table.read(after=4), [(5, 50)])
+    assert_rows(table.read(before=5), [(1, 1), (None, 2)])
+
+
+def test_a_small_batch_does_not_rewrite_a_snapshot(spark, target):
+    table = SnapshotTable(spark, target, summed)
     with pytest.raises(FileNotFoundError):
         table.read()
-    table.upsert(frame(spark, [(1, 1), (2, 2), (None, 3)], ROW), batch_id=0)
-    first = table.read()
-    table.upsert(frame(spark, [(2, 20), (4, 40)], ROW))
-    table.upsert(frame(spark, [(None, 4)], ROW), lambda both: both.groupBy("key").agg(F.sum("value").alias("value")))
-    table.insert_new(frame(spark, [(1, 0), (None, 0), (5, 50)], ROW))
-
-    reopened = Table(spark, target)
-    assert_rows(reopened.read(), [(1, 1), (2, 20), (None, 7), (4, 40), (5, 50)])
-    assert (reopened.version, reopened.notes) == (4, {"batch_id": 0})
-    assert_rows(first, [(1, 1), (2, 2), (None, 3)])
-
-
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, target):
-    table = Table(spark, target, key=["key"])
-    table.append(frame(spark, [(1, 1)], ROW))
-    untouched = set(table.read().inputFiles())
-    table.append(frame(spark, [(2, 2)], ROW))
-    table.upsert(frame(spark, [(2, 20)], ROW))
-    assert untouched < set(table.read().inputFiles())
-    assert len(table.unused_files()) == 1
-
-
-def test_a_change_does_not_open_files_outside_its_span_of_time(spark, target):
-    table = Table(spark, target, key=["day"])
-    table.append(frame(spark, [(day(0), 1)], "day date, value int"))
-    [old_file] = table.read().inputFiles()
-    Path(old_file.removeprefix("file://")).write_bytes(b"would fail if it were opened")
-    for value in (2, 3):
-        table.upsert(frame(spark, [(day(1), value)], "day date, value int"))
-    assert_rows(spark.read.parquet(*set(table.read().inputFiles()) - {old_file}), [(day(1), 3)])
-
-
-def test_a_failed_change_leaves_the_table_as_it_was(spark, target):
-    Table(spark, target).append(frame(spark, [(1, 1)], ROW))
+    table.merge(frame(spark, [(1, 1), (2, 2), (None, 3)], ROW))
+    snapshot = data_files(target)
+    for _ in range(2):
+        table.merge(frame(spark, [(None, 4), (4, 40)], ROW), batch=1)
+    assert snapshot < data_files(target)
+    assert spark.read.parquet(*map(str, data_files(target) - snapshot)).count() == 2
+
+    expected = [(1, 1), (2, 2), (None, 7), (4, 40)]
+    reopened = SnapshotTable(spark, target, summed)
+    assert_rows(reopened.read(), expected)
+    reopened.publish()
+    assert_rows(spark.read.parquet(target).drop("snapshot"), expected)
+    assert {path.name for path in snapshot} < {path.name for path in data_files(f"{target}/_replaced")}
+
+
+def test_a_long_stream_folds_its_changes_and_leaves_no_old_copies(spark, target):
+    table = SnapshotTable(spark, target, summed)
+    for batch in range(MIN_CHANGES_TO_FOLD + 1):
+        table.merge(frame(spark, [(batch % 2, 1)], ROW), batch)
+    assert {path.parent.name for path in data_files(target)} == {f"snapshot={MIN_CHANGES_TO_FOLD}"}
+    assert_rows(spark.read.parquet(target).drop("snapshot"), [(0, 5), (1, 4)])
+
+
+def test_a_merge_does_not_open_other_partitions(spark, target):
+    table = PartitionedTable(spark, target, ROW, ["key"])
+    table.merge(frame(spark, [(1, 1), (2, 2), (None, 3)], ROW), summed)
+    [old_file] = data_files(f"{target}/key=1")
+    spoil_unnoticed(old_file)
+    table.merge(frame(spark, [(2, 20), (None, 30)], ROW), summed)
+    assert data_files(f"{target}/key=1") == {old_file}
+    assert_rows(table.read().where("key IS DISTINCT FROM 1"), [(2, 22), (None, 33)])
+
+
+def test_a_failed_change_leaves_a_table_as_it_was(spark, tmp_path):
     failing = spark.range(100).selectExpr("int(id) AS key", "if(id < 99, 0, raise_error('lost')) AS value")
-    with pytest.raises(Exception, match="lost"):
-        Table(spark, target).overwrite(failing)
-    assert_rows(Table(spark, target).read(), [(1, 1)])
-
-
-def test_a_writer_that_missed_a_change_is_refused(spark, target):
-    stale = Table(spark, target)
-    Table(spark, target).append(frame(spark, [(1, 1)], ROW))
-    with pytest.raises(FileExistsError):
-        stale.append(frame(spark, [(2, 2)], ROW))
+    changes = {
+        "batches": BatchTable(spark, f"{tmp_path}/batches").append,
+        "snapshot": SnapshotTable(spark, f"{tmp_path}/snapshot", summed).merge,
+        "partitions": PartitionedTable(spark, f"{tmp_path}/partitions", ROW, ["key"]).replace,
+    }
+    for folder, change in changes.items():
+        change(frame(spark, [(1, 1)], ROW))
+        with pytest.raises(Exception, match="lost"):
+            change(failing)
+        assert_rows(spark.read.parquet(f"{tmp_path}/{folder}").select("key", "value"), [(1, 1)])
+
+
+@pytest.mark.parametrize("n_renames", range(1, 6))
+def test_a_change_that_stopped_among_its_renames_is_finished(spark, target, monkeypatch, n_renames):
+    table = PartitionedTable(spark, target, ROW, ["key"])
+    table.replace(frame(spark, [(1, 1), (2, 2), (3, 3)], ROW))
+    rename, allowed = FileSystem.rename, iter(range(n_renames))
+
+    def rename_or_stop(*arguments) -> None:
+        if next(allowed, None) is None:
+            raise OSError("stopped by the test")
+        rename(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(FileSystem, "rename", rename_or_stop)
+        table.replace(frame(spark, [(1, 10), (2, 20)], ROW))
+    assert_rows(table.read(), [(1, 10), (2, 20), (3, 3)])
 
 
 def test_partitions_with_odd_names_are_replaced_whole(spark, tmp_path):
-    names = ["plain", "two words", "#a/b=c%20+d", "007", None]
-    table = Table(spark, str(tmp_path / "a table"), key=["name"], partitioned=True)
-    table.append(frame(spark, [(name, 1) for name in names], "name string, value int"))
-    again = frame(spark, [(name, 2) for name in names[1:]], "name string, value int")
-    table.replace(again, again)
+    names, schema = ["plain", "two words", "#a/b=c%20+d", "007", None], "name string, value int"
+    table = PartitionedTable(spark, str(tmp_path / "a table"), schema, ["name"])
+    table.replace(frame(spark, [(name, 1) for name in [*names, "gone: 1"]], schema))
+    table.replace(frame(spark, [(name, 2) for name in names[1:]], schema), frame(spark, [("gone: 1", 0), (None, 0)], schema))
     assert_rows(table.read(), [("plain", 1), *((name, 2) for name in names[1:])])
 
 
-def test_small_files_are_merged(spark, target, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_SMALL_FILES", 2)
-    table = Table(spark, target, key=["key"])
-    for key in range(6):
-        table.append(frame(spark, [(key, key)], ROW))
-    assert len(table.read().inputFiles()) <= 3
-    assert_rows(table.read(), [(key, key) for key in range(6)])
-
-
 def test_a_report_has_one_line_per_row_and_one_field_per_column(spark, target):
     rows = frame(spark, [(' a\tb\r\n"c" ', "", None)], "text string, empty string, missing int")
     write_tsv(rows, target)
@@ -115,3 +143,16 @@ def test_stages_lie_in_the_shared_folder_and_temporary_ones_are_removed(spark):
         assert all(path.exists() for path in temporary)
     assert kept.exists() and not any(path.exists() for path in temporary)
     assert all(path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for path in [kept, *temporary])
+
+
+def test_a_default_output_outlives_the_process_and_a_stage_does_not(tmp_path):
+    script = """if True:
+        from pyspark.sql import SparkSession
+        from gleanery.workspace import materialize, output_folder
+        spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+        materialize(materialize(spark.range(1)), output_folder(spark, None) + "/report")
+    """
+    environment = os.environ | dict.fromkeys(["TMPDIR", "SPARK_CONF_DIR"], str(tmp_path))
+    environment["PYTHONPATH"] = str(Path(__file__).parents[1])
+    subprocess.run([sys.executable, "-c", script], env=environment, cwd=tmp_path, check=True, timeout=300)
+    assert {path.parent.name for path in data_files(tmp_path)} == {"report"}

@@ -11,8 +11,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gleanery.catalog import table_jobs
 from gleanery.plans.signals.alerts import AlertRule
-from gleanery.sinks.table import Table
 from gleanery.sources.tables import SCHEMAS
 from gleanery.streaming import alerts, hashtags, machine_runs, profiles, streaks
 from gleanery.streaming.runtime import catch_up, run_until_stopped, running
@@ -27,12 +27,22 @@ from tests.support import (
     failing,
     second,
     sensor_line,
+    spoil_unnoticed,
     tweet,
     write_lines,
     write_parquet,
     write_tables,
 )
 
+SETTINGS = {"signal_refs": NOMINAL_TENS, "signal_exclusions": [(2, 19)]}
+# Job -> the name of its quarantine.
+SENSOR_STREAMS = {
+    "signal_alert_stream_job": "alerts",
+    "signal_alerts_event_time": "clock_alerts",
+    "signal_streak_stream": "streak_alerts",
+    "machine_run_sessions": "runs",
+}
+
 
 def work_off(queries) -> None:
     with running(queries) as started:
@@ -85,8 +95,7 @@ def sensor_lines() -> list[tuple]:
 
 @pytest.fixture
 def sensor_dir(tmp_path, sensor_lines) -> str:
-    settings = {"signal_refs": NOMINAL_TENS, "signal_exclusions": [(2, 19)]}
-    return write_tables(tmp_path / "in", signal_lines=sensor_lines, **settings)
+    return write_tables(tmp_path / "in", signal_lines=sensor_lines, **SETTINGS)
 
 
 @pytest.fixture
@@ -133,17 +142,39 @@ def test_machine_runs(spark, sensor_lines, sensor_dir, target):
     assert_matches_sql(machine_runs.read_machine_runs(spark, target), "machine_run_sessions", sensor_dir)
 
 
-def test_a_live_job_warns_of_lines_that_are_too_far_out_of_order(spark, tmp_path, target, caplog):
+@pytest.mark.parametrize("name", SENSOR_STREAMS)
+def test_a_backfill_takes_in_added_lines_and_quarantines_those_it_cannot_place(
+    spark, tmp_path_factory, sensor_lines, side_by_side, name
+):
+    def check(name: str) -> None:
+        folder = tmp_path_factory.mktemp(name)
+
+        def run(lines):
+            return table_jobs()[name](spark, write_tables(folder / "in", signal_lines=lines, **SETTINGS), str(folder))
+
+        in_order = write_tables(folder / "in_order", signal_lines=sensor_lines, **SETTINGS)
+        run(sensor_lines[:333])
+        assert_matches_sql(run(sensor_lines), name, in_order)
+        stale = [(1000 + n, second(5), sensor_line(1, second(5), s3=99 + n)) for n in range(6)]
+        assert_matches_sql(run(sensor_lines + stale), name, in_order)
+        quarantined = spark.read.parquet(f"{folder}/quarantine/{SENSOR_STREAMS[name]}").where("reason = 'out_of_order'")
+        assert_rows(quarantined.select("line_id", "received_at", "line"), stale)
+
+    side_by_side(check, name)
+
+
+def test_a_live_line_is_either_counted_or_quarantined(spark, tmp_path, target):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     lines = spark.readStream.schema(SCHEMAS["signal_lines"]).parquet(str(inbox))
     with running(machine_runs.start_machine_runs(lines, target)) as queries:
-        for number, time in enumerate([3600, 0]):
-            write_parquet(tmp_path / "new.parquet", [(number, second(time), sensor_line())], "signal_lines")
+        for number, times in enumerate([[3480, 3600], [3600], [3540, 3539.999, 0]]):
+            write_parquet(tmp_path / "new.parquet", [(0, second(time), sensor_line()) for time in times], "signal_lines")
             (tmp_path / "new.parquet").rename(inbox / f"{number}.parquet")
             catch_up(queries)
     run_until_stopped(queries)
-    assert caplog.text.count("too far out of order") == 1
+    assert_rows(machine_runs.read_machine_runs(spark, target), [(1, second(3480), second(3600), 4, 0, None)])
+    assert_rows(spark.read.parquet(f"{target}/quarantine/runs").select("received_at"), [(second(3539.999),), (second(0),)])
 
 
 def test_a_stopped_backfill_goes_on_and_a_finished_one_adds_nothing(spark, sensor_dir, target):
@@ -162,6 +193,15 @@ def test_the_live_alert_job_takes_its_rule_from_outside(spark, tmp_path, sensor_
     assert_rows(alerts.alert_table(spark, target).read().drop("batch_start"), [(2, 3, 2, "a=16.0;b=16.0")])
 
 
+def test_the_live_streak_job_follows_the_lines_of_its_files(spark, tmp_path, sensor_dir, target, monkeypatch):
+    monkeypatch.setattr(streaks, "run_until_stopped", work_off)
+    for name, values in ("b", [99, 99, 99, 99, 10, 99, 99]), ("a", [99, 99, 99, 10, 99]):
+        write_lines(tmp_path / f"live/{name}.txt", [sensor_line(s4=value) for value in values])
+        streaks.run_streak_alerts(spark, str(tmp_path / "live"), sensor_dir, target, every_seconds=0)
+    [alert] = streaks.streak_table(spark, target).read().collect()
+    assert (alert.line_id, alert.signal_no) == (2, 4) and alert.started_at < alert.raised_at
+
+
 def test_live_lines_arrive_with_their_micro_batch(spark, tmp_path, sensor_dir, rule, target, monkeypatch):
     for module in (alerts, machine_runs):
         monkeypatch.setattr(module, "run_until_stopped", work_off)
@@ -198,7 +238,22 @@ def test_hourly_hashtags(spark, tmp_path, captures, target):
     data_dir = write_tables(tmp_path / "in", tweets=captures)
     assert_matches_sql(hashtags.hourly_table(spark, target).read(), "hashtag_hourly_stream", data_dir)
     late = Counter(row["tweet_id"] for row in captures if row["file_day"] > day(row["tweet_id"] // 10 + 2))
-    assert_rows(spark.read.parquet(f"{target}/late_captures").groupBy("tweet_id").count(), late.items())
+    assert_rows(spark.read.parquet(f"{target}/quarantine/hourly_hashtags").groupBy("tweet_id").count(), late.items())
+
+
+def test_hourly_hashtags_take_in_added_captures(spark, tmp_path, captures, target):
+    hashtags.hashtag_hourly_stream(spark, write_tables(tmp_path / "in", tweets=captures[:150]), target)
+    found = hashtags.hashtag_hourly_stream(spark, write_tables(tmp_path / "in", tweets=[*captures, tweet(-1, "a")]), target)
+    assert_matches_sql(found, "hashtag_hourly_stream", write_tables(tmp_path / "in_order", tweets=captures))
+    quarantined = spark.read.parquet(f"{target}/quarantine/hourly_hashtags").where("reason = 'out_of_order'")
+    assert_rows(quarantined.select("tweet_id"), [(-1,)])
+
+
+def test_stored_captures_reach_the_pair_counts_by_file_day(spark, tmp_path, target):
+    tweets = [tweet(number, "ab", file_day=day(number)) for number in (9, 0, 8)]
+    found = hashtags.related_hashtags_stream(spark, write_tables(tmp_path / "in", tweets=tweets), target)
+    assert_rows(found, [("a", "b", 3)])
+    assert_rows(spark.read.parquet(f"{target}/counted_lists").select("tweet_id", "batch"), [(0, 0), (8, 1), (9, 1)])
 
 
 def test_hashtag_pairs(spark, tmp_path, captures, target):
@@ -213,7 +268,7 @@ def test_hashtag_pairs(spark, tmp_path, captures, target):
 def test_a_later_backfill_takes_in_only_the_added_files(spark, tmp_path, target):
     write_parquet(tmp_path / "in/tweets.parquet/1.parquet", [tweet(1, "ab"), tweet(2, "ab")], "tweets")
     assert hashtags.related_hashtags_stream(spark, str(tmp_path / "in"), target).isEmpty()
-    (tmp_path / "in/tweets.parquet/1.parquet").write_bytes(b"would fail if it were read again")
+    spoil_unnoticed(tmp_path / "in/tweets.parquet/1.parquet")
     write_parquet(tmp_path / "in/tweets.parquet/2.parquet", [tweet(2, "ab"), tweet(3, "ba")], "tweets")
     assert_rows(hashtags.related_hashtags_stream(spark, str(tmp_path / "in"), target), [("a", "b", 3)])
 
@@ -239,10 +294,24 @@ def test_profiles_follow_the_newest_tweet_whenever_it_arrives(spark, target):
     feed_with_stops(spark, rows, "tweet_lines", target, start, "profiles")
     found = profiles.profile_table(spark, target).read().select("user_id", "tweet_id", "screen_name")
     assert_rows(found, [(1, 9, None), (2, 1, "ann")])
-    quarantined = Table(spark, f"{target}/quarantine/profiles").read()
+    quarantined = spark.read.parquet(f"{target}/quarantine/profiles")
     assert_rows(quarantined.select("line_id", "reason"), [(1, "malformed"), (5, "no_tweet")])
 
 
+@pytest.mark.parametrize("stop_at", [None, "quarantine/profiles"])
+def test_what_happened_to_a_profile_does_not_depend_on_earlier_runs(spark, tmp_path, target, stop_at):
+    lines = [capture(9, user=1, name="newer"), capture(2, user=2, name="older"), capture(3, user=3)]
+    stored = {"tweets": [tweet(5, user=1), tweet(6, user=2)], "tweet_lines": [(n, "s", day(0), lines[n]) for n in range(3)]}
+    data_dir = write_tables(tmp_path / "in", **stored)
+    if stop_at:
+        with failing(stop_at), pytest.raises(StreamingQueryException):
+            profiles.user_profile_upsert(spark, data_dir, target)
+        assert profiles.profile_table(spark, target).read().count() == 3
+    expected = [(1, 9, "newer", None, None, "updated"), (2, 6, "ann", None, None, "kept"), (3, 3, "ann", None, None, "inserted")]
+    for _ in range(2):
+        assert_rows(profiles.user_profile_upsert(spark, data_dir, target), expected)
+
+
 def test_the_live_profile_job_reads_capture_files(spark, tmp_path, target, monkeypatch):
     monkeypatch.setattr(profiles, "run_until_stopped", work_off)
     write_lines(tmp_path / "live/tyres/2024/01/11.gz", [capture(1)])

@@ -7,6 +7,7 @@ import pytest
 from gleanery.plans.tweets.archive import (
     archive_table,
     capture_table,
+    rejected_capture_table,
     run_archive_merge,
     run_tweet_ingest,
     tweet_archive_merge,
@@ -15,8 +16,19 @@ from gleanery.plans.tweets.hashtag_reports import related_hashtags, run_related_
 from gleanery.plans.tweets.profiles import profile_periods, user_latest_profile
 from gleanery.plans.tweets.stats import FACETS, all_facet_counts, run_tweet_stats, tweet_lang_counts
 from gleanery.plans.tweets.versions import tweet_distinct_view
-from gleanery.sinks.table import Table
-from tests.support import DAY, assert_rows, capture, day, frame, report_lines, tweet, write_lines, write_tables
+from tests.support import (
+    DAY,
+    assert_rows,
+    capture,
+    day,
+    failing,
+    frame,
+    report_lines,
+    rows_of,
+    tweet,
+    write_lines,
+    write_tables,
+)
 
 INVALID = {"": "blank", '{"id": 9, "createdAt": 1': "malformed", '{"limit": {"track": 3}}': "no_tweet"}
 
@@ -65,6 +77,12 @@ def test_statistics_take_a_minimum_and_export_no_texts_unasked(spark, source, ta
     assert not Path(target, "tweets").exists()
 
 
+def test_statistics_can_keep_short_values_and_drop_secure_links(spark, tmp_path, target):
+    write_lines(tmp_path / "in.json", [capture(number, lang="en", text="go https://x.example") for number in (1, 2)])
+    run_tweet_stats(spark, f"{tmp_path}/in.json", target, min_length=2, strip_https=True)
+    assert [report_lines(f"{target}/{facet}") for facet in ("langs", "words")] == [["2\ten"], ["2\tgo"]]
+
+
 @pytest.mark.parametrize(
     ("job", "folder"),
     [(run_tweet_stats, "media"), (run_related_hashtags, "related_hashtags"), (run_users_hashtags, "users_hashtags")],
@@ -92,7 +110,7 @@ def test_options_that_count_a_tweet_or_tag_once(spark):
 
 def test_loading_a_day_again_replaces_only_that_day(spark, source, target, tmp_path):
     run_tweet_ingest(spark, source, target)
-    assert_rows(Table(spark, f"{target}/quarantine/captures").read().select("line", "status"), INVALID.items())
+    assert_rows(rejected_capture_table(spark, target).read().select("line", "status"), INVALID.items())
 
     write_lines(tmp_path / "in/tyres/2024/01/10.gz", [capture(7, ["new"])])
     run_tweet_ingest(spark, f"{tmp_path}/in/tyres/*/*/*", target)
@@ -101,21 +119,27 @@ def test_loading_a_day_again_replaces_only_that_day(spark, source, target, tmp_p
     assert_rows(landed.select("search_name", "file_day", "tweet_id"), expected)
     assert_rows(landed.where("tweet_id = 7").select("author.screen_name", "hashtags.text"), [("ann", ["new"])])
     assert any("/search_name=rain/file_day=2024-01-11/" in path for path in landed.inputFiles())
-    assert Table(spark, f"{target}/quarantine/captures").read().isEmpty()
+    assert rejected_capture_table(spark, target).read().isEmpty()
 
 
 def test_merging_the_same_files_again_changes_nothing(spark, source, target):
     once = run_archive_merge(spark, source, target)
     assert_rows(once.select("tweet_id", "first_file_day"), [(1, DAY), (2, day(1)), (3, day(1))])
+    once = rows_of(once)
     assert_rows(run_archive_merge(spark, source, target), once)
-    assert Table(spark, f"{target}/quarantine/archive").read().count() == len(INVALID)
+    assert_rows(spark.read.parquet(f"{target}/archive"), once)
+    assert spark.read.parquet(f"{target}/quarantine/archive").count() == len(INVALID)
 
 
-def test_which_capture_wins_in_the_archive(spark, tmp_path, target):
+@pytest.mark.parametrize("stop_at", [None, "archive", "quarantine/archive"])
+def test_which_capture_wins_in_the_archive_whatever_ran_before(spark, tmp_path, target, stop_at):
     stored = [tweet(1, text="z"), tweet(2, text="stored"), tweet(3, text=None), tweet(4, text="alone")]
     new = [(1, 0, "a"), (2, -1, "older"), (3, 1, None), (5, 1, "a"), (5, 1, "b")]
     lines = [(number, "rain", day(late), capture(key, text=text)) for number, (key, late, text) in enumerate(new)]
-    merged = tweet_archive_merge(spark, write_tables(tmp_path / "in", tweets=stored, tweet_lines=lines), target)
+    data_dir = write_tables(tmp_path / "in", tweets=stored, tweet_lines=lines)
+    if stop_at:
+        with failing(stop_at), pytest.raises(OSError, match="stopped"):
+            tweet_archive_merge(spark, data_dir, target)
     expected = [
         (1, "a", DAY, DAY, "updated"),
         (2, "stored", day(-1), DAY, "kept"),
@@ -123,7 +147,8 @@ def test_which_capture_wins_in_the_archive(spark, tmp_path, target):
         (4, "alone", DAY, DAY, "kept"),
         (5, "b", day(1), day(1), "inserted"),
     ]
-    assert_rows(merged, expected)
+    for _ in range(2):
+        assert_rows(tweet_archive_merge(spark, data_dir, target), expected)
     assert {"author", "hashtags", "mentions", "media"} < set(archive_table(spark, target).read().columns)
 
 
