@@ -5,7 +5,11 @@ therefore read as lines, in one scan, and each line is split by the layout of it
 """
 
 import csv
+import posixpath
+import re
+from collections import Counter
 from collections.abc import Mapping, Sized
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -13,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.filesystem import FileSystem
 from gleanery.functions.records import csv_fields
 from gleanery.functions.text import is_blank
 from gleanery.sources.lines import read_lines, with_parsed
@@ -28,6 +33,8 @@ HEADER_NAMES = {
     "stock": "Bestand",
 }
 USUAL_SEPARATORS = ";|\t,"
+KNOWN_EXTENSIONS = r"(?i)(\.(csv|tsv|txt))?(\.(gz|bz2))?$"
+_SCHEME_AND_HOST = r"^[^:/]*:(//[^/]*)?"
 
 # Layouts are settings, and every task gets all of them.
 MAX_FEEDS = 10_000
@@ -66,9 +73,9 @@ class Feeds:
             raise ValueError("each feed needs a name of its own")
 
     def require(self, column: str) -> "Feeds":
-        """Fail unless every header has one of our columns."""
+        """Fail unless every header has one of our columns. An empty file has no header to lack it."""
         name = HEADER_NAMES[column]
-        lacking = [layout.feed for layout in self.layouts if name not in layout.columns]
+        lacking = [layout.feed for layout in self.layouts if layout.columns and name not in layout.columns]
         if lacking:
             raise ValueError(f"no column {name} in the header of {', '.join(lacking)}")
         return self
@@ -105,19 +112,29 @@ def stored_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     return Feeds(layouts, load_table(spark, data_dir, "feed_lines"))
 
 
+def _feed_names(paths: list[str]) -> list[str]:
+    """Each path below the folder that all share, less its `KNOWN_EXTENSIONS` unless they alone tell two files apart."""
+    folder = posixpath.commonpath([posixpath.dirname(path) for path in paths] or ["/"])
+    names = [posixpath.relpath(path, folder) for path in paths]
+    stems = [re.sub(KNOWN_EXTENSIONS, "", name) for name in names]
+    uses = Counter(stems)
+    return [stem if uses[stem] == 1 else name for name, stem in zip(names, stems)]
+
+
 def read_feeds(spark: SparkSession, source: str, separators: Mapping[str, str] | None = None) -> Feeds:
-    """The CSV files in a folder or matching a pattern, each a feed named by its file name up to the first dot.
+    """The CSV files in a folder or matching a pattern, each a feed named by its path less the usual extensions.
 
+    A file's first line that is not blank is its header. An empty file is a feed without columns or records.
     ``separators`` names the separator of any feed whose header would suggest the wrong one.
     """
-    files = read_lines(spark, source)
-    paths = sorted(map(unquote, files.inputFiles()))
-    _check_number(paths)
-    headers, layouts = [], []
-    for path in paths:
-        feed = path.rsplit("/", 1)[1].split(".")[0]
-        for first in spark.read.text(path).take(1):
-            headers.append(f"{feed}/{first.value}")
-            layouts.append(Layout.of(feed, first.value, (separators or {}).get(feed)))
-    lines = files.select(F.substring_index(F.substring_index("file_path", "/", -1), ".", 1).alias("feed"), "line")
-    return Feeds(layouts, lines.where(~F.concat_ws("/", "feed", "line").isin(headers)))
+    files = read_lines(spark, source, skip_headers=True)
+    addresses = sorted(map(unquote, files.inputFiles()))
+    _check_number(addresses)
+    with ThreadPoolExecutor() as pool:
+        headers = list(pool.map(FileSystem(spark, source).first_line, addresses))
+    paths = [re.sub(_SCHEME_AND_HOST, "", address) for address in addresses]
+    names = _feed_names(paths)
+    layouts = [Layout.of(name, header, (separators or {}).get(name)) for name, header in zip(names, headers)]
+    named = spark.createDataFrame(pa.table([paths, names], schema=pa.schema({"path": pa.string(), "feed": pa.string()})))
+    lines = files.withColumn("path", F.regexp_replace("file_path", _SCHEME_AND_HOST, ""))
+    return Feeds(layouts, lines.join(F.broadcast(named), "path").select("feed", "line"))

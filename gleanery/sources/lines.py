@@ -7,15 +7,22 @@ from gleanery.workspace import n_cores, planned_bytes
 
 # About as much compressed text as one task should have to parse.
 TASK_BYTES = 32 << 20
+# Unicode noncharacters, which no text holds, so that the CSV reader leaves a line whole.
+_NO_SEPARATOR = "\ufdd0\ufdd1"
 
 
-def read_lines(spark: SparkSession, source: str | list[str]) -> DataFrame:
+def read_lines(spark: SparkSession, source: str | list[str], skip_headers: bool = False) -> DataFrame:
     """``file_path`` and ``line`` for each line of the plain or gzip files that a path or pattern names.
 
     A gzip file cannot be split. One task unpacks a large one, and its lines are then dealt out to all cores.
     Filters on file metadata are applied to the listing, so no file is read twice.
+
+    :param skip_headers: leave out blank lines, and the first other line of each file.
     """
-    text = spark.read.text(source)
+    if skip_headers:
+        text = spark.read.csv(source, "value string", sep=_NO_SEPARATOR, quote="", header=True)
+    else:
+        text = spark.read.text(source)
     too_large = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > TASK_BYTES)
     return _with_paths(text.where(~too_large)).union(_with_paths(text.where(too_large)).repartition(n_cores(spark)))
 

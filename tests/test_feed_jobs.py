@@ -40,7 +40,7 @@ def test_a_feed_without_brands_is_refused(spark, source):
 
 def test_the_brand_list(spark, source, target):
     assert_rows(run_brand_list(spark, source, target), [(None,), ("ACME",), ('GRIP; "GO"',)])
-    assert report_lines(f"{target}/brand") == ["ACME", '"GRIP; ""GO"""']
+    assert report_lines(f"{target}/brand") == ["\\N", "ACME", '"GRIP; ""GO"""']
     with pytest.raises(FileExistsError):
         run_brand_list(spark, source, target)
 
@@ -55,6 +55,27 @@ def test_the_scan(spark, source, target):
     assert json.loads(Path(target, "feed_totals.json").read_text()) == {"n_feeds": 3, "n_records": 6}
 
 
+def test_every_file_is_a_feed_and_only_its_first_line_is_its_header(spark, tmp_path, target):
+    header = "Hersteller;Preis"
+    files = {
+        "a/list.it.csv": ["", header, header, '"a;b";1', "#c;2", '"open;3'],
+        "a/list.fr.csv": [header, "acme;1"],
+        "b+ %20/list.fr.csv": [header, "acme;1"],
+        "a/twice.csv": [header],
+        "a/twice.csv.gz": [header],
+        "a/failed.csv": [],
+        "a/failed too.csv.gz": [],
+    }
+    for name, lines in files.items():
+        write_lines(tmp_path / "in" / name, lines)
+    scanned = run_feed_scan(spark, f"{tmp_path}/in/*/*", target).select("feed", "column_names", "n_records")
+    n_records = {"a/list.it": 4, "a/list.fr": 1, "b+ %20/list.fr": 1, "a/twice.csv": 0, "a/twice.csv.gz": 0}
+    empty = [("a/failed", "", 0), ("a/failed too", "", 0)]
+    assert_rows(scanned, [(feed, "Hersteller,Preis", n) for feed, n in n_records.items()] + empty)
+    brands = [("ACME", 2), ("HERSTELLER", 1), ("A;B", 1), ("#C", 1), ('"OPEN', 1)]
+    assert_rows(run_brand_counts(spark, f"{tmp_path}/in/*/*"), brands)
+
+
 def test_the_union(spark, source, target):
     run_feed_union(spark, source, target)
     expected = [
