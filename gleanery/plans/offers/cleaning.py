@@ -1,15 +1,19 @@
 """Loading scraped offers and bringing each shop's into a regular form."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.products import bare_code, price_text, shop_brand, without_sales_prefix, without_sales_talk
 from gleanery.sinks.quarantine import split_rejects, write_quarantine
 from gleanery.sources.lines import read_lines
-from gleanery.sources.offers import RETREAD_COLUMNS, is_new_tyre, parse_offers
+from gleanery.sources.offers import MEMBERS, RETREAD_COLUMNS, is_new_tyre, parse_offers
 from gleanery.sources.tables import load_table
 from gleanery.workspace import materialize, output_folder
 
+CLEAN_OFFERS = "clean_offers"
+
 # Both shops sell in Italy.
 MARKET = {"country": "IT", "currency": "EUR"}
 
@@ -25,14 +29,41 @@ SIZE_FEATURES = {
 }
 
 
-def _features(shop: str) -> list[Column]:
+def _features(shop: str) -> dict[str, Column]:
     if shop == "shop_a":
-        return [F.upper(name).alias(name) for name in LABELLED_FEATURES]
-    return [F.regexp_extract(F.upper("size"), pattern, 1).alias(name) for name, pattern in SIZE_FEATURES.items()]
-
-
-def _readable_offers(lines: DataFrame, target: str | None, job: str) -> DataFrame:
-    offers, rejects = split_rejects(parse_offers(lines), lines.columns)
+        return {name: F.upper(name) for name in LABELLED_FEATURES}
+    return {name: F.regexp_extract(F.upper("size"), pattern, 1) for name, pattern in SIZE_FEATURES.items()}
+
+
+def _extras() -> Column:
+    """The members that have no column for the offer's shop, as ``name=VALUE``, sorted and joined by semicolons."""
+    common = [member for member, name in MEMBERS.items() if name not in LABELLED_FEATURES]
+    declared = F.when(F.col("shop") == "shop_a", F.lit(list(MEMBERS))).otherwise(F.lit(common))
+    further = F.filter("members", lambda member: ~F.array_contains(declared, member["key"]))
+    entries = F.transform(further, lambda member: F.concat(member["key"], F.lit("="), F.upper(member["value"])))
+    return F.array_join(F.sort_array(entries), ";")
+
+
+def _regular_columns(shops: Sequence[str], whole: bool) -> list[Column]:
+    """The regular form of a parsed offer. A ``whole`` one also has a clean name and its further members."""
+    columns = {
+        "id": bare_code(F.col("id"), "MPN"),
+        "ean": bare_code(F.col("ean"), "EAN"),
+        "brand": shop_brand(F.col("brand")),
+        "size": F.upper("size"),
+        "price": price_text(F.upper("price")),
+        "description": F.upper("description"),
+        "product": F.upper("product"),
+        **({"clean_name": without_sales_talk(F.upper("product"))} if whole else {}),
+        **{name: F.when(F.col("shop") == shop, value) for shop in shops for name, value in _features(shop).items()},
+        **{name: F.lit(value) for name, value in MARKET.items()},
+        **({"extras": _extras()} if whole else {}),
+    }
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def _readable_offers(lines: DataFrame, target: str | None, job: str, with_members: bool = False) -> DataFrame:
+    offers, rejects = split_rejects(parse_offers(lines, with_members), lines.columns)
     write_quarantine(rejects, output_folder(lines.sparkSession, target), job)
     return offers
 
@@ -46,26 +77,27 @@ def load_offers(lines: DataFrame, target: str | None = None) -> DataFrame:
     )
 
 
-def normalise_offers(lines: DataFrame, shop: str, target: str | None = None) -> DataFrame:
+def normalise_offers(lines: DataFrame, shop: str, target: str | None = None, whole: bool = False) -> DataFrame:
     """One shop's complete offers of new tyres, in upper case, with bare codes and that shop's features as columns.
 
-    The price stays text, so that one written with a thousands mark is not lost.
+    The price stays text, so that one written with a thousands mark is not lost. ``whole`` adds the ``clean_name`` and
+    the ``extras`` of `clean_offers`.
     """
     if shop not in RETREAD_COLUMNS:
         raise ValueError(f"unknown shop {shop}; choose from {', '.join(RETREAD_COLUMNS)}")
-    offers = _readable_offers(lines, target, shop).withColumn("shop", F.lit(shop)).where(is_new_tyre())
-    return offers.select(
-        *lines.drop("line").columns,
-        bare_code(F.col("id"), "MPN").alias("id"),
-        bare_code(F.col("ean"), "EAN").alias("ean"),
-        shop_brand(F.col("brand")).alias("brand"),
-        F.upper("size").alias("size"),
-        price_text(F.upper("price")).alias("price"),
-        F.upper("description").alias("description"),
-        F.upper("product").alias("product"),
-        *_features(shop),
-        *(F.lit(value).alias(name) for name, value in MARKET.items()),
-    )
+    offers = _readable_offers(lines, target, shop, whole).withColumn("shop", F.lit(shop)).where(is_new_tyre())
+    return offers.select(*lines.drop("line").columns, *_regular_columns([shop], whole))
+
+
+def clean_offers(lines: DataFrame, target: str) -> DataFrame:
+    """Write the normalised offers of all known shops to the new Parquet folder ``target/clean_offers``.
+
+    Another shop's features are null. ``clean_name`` is the upper-cased product without sales talk, and ``extras`` keeps
+    every member that has no column.
+    """
+    offers = _readable_offers(lines, target, CLEAN_OFFERS, with_members=True).where(is_new_tyre())
+    regular = offers.select(*lines.drop("line").columns, *_regular_columns(list(RETREAD_COLUMNS), whole=True))
+    return materialize(regular, f"{target}/{CLEAN_OFFERS}")
 
 
 def clean_names(lines: DataFrame) -> DataFrame:
@@ -81,8 +113,20 @@ def run_offer_load(spark: SparkSession, source: str, target: str | None = None)
 
 
 def run_offer_normalise(spark: SparkSession, source: str, target: str, shop: str) -> DataFrame:
-    """Normalise one shop's JSON-lines files into a Parquet folder named after the shop."""
-    return materialize(normalise_offers(read_lines(spark, source), shop, target), f"{target}/{shop}")
+    """Normalise one shop's JSON-lines files into a Parquet folder named after the shop, losing no member."""
+    return materialize(normalise_offers(read_lines(spark, source), shop, target, whole=True), f"{target}/{shop}")
+
+
+def run_offer_names(spark: SparkSession, source: str) -> DataFrame:
+    """Remove sales words and trailing remarks from the product names in JSON-lines files."""
+    return clean_names(read_lines(spark, source))
+
+
+def run_offer_clean(spark: SparkSession, source: str, shop_b_source: str, target: str) -> DataFrame:
+    """Turn the JSON-lines files of shop_a and of shop_b into one clean table."""
+    shop_a, shop_b = read_lines(spark, source), read_lines(spark, shop_b_source)
+    lines = shop_a.withColumn("shop", F.lit("shop_a")).union(shop_b.withColumn("shop", F.lit("shop_b")))
+    return clean_offers(lines, target)
 
 
 def _shop_lines(spark: SparkSession, data_dir: str, shop: str) -> DataFrame:
@@ -122,3 +166,11 @@ def offer_noise_strip(spark: SparkSession, data_dir: str) -> DataFrame:
     ``clean_name``.
     """
     return clean_names(load_table(spark, data_dir, "offer_lines").select("line_id", "line"))
+
+
+def offer_clean_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Turn the stored offers of both shops into one clean table, with no member lost.
+
+    Gives ``line_id`` and ``shop``, the columns of both shops' normal forms, the ``clean_name`` and the ``extras``.
+    """
+    return clean_offers(load_table(spark, data_dir, "offer_lines").drop("crawled_at"), output_folder(spark, target))

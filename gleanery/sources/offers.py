@@ -27,21 +27,31 @@ RETREAD_MARK = "rinnovati"
 RETREAD_COLUMNS = {"shop_a": "description", "shop_b": "size"}
 
 
-def parse_offers(lines: DataFrame) -> DataFrame:
-    """Add the unchanged `MEMBERS` to each ``line``, and a ``reason`` that is ``malformed`` or null."""
-    schema = T.StructType([T.StructField(member, T.StringType()) for member in MEMBERS])
+def parse_offers(lines: DataFrame, with_members: bool = False) -> DataFrame:
+    """Add the unchanged `MEMBERS` to each ``line``, and a ``reason`` that is ``malformed`` or null.
+
+    ``with_members`` also adds all the line's ``members``, whatever their names, as pairs of key and value.
+    """
+    declared = T.StructType([T.StructField(member, T.StringType()) for member in MEMBERS])
+    schema = T.MapType(T.StringType(), T.StringType()) if with_members else declared
     offer = F.col("offer")
     return with_parsed(spread(lines), "offer", json_object(F.col("line"), schema)).select(
         *lines.columns,
         F.when(offer.isNull(), "malformed").alias("reason"),
         *(offer[member].alias(name) for member, name in MEMBERS.items()),
+        *([F.map_entries(offer).alias("members")] if with_members else []),
     )
 
 
+def is_complete() -> Column:
+    """Whether a parsed offer has an id, brand and size."""
+    return F.expr("id != '' AND brand != '' AND size != ''")
+
+
 def is_new_tyre() -> Column:
-    """Whether a parsed offer has an id, brand and size, and its shop shows that it is no retread."""
+    """Whether a parsed offer `is_complete`, and its shop shows that it is no retread."""
     marked = F.coalesce(*(F.when(F.col("shop") == shop, F.col(name)) for shop, name in RETREAD_COLUMNS.items()))
-    return F.expr("id != '' AND brand != '' AND size != ''") & ~marked.rlike(f"(?i){RETREAD_MARK}")
+    return is_complete() & ~marked.rlike(f"(?i){RETREAD_MARK}")
 
 
 def comparable_columns() -> dict[str, Column]:

@@ -5,14 +5,16 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from gleanery.functions.products import tyre_dimensions
+from gleanery.functions.products import bare_code, tyre_dimensions
 from gleanery.plans.offers.catalog import merge_crawls
-from gleanery.plans.offers.cleaning import run_offer_load, run_offer_normalise
+from gleanery.plans.offers.cleaning import run_offer_clean, run_offer_load, run_offer_names, run_offer_normalise
 from gleanery.plans.offers.identity import identity_groups
+from gleanery.plans.offers.matching import offer_feed_matching
 from gleanery.plans.offers.prices import offer_price_model, price_changes
-from gleanery.sources.offers import tyre_offers
+from gleanery.sources.feeds import stored_feeds
+from gleanery.sources.offers import parse_offers, tyre_offers
 from gleanery.sources.tables import load_table
-from tests.support import assert_rows, failing, frame, offer, rows_of, second, write_lines
+from tests.support import assert_rows, failing, frame, offer, rows_of, second, write_lines, write_tables
 
 CUT = '{"id": "MPN: a'
 
@@ -49,6 +51,53 @@ def test_normalising_features_in_the_size(spark, tmp_path, target):
         run_offer_normalise(spark, str(tmp_path / "offers.json"), target, "shop_c")
 
 
+def test_raw_files_keep_undeclared_members_and_lose_their_sales_talk(spark, tmp_path, target):
+    line = offer(product="Pneumatico Grip (MFS) con bordo", stagione="estivi", consegna="3 gg", Note="ß", gone=None)
+    write_lines(tmp_path / "offers.json", [line, CUT])
+    source = str(tmp_path / "offers.json")
+    assert_rows(run_offer_names(spark, source).select("clean_name"), [("Pneumatico Grip con bordo",)])
+    extras = "Note=SS;consegna=3 GG"
+    assert_rows(run_offer_normalise(spark, source, target, "shop_a").select("extras"), [(extras,)])
+
+    run_offer_clean(spark, source, source, target)
+    cleaned = spark.read.parquet(f"{target}/clean_offers").select("shop", "clean_name", "season", "xl", "extras")
+    assert_rows(cleaned, [("shop_a", "GRIP", "ESTIVI", None, extras), ("shop_b", "GRIP", None, "", f"{extras};stagione=ESTIVI")])
+    assert spark.read.parquet(f"{target}/quarantine/clean_offers").count() == 2
+
+
+def test_a_match_may_lack_one_trait_but_must_be_unambiguous(spark, tmp_path):
+    records = ["Acme;Grip 2 205/55R16 91V", "Acme;Grip 2 205/55 r16 94W", "Other;Grip 2 205/55R16 91V", ";Ice 195/65 R15 91T"]
+    cases = [
+        ("Pneumatico ACME Grip 2 (MFS)", "205/55 ZR16 94w XL", 1),
+        ("Acme Grip 2", "205/55 R16 91V", 0),
+        ("Acme Ice DOPPIE INDICAZIONI 90H", "195/65 R15 91T", 3),
+        ("Acme Grip 2", "205/55 R16", None),
+        ("Acme Grip 2", "215/55 R16 91V", None),
+        (None, "unknown", None),
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        feed_files=[("cars", ";", "Hersteller;Bezeichnung")],
+        feed_lines=[(number, "cars", line) for number, line in enumerate(records)],
+        offer_lines=[(n, "any", second(0), offer(product=name, size=size)) for n, (name, size, _) in enumerate(cases)],
+    )
+    assert_rows(offer_feed_matching(spark, data_dir), [(n, "any", case[2]) for n, case in enumerate(cases)])
+
+
+def test_matches_of_the_sample_agree_with_the_codes_they_do_not_see(spark, medium_dir):
+    def codes(rows, number: str) -> dict[int, set]:
+        bare = rows.select("line_id", bare_code(rows[number], "MPN"), bare_code(rows["ean"], "EAN"))
+        return {line_id: {pair for pair in enumerate(both) if pair[1]} for line_id, *both in bare.collect()}
+
+    offered = codes(parse_offers(load_table(spark, medium_dir, "offer_lines")), "id")
+    listed = codes(stored_feeds(spark, medium_dir).records(), "article_no")
+    known = set().union(*listed.values())
+    matches = {row.line_id: row.record_id for row in offer_feed_matching(spark, medium_dir).collect()}
+    right = [bool(offered[line_id] & listed[record_id]) for line_id, record_id in matches.items() if record_id is not None]
+    assert sum(right) >= 0.95 * len(right)
+    assert sum(right) >= 0.9 * sum(bool(offered[line_id] & known) for line_id in matches)
+
+
 def test_late_repeated_and_stopped_merges_give_one_catalogue(spark, target):
     newer = offer_lines(spark, [(20, offer(price="70 €")), (20, offer(price="71 €")), (10, offer()), (10, CUT)])
     older = offer_lines(spark, [(0, offer(ean="1")), (10, offer()), (0, offer(id="b2"))], first_id=10)

@@ -4,6 +4,7 @@ All readings, accounts and broken lines are made up.
 """
 
 import datetime
+import math
 import random
 from collections import Counter
 from pathlib import Path
@@ -14,7 +15,7 @@ from pyspark.errors import StreamingQueryException
 from gleanery.catalog import table_jobs
 from gleanery.plans.signals.alerts import AlertRule
 from gleanery.sources.tables import SCHEMAS
-from gleanery.streaming import alerts, hashtags, machine_runs, profiles, streaks
+from gleanery.streaming import alerts, hashtags, machine_runs, profiles, signal_archive, streaks
 from gleanery.streaming.runtime import catch_up, run_until_stopped, running
 from tests.support import (
     DAY_MS,
@@ -28,6 +29,7 @@ from tests.support import (
     second,
     sensor_line,
     spoil_unnoticed,
+    stored_reading,
     tweet,
     write_lines,
     write_parquet,
@@ -142,6 +144,27 @@ def test_machine_runs(spark, sensor_lines, sensor_dir, target):
     assert_matches_sql(machine_runs.read_machine_runs(spark, target), "machine_run_sessions", sensor_dir)
 
 
+def test_signal_archive(spark, sensor_lines, sensor_dir, target):
+    def start(lines):
+        return signal_archive.start_signal_archive(lines, target)
+
+    feed_with_stops(spark, sensor_lines[::-1], "signal_lines", target, start, "signals")
+    assert_matches_sql(spark.sql("SELECT * EXCEPT (line_id) FROM signals"), "signal_archive_job", sensor_dir)
+    quarantined = spark.read.parquet(f"{target}/quarantine/signals").select("line_id", "received_at", "line")
+    assert_rows(quarantined, [row for row in sensor_lines if len(row[2]) == 30 or "n/a" in row[2]])
+
+
+def test_the_live_archive_starts_from_the_history_and_lines_beat_it(spark, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(signal_archive, "run_until_stopped", work_off)
+    history = [stored_reading(1, time, s1=value) for time in (second(0), second(1), None) for value in (None, math.nan, 9e9)]
+    data_dir = write_tables(tmp_path / "in", signal_history=history)
+    write_lines(tmp_path / "live/1.txt", [sensor_line(1, second(1), s1="")])
+    signal_archive.run_signal_archive(spark, str(tmp_path / "live"), target, data_dir, every_seconds=0)
+    found = spark.sql("SELECT read_at, signal_1, received_at IS NULL FROM signals")
+    assert_rows(found, [(second(0), math.nan, True), (second(1), None, False)])
+    assert spark.read.parquet(f"{target}/quarantine/signal_history").count() == 3
+
+
 @pytest.mark.parametrize("name", SENSOR_STREAMS)
 def test_a_backfill_takes_in_added_lines_and_quarantines_those_it_cannot_place(
     spark, tmp_path_factory, sensor_lines, side_by_side, name
