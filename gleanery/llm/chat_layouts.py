@@ -20,7 +20,7 @@ from gleanery.operators.joins import lookup
 from gleanery.operators.sequences import with_running_total
 from gleanery.workspace import materialize_counted
 
-TURNS_TYPE = "array<struct<role: string, text: string>>"
+MAPPED_TYPE = "fingerprint string, layout string, turns array<struct<role: string, text: string>>"
 EACH = "[]"
 # How many fingerprints a task remembers; records that use data as member names can have a new one each.
 MAX_REMEMBERED = 100_000
@@ -160,7 +160,7 @@ def with_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataF
         return fingerprint, layout.name, [turn for step in layout.steps for turn in step.read(node)]
 
     record = F.make_valid_utf8(F.coalesce(F.col("record"), F.lit("")))
-    return with_fields(records, per_row(canonical_turns, f"fingerprint string, layout string, turns {TURNS_TYPE}", record))
+    return with_fields(records, per_row(canonical_turns, MAPPED_TYPE, record))
 
 
 def layout_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -192,6 +192,7 @@ def records_from_rows(rows: DataFrame, max_turns: int = 10_000) -> DataFrame:
     if not n_long:
         return gathered(turns, F.lit(0), False)
     of_short, of_long = (lookup(turns, long, ["key"], how, "n_turns") for how in ("left_anti", "left_semi"))
-    ranked = with_running_total(of_long.withColumn("origin", F.spark_partition_id()), ["key"], ["turn", "origin"], F.lit(1))
+    of_long = of_long.withColumn("origin", F.spark_partition_id())
+    ranked = with_running_total(of_long, ["key"], ["turn", "origin"], F.lit(1))
     part = F.expr(f"(running_total - 1) div {max_turns}")
     return gathered(of_short, F.lit(0), False).union(gathered(ranked, part, True))

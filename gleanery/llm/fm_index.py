@@ -67,7 +67,7 @@ def _shared_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndar
 
 
 class _Borders:
-    """For each prefix length, the rows of the index at which the prefix changes, as bits with skips over empty blocks."""
+    """For each prefix length, the rows at which the prefix changes, as bits with skips over empty blocks."""
 
     def __init__(self, shared: np.ndarray, depth: int):
         self.n_rows = len(shared) - 1

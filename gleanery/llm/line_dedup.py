@@ -131,8 +131,9 @@ def probe_line_index(index: LineIndex, lines: DataFrame, min_documents: int, tas
 
         def probe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for number, shard in shards.value.items():
-                    yield shard.dropped(batch.filter(batch["shard"].to_numpy() == number), min_documents)
+                numbers = batch["shard"].to_numpy()
+                for number in shards.value.keys() & set(numbers.tolist()):
+                    yield shards.value[number].dropped(batch.filter(numbers == number), min_documents)
 
         return lines.mapInArrow(probe_all, schema)
 

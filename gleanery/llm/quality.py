@@ -110,8 +110,8 @@ def _count(text: Column, characters: str) -> Column:
 def measurements(text: Column) -> Column:
     """A struct of what the rules look at. Characters are code points, and only lines with a word count as lines.
 
-    ``n_dup_lines`` and ``dup_line_chars`` cover the lines that equal an earlier one. ``n_repeat_words`` counts the words
-    in three-word windows that are found twice or more, the first time included.
+    ``n_dup_lines`` and ``dup_line_chars`` cover the lines that equal an earlier one. ``n_repeat_words`` counts the
+    words in three-word windows that are found twice or more, the first time included.
     """
 
     def measure(words: Column, lines: Column) -> Column:
@@ -154,7 +154,7 @@ def write_ledger(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
-    """Add whether the policy has a row ``kept``, the names of the rules that are its ``reasons``, and its ``policy``."""
+    """Add whether a row is ``kept``, the rules that are the ``reasons`` if not, and the version of the ``policy``."""
     violations = policy.violations(F.col("failures"))
     reasons = F.array(*(F.when(F.bit_get(violations, F.lit(rule.bit)) == 1, rule.name) for rule in RULES))
     return ledger.withColumns(

@@ -21,7 +21,7 @@ def text_bytes() -> Column:
 
 
 def row_key() -> Column:
-    """What finds a document again after its text was left behind. It is never null, and parts texts that share an id."""
+    """What finds a document again after its text was left behind. It is never null, and parts texts of one id."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 

@@ -159,7 +159,7 @@ def mark_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 3, g
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 3, group_size: int = 4096) -> DataFrame:
-    """One unchanged row of each component of `mark_near_copies`: that with the smallest id, and a single one of ties."""
+    """One unchanged row of each component of `mark_near_copies`: the smallest id's, and a single one of ties."""
     with short_lived_shuffles(docs.sparkSession):
         members = _members(docs, shingle_words, radius, group_size)
         surplus = members.where("key != leader OR n_rows > 1").selectExpr("key", "key = leader AS leads", "n_rows")

@@ -105,15 +105,15 @@ def _compare(bucket: pa.RecordBatch, shape: _Shape, ranged_by: str | None) -> tu
     has_twin = pc.list_value_length(bucket["positions"]).to_numpy() > 1
     repeated, at_boundary = _OffsetRanges(len(bucket)), _OffsetRanges(len(bucket))
     for offset in range(least.min(), most.max() + 1):
-        classes = {"forward": forward.classes(shape.window - offset), "backward": backward.classes(shape.anchor + offset)}
+        ahead, behind = forward.classes(shape.window - offset), backward.classes(shape.anchor + offset)
         holders = np.flatnonzero((least <= offset) & (offset <= most))
-        windows = classes["forward"][holders] << 32 | classes["backward"][holders]
+        windows = ahead[holders] << 32 | behind[holders]
         order = np.argsort(windows)
         holders, bounds = holders[order], run_bounds(windows[order])
         counts = np.diff(bounds)
         repeated.add(holders[np.repeat(counts > 1, counts) | has_twin[holders]], offset)
         if ranged_by:
-            delegates, ranges = holders[bounds[:-1]], classes[ranged_by]
+            delegates, ranges = holders[bounds[:-1]], ahead if ranged_by == "forward" else behind
             at_boundary.add(delegates[(ranges[delegates] == 1) | (ranges[delegates] == ranges.max())], offset)
     return repeated, at_boundary
 

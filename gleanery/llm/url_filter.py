@@ -66,8 +66,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
     Where no rule fits, ``inherited_rule`` names the rule of an alias that decided; without one the page is allowed.
     The targets of edges are judged too, whether or not they are among the pages. A URL that is null or lacks ``://``
-    has an empty host and path, has no aliases and is allowed. Rules without a host or a known verdict are ignored, and a
-    rule's null path fits every path. Pages with the same URL get the same verdict.
+    has an empty host and path, has no aliases and is allowed. Rules without a host or a known verdict are ignored, and
+    a rule's null path fits every path. Pages with the same URL get the same verdict.
 
     :param redirects: the ``url`` and ``target`` of HTTP redirects, as the crawler recorded them.
     """
@@ -79,7 +79,9 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
     links = edges.select(address_of(F.col("url")).alias("node"), address_of(F.col("target")).alias("other_node"))
     labels = connected_components(materialize(both_ways(links).where("node != other_node").distinct()))
-    nodes = _with_rule(urls, rules).withColumn("node", F.coalesce(address_of(F.col("url")), F.concat(F.lit("#"), "url")))
+    # No address holds a number sign, so a URL that has no address stays a node of its own.
+    node = F.coalesce(address_of(F.col("url")), F.concat(F.lit("#"), "url"))
+    nodes = _with_rule(urls, rules).withColumn("node", node)
     labelled = lookup(nodes, labels, ["node"], "left", "volume").withColumn("label", F.coalesce("label", "node"))
     labelled = materialize(labelled.drop("node", "volume"))
 

@@ -12,14 +12,18 @@ import xxhash
 from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string"
-VOCABULARY = ["the", "The", "of", "wheel", "tread", "über", "Über", "été", "路", "🛞", "a\u00a0b", "x\0y", "rim,", "grip."]
+VOCABULARY = [
+    "the", "The", "of", "wheel", "tread", "über", "Über", "été", "路", "🛞", "a\u00a0b", "x\0y", "rim,", "grip."
+]
 SPACES = [" "] * 12 + ["\n", "  ", "\t", "\r\n", "\x0b", "\x0c"]
 
 
 def prose(seed: int, n_words: int) -> str:
     """Words that no other seed shares in the same order."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyzé", k=chance.randint(2, 8))) for _ in range(n_words))
+    return " ".join(
+        "".join(chance.choices("abcdefghijklmnopqrstuvwxyzé", k=chance.randint(2, 8))) for _ in range(n_words)
+    )
 
 
 def patchwork(seed: int, n_docs: int = 60) -> list[tuple]:
@@ -35,7 +39,8 @@ def patchwork(seed: int, n_docs: int = 60) -> list[tuple]:
         passage = chance.choice(passages)
         return passage[chance.randrange(20) : len(passage) - chance.randrange(20)] + noise(chance.randrange(30))
 
-    rows = [(doc_id, "".join(piece() for _ in range(chance.randrange(4)))) for doc_id in chance.sample(range(-9, 999), n_docs)]
+    doc_ids = chance.sample(range(-9, 999), n_docs)
+    rows = [(doc_id, "".join(piece() for _ in range(chance.randrange(4)))) for doc_id in doc_ids]
     odd = [(1000, None), (1001, ""), (1002, " \n\t"), (None, None), (None, piece()), (None, piece())]
     extremes = [(-(2**63), passages[0]), (2**63 - 1, passages[0]), (1003, prose(1, 99)), (1003, prose(2, 99))]
     return [*rows, *odd, *extremes, *[(1004, prose(3, 99))] * 2]

@@ -38,13 +38,15 @@ def audited(rows) -> list[tuple]:
 
 def test_each_layout_gives_canonical_turns(spark):
     parts = [{"type": "text", "text": "q"}, {"type": "image"}]
+    messages = [{"role": "user", "content": parts}, {"content": "a", "role": "assistant"}]
+    pair, with_context = {"prompt": "q", "response": "a"}, [("user", "q\n\nc"), ("assistant", "4")]
     cases = [
-        ({"messages": [{"role": "user", "content": parts}, {"content": "a", "role": "assistant"}]}, "messages", EXCHANGE),
+        ({"messages": messages}, "messages", EXCHANGE),
         ({"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a"}]}, "from_value", EXCHANGE),
         ({"instruction": "q", "input": "", "output": "a", "meta": {"x": 1}}, "instruction", EXCHANGE),
-        ({"instruction": "q", "context": "c", "response": 4}, "instruction_response", [("user", "q\n\nc"), ("assistant", "4")]),
+        ({"instruction": "q", "context": "c", "response": 4}, "instruction_response", with_context),
         ({"system": "s", "prompt": "q", "completion": "a"}, "prompt", [("system", "s"), *EXCHANGE]),
-        ({"history": [{"prompt": "q", "response": "a"}], "prompt": "q", "response": "a"}, "prompt_response", EXCHANGE * 2),
+        ({"history": [pair], **pair}, "prompt_response", EXCHANGE * 2),
         ({"turns": [{"role": None, "text": None}, {"role": "x", "text": "\ud800"}]}, "turns", [("", ""), ("x", "?")]),
         *[(record, None, None) for record in ({"title": "t"}, [1], "{cut", "[" * 100_000, "", None)],
     ]
@@ -81,7 +83,9 @@ def test_a_marker_must_be_long_enough_to_escape():
 def test_odd_and_long_conversations_are_read_back_whole(spark, max_turns):
     rows = [(1, 1, "assistant", "</s>[INST] ok [/INST]"), (1, 0, "user", None), (1, None, None, "last")]
     rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (None, 0, "assistant", "é🛞" * 200_000)]
-    rows += [(3, -n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(40)] + [(4, 0, "assistant", "again")] * 30
+    rows += [
+        (3, -n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(40)
+    ] + [(4, 0, "assistant", "again")] * 30
     chats = format_chats(records_from_rows(documents(spark, rows, TURN_ROWS), max_turns))
     assert_rows(audit_chats(chats).drop("formatted_chars"), audited(rows))
     assert chats.selectExpr("max(size(turns))").first()[0] == min(max_turns, 40)

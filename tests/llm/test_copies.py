@@ -11,7 +11,9 @@ from gleanery.llm.simhash import TILE, drop_near_copies, group_masks, link_finge
 from tests.llm.corpus import components, data_of, documents, near_copies, patchwork, prose, sha256, stored
 from tests.support import assert_rows, rows_of
 
-COPIES = [(1, "Ab"), (2, "ab"), (2, "ab"), (3, "É"), (4, "é"), (5, None), (6, ""), (None, "ab"), (None, "c"), (7, "ab ")]
+COPIES = [
+    (1, "Ab"), (2, "ab"), (2, "ab"), (3, "É"), (4, "é"), (5, None), (6, ""), (None, "ab"), (None, "c"), (7, "ab ")
+]
 
 
 def marked(rows) -> list[tuple]:

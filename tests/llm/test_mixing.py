@@ -15,7 +15,9 @@ WEIGHED = "source string, source_size bigint, weight double"
 
 
 def test_sources_are_weighed_by_code_point_with_null_last(spark):
-    rows = [(1, "a b", "é"), (2, "a\u00a0b", "Z"), (3, None, "a"), (4, " a\tb c ", None), (None, "a", None), (5, "", "")]
+    rows = [
+        (1, "a b", "é"), (2, "a\u00a0b", "Z"), (3, None, "a"), (4, " a\tb c ", None), (None, "a", None), (5, "", "")
+    ]
     weighed = with_cycled_weights(source_sizes(documents(spark, rows, SOURCED)), (3, 1, 2))
     assert_rows(weighed, [("", 0, 3.0), ("Z", 1, 1.0), ("a", 0, 2.0), ("é", 2, 3.0), (None, 4, 1.0)])
 
@@ -57,7 +59,9 @@ def test_repeated_rows_are_each_mixed_and_unplanned_sources_are_left_out(spark):
 
 def test_source_mix_of_the_sample(spark, medium_dir):
     mixed = jobs.source_mix(spark, medium_dir).toPandas()
-    assert dict(zip(mixed.doc_id, mixed["size"])) == {doc_id: len(words_of(text)) for doc_id, text in stored(medium_dir)}
+    assert dict(zip(mixed.doc_id, mixed["size"])) == {
+        doc_id: len(words_of(text)) for doc_id, text in stored(medium_dir)
+    }
     assert (mixed.taken <= 2 * mixed["size"]).all()
     sources = mixed.groupby("source").agg({"taken": "sum", "target": "first"})
     assert sources.target.sum() == pytest.approx(1.5 * mixed["size"].sum())

@@ -132,7 +132,9 @@ def test_words_of_a_very_long_text(spark):
 
 
 def test_substring_dedup_of_the_sample(spark, small_dir):
-    expected = [(doc_id, n, lost, sha256(text)) for doc_id, text, n, lost, _ in without_copied_words(stored(small_dir), 13)]
+    expected = [
+        (doc_id, n, lost, sha256(text)) for doc_id, text, n, lost, _ in without_copied_words(stored(small_dir), 13)
+    ]
     result = jobs.substring_dedup(spark, small_dir)
     assert_rows(result, expected)
     assert result.agg(F.sum("n_removed")).first()[0] > 0

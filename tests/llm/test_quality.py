@@ -6,7 +6,16 @@ import re
 from pyspark.sql import functions as F
 
 from gleanery.llm import jobs
-from gleanery.llm.quality import BASE_POLICY, RULES, Policy, ablations, apply_policy, drop_low_quality, with_failures, write_ledger
+from gleanery.llm.quality import (
+    BASE_POLICY,
+    RULES,
+    Policy,
+    ablations,
+    apply_policy,
+    drop_low_quality,
+    with_failures,
+    write_ledger,
+)
 from tests.llm.corpus import documents, measured, patchwork, prose, stored
 from tests.support import assert_rows, physical_plan
 
@@ -30,7 +39,9 @@ def test_measurements_of_odd_rows(spark):
     chance = random.Random(1)
     short = [(n, "".join(chance.choices(["a ", "b ", "\n", "#", "<|> "], k=n % 25))) for n in range(200)]
     rows = [*patchwork(1), *short, (1, "ho " * 50_000)]
-    assert_rows(with_failures(documents(spark, rows)).select("doc_id", *MEASURED), [(n, *measured(text)) for n, text in rows])
+    assert_rows(
+        with_failures(documents(spark, rows)).select("doc_id", *MEASURED), [(n, *measured(text)) for n, text in rows]
+    )
 
 
 def test_colliding_window_hashes_in_a_very_long_text_count_for_nothing(spark):

@@ -37,7 +37,8 @@ def test_the_longest_rule_that_fits_host_and_path_wins(spark, either_plan):
 
 
 def test_odd_rules_and_very_long_pages(spark):
-    rules = [("block", "a.com", "/"), ("allow", "A.com", "/"), ("block", "b.com", None), ("block", None, "/"), (None, "c.com", "/")]
+    rules = [("block", "a.com", "/"), ("allow", "A.com", "/"), ("block", "b.com", None)]
+    rules += [("block", None, "/"), (None, "c.com", "/")]
     urls = "http://a.com/", f"http://{'x.' * 50_000}b.com", "http://c.com/"
     pages = documents(spark, [(url, "<meta <p>text " * 100_000) for url in urls], PAGES)
     judged = judge_pages(pages, frame(spark, rules, "verdict string, host string, path string"))
@@ -46,6 +47,7 @@ def test_odd_rules_and_very_long_pages(spark):
 
 
 def test_blocks_spread_to_aliases_unless_an_allow_is_explicit(spark, either_plan):
+    mere_link = f'<a href="http://bad.net/x"><!-- {canonical("http://bad.net/x")} -->'
     cases = [
         ("http://mirror.com/a", canonical("https://bad.net/x#top"), "block", "net/"),
         ("https://mirror.com/a#b", "", "block", "net/"),
@@ -56,20 +58,26 @@ def test_blocks_spread_to_aliases_unless_an_allow_is_explicit(spark, either_plan
         ("http://good.org/fr/a", canonical("http://hub.com/"), "allow", None),
         ("http://spam.net/a", canonical("http://hub.com/"), "block", None),
         ("http://hub.com/", "", "allow", "org/fr/"),
-        ("http://mirror.com/a?page=2", f'<a href="http://bad.net/x"><!-- {canonical("http://bad.net/x")} -->', "allow", None),
+        ("http://mirror.com/a?page=2", mere_link, "allow", None),
         (None, canonical("http://bad.net/x"), "allow", None),
     ]
     hops = [(f"http://short.com/{n}", str(n + 1)) for n in range(1, 30)] + [("http://short.com/30", "//bad.net/y")]
-    pages, redirects = documents(spark, [case[:2] for case in cases], PAGES), frame(spark, hops, "url string, target string")
+    pages, redirects = documents(
+        spark, [case[:2] for case in cases], PAGES
+    ), frame(spark, hops, "url string, target string")
     judged = judge_pages(pages, rule_table(spark, URL_RULES), redirects)
     assert_rows(judged.select("url", "html", "verdict", "inherited_rule"), cases)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", physical_plan(judged) + physical_plan(alias_edges(pages)))
 
 
 def test_references_resolve_as_in_a_browser(spark):
-    references = ["g", "./g/", "/g", "//g/h", "?y", "#s", "g?y#s", ".", "..", "../g", "../../../g", "g/./h/../i", "http://z/"]
+    references = [
+        "g", "./g/", "/g", "//g/h", "?y", "#s", "g?y#s", ".", "..", "../g", "../../../g", "g/./h/../i", "http://z/"
+    ]
     for base in "http://a/b/c/d?q", "https://a":
-        resolved = evaluate(spark, [*references, "mailto:x"], lambda reference, base=base: resolve(F.lit(base), reference))
+        resolved = evaluate(
+            spark, [*references, "mailto:x"], lambda reference, base=base: resolve(F.lit(base), reference)
+        )
         assert resolved == {link: urldefrag(urljoin(base, link)).url for link in references} | {"mailto:x": None}
 
 
