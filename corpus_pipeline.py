@@ -13,7 +13,7 @@ from gleanery.llm.mixing import mix_documents, source_sizes
 from gleanery.llm.quality import drop_low_quality
 from gleanery.llm.rows import text_bytes
 from gleanery.llm.simhash import drop_near_copies
-from gleanery.workspace import materialize, short_lived_shuffles
+from gleanery.workspace import fresh_folder, materialize, short_lived_shuffles, temporary_stages
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``n_tokens`` and ``token_ids``, and say whether they decode to it (``round_trips``).
+    """Replace each row's text by its ``n_tokens`` and ``token_ids``; a null text has none.
 
-    A null text has no tokens.
+    ``round_trips`` tells whether the ids decode to the text again.
     """
     encoded = encode_texts(docs, ByteBpe.load(), ("n_tokens", "token_ids", "decoded"))
     return encoded.withColumn("round_trips", encoded["decoded"] == text_bytes()).drop("text", "decoded")
@@ -57,7 +57,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to the ``documents`` in a folder. Each result is written as Parquet and read by the next."""
     docs = read_corpus(spark, sf_dir)
-    with short_lived_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = fresh_folder(spark, name)
+        with temporary_stages(spark), short_lived_shuffles(spark):
+            docs = materialize(stage(spark, docs, sf_dir), folder)
     return docs
