@@ -4,7 +4,7 @@ import argparse
 import datetime
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args
 
 from pyspark.sql import SparkSession
@@ -35,7 +35,7 @@ ARGUMENT_HELP = {
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
     convert = datetime.date.fromisoformat if kind is datetime.date else kind
-    option, meaning = f"--{parameter.name.replace('_', '-')}", ARGUMENT_HELP[parameter.name]
+    option, meaning = f"--{parameter.name.replace('_', '-')}", ARGUMENT_HELP.get(parameter.name)
     if parameter.default is parameter.empty:
         parser.add_argument(parameter.name, type=convert, help=meaning)
     elif kind is bool:
@@ -53,19 +53,19 @@ def _add_job(parser: argparse.ArgumentParser, job: Callable) -> None:
     parser.set_defaults(job=job)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with a subcommand for every job on raw files and every job on stored tables."""
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A parser with a subcommand for each of the jobs, by default all those on raw files and on stored tables."""
     parser = argparse.ArgumentParser(prog="gleanery", description="Run one of the library's Spark jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in (file_jobs() | table_jobs()).items():
+    for name, job in (jobs or file_jobs() | table_jobs()).items():
         description = inspect.getdoc(job).replace("`", "")
         _add_job(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run the job that the arguments name, in the session that ``spark-submit`` or the environment configures."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output", None)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("gleanery").setLevel(logging.INFO)

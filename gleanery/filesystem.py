@@ -27,9 +27,10 @@ class FileSystem:
         return self._client.getContentSummary(self._path(folder)).getLength()
 
     def names(self, folder: str, depth: int = 1, limit: int | None = None) -> list[str]:
-        """The relative paths of all entries ``depth`` levels down, or of a few, less the hidden ones that Spark ignores."""
+        """The relative paths of all or a few entries ``depth`` levels down, less those that Spark takes as hidden."""
         if depth > 1:
-            return [f"{child}/{name}" for child in self.names(folder) for name in self.names(f"{folder}/{child}", depth - 1)]
+            children = self.names(folder)
+            return [f"{child}/{name}" for child in children for name in self.names(f"{folder}/{child}", depth - 1)]
         if not self.exists(folder):
             return []
         names = (entry.getPath().getName() for entry in self._client.listStatus(self._path(folder)))

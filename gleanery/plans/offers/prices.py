@@ -31,8 +31,9 @@ def price_changes(offers: DataFrame) -> DataFrame:
     """The crawls in which an article's lowest price differs from that of the crawl before."""
     priced = offers.where("sku != '' AND price > 0")
     crawls = priced.groupBy("shop", "sku", "crawled_at").agg(F.min("price").alias("price"))
+    month = F.trunc(F.to_date("crawled_at"), "month")
     return (
-        with_previous(crawls, ["shop", "sku"], ["crawled_at"], F.trunc(F.to_date("crawled_at"), "month"), F.col("price"))
+        with_previous(crawls, ["shop", "sku"], ["crawled_at"], month, F.col("price"))
         .selectExpr("shop", "sku", "crawled_at AS changed_at", "previous[0] AS old_price", "price AS new_price")
         .where("old_price != new_price")
     )

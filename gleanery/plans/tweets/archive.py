@@ -14,7 +14,7 @@ from gleanery.workspace import output_folder, run_together
 
 FILE_KEY = ["search_name", "file_day"]
 
-# Ids rise with time. Those that agree but for this many low bits span a day or a few, and share a folder of the archive.
+# Ids rise with time. Those that agree but for this many low bits span a day or a few, and share a folder.
 ID_RANGE_BITS = 48
 
 

@@ -28,7 +28,7 @@ class Scoring:
     :param min_confidence: the share of A's tweets that must have B. A tag thus has at most as many rules as its tweets
         have tags on average, divided by this.
     :param imagined_tweets: tweets with A alone that are counted on top, so that a rare tag's rules do not look certain.
-    :param popularity_weight: what a tag that all users have is worth, against the confidence of the rules that lead to it.
+    :param popularity_weight: what a tag that all users have is worth, against the confidence of the rules for it.
     """
 
     min_rule_tweets: int = 2
@@ -66,7 +66,7 @@ def _popularity(habits: DataFrame) -> DataFrame:
 
 
 def rank_unused_tags(uses: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> tuple[DataFrame, DataFrame]:
-    """``user_id``, ``tag`` and ``rank_no`` of each active user's best unused tags, and of their most popular unused ones.
+    """``user_id``, ``tag`` and ``rank_no`` of each active user's best unused tags, and of the most popular ones.
 
     ``uses`` has distinct ``user_id``, ``tweet_id`` and ``tag``. Each of a user's tweets adds the confidence of
     the rules that its tags set off, and popularity adds the rest. A tag that no rule leads to can only win by
@@ -93,9 +93,9 @@ def rank_unused_tags(uses: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> tup
     popular = materialize(lookup(first_free, popularity, ["place"], weight="n_users"))
 
     owned = habits.selectExpr("user_id", "tag", "0D AS evidence", "true AS owned")
-    related = lookup(habits, rules, ["tag"], hot=hot_tags).selectExpr("user_id", "next_tag", "n_uses * confidence", "false")
+    related = lookup(habits, rules, ["tag"], hot=hot_tags)
     unused = (
-        owned.union(related)
+        owned.union(related.selectExpr("user_id", "next_tag", "n_uses * confidence", "false"))
         .union(popular.selectExpr("user_id", "tag", "0D", "false"))
         .groupBy("user_id", "tag")
         .agg(F.sum("evidence").alias("evidence"), F.bool_or("owned").alias("owned"))

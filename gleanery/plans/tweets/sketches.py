@@ -35,7 +35,8 @@ def store_author_sketches(tweets: DataFrame, target: str) -> DataFrame:
     """Add the tweets' authors to the `author_sketch_table` and give its rows. Adding them again changes nothing."""
     table, key = author_sketch_table(tweets.sparkSession, target), ["file_day", "search_name"]
     sketches = tweets.groupBy(key).agg(F.theta_sketch_agg("author.id", SKETCH_BITS).alias("authors"))
-    table.merge(sketches, lambda both: both.groupBy(key).agg(F.theta_union_agg("authors", SKETCH_BITS).alias("authors")))
+    united = F.theta_union_agg("authors", SKETCH_BITS).alias("authors")
+    table.merge(sketches, lambda both: both.groupBy(key).agg(united))
     return table.read()
 
 

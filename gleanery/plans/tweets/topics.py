@@ -1,12 +1,12 @@
 """The archive's topics, learned from the words of its tweets as a mixture of word distributions.
 
 Single tweets are short, and what their words have most in common is a language. So tweets of the same search and
-hashtag are pooled (Mehrotra and others, 2013), and a word speaks for a topic only by its *lift*: how much commoner it is
-there than in its language as a whole. Each tweet is then judged by its own words alone.
+hashtag are pooled (Mehrotra and others, 2013), and a word speaks for a topic only by its *lift*: how much commoner it
+is there than in its language as a whole. Each tweet is then judged by its own words alone.
 
-Expectation maximisation reads every pool in every pass, until the counts settle. Words are hashed into a fixed number of
-cells, so none is dropped and the model's size is bounded. All sums are of integers, and the start is a hash of the cell,
-so neither a rerun nor another partitioning changes the result.
+Expectation maximisation reads every pool in every pass, until the counts settle. Words are hashed into a fixed number
+of cells, so none is dropped and the model's size is bounded. All sums are of integers, and the start is a hash of the
+cell, so neither a rerun nor another partitioning changes the result.
 """
 
 from collections.abc import Iterator
@@ -56,7 +56,7 @@ def tweet_documents(tweets: DataFrame) -> DataFrame:
     language = F.coalesce("lang", F.lit(""))
     commonest = tweets.groupBy(language.alias("lang")).count().orderBy(F.desc("count"), "lang").take(N_LANGUAGES - 1)
     block = F.array_position(F.lit([row.lang for row in commonest]).cast("array<string>"), language)
-    cells = F.transform("words", lambda word: (block * WORD_CELLS + F.pmod(F.hash(word), F.lit(WORD_CELLS))).cast("int"))
+    cells = F.transform("words", lambda word: block.cast("int") * WORD_CELLS + F.pmod(F.hash(word), F.lit(WORD_CELLS)))
 
     first_tag = F.lower(F.get("hashtags.text", 0)).alias("tag")
     captures = tweets.select("tweet_id", "file_day", "text", "lang", "search_name", first_tag)
@@ -156,8 +156,8 @@ def main_topics(documents: DataFrame, model: TopicModel) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chances = shared.value.probabilities(*shared.value.locate(batch["cells"]), np.ones(len(batch)))
-            topic_no = chances.argmax(axis=1).astype(np.int32) + 1
-            yield pa.record_batch({"tweet_id": batch["tweet_id"], "topic_no": topic_no, "probability": chances.max(axis=1)})
+            topic_no, best = chances.argmax(axis=1).astype(np.int32) + 1, chances.max(axis=1)
+            yield pa.record_batch([batch["tweet_id"], topic_no, best], ["tweet_id", "topic_no", "probability"])
 
     return documents.select("tweet_id", "cells").mapInArrow(judge, "tweet_id bigint, topic_no int, probability double")
 
@@ -168,7 +168,8 @@ def leading_words(documents: DataFrame, assigned: DataFrame) -> DataFrame:
     uses = materialize(words.groupBy("topic_no", "word").agg(F.count("*").alias("n")))
     volumes = dict(uses.groupBy("topic_no").sum("n").collect())
     shares = F.lit([volumes.get(topic, 0) / sum(volumes.values()) for topic in range(1, max(volumes, default=0) + 1)])
-    expected = F.sum("n").over(Window.partitionBy("word")) * F.element_at(shares.cast("array<double>"), F.col("topic_no"))
+    topic_share = F.element_at(shares.cast("array<double>"), F.col("topic_no"))
+    expected = F.sum("n").over(Window.partitionBy("word")) * topic_share
     scored = uses.withColumn("score", F.col("n") * F.log(F.col("n") / expected))
     leaders = top_rows(scored, ["topic_no"], [F.desc("score"), "word"], N_LEADING_WORDS)
     in_order = F.sort_array(F.collect_list(F.struct("rank_no", "word")))["word"]

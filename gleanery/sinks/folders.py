@@ -78,7 +78,8 @@ class BatchTable(_Folder):
             return rows
         stored = self.read()
         if rising:
-            rows, measured = materialize_measured(rows, span=F.array(F.min(rising), F.max(rising)).cast("array<string>"))
+            extremes = F.array(F.min(rising), F.max(rising)).cast("array<string>")
+            rows, measured = materialize_measured(rows, span=extremes)
             span = (F.lit(end).cast(rows.schema[rising].dataType) for end in measured["span"])
             stored = stored.where(F.col(rising).between(*span) | F.isnull(rising))
         return _without_keys(rows, stored, key)

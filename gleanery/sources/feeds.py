@@ -135,6 +135,6 @@ def read_feeds(spark: SparkSession, source: str, separators: Mapping[str, str] |
     paths = [re.sub(_SCHEME_AND_HOST, "", address) for address in addresses]
     names = _feed_names(paths)
     layouts = [Layout.of(name, header, (separators or {}).get(name)) for name, header in zip(names, headers)]
-    named = spark.createDataFrame(pa.table([paths, names], schema=pa.schema({"path": pa.string(), "feed": pa.string()})))
+    named = spark.createDataFrame(pa.table({"path": pa.array(paths, "str"), "feed": pa.array(names, "str")}))
     lines = files.withColumn("path", F.regexp_replace("file_path", _SCHEME_AND_HOST, ""))
     return Feeds(layouts, lines.join(F.broadcast(named), "path").select("feed", "line"))

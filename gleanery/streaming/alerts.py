@@ -32,7 +32,8 @@ CLOCK_ALERTS = "clock_alerts"
 
 def alert_table(spark: SparkSession, target: str) -> SnapshotTable:
     """The alerts that `start_alerts` has raised, each with the most hits seen for it."""
-    return SnapshotTable(spark, f"{target}/{ALERTS}", lambda rows: greatest_row(rows, ["batch_start", *SENSOR], ["n_hits"]))
+    fullest = partial(greatest_row, keys=["batch_start", *SENSOR], order=["n_hits"])
+    return SnapshotTable(spark, f"{target}/{ALERTS}", fullest)
 
 
 def _minutes(count: int) -> Column:
@@ -69,8 +70,8 @@ def start_alerts(lines: DataFrame, rule: AlertRule, target: str, every_seconds:
         .where(F.col("n_hits") > rule.min_occurs)
         .select(from_instant(F.col("window.start")).alias("batch_start"), *SENSOR, "n_hits", "history")
     )
-    table = alert_table(lines.sparkSession, target)
-    return [admitting, for_each_batch(alerts, table.merge, target, ALERTS, "update", min(every_seconds, FOLLOW_SECONDS))]
+    table, seconds = alert_table(lines.sparkSession, target), min(every_seconds, FOLLOW_SECONDS)
+    return [admitting, for_each_batch(alerts, table.merge, target, ALERTS, "update", seconds)]
 
 
 def _window_alerts(distinct_lines: DataFrame, rule: AlertRule) -> DataFrame:
@@ -100,7 +101,8 @@ def start_clock_alerts(lines: DataFrame, rule: AlertRule, target: str, every_sec
 
     def marks_of(valid: DataFrame) -> DataFrame:
         marked = rule.with_hit_mask(valid_readings(valid)).where("hit_mask != 0")
-        return marked.select(machine_clock().alias("clock"), "machine_id", "hit_mask", fingerprint("line").alias("line"))
+        clock, line = machine_clock().alias("clock"), fingerprint("line").alias("line")
+        return marked.select(clock, "machine_id", "hit_mask", line)
 
     admitting, marks = admit_in_order(
         lines,

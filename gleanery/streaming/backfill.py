@@ -27,7 +27,13 @@ MIN_STEPS = 2
 
 
 def backfill(
-    spark: SparkSession, data_dir: str, table: str, clock: str, folder: str, start: Start, columns: Sequence[str] = ("*",)
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    clock: str,
+    folder: str,
+    start: Start,
+    columns: Sequence[str] = ("*",),
 ) -> None:
     """Feed a table's rows, unchanged and in the order of a date or time column, to the queries that ``start`` begins.
 
@@ -58,7 +64,7 @@ def backfill(
 
 
 def _added_rows(rows: DataFrame, files: DataFrame, fed: DataFrame, fed_files: DataFrame) -> DataFrame:
-    """Those of the new files. Only if an earlier file has changed or gone is the whole table compared with what was fed."""
+    """Those of the new files. If an earlier file has changed or gone, all rows are compared with those fed."""
     if not fed_files.subtract(files).isEmpty():
         return materialize(rows.exceptAll(fed))
     added = files.subtract(fed_files)

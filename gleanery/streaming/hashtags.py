@@ -99,10 +99,12 @@ def start_pair_counts(tweets: DataFrame, target: str, every_seconds: int = 0) ->
     instead. Ids rise with time, so a micro-batch reads only the part of it that its own ids span.
     """
     spark = tweets.sparkSession
-    pairs, counted, key = pair_table(spark, target), BatchTable(spark, f"{target}/counted_lists"), ["tweet_id", "digest"]
+    pairs, counted = pair_table(spark, target), BatchTable(spark, f"{target}/counted_lists")
+    key = ["tweet_id", "digest"]
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        new = materialize(counted.absent(batch.distinct().withColumn("digest", fingerprint("hashtags")), key, "tweet_id"))
+        arrived = batch.distinct().withColumn("digest", fingerprint("hashtags"))
+        new = materialize(counted.absent(arrived, key, "tweet_id"))
         # Pairs go first: a batch that comes again must still find its lists uncounted.
         pairs.merge(hashtag_pairs(new, min_count=1), batch_id)
         counted.append(new.select(key), batch_id)

@@ -22,7 +22,7 @@ VALUES = [f"signal_{signal_no}" for signal_no in SIGNALS]
 
 
 def signal_table(spark: SparkSession, target: str) -> SnapshotTable:
-    """One reading per machine and time. The line that arrived last wins, any line beats history, and values break ties."""
+    """One reading per machine and time. The last line to arrive wins, any beats history, and values break ties."""
     newest = partial(greatest_row, keys=KEY, order=["received_at", "line_id", *VALUES])
     return SnapshotTable(spark, f"{target}/{ARCHIVE}", newest)
 
@@ -82,8 +82,8 @@ def run_signal_archive(
 def signal_archive_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the stored sensor lines into a table that starts from the history, and offer it to SQL as signals.
 
-    Gives each ``machine_id`` and ``read_at`` once, with the 19 signals and the line's ``received_at``, which is null for
-    a reading from the history.
+    Gives each ``machine_id`` and ``read_at`` once, with the 19 signals and the line's ``received_at``, which is null
+    for a reading from the history.
     """
     target = output_folder(spark, target)
     table = seed_signals(load_table(spark, data_dir, "signal_history"), target)

@@ -80,12 +80,13 @@ def start_streak_alerts(lines: DataFrame, rule: AlertRule, target: str, every_se
         reason = F.when(F.struct(*LINE_ORDER) < F.col("end"), OUT_OF_ORDER)
         judged = lookup(marks, ends, ["machine_id"], "left").withColumn("reason", reason)
         new = judged.where("reason IS NULL").select(MARK)
+        behind = judged.where("reason IS NOT NULL").select(*LINE_ORDER, "line", "reason")
         both = new.withColumn("is_new", F.lit(True)).union(before.withColumn("is_new", F.lit(False)))
         # Tails go last: a batch that comes again must still find those it started from.
         run_together(
             spark,
             lambda: alerts.append(streak_alerts(both, rule), batch_id),
-            lambda: quarantine.append(judged.where("reason IS NOT NULL").select(*LINE_ORDER, "line", "reason"), batch_id),
+            lambda: quarantine.append(behind, batch_id),
         )
         tails.merge(new, batch_id)
 

@@ -42,7 +42,9 @@ def test_filters_do_not_multiply_the_parsing(spark, tiny_dir):
 def test_the_search_for_hot_keys_parses_nothing_again(large_spark, tiny_dir, job, parser):
     with mock.patch.object(joins, "hot_keys", wraps=joins.hot_keys) as search:
         result = job(large_spark, tiny_dir)
-    assert sum(physical_plan(rows).count(parser) for rows in [result, *(call.args[0] for call in search.mock_calls)]) == 1
+    assert sum(
+        physical_plan(rows).count(parser) for rows in [result, *(call.args[0] for call in search.mock_calls)]
+    ) == 1
 
 
 def test_hubs_are_looked_for_once_for_all_hops(large_spark, small_dir):

@@ -61,12 +61,16 @@ def test_raw_files_keep_undeclared_members_and_lose_their_sales_talk(spark, tmp_
 
     run_offer_clean(spark, source, source, target)
     cleaned = spark.read.parquet(f"{target}/clean_offers").select("shop", "clean_name", "season", "xl", "extras")
-    assert_rows(cleaned, [("shop_a", "GRIP", "ESTIVI", None, extras), ("shop_b", "GRIP", None, "", f"{extras};stagione=ESTIVI")])
+    assert_rows(
+        cleaned, [("shop_a", "GRIP", "ESTIVI", None, extras), ("shop_b", "GRIP", None, "", f"{extras};stagione=ESTIVI")]
+    )
     assert spark.read.parquet(f"{target}/quarantine/clean_offers").count() == 2
 
 
 def test_a_match_may_lack_one_trait_but_must_be_unambiguous(spark, tmp_path):
-    records = ["Acme;Grip 2 205/55R16 91V", "Acme;Grip 2 205/55 r16 94W", "Other;Grip 2 205/55R16 91V", ";Ice 195/65 R15 91T"]
+    records = [
+        "Acme;Grip 2 205/55R16 91V", "Acme;Grip 2 205/55 r16 94W", "Other;Grip 2 205/55R16 91V", ";Ice 195/65 R15 91T"
+    ]
     cases = [
         ("Pneumatico ACME Grip 2 (MFS)", "205/55 ZR16 94w XL", 1),
         ("Acme Grip 2", "205/55 R16 91V", 0),
@@ -93,7 +97,9 @@ def test_matches_of_the_sample_agree_with_the_codes_they_do_not_see(spark, mediu
     listed = codes(stored_feeds(spark, medium_dir).records(), "article_no")
     known = set().union(*listed.values())
     matches = {row.line_id: row.record_id for row in offer_feed_matching(spark, medium_dir).collect()}
-    right = [bool(offered[line_id] & listed[record_id]) for line_id, record_id in matches.items() if record_id is not None]
+    right = [
+        bool(offered[line_id] & listed[record_id]) for line_id, record_id in matches.items() if record_id is not None
+    ]
     assert sum(right) >= 0.95 * len(right)
     assert sum(right) >= 0.9 * sum(bool(offered[line_id] & known) for line_id in matches)
 

@@ -108,7 +108,9 @@ def test_partitions_with_odd_names_are_replaced_whole(spark, tmp_path):
     names, schema = ["plain", "two words", "#a/b=c%20+d", "007", None], "name string, value int"
     table = PartitionedTable(spark, str(tmp_path / "a table"), schema, ["name"])
     table.replace(frame(spark, [(name, 1) for name in [*names, "gone: 1"]], schema))
-    table.replace(frame(spark, [(name, 2) for name in names[1:]], schema), frame(spark, [("gone: 1", 0), (None, 0)], schema))
+    table.replace(
+        frame(spark, [(name, 2) for name in names[1:]], schema), frame(spark, [("gone: 1", 0), (None, 0)], schema)
+    )
     assert_rows(table.read(), [("plain", 1), *((name, 2) for name in names[1:])])
 
 

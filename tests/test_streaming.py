@@ -156,7 +156,9 @@ def test_signal_archive(spark, sensor_lines, sensor_dir, target):
 
 def test_the_live_archive_starts_from_the_history_and_lines_beat_it(spark, tmp_path, target, monkeypatch):
     monkeypatch.setattr(signal_archive, "run_until_stopped", work_off)
-    history = [stored_reading(1, time, s1=value) for time in (second(0), second(1), None) for value in (None, math.nan, 9e9)]
+    history = [
+        stored_reading(1, time, s1=value) for time in (second(0), second(1), None) for value in (None, math.nan, 9e9)
+    ]
     data_dir = write_tables(tmp_path / "in", signal_history=history)
     write_lines(tmp_path / "live/1.txt", [sensor_line(1, second(1), s1="")])
     signal_archive.run_signal_archive(spark, str(tmp_path / "live"), target, data_dir, every_seconds=0)
@@ -192,12 +194,16 @@ def test_a_live_line_is_either_counted_or_quarantined(spark, tmp_path, target):
     lines = spark.readStream.schema(SCHEMAS["signal_lines"]).parquet(str(inbox))
     with running(machine_runs.start_machine_runs(lines, target)) as queries:
         for number, times in enumerate([[3480, 3600], [3600], [3540, 3539.999, 0]]):
-            write_parquet(tmp_path / "new.parquet", [(0, second(time), sensor_line()) for time in times], "signal_lines")
+            write_parquet(
+                tmp_path / "new.parquet", [(0, second(time), sensor_line()) for time in times], "signal_lines"
+            )
             (tmp_path / "new.parquet").rename(inbox / f"{number}.parquet")
             catch_up(queries)
     run_until_stopped(queries)
     assert_rows(machine_runs.read_machine_runs(spark, target), [(1, second(3480), second(3600), 4, 0, None)])
-    assert_rows(spark.read.parquet(f"{target}/quarantine/runs").select("received_at"), [(second(3539.999),), (second(0),)])
+    assert_rows(
+        spark.read.parquet(f"{target}/quarantine/runs").select("received_at"), [(second(3539.999),), (second(0),)]
+    )
 
 
 def test_a_stopped_backfill_goes_on_and_a_finished_one_adds_nothing(spark, sensor_dir, target):
@@ -266,7 +272,9 @@ def test_hourly_hashtags(spark, tmp_path, captures, target):
 
 def test_hourly_hashtags_take_in_added_captures(spark, tmp_path, captures, target):
     hashtags.hashtag_hourly_stream(spark, write_tables(tmp_path / "in", tweets=captures[:150]), target)
-    found = hashtags.hashtag_hourly_stream(spark, write_tables(tmp_path / "in", tweets=[*captures, tweet(-1, "a")]), target)
+    found = hashtags.hashtag_hourly_stream(
+        spark, write_tables(tmp_path / "in", tweets=[*captures, tweet(-1, "a")]), target
+    )
     assert_matches_sql(found, "hashtag_hourly_stream", write_tables(tmp_path / "in_order", tweets=captures))
     quarantined = spark.read.parquet(f"{target}/quarantine/hourly_hashtags").where("reason = 'out_of_order'")
     assert_rows(quarantined.select("tweet_id"), [(-1,)])
@@ -324,13 +332,17 @@ def test_profiles_follow_the_newest_tweet_whenever_it_arrives(spark, target):
 @pytest.mark.parametrize("stop_at", [None, "quarantine/profiles"])
 def test_what_happened_to_a_profile_does_not_depend_on_earlier_runs(spark, tmp_path, target, stop_at):
     lines = [capture(9, user=1, name="newer"), capture(2, user=2, name="older"), capture(3, user=3)]
-    stored = {"tweets": [tweet(5, user=1), tweet(6, user=2)], "tweet_lines": [(n, "s", day(0), lines[n]) for n in range(3)]}
+    stored = {
+        "tweets": [tweet(5, user=1), tweet(6, user=2)], "tweet_lines": [(n, "s", day(0), lines[n]) for n in range(3)]
+    }
     data_dir = write_tables(tmp_path / "in", **stored)
     if stop_at:
         with failing(stop_at), pytest.raises(StreamingQueryException):
             profiles.user_profile_upsert(spark, data_dir, target)
         assert profiles.profile_table(spark, target).read().count() == 3
-    expected = [(1, 9, "newer", None, None, "updated"), (2, 6, "ann", None, None, "kept"), (3, 3, "ann", None, None, "inserted")]
+    expected = [
+        (1, 9, "newer", None, None, "updated"), (2, 6, "ann", None, None, "kept"), (3, 3, "ann", None, None, "inserted")
+    ]
     for _ in range(2):
         assert_rows(profiles.user_profile_upsert(spark, data_dir, target), expected)
 

@@ -32,7 +32,9 @@ def run(spark, tmp_path):
     """Runs a job on the given tables. Lines get their ids here."""
 
     def run_job(name: str, **tables):
-        numbered = {table: [(n, *row) for n, row in enumerate(rows)] for table, rows in tables.items() if "lines" in table}
+        numbered = {
+            table: [(n, *row) for n, row in enumerate(rows)] for table, rows in tables.items() if "lines" in table
+        }
         return table_jobs()[name](spark, write_tables(tmp_path, **tables | numbered))
 
     return run_job
@@ -78,8 +80,12 @@ def test_offer_supplier_margins(run):
 
 
 def test_offer_price_comparison(run):
-    prices = [("1", "a", 0, "10"), ("1", "a", 1, "90"), ("1", "a", 1, "80"), ("1", "a", 2, "0"), ("1", "b", 0, "80,01 €")]
-    prices += [("2", "a", 0, "5"), ("2", "b", 0, "5.00"), ("3", "a", 0, "7"), ("3", "b", 0, "6"), ("3", "b", 1, "1.234,5")]
+    prices = [
+        ("1", "a", 0, "10"), ("1", "a", 1, "90"), ("1", "a", 1, "80"), ("1", "a", 2, "0"), ("1", "b", 0, "80,01 €")
+    ]
+    prices += [
+        ("2", "a", 0, "5"), ("2", "b", 0, "5.00"), ("3", "a", 0, "7"), ("3", "b", 0, "6"), ("3", "b", 1, "1.234,5")
+    ]
     prices += [("4", "a", 0, "1"), ("4", "c", 0, "1"), ("", "a", 0, "1"), ("", "b", 0, "1")]
     offers = [(f"shop_{shop}", second(time), offer(ean=ean, price=price)) for ean, shop, time, price in prices]
     assert_rows(
@@ -128,7 +134,9 @@ def test_hashtag_spikes(run):
 
 
 def test_hashtag_top_related(run):
-    tweets = [*on_day(0, [1, 2], "abcdefg"), tweet(3, "abc"), tweet(3, "DEFG"), *on_day(0, [4, 5], "bx"), tweet(6, None)]
+    tweets = [
+        *on_day(0, [1, 2], "abcdefg"), tweet(3, "abc"), tweet(3, "DEFG"), *on_day(0, [4, 5], "bx"), tweet(6, None)
+    ]
     related = run("hashtag_top_related", tweets=tweets)
     expected = [("a", rank, tag, 3, 1.0, 15 / 9) for rank, tag in enumerate("cdefg", 1)]
     expected += [("b", rank, tag, 3, 0.6, 1.0) for rank, tag in enumerate("acdef", 1)]
@@ -140,7 +148,8 @@ def test_search_monthly_summary(run):
     tweets += [tweet(1, [None], search_name="rain", file_day=day(22)), tweet(3, None, user=None, file_day=day(22))]
     assert_rows(
         run("search_monthly_summary", tweets=tweets),
-        [("tyres", "2024-01", 4, 3, 2, 1, "a"), ("tyres", "2024-02", 1, 1, 0, 0, None), ("rain", "2024-02", 1, 1, 1, 1, None)],
+        [("tyres", "2024-01", 4, 3, 2, 1, "a"), ("tyres", "2024-02", 1, 1, 0, 0, None)]
+        + [("rain", "2024-02", 1, 1, 1, 1, None)],
     )
 
 
@@ -155,9 +164,12 @@ def test_signal_threshold_backtest(run):
     on_a_bound = [stored_reading(1, second(time), s1=15.0, s2=math.nan) for time in (0, 0, 1, 2, 9.999)]
     empty = [stored_reading(2, second(time), s1=None, s2=None) for time in (8, 9, 9.999, 10, 11)]
     history = [*on_a_bound, *empty, *[stored_reading(3, None, s1=None)] * 9]
-    found = run("signal_threshold_backtest", signal_history=history, signal_refs=NOMINAL_TENS, signal_exclusions=[(2, 2)])
+    found = run(
+        "signal_threshold_backtest", signal_history=history, signal_refs=NOMINAL_TENS, signal_exclusions=[(2, 2)]
+    )
     alerts = {(25, 2): 2, (25, 4): 1, (50, 2): 1, (75, 2): 1, (95, 2): 1, (125, 2): 1}
-    assert_rows(found, [(pct, least, *[alerts.get((pct, least), 0)] * 2) for pct in (25, 50, 75, 95, 125) for least in (2, 4, 8)])
+    settings = [(pct, least) for pct in (25, 50, 75, 95, 125) for least in (2, 4, 8)]
+    assert_rows(found, [(*setting, alerts.get(setting, 0), alerts.get(setting, 0)) for setting in settings])
 
 
 def test_signal_hourly_stats(run):
@@ -165,7 +177,9 @@ def test_signal_hourly_stats(run):
     history = [*(stored_reading(1, second(time), s1=value) for time, value in values), stored_reading(1, None)]
     found = run("signal_hourly_stats", signal_history=history)
     assert found.count() == 2 * 19
-    assert_rows(found.where("signal_no = 1"), [(1, NOON, 1, 2, 2, 1.0, 4.0, 2.5), (1, second(3600), 1, 0, 1, None, None, None)])
+    assert_rows(
+        found.where("signal_no = 1"), [(1, NOON, 1, 2, 2, 1.0, 4.0, 2.5), (1, second(3600), 1, 0, 1, None, None, None)]
+    )
 
 
 def test_machine_clock_report(run):
@@ -189,7 +203,9 @@ def test_tweet_repost_cascades(run):
 
 
 def test_signal_resample(run):
-    values = [(-1.5, 0.0), (-1, None), (0, math.nan), (1, 2.0), (1, 5.0), (31, 35.0), (61.001, 0.0), (61.5, 0.0), (99, 7.0)]
+    values = [
+        (-1.5, 0.0), (-1, None), (0, math.nan), (1, 2.0), (1, 5.0), (31, 35.0), (61.001, 0.0), (61.5, 0.0), (99, 7.0)
+    ]
     history = [*(stored_reading(1, second(time), s1=value) for time, value in values), stored_reading(1, None)]
     expected = [(-1, 1.0, 2.5), (0, 3.0, 2.5), (1, 5.0, 0.0), *((t, t + 4.0, 30.0) for t in range(2, 31))]
     expected += [(31, 35.0, 0.0), (99, 7.0, 0.0)]
