@@ -138,7 +138,7 @@ def probe_line_index(index: LineIndex, lines: DataFrame, min_documents: int, tas
         return lines.mapInArrow(probe_all, schema)
 
     def probe_one(probes: pa.Table, shard: pa.Table) -> pa.Table:
-        found = [_Shard.load(shard, 0).dropped(batch, min_documents) for batch in probes.to_batches()]
+        found = [_Shard.load(shard, 0).dropped(batch, min_documents) for batch in probes.to_batches() if len(shard)]
         return pa.Table.from_batches(found, probes.select(["key", "line_no"]).schema)
 
     n_lanes = F.greatest(F.round(F.col("n_lines") / task_lines), F.lit(1)).cast("int")
