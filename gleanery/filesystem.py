@@ -57,6 +57,13 @@ class FileSystem:
         finally:
             reader.close()
 
+    def read_text(self, path: str) -> str:
+        stream = self._client.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def create_text(self, path: str, text: str) -> None:
         """Write a new file; fails if it exists."""
         stream = self._client.create(self._path(path), False)
