@@ -16,7 +16,7 @@ from gleanery.llm.line_dedup import drop_common_lines
 from gleanery.llm.simhash import mark_near_copies
 from gleanery.llm.substring_dedup import drop_copied_words
 from gleanery.llm.suffix_dedup import drop_repeated_bytes
-from gleanery.llm.url_filter import judge_pages, rule_table
+from gleanery.llm.url_filter import screen_pages, rule_table
 from gleanery.sources.tables import table_path
 from gleanery.workspace import materialize, n_cores, planned_bytes
 
@@ -70,7 +70,7 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether `URL_RULES` allow or block each page, directly or through one of its aliases."""
-    judged = judge_pages(read_corpus(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+    judged = screen_pages(read_corpus(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict", "inherited_rule")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.llm.rows import with_match
-from gleanery.llm.urls import address_of, alias_references, ascii_lower, host_of, path_of, resolve
+from gleanery.llm.urls import address_of, alias_links, ascii_lower, host_of, path_of, resolve
 from gleanery.operators.components import connected_components
 from gleanery.operators.graphs import both_ways
 from gleanery.operators.joins import lookup
@@ -30,7 +30,7 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
 
 def alias_edges(pages: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
     """``url`` and absolute ``target`` of the canonical links and refreshes in ``html``, and of the given redirects."""
-    edges = pages.select("url", F.explode(alias_references(F.col("html"))).alias("target"))
+    edges = pages.select("url", F.explode(alias_links(F.col("html"))).alias("target"))
     if redirects is not None:
         edges = edges.union(redirects.select("url", "target"))
     return edges.withColumn("target", resolve(F.col("url"), F.col("target")))
@@ -61,7 +61,7 @@ def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return urls.join(winners.select("url", "winner.rule", "winner.allows"), "url", "left")
 
 
-def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def screen_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
     """Add to rows with a ``url`` and ``html`` their ``host``, ``path``, fitting ``rule`` and ``verdict``.
 
     Where no rule fits, ``inherited_rule`` names the rule of an alias that decided; without one the page is allowed.

@@ -54,16 +54,16 @@ def _without_dots(path: Column) -> Column:
     return F.when(path.contains("/."), F.aggregate(segments, F.lit(""), step)).otherwise(path)
 
 
-def resolve(base: Column, reference: Column) -> Column:
+def resolve(base: Column, link: Column) -> Column:
     """The URL that a link on the page ``base`` leads to, without its fragment. Null if it has no ``://``."""
     origin = F.concat(_part(base, 1), F.lit("://"), _part(base, 2))
     folder = F.regexp_extract(F.concat(F.lit("/"), F.substr(path_of(base), F.lit(2))), "(?s)^.*/", 0)
     prefix = (
-        F.when(reference.rlike(HAS_SCHEME), "")
-        .when(reference.startswith("//"), F.concat(_part(base, 1), F.lit(":")))
-        .when(reference.startswith("/"), origin)
-        .when(reference.startswith("?"), F.concat(origin, path_of(base)))
-        .when(reference.rlike(r"^(#|\z)"), F.concat(origin, path_of(base), _part(base, 4)))
+        F.when(link.rlike(HAS_SCHEME), "")
+        .when(link.startswith("//"), F.concat(_part(base, 1), F.lit(":")))
+        .when(link.startswith("/"), origin)
+        .when(link.startswith("?"), F.concat(origin, path_of(base)))
+        .when(link.rlike(r"^(#|\z)"), F.concat(origin, path_of(base), _part(base, 4)))
         .otherwise(F.concat(origin, folder))
     )
 
@@ -71,7 +71,7 @@ def resolve(base: Column, reference: Column) -> Column:
         parts = _part(url, 1), F.lit("://"), _part(url, 2), let(path_of(url), _without_dots), _part(url, 4)
         return F.when(url.contains("://"), F.concat(*parts))
 
-    return let(F.concat(prefix, reference), tidy)
+    return let(F.concat(prefix, link), tidy)
 
 
 def _attribute(tag: Column, name: str) -> Column:
@@ -79,10 +79,10 @@ def _attribute(tag: Column, name: str) -> Column:
     return F.concat(*(F.regexp_extract(tag, pattern, group) for group in (1, 2, 3)))
 
 
-def alias_references(html: Column) -> Column:
-    """The references in a page's canonical links and refresh redirects, as they are written."""
+def alias_links(html: Column) -> Column:
+    """The targets of a page's canonical links and refresh redirects, as they are written."""
 
-    def reference(tag: Column) -> Column:
+    def link(tag: Column) -> Column:
         is_canonical = tag.ilike("link%") & _attribute(tag, "rel").rlike(r"(?i)(^|\s)canonical(\s|$)")
         is_refresh = tag.ilike("meta%") & _attribute(tag, "http-equiv").ilike("refresh")
         written = F.when(is_canonical, _attribute(tag, "href")).when(
@@ -91,4 +91,4 @@ def alias_references(html: Column) -> Column:
         return F.replace(F.btrim(written, F.lit(string.whitespace)), F.lit("&amp;"), F.lit("&"))
 
     tags = F.array_remove(F.regexp_extract_all(html, F.lit(HEAD_TAGS), 1), "")
-    return F.filter(F.transform(tags, reference), lambda written: written != "")
+    return F.filter(F.transform(tags, link), lambda written: written != "")

@@ -16,7 +16,7 @@ from gleanery.llm.quality import with_failures
 from gleanery.llm.simhash import mark_near_copies
 from gleanery.llm.substring_dedup import drop_copied_words
 from gleanery.llm.suffix_dedup import drop_repeated_bytes
-from gleanery.llm.url_filter import judge_pages, rule_table
+from gleanery.llm.url_filter import screen_pages, rule_table
 from tests.llm.corpus import documents, prose
 from tests.support import assert_rows
 
@@ -41,7 +41,7 @@ OPERATORS = {
     "mixing": lambda docs: with_copies(docs, production_mix(source_sizes(docs)), draw(0)),
     "lines": drop_common_lines,
     "simhash": mark_near_copies,
-    "urls": lambda pages: judge_pages(pages, rule_table(pages.sparkSession, URL_RULES)),
+    "urls": lambda pages: screen_pages(pages, rule_table(pages.sparkSession, URL_RULES)),
     "suffixes": drop_repeated_bytes,
     "bpe": lambda docs: encode_texts(docs, ByteBpe.load()),
     "exact": mark_exact_copies,

@@ -6,8 +6,8 @@ from urllib.parse import urldefrag, urljoin
 from pyspark.sql import functions as F
 
 from gleanery.llm.jobs import URL_RULES
-from gleanery.llm.url_filter import alias_edges, judge_pages, rule_table
-from gleanery.llm.urls import alias_references, resolve
+from gleanery.llm.url_filter import alias_edges, screen_pages, rule_table
+from gleanery.llm.urls import alias_links, resolve
 from tests.llm.corpus import documents
 from tests.support import assert_rows, evaluate, frame, physical_plan
 
@@ -33,7 +33,7 @@ def test_the_longest_rule_that_fits_host_and_path_wins(spark, either_plan):
         *[(url, "", "", None, "allow") for url in (None, "", "a.net/b")],
     ]
     pages = documents(spark, [(url, None) for url, *_ in expected], PAGES)
-    assert_rows(judge_pages(pages, rule_table(spark, URL_RULES)).drop("html", "inherited_rule"), expected)
+    assert_rows(screen_pages(pages, rule_table(spark, URL_RULES)).drop("html", "inherited_rule"), expected)
 
 
 def test_odd_rules_and_very_long_pages(spark):
@@ -41,9 +41,9 @@ def test_odd_rules_and_very_long_pages(spark):
     rules += [("block", None, "/"), (None, "c.com", "/")]
     urls = "http://a.com/", f"http://{'x.' * 50_000}b.com", "http://c.com/"
     pages = documents(spark, [(url, "<meta <p>text " * 100_000) for url in urls], PAGES)
-    judged = judge_pages(pages, frame(spark, rules, "verdict string, host string, path string"))
+    judged = screen_pages(pages, frame(spark, rules, "verdict string, host string, path string"))
     assert_rows(judged.select("rule", "verdict"), [("a.com/", "allow"), ("b.com", "block"), (None, "allow")])
-    assert_rows(judge_pages(pages, rule_table(spark, [])).select("verdict"), [("allow",)] * 3)
+    assert_rows(screen_pages(pages, rule_table(spark, [])).select("verdict"), [("allow",)] * 3)
 
 
 def test_blocks_spread_to_aliases_unless_an_allow_is_explicit(spark, either_plan):
@@ -65,20 +65,20 @@ def test_blocks_spread_to_aliases_unless_an_allow_is_explicit(spark, either_plan
     pages, redirects = documents(
         spark, [case[:2] for case in cases], PAGES
     ), frame(spark, hops, "url string, target string")
-    judged = judge_pages(pages, rule_table(spark, URL_RULES), redirects)
+    judged = screen_pages(pages, rule_table(spark, URL_RULES), redirects)
     assert_rows(judged.select("url", "html", "verdict", "inherited_rule"), cases)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", physical_plan(judged) + physical_plan(alias_edges(pages)))
 
 
-def test_references_resolve_as_in_a_browser(spark):
-    references = [
+def test_links_resolve_as_in_a_browser(spark):
+    links = [
         "g", "./g/", "/g", "//g/h", "?y", "#s", "g?y#s", ".", "..", "../g", "../../../g", "g/./h/../i", "http://z/"
     ]
     for base in "http://a/b/c/d?q", "https://a":
         resolved = evaluate(
-            spark, [*references, "mailto:x"], lambda reference, base=base: resolve(F.lit(base), reference)
+            spark, [*links, "mailto:x"], lambda link, base=base: resolve(F.lit(base), link)
         )
-        assert resolved == {link: urldefrag(urljoin(base, link)).url for link in references} | {"mailto:x": None}
+        assert resolved == {link: urldefrag(urljoin(base, link)).url for link in links} | {"mailto:x": None}
 
 
 def test_only_canonical_links_and_refreshes_are_aliases(spark):
@@ -89,4 +89,4 @@ def test_only_canonical_links_and_refreshes_are_aliases(spark):
         '<meta http-equiv="refresh" content="30"><link rel="stylesheet" href="canonical.css">': [],
         f"<script>write('{canonical('/d')}')</script>": [],
     }
-    assert evaluate(spark, expected, alias_references) == expected
+    assert evaluate(spark, expected, alias_links) == expected
