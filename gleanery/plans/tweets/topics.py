@@ -153,13 +153,13 @@ def main_topics(documents: DataFrame, model: TopicModel) -> DataFrame:
     """
     shared = broadcast(documents.sparkSession, model)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chances = shared.value.probabilities(*shared.value.locate(batch["cells"]), np.ones(len(batch)))
             topic_no, best = chances.argmax(axis=1).astype(np.int32) + 1, chances.max(axis=1)
             yield pa.record_batch([batch["tweet_id"], topic_no, best], ["tweet_id", "topic_no", "probability"])
 
-    return documents.select("tweet_id", "cells").mapInArrow(judge, "tweet_id bigint, topic_no int, probability double")
+    return documents.select("tweet_id", "cells").mapInArrow(label, "tweet_id bigint, topic_no int, probability double")
 
 
 def leading_words(documents: DataFrame, assigned: DataFrame) -> DataFrame:

@@ -140,7 +140,7 @@ class SnapshotTable(_Folder):
         folders = self._folders()
         if len(folders) > 1:
             self._write(self.read(), f"snapshot={max(folders)}")
-        *superseded, _ = self._numbered(self.path).values()
+        superseded = list(self._numbered(self.path).values())[:-1]
         for folder in [*superseded, *self._numbered(f"{self.path}/_changes").values()]:
             if folder not in self._own_folders:
                 self._retire(folder)
@@ -159,7 +159,7 @@ class PartitionedTable(_Folder):
     """A table with a folder for each value of the ``partition`` columns. A change replaces the folders it touches.
 
     That is Spark's dynamic partition overwrite, but that a change is complete on disk before the first folder is
-    exchanged. If the job stops among the renames, the next read or change of the table finishes them.
+    exchanged. If the job stops among the renames, `read` sees the whole change, and the next change finishes them.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: Sequence[str]):
@@ -168,9 +168,14 @@ class PartitionedTable(_Folder):
 
     def read(self) -> DataFrame:
         """The current rows. Use them before the next change."""
-        self._finish()
         self._store.make_folder(self.path)
-        return self.spark.read.schema(self._schema).parquet(self.path).select(self._schema.names)
+        rows = self._scan(self.path)
+        for kind in self._store.names(self._pending):
+            if kind != "old":
+                waiting = self._scan(f"{self._pending}/{kind}")
+                rows = _without_keys(rows, waiting.select(self._partition).distinct(), self._partition)
+                rows = rows.union(waiting) if kind == "new" else rows
+        return rows
 
     def replace(self, rows: DataFrame, covered: DataFrame | None = None) -> None:
         """Replace the partitions that have any of ``rows``, and empty the other ones that ``covered`` has rows in."""
@@ -187,6 +192,7 @@ class PartitionedTable(_Folder):
 
     def merge(self, rows: DataFrame, combine: Combine) -> None:
         """Replace the partitions that have any of ``rows`` by what ``combine`` makes of those and the stored ones."""
+        self._finish()
         stored, rows = self.read(), combine(rows.select(self._schema.names))
         if self._store.names(self.path, limit=1):
             rows, leading = materialize(rows), self._partition[0]
@@ -195,6 +201,9 @@ class PartitionedTable(_Folder):
             rows = combine(stored.unionByName(rows))
         self.replace(rows)
 
+    def _scan(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(folder).select(self._schema.names)
+
     def _finish(self) -> None:
         if not self._store.exists(self._pending):
             return
