@@ -1,9 +1,10 @@
 """Joining many rows to a table with one or a few rows per key, when one key may own a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.workspace import n_cores, planned_bytes
@@ -68,12 +69,35 @@ def salted_join(
     """
     if not hot:
         return rows.join(table, list(on), how)
-    n_salts, name = min(MAX_HOT_KEYS, 4 * n_cores(rows.sparkSession)), unused_name("salt", rows, table)
-    is_hot = F.expr(f"xxhash64({', '.join(on)}) IN ({', '.join(f'{key_hash}L' for key_hash in hot)})")
+    name, (salt, every_salt) = unused_name("salt", rows, table), _salts(rows, on, hot)
+    return rows.withColumn(name, salt).join(table.withColumn(name, every_salt), [*on, name], how).drop(name)
+
+
+@contextmanager
+def repeated_joins(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins stored ``rows`` to one table after another, and shuffles them at most once for all.
+
+    Unless they fit a broadcast, they are salted, sorted and cached. A lost part of the cache is made again.
+    """
+    if fits_broadcast(rows):
+        yield lambda table: table.join(F.broadcast(rows), list(on))
+        return
+    name, (salt, every_salt) = unused_name("salt", rows), _salts(rows, on, hot())
+    placed = rows.withColumn(name, salt).repartition(*on, name).sortWithinPartitions(*on, name).persist()
+    try:
+        # The planner learns a cache's partitioning only once that is filled.
+        placed.count()
+        yield lambda table: placed.join(table.withColumn(name, every_salt), [*on, name]).drop(name)
+    finally:
+        placed.unpersist()
+
+
+def _salts(rows: DataFrame, on: Sequence[str], hot: Sequence[int]) -> tuple[Column, Column]:
+    """A row's own salt, and a generator of all salts that its key can have."""
+    n_salts = min(MAX_HOT_KEYS, 4 * n_cores(rows.sparkSession))
+    is_hot = F.expr(f"xxhash64({', '.join(on)}) IN ({', '.join(f'{key_hash}L' for key_hash in hot) or 'NULL'})")
     salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
-    all_salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-    copies = table.withColumn(name, F.explode(all_salts))
-    return rows.withColumn(name, salt).join(copies, [*on, name], how).drop(name)
+    return salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
 
 
 def unused_name(name: str, *tables: DataFrame) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import double_sql
-from gleanery.operators.joins import fits_broadcast, hot_keys, lookup, salted_join
+from gleanery.operators.joins import hot_keys_once, lookup, repeated_joins
 from gleanery.workspace import materialize, materialize_counted
 
 CYCLE_STEPS = 10
@@ -37,27 +37,23 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     shares = shares.select("node", "other_node", (damping * F.col("weight") / F.col("outgoing")).alias("share"))
     # Along a link to itself with no share, a node carries its earlier iterates into the next step.
     routes = materialize(shares.union(nodes.select("node", "node", F.lit(None))))
-    # With the null check that Catalyst would add to some steps only, all steps share one shuffle of the routes.
+    # With the null check that Catalyst would add to some steps only, all steps share one broadcast of the routes.
     routes = routes.where("other_node IS NOT NULL")
-    hot = None if fits_broadcast(routes) else hot_keys(nodes, ["node"], "outgoing")
-
-    for _ in range(MAX_CYCLES):
-        iterates = scores.selectExpr("node", "score AS x0")
-        for step in range(CYCLE_STEPS):
-            iterates = _step(routes, iterates, step, hot)
-        scores = _extrapolate(iterates)
-        mean, change = scores.selectExpr("avg(score)", "max(abs(change) / score)").first()
-        if change <= tolerance:
-            return scores.select("node", (F.col("score") / mean).alias("score"))
+
+    with repeated_joins(routes, ["node"], hot_keys_once(nodes, ["node"], "outgoing")) as along_routes:
+        for _ in range(MAX_CYCLES):
+            iterates = scores.selectExpr("node", "score AS x0")
+            for step in range(CYCLE_STEPS):
+                iterates = _step(along_routes(iterates), step)
+            scores = _extrapolate(iterates)
+            mean, change = scores.selectExpr("avg(score)", "max(abs(change) / score)").first()
+            if change <= tolerance:
+                return scores.select("node", (F.col("score") / mean).alias("score"))
     raise RuntimeError(f"PageRank did not converge in {MAX_CYCLES * CYCLE_STEPS} steps")
 
 
-def _step(routes: DataFrame, iterates: DataFrame, step: int, hot: list[int] | None) -> DataFrame:
+def _step(sent: DataFrame, step: int) -> DataFrame:
     """Add the column of the next iterate to ``x0`` to ``x<step>``. Scores are counted in units of the base score."""
-    if hot is None:
-        sent = iterates.join(F.broadcast(routes), "node")
-    else:
-        sent = salted_join(routes, iterates, ["node"], hot)
     carried = (F.expr(f"max(if(share IS NULL, x{earlier}, NULL)) AS x{earlier}") for earlier in range(step + 1))
     received = F.expr(f"1 + zeroifnull(sum(share * x{step})) AS x{step + 1}")
     return sent.groupBy(F.col("other_node").alias("node")).agg(*carried, received)

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from gleanery.operators import neighbours
+from gleanery.operators import communities, neighbours
 from gleanery.operators.communities import find_communities
 from gleanery.operators.components import connected_components, shortest_hops
 from gleanery.operators.graphs import both_ways, name_groups
@@ -153,6 +153,12 @@ def test_communities_of_the_sample_do_not_depend_on_the_plan(spark, small_dir, r
     assert_rows(hashtag_communities(spark, small_dir), found)
 
 
+def test_communities_that_have_not_settled_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(communities, "MAX_SWEEPS", 0)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        find_communities(materialize(frame(spark, [(1, 1, 1)], LINK)))
+
+
 def check_neighbours(sets: dict, found) -> None:
     sets = {owner: members for owner, members in sets.items() if len(members) >= 5}
 
@@ -178,6 +184,10 @@ def test_nearest_sets_with_many_equal_sets_and_sets_of_several_shards(spark, mon
     assert (500, 501, 250 / 600) in found
 
 
+def test_similar_users_do_not_depend_on_the_partitions(spark, large_spark, small_dir):
+    assert_rows(similar_users_approx(spark, small_dir), similar_users_approx(large_spark, small_dir))
+
+
 def test_similar_users_of_the_sample(spark, medium_dir):
     tags = """
         SELECT id, list(lower(tag.text)) FROM (SELECT author.id, unnest(hashtags) AS tag FROM tweets)

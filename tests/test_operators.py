@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.baskets import GIANT_ITEMS, TILE_ITEMS, frequent_pairs, frequent_sets, pair_counts
 from gleanery.operators.facets import value_counts
-from gleanery.operators.joins import lookup
+from gleanery.operators.joins import hot_keys_once, lookup, repeated_joins
 from gleanery.operators.medians import exact_medians
 from gleanery.operators.ranking import greatest_row, top_rows
 from gleanery.operators.regression import with_fitted
@@ -42,6 +42,20 @@ def test_lookup_equals_a_plain_join(spark, either_plan, chance, how):
     assert_rows(lookup(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
+def test_lookup_parts_the_copies_of_one_row(spark, as_if_large):
+    rows = spark.range(60_000, numPartitions=32).selectExpr("id div 59999 AS key")
+    joined = lookup(rows, materialize(rows.groupBy("key").count()), ["key"], weight="count")
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 30_000
+
+
+def test_rows_for_repeated_joins_are_not_shuffled_again(spark, as_if_large):
+    rows = materialize(spark.range(1000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id"))
+    table = materialize(spark.range(50).toDF("key"))
+    with repeated_joins(rows, ["key"], hot_keys_once(rows, ["key"])) as join:
+        assert physical_plan(join(table)).count("ENSURE_REQUIREMENTS") == 1
+        assert_rows(join(table), rows.join(table, "key"))
+
+
 @pytest.mark.parametrize("weight", [None, "count"])
 def test_lookup_spreads_a_hot_key_when_it_may_not_broadcast(spark, as_if_large, weight):
     rows = spark.range(60_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
