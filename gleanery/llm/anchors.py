@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.rows import row_key, text_bytes, with_match
 from gleanery.operators.joins import lookup
-from gleanery.workspace import materialize, materialize_measured
+from gleanery.workspace import fresh_folder, materialize, materialize_measured, temporary_stages
 
 POSITION_MASK = np.uint64(2**32 - 1)
 
@@ -42,17 +42,19 @@ def with_shared_anchors(docs: DataFrame, anchors: Column) -> tuple[DataFrame, in
     Gives the `row_key` as ``key``, the text's bytes as ``data``, those ``anchors`` and their ``counts``, and also the
     sum of all shared anchors' counts. Two documents or anchors with the same 64-bit hash only cause a needless look.
     """
-    locator = F.xxhash64(row_key()).alias("locator")
-    stored = materialize(docs.select(locator, anchors.alias("anchors")))
-    found = stored.select("locator", F.explode("anchors").alias("anchor"))
-    counts = found.groupBy("anchor").agg(F.count("*").alias("n"))
-    shared, measured = materialize_measured(counts.where("n > 1"), total=F.sum("n"))
-    by_document = materialize(
-        lookup(found, shared, ["anchor"], weight="n")
-        .groupBy("locator")
-        .agg(F.collect_set(F.struct("anchor", "n")).alias("shared"), F.count("*").alias("weight"))
-        .selectExpr("locator", "shared.anchor AS anchors", "shared.n AS counts", "weight")
-    )
+    locator, folder = F.xxhash64(row_key()).alias("locator"), fresh_folder(docs.sparkSession, "shared-anchors")
+    with temporary_stages(docs.sparkSession):
+        stored = materialize(docs.select(locator, anchors.alias("anchors")))
+        found = stored.select("locator", F.explode("anchors").alias("anchor"))
+        counts = found.groupBy("anchor").agg(F.count("*").alias("n"))
+        shared, measured = materialize_measured(counts.where("n > 1"), total=F.sum("n"))
+        by_document = materialize(
+            lookup(found, shared, ["anchor"], weight="n")
+            .groupBy("locator")
+            .agg(F.collect_set(F.struct("anchor", "n")).alias("shared"), F.count("*").alias("weight"))
+            .selectExpr("locator", "shared.anchor AS anchors", "shared.n AS counts", "weight"),
+            folder,
+        )
     texts = docs.select(locator, row_key().alias("key"), text_bytes().alias("data"))
     return lookup(texts, by_document, ["locator"], weight="weight").drop("locator", "weight"), measured["total"] or 0
 
