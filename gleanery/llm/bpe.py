@@ -22,7 +22,8 @@ from gleanery.llm.rows import whole_text, with_fields
 from gleanery.shipping import broadcast
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
-SLICE_BYTES = 8 << 20
+# How much text is searched for repeated chunks at a time.
+GROUP_BYTES = 40 << 20
 CHUNKS_PER_CALL = 1000
 
 # What `encode_texts` can add.
@@ -45,12 +46,13 @@ def byte_characters() -> dict[int, str]:
     return {byte: chr(byte) for byte in VISIBLE_BYTES} | {byte: chr(256 + n) for n, byte in enumerate(invisible)}
 
 
-def _chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places that no match of the split pattern crosses or looks across, among them the texts' own ``offsets``.
+def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut where no match of the split pattern crosses or looks across, and where each one's chunks start.
 
-    They lie before ASCII white space that follows something else, and before a comma or full stop that follows an ASCII
-    letter. Other white space is encoded with a first byte of C2 or E1 to E3, so nothing is cut after such characters.
+    Cuts lie before ASCII white space that follows something else, and before a comma or full stop that follows a to z.
+    Other white space is encoded with a first byte of C2 or E1 to E3, so nothing is cut after such characters.
     """
+    data, offsets = flat_bytes(texts)
     is_space = (data == ord(" ")) | (data - np.uint8(ord("\t")) < 5)
     starts = np.zeros(len(data) + 1, bool)
     starts[1:-1] = is_space[1:] & ~is_space[:-1]
@@ -58,7 +60,8 @@ def _chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     starts[3:-1] &= data[:-3] - np.uint8(0xE1) > 2
     starts[1:-1] |= ((data[1:] == ord(",")) | (data[1:] == ord("."))) & (data[:-1] - np.uint8(ord("a")) < 26)
     starts[offsets] = True
-    return np.flatnonzero(starts)
+    starts = np.flatnonzero(starts)
+    return cut_bytes(data, starts).cast(pa.binary()), np.searchsorted(starts, offsets)
 
 
 def _flat_ids(ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,13 +109,18 @@ class ByteBpe:
             counts.append(np.bincount(encoding.word_ids))
         return pa.ListArray.from_arrays(np.cumsum(np.concatenate(counts)), np.concatenate(ids))
 
+    def encode_slices(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """Each text's ids, by `slices`. Texts are cut into chunks of about a word, and each distinct one is encoded once."""
+        chunks, bounds = zip(*map(_chunks, slices(texts)))
+        chunks = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+        known, numbers = self._encode_chunks(chunks.dictionary.cast(pa.string())), chunks.indices
+        for first_chunks in bounds:
+            ids, numbers = known.take(numbers[: first_chunks[-1]]), numbers[first_chunks[-1] :]
+            yield pa.ListArray.from_arrays(ids.offsets.take(first_chunks), ids.values)
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's ids. The texts are cut into chunks of about a word, and each distinct chunk is encoded once."""
-        data, offsets = flat_bytes(texts)
-        starts = _chunk_starts(data, offsets)
-        chunks = cut_bytes(data, starts).dictionary_encode()
-        ids = self._encode_chunks(chunks.dictionary.cast(pa.large_string())).take(chunks.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(starts, offsets)), ids.values)
+        """Each text's ids."""
+        return pa.concat_arrays(list(self.encode_slices(texts)))
 
     def offsets(self, ids: pa.ListArray) -> tuple[pa.ListArray, pa.ListArray]:
         """Where each token of encoded texts starts and ends, in code points."""
@@ -129,8 +137,7 @@ class ByteBpe:
         return cut_bytes(data, token_offsets[offsets]).cast(pa.binary())
 
 
-def _encoded(bpe: ByteBpe, texts: pa.Array, outputs: Sequence[str]) -> pa.StructArray:
-    ids = bpe.encode(texts)
+def _outputs(bpe: ByteBpe, ids: pa.ListArray, outputs: Sequence[str]) -> pa.StructArray:
     fields = {"token_ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64())}
     if "packed_ids" in outputs:
         flat, offsets = _flat_ids(ids)
@@ -155,8 +162,8 @@ def encode_texts(
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for texts in slices(batch, SLICE_BYTES):
-                yield _encoded(shared.value, texts, outputs)
+            for texts in slices(batch, GROUP_BYTES):
+                yield from (_outputs(shared.value, ids, outputs) for ids in shared.value.encode_slices(texts))
 
     returns = ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs)
     return with_fields(docs, F.arrow_udf(encode, returns)(F.make_valid_utf8(whole_text())))
