@@ -147,9 +147,14 @@ def _search_shard(shard: pa.Table, min_words: int) -> pa.Table:
     return pa.concat_tables([intervals, report(in_doubt, in_doubt, passages.windows(positions[in_doubt], min_words))])
 
 
-def _search(passages: DataFrame, shard: Column, min_words: int) -> DataFrame:
-    shards = passages.select(shard.alias("shard"), "key", "anchor", "is_hot", "start", "passage").groupBy("shard")
-    return shards.applyInArrow(lambda rows: _search_shard(rows, min_words), from_arrow_schema(FOUND_SCHEMA))
+def _search(passages: DataFrame, route: list[Column | str], n_shards: int, min_words: int) -> DataFrame:
+    """Search with one task per shard, so that a task's load does not grow with the corpus."""
+    n_shards = max(n_shards, n_cores(passages.sparkSession))
+    shard = F.pmod(F.xxhash64(*route), F.lit(n_shards)).cast("int").alias("shard")
+    shards = passages.select(shard, "key", "anchor", "is_hot", "start", "passage").repartitionById(n_shards, "shard")
+    return shards.groupBy("shard").applyInArrow(
+        lambda rows: _search_shard(rows, min_words), from_arrow_schema(FOUND_SCHEMA)
+    )
 
 
 def copied_spans(docs: DataFrame, min_words: int = 13, shard_words: int = 500_000) -> DataFrame:
@@ -157,11 +162,6 @@ def copied_spans(docs: DataFrame, min_words: int = 13, shard_words: int = 500_00
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     shard_passages = max(shard_words // min_words, 1)
-
-    def one_of_shards(n_passages: int, *columns: Column | str) -> Column:
-        n_shards = max(n_cores(docs.sparkSession), math.ceil(n_passages / shard_passages))
-        return F.pmod(F.xxhash64(*columns), F.lit(n_shards))
-
     anchors = per_row(partial(_anchor_hashes, min_words=min_words), "array<bigint>", text_bytes())
     texts, n_passages = with_shared_anchors(docs.where(F.col("doc_id").isNotNull()), anchors)
     kind = "array<struct<anchor: bigint, n: bigint, start: bigint, passage: binary>>"
@@ -169,14 +169,14 @@ def copied_spans(docs: DataFrame, min_words: int = 13, shard_words: int = 500_00
     n_lanes = F.ceil(F.col("n") / math.ceil(HOT_SHARE * shard_passages))
     lane = F.pmod(F.xxhash64("key", "start", F.spark_partition_id()), n_lanes)
     passages = texts.select("key", F.inline(cut)).withColumn("is_hot", n_lanes > 1)
-    searched = _search(passages, one_of_shards(n_passages, "anchor", lane), min_words)
+    searched = _search(passages, ["anchor", lane], math.ceil(n_passages / shard_passages), min_words)
     found, measured = materialize_measured(searched, n_in_doubt=F.count("passage"))
 
     spans = found.where("passage IS NULL")
     if measured["n_in_doubt"]:
         windows = found.where("passage IS NOT NULL").distinct()
         windows = windows.withColumns({"anchor": F.xxhash64("passage"), "is_hot": F.lit(False)})
-        spans = spans.union(_search(windows, one_of_shards(measured["n_in_doubt"], "anchor"), min_words))
+        spans = spans.union(_search(windows, ["anchor"], math.ceil(measured["n_in_doubt"] / shard_passages), min_words))
     return spans.drop("passage")
 
 
