@@ -137,8 +137,8 @@ def _search_shard(shard: pa.Table, min_words: int) -> pa.Table:
     is_repeat = holders[positions] < pc.struct_field(shard["key"], "doc_id").to_numpy()[rows]
 
     def report(first: np.ndarray, last: np.ndarray, texts: pa.Array) -> pa.Table:
-        columns = [shard["key"].take(rows[first]), starts[first], starts[last] + min_words, texts]
-        return pa.table(columns, schema=FOUND_SCHEMA)
+        ends = starts[last] + min_words + shard["overhang"].to_numpy()[rows[last]]
+        return pa.table([shard["key"].take(rows[first]), starts[first], ends, texts], schema=FOUND_SCHEMA)
 
     bounds = run_bounds(2 * rows + is_repeat)
     runs = np.flatnonzero(is_repeat[bounds[:-1]])
@@ -148,13 +148,21 @@ def _search_shard(shard: pa.Table, min_words: int) -> pa.Table:
 
 
 def _search(passages: DataFrame, route: list[Column | str], n_shards: int, min_words: int) -> DataFrame:
-    """Search with one task per shard, so that a task's load does not grow with the corpus."""
+    """Search with one task per shard, so that a task's load does not grow with the corpus.
+
+    A passage that stands for overlapping copies of itself has an ``overhang``: how far they reach beyond its end.
+    """
     n_shards = max(n_shards, n_cores(passages.sparkSession))
     shard = F.pmod(F.xxhash64(*route), F.lit(n_shards)).cast("int").alias("shard")
-    shards = passages.select(shard, "key", "anchor", "is_hot", "start", "passage").repartitionById(n_shards, "shard")
-    return shards.groupBy("shard").applyInArrow(
-        lambda rows: _search_shard(rows, min_words), from_arrow_schema(FOUND_SCHEMA)
-    )
+    routed = passages.select(shard, "key", "anchor", "is_hot", "start", "overhang", "passage")
+    shards = routed.repartitionById(n_shards, "shard").groupBy("shard")
+    return shards.applyInArrow(lambda rows: _search_shard(rows, min_words), from_arrow_schema(FOUND_SCHEMA))
+
+
+def _thinned(spans: DataFrame, min_words: int) -> DataFrame:
+    """Merge a document's spans of one passage that start in the same block of a window's length, as they overlap."""
+    blocks = spans.groupBy("key", "passage", F.floor(F.col("start") / min_words))
+    return blocks.agg(F.min("start").alias("start"), F.max("end").alias("end")).select(spans.columns)
 
 
 def copied_spans(docs: DataFrame, min_words: int = 13, shard_words: int = 500_000) -> DataFrame:
@@ -168,15 +176,17 @@ def copied_spans(docs: DataFrame, min_words: int = 13, shard_words: int = 500_00
     cut = per_row(partial(_passages, min_words=min_words), kind, *map(F.col, ("data", "anchors", "counts")))
     n_lanes = F.ceil(F.col("n") / math.ceil(HOT_SHARE * shard_passages))
     lane = F.pmod(F.xxhash64("key", "start", F.spark_partition_id()), n_lanes)
-    passages = texts.select("key", F.inline(cut)).withColumn("is_hot", n_lanes > 1)
+    passages = texts.select("key", F.inline(cut)).withColumns({"is_hot": n_lanes > 1, "overhang": F.lit(0)})
     searched = _search(passages, ["anchor", lane], math.ceil(n_passages / shard_passages), min_words)
     found, measured = materialize_measured(searched, n_in_doubt=F.count("passage"))
 
     spans = found.where("passage IS NULL")
     if measured["n_in_doubt"]:
-        windows = found.where("passage IS NOT NULL").distinct()
-        windows = windows.withColumns({"anchor": F.xxhash64("passage"), "is_hot": F.lit(False)})
-        spans = spans.union(_search(windows, ["anchor"], math.ceil(measured["n_in_doubt"] / shard_passages), min_words))
+        windows = _thinned(found.where("passage IS NOT NULL"), min_words).selectExpr(
+            "*", "xxhash64(passage) AS anchor", "false AS is_hot", f"end - start - {min_words} AS overhang"
+        )
+        settled = _search(windows, ["anchor"], math.ceil(measured["n_in_doubt"] / shard_passages), min_words)
+        spans = spans.union(_thinned(settled, min_words))
     return spans.drop("passage")
 
 
