@@ -35,6 +35,8 @@ ANCHOR_WORDS = 5
 MAX_PASSAGE_WINDOWS = 128
 # An anchor is hot if its passages would fill more than this share of a shard.
 HOT_SHARE = 0.25
+# With more shards than this, a task searches several, one after the other.
+MAX_TASKS = 100_000
 
 KEY_TYPE = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
 FOUND_SCHEMA = pa.schema({"key": KEY_TYPE, "start": pa.int64(), "end": pa.int64(), "passage": pa.binary()})
@@ -155,7 +157,7 @@ def _search(passages: DataFrame, route: list[Column | str], n_shards: int, min_w
     n_shards = max(n_shards, n_cores(passages.sparkSession))
     shard = F.pmod(F.xxhash64(*route), F.lit(n_shards)).cast("int").alias("shard")
     routed = passages.select(shard, "key", "anchor", "is_hot", "start", "overhang", "passage")
-    shards = routed.repartitionById(n_shards, "shard").groupBy("shard")
+    shards = routed.repartitionById(min(n_shards, MAX_TASKS), "shard").groupBy("shard")
     return shards.applyInArrow(lambda rows: _search_shard(rows, min_words), from_arrow_schema(FOUND_SCHEMA))
 
 
