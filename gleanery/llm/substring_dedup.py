@@ -14,6 +14,7 @@ every window. These are sharded by their whole text and searched in the same way
 import math
 from functools import partial
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from xxhash import xxh3_64_intdigest
 
 from gleanery.llm.anchors import merge_spans, outside, run_bounds, window_minima, with_shared_anchors, with_spans_cut
 from gleanery.llm.batches import per_row
@@ -31,6 +31,8 @@ from gleanery.llm.rows import text_bytes
 from gleanery.workspace import materialize_measured, n_cores, short_lived_shuffles
 
 ANCHOR_WORDS = 5
+# An odd number with well-spread bits, which combines the hashes of successive words.
+WORD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Bounds the steps of a search where one anchor lasts long, as in a text that repeats one word.
 MAX_PASSAGE_WINDOWS = 128
 # An anchor is hot if its passages would fill more than this share of a shard.
@@ -48,10 +50,10 @@ def _anchor_runs(words: list[bytes], min_words: int) -> tuple[np.ndarray, np.nda
     if len(words) < min_words:
         return np.zeros(0, np.int64), np.zeros(1, np.int64)
     anchor_words = min(ANCHOR_WORDS, min_words)
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    hashes = np.fromiter(map(crc32, words), np.int64, len(words)).view(np.uint64)
     pieces = hashes
     for shift in range(1, anchor_words):
-        pieces = pieces[:-1] * np.uint64(31) + hashes[shift:]
+        pieces = pieces[:-1] * WORD_MULTIPLIER + hashes[shift:]
     pieces = mix(pieces)
     anchors = pieces[window_minima(pieces, min_words - anchor_words + 1)].view(np.int64)
     bounds = run_bounds(anchors, MAX_PASSAGE_WINDOWS)
