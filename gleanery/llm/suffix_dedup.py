@@ -37,9 +37,10 @@ from gleanery.workspace import materialize_measured, n_cores, short_lived_shuffl
 ANCHOR_BYTES = 100
 WINDOWS_AT_ONCE = 1 << 18
 
-SUFFIX_TYPE = "struct<positions: array<int>, forward: binary, backward: binary>"
-SORTED_SCHEMA = """
-    key struct<doc_id: bigint, text_hash: bigint>, positions array<int>, forward binary, backward binary,
+PLACES = "runs array<struct<first: int, last: int>>, has_twin boolean"
+SUFFIX_TYPE = f"struct<{PLACES}, forward binary, backward binary>"
+SORTED_SCHEMA = f"""
+    key struct<doc_id: bigint, text_hash: bigint>, {PLACES}, forward binary, backward binary,
     first_offset bigint, last_offset bigint
 """
 CUT_TYPE = "kept binary, n_bytes bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>"
@@ -78,12 +79,18 @@ def _anchor_hashes(text: bytes, shape: _Shape) -> list[int]:
 
 
 def _suffixes(text: bytes, shared: np.ndarray, shape: _Shape) -> list[tuple]:
-    """The suffixes at shared anchors. Equal ones, as in a text that repeats one word, are one with many positions."""
-    positions, shared = defaultdict(list), set(shared.tolist())
+    """The suffixes at shared anchors.
+
+    Equal ones, as in a text that repeats one word, are one that ``has_twin``. Its positions are given as ``runs``,
+    within which they are so close that their windows leave no gap.
+    """
+    places, shared = defaultdict(list), set(shared.tolist())
     for anchor_hash, position, start, end in _anchors(text, shape):
         if anchor_hash in shared:
-            positions[text[position:end], text[start : position + shape.anchor]].append(position)
-    return [(found, forward, before[::-1]) for (forward, before), found in positions.items()]
+            runs = places[text[position:end], text[start : position + shape.anchor]]
+            first = runs.pop()[0] if runs and position - runs[-1][1] <= shape.window else position
+            runs.append((first, position))
+    return [(runs, runs[0][0] < runs[-1][1], forward, before[::-1]) for (forward, before), runs in places.items()]
 
 
 class _OffsetRanges:
@@ -102,7 +109,7 @@ def _compare(bucket: pa.RecordBatch, shape: _Shape, ranged_by: str | None) -> tu
     forward, backward = sort_strings(bucket["forward"]), sort_strings(bucket["backward"])
     least = shape.window - pc.binary_length(bucket["forward"]).to_numpy()
     most = pc.binary_length(bucket["backward"]).to_numpy() - shape.anchor
-    has_twin = pc.list_value_length(bucket["positions"]).to_numpy() > 1
+    has_twin = np.asarray(bucket["has_twin"])
     repeated, at_boundary = _OffsetRanges(len(bucket)), _OffsetRanges(len(bucket))
     for offset in range(least.min(), most.max() + 1):
         ahead, behind = forward.classes(shape.window - offset), backward.classes(shape.anchor + offset)
@@ -126,7 +133,7 @@ def _sort_bucket(batches: Iterator[pa.RecordBatch], shape: _Shape, ranged_by: st
     batches.clear()
     repeated, at_boundary = _compare(bucket, shape, ranged_by)
     reported = np.flatnonzero((repeated.last >= 0) | (at_boundary.last >= 0))
-    columns = {name: bucket[name].take(reported) for name in ("key", "positions")}
+    columns = {name: bucket[name].take(reported) for name in ("key", "runs", "has_twin")}
     for name, lengths in ("forward", shape.window - at_boundary.first), ("backward", shape.anchor + at_boundary.last):
         strings = bucket[name]
         cut = {row: strings[row].as_py()[: lengths[row]] for row in np.flatnonzero(at_boundary.last >= 0).tolist()}
@@ -165,16 +172,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = 16
             break
 
     # All windows of a suffix hold its anchor, so those that are repeated cover a single span.
-    position = F.col("position")
-    return (
-        reduce(DataFrame.union, passes)
-        .withColumn("position", F.explode("positions"))
-        .select(
-            "key",
-            (position - F.col("last_offset")).alias("start"),
-            (position - F.col("first_offset") + min_bytes).alias("end"),
-        )
-    )
+    runs = reduce(DataFrame.union, passes).withColumn("run", F.explode("runs"))
+    return runs.selectExpr("key", "run.first - last_offset AS start", f"run.last - first_offset + {min_bytes} AS end")
 
 
 def _cut_bytes(text: bytes, starts: np.ndarray | None, ends: np.ndarray | None) -> tuple:
