@@ -6,7 +6,7 @@ text from the anchor to the end of the last of them, and ``backward`` the text f
 of the first, reversed. Two windows are equal exactly if their suffixes agree far enough in both directions.
 
 1. Splitters sampled from the suffixes range-partition them by their leading bytes into buckets of bounded size. Equal
-   suffixes are parted by position, so even a passage that is in every document overloads no bucket.
+   suffixes are parted too, so even a passage that is in every document overloads no bucket.
 2. Each bucket is sorted by multikey quicksort. The common prefixes of neighbours tell which windows are repeated.
 3. A window that reads like the bucket's first or last suffix may have its twin across the boundary. One of each such
    window is passed on and partitioned by ``backward``. The few that lie at a boundary again meet by their anchor.
@@ -15,9 +15,11 @@ Every repeat is thus established by comparing bytes, never by a hash.
 """
 
 import math
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -32,10 +34,15 @@ from gleanery.llm.batches import per_row
 from gleanery.llm.bits import mix
 from gleanery.llm.rows import text_bytes
 from gleanery.llm.string_sort import sort_strings
-from gleanery.workspace import materialize_measured, n_cores, short_lived_shuffles
+from gleanery.operators.sequences import with_running_total
+from gleanery.shipping import broadcast
+from gleanery.workspace import materialize, materialize_measured, short_lived_shuffles
 
 ANCHOR_BYTES = 100
 WINDOWS_AT_ONCE = 1 << 18
+SAMPLES_PER_SPLITTER = 64
+# Bounds what the driver holds and broadcasts. If more buckets are needed, each range is cut further on its executor.
+MAX_RANGES = 50_000
 
 PLACES = "runs array<struct<first: int, last: int>>, has_twin boolean"
 SUFFIX_TYPE = f"struct<{PLACES}, forward binary, backward binary>"
@@ -125,12 +132,8 @@ def _compare(bucket: pa.RecordBatch, shape: _Shape, ranged_by: str | None) -> tu
     return repeated, at_boundary
 
 
-def _sort_bucket(batches: Iterator[pa.RecordBatch], shape: _Shape, ranged_by: str | None) -> Iterator[pa.RecordBatch]:
+def _findings(bucket: pa.RecordBatch, shape: _Shape, ranged_by: str | None) -> pa.RecordBatch:
     """Rows with the offsets of repeated windows, and rows with the suffixes to pass on, cut to the windows in doubt."""
-    if not (batches := list(batches)):
-        return
-    bucket = pa.concat_batches(batches)
-    batches.clear()
     repeated, at_boundary = _compare(bucket, shape, ranged_by)
     reported = np.flatnonzero((repeated.last >= 0) | (at_boundary.last >= 0))
     columns = {name: bucket[name].take(reported) for name in ("key", "runs", "has_twin")}
@@ -138,7 +141,52 @@ def _sort_bucket(batches: Iterator[pa.RecordBatch], shape: _Shape, ranged_by: st
         strings = bucket[name]
         cut = {row: strings[row].as_py()[: lengths[row]] for row in np.flatnonzero(at_boundary.last >= 0).tolist()}
         columns[name] = pa.array(map(cut.get, reported.tolist()), strings.type)
-    yield pa.record_batch(columns | {"first_offset": repeated.first[reported], "last_offset": repeated.last[reported]})
+    return pa.record_batch(columns | {"first_offset": repeated.first[reported], "last_offset": repeated.last[reported]})
+
+
+def _buckets(batches: Iterator[pa.RecordBatch], min_rows: float) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in chain(batches, [None]):
+        if held and (batch is None or sum(map(len, held)) >= min_rows):
+            bucket, held = pa.concat_batches(held), []
+            yield bucket
+        held.append(batch)
+
+
+def in_ranges(suffixes: DataFrame, ranged_by: str, n_suffixes: int, n_ranges: int) -> DataFrame:
+    """Partition stored suffixes by splitters, which are evenly spaced members of a sorted sample.
+
+    A suffix that equals some splitters may go to any of the ranges that they bound.
+    """
+    draw = F.xxhash64("key", "_metadata.row_index")
+    one_in = max(n_suffixes // (n_ranges * SAMPLES_PER_SPLITTER), 1)
+    sample = materialize(suffixes.where(draw % one_in == 0).select(ranged_by, draw.alias("draw")))
+    ranked = with_running_total(sample, [], [ranged_by, "draw"], F.lit(1))
+    spaced = ranked.where(f"running_total * {n_ranges} % total < {n_ranges} AND running_total < total")
+    splitters = broadcast(suffixes.sparkSession, sorted(bytes(row[ranged_by]) for row in spaced.collect()))
+
+    def range_of(suffix: bytes, chance: int) -> int:
+        lowest = bisect_left(splitters.value, suffix)
+        return lowest + chance % (bisect_right(splitters.value, suffix, lowest) - lowest + 1)
+
+    numbered = suffixes.withColumn("range", per_row(range_of, "int", F.col(ranged_by), draw))
+    return numbered.repartitionById(n_ranges, "range")
+
+
+def _sort_pass(suffixes: DataFrame, n_suffixes: int, shape: _Shape, ranged_by: str | None, size: int) -> DataFrame:
+    """The `_findings` of buckets of about ``size`` suffixes, which are ranges or else hold whole anchors."""
+    n_buckets, min_rows = max(math.ceil(n_suffixes / size), 1), math.inf
+    if ranged_by is None or n_buckets == 1:
+        ranged_by, parted = None, suffixes.repartition(n_buckets, F.substring("forward", 1, shape.anchor))
+    else:
+        parted = in_ranges(suffixes, ranged_by, n_suffixes, min(n_buckets, MAX_RANGES))
+        if n_buckets > MAX_RANGES:
+            parted, min_rows = parted.sortWithinPartitions(ranged_by), size
+
+    def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_findings(bucket, shape, ranged_by) for bucket in _buckets(batches, min_rows))
+
+    return parted.mapInArrow(sort_buckets, SORTED_SCHEMA)
 
 
 def _store(suffixes: DataFrame) -> tuple[DataFrame, int]:
@@ -155,17 +203,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = 16
     sampled = per_row(partial(_suffixes, shape=shape), f"array<{SUFFIX_TYPE}>", F.col("data"), F.col("anchors"))
     suffixes, n_suffixes = _store(texts.select("key", F.inline(sampled)))
 
-    passes = []
+    passes, bucket_size = [], math.ceil(bucket_bytes / min_bytes)
     for ranged_by in ("forward", "backward", None):
-        n_buckets = max(n_cores(docs.sparkSession), math.ceil(n_suffixes * min_bytes / bucket_bytes))
-        if ranged_by:
-            # The file and row number part even the suffixes of repeated rows.
-            place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-            buckets = suffixes.withColumn("place", place).repartitionByRange(n_buckets, ranged_by, "place")
-        else:
-            buckets = suffixes.repartition(n_buckets, F.substring("forward", 1, shape.anchor))
-        sort = partial(_sort_bucket, shape=shape, ranged_by=ranged_by)
-        compared, n_suffixes = _store(buckets.mapInArrow(sort, SORTED_SCHEMA))
+        compared, n_suffixes = _store(_sort_pass(suffixes, n_suffixes, shape, ranged_by, bucket_size))
         passes.append(compared.where("last_offset >= 0"))
         suffixes = compared.where("forward IS NOT NULL")
         if not n_suffixes:
@@ -191,7 +231,7 @@ def drop_repeated_bytes(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int
     ``spans`` and the ``kept`` bytes. ``text`` becomes those bytes less the remains of any character that was cut.
 
     :param bucket_bytes: about how much suffix text a task sorts; it needs ten times that in memory. It does not affect
-        the result. Raise it with the corpus, to keep the number of buckets within some tens of thousands.
+        the result.
     """
 
     def cut(starts: Column, ends: Column) -> Column:

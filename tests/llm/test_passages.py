@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gleanery.llm import jobs
+from gleanery.llm import jobs, suffix_dedup
 from gleanery.llm.line_dedup import build_line_index, drop_common_lines, hash_lines, probe_line_index
 from gleanery.llm.substring_dedup import drop_copied_words
 from gleanery.llm.suffix_dedup import WINDOWS_AT_ONCE, drop_repeated_bytes
+from gleanery.workspace import materialize
 from tests.llm.corpus import (
     documents,
     patchwork,
@@ -93,13 +94,30 @@ def test_a_cut_through_a_character_leaves_exact_bytes_and_readable_text(spark):
 
 @pytest.mark.parametrize(("seed", "size"), [(1, 400), (2, 37), (3, 11)])
 def test_bytes_of_odd_rows(spark, seed, size):
-    check_bytes(spark, patchwork(seed), size)
+    check_bytes(spark, patchwork(seed), size, bucket_bytes=20_000)
 
 
 def test_repeats_are_found_across_the_boundaries_of_many_buckets(spark, as_if_large):
     check_bytes(spark, around_a_hot_passage(), 400, bucket_bytes=5_000)
 
 
+def test_ranges_are_even_and_in_order_although_a_third_of_the_suffixes_are_equal(spark):
+    rows = [(n, b"mm" if n % 3 == 0 else prose(n, 2).encode()) for n in range(9000)]
+    suffixes = materialize(documents(spark, rows, "key bigint, forward binary"))
+    ranges = suffix_dedup.in_ranges(suffixes, "forward", len(rows), 10).withColumn("task", F.spark_partition_id())
+    found = sorted(ranges.groupBy("task").agg(F.count("*"), F.min("forward"), F.max("forward")).collect())
+    assert len(found) == 10 and all(450 < size < 1400 for _, size, _, _ in found)
+    bounds = [bound for row in found for bound in row[2:]]
+    assert bounds == sorted(bounds)
+
+
+def test_ranges_are_cut_further_when_there_would_be_too_many_splitters(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "MAX_RANGES", 3)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    check_bytes(session, around_a_hot_passage() + patchwork(4), 400, bucket_bytes=5_000)
+
+
 def test_bytes_of_a_very_long_text(spark):
     long = prose(1, WINDOWS_AT_ONCE // 5).replace("é", "e")
     check_bytes(spark, [(1, long + long[5:600]), (2, long[WINDOWS_AT_ONCE - 9 : WINDOWS_AT_ONCE + 409])], 400)
