@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from gleanery.llm.batches import per_row, slices
-from gleanery.llm.chat_layouts import LAYOUTS, Layout, with_turns
+from gleanery.llm.chat_layouts import LAYOUTS, MAPPED_TYPE, Layout, TurnMapper, record_text
 from gleanery.llm.rows import with_fields
 
 ESCAPE = "\N{SYMBOL FOR ESCAPE}"
@@ -86,12 +86,14 @@ def format_chats(
 
     Every row is formatted by itself, without a shuffle. Both are null for a record that no layout fits.
     """
+    mapper = TurnMapper(layouts)
 
-    def render(turns: Iterable[dict] | None) -> tuple:
-        return (None, None) if turns is None else template.render(map(itemgetter("role", "text"), turns))
+    def format_chat(record: str) -> tuple:
+        fingerprint, layout, turns = mapper.canonical_turns(record)
+        return fingerprint, layout, turns, *((None, None) if turns is None else template.render(turns))
 
-    returns = "formatted string, loss_spans array<struct<start: bigint, end: bigint>>"
-    return with_fields(with_turns(records, layouts), per_row(render, returns, F.col("turns")))
+    returns = f"{MAPPED_TYPE}, formatted string, loss_spans array<struct<start: bigint, end: bigint>>"
+    return with_fields(records, per_row(format_chat, returns, record_text()))
 
 
 def _audit(conv_id: int | None, parts: Iterable[dict], template: Template) -> tuple:

@@ -136,31 +136,42 @@ def field_paths(node: Any, path: str = "") -> set[str]:
     return set(members).union(*(field_paths(value, member) for member, value in members.items()))
 
 
-def with_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Add the ``fingerprint`` of each JSON ``record``, the name of the ``layout`` it selects, and its ``turns``.
+class TurnMapper:
+    """Converts records by the layout that their fingerprint selects, and remembers each choice."""
 
-    A null role or text becomes an empty one. A record that no layout fits keeps its row, with null layout and turns.
-    One that is null or no JSON has no fingerprint either.
-    """
-    selected: dict[str, Layout | None] = {}
+    def __init__(self, layouts: Sequence[Layout]):
+        self._layouts, self._selected = layouts, {}
 
-    def canonical_turns(record: str) -> tuple:
+    def canonical_turns(self, record: str) -> tuple[str | None, str | None, list[tuple[str, str]] | None]:
+        """A record's fingerprint, the name of its layout and its turns, as far as it has them."""
         try:
             node = json.loads(record)
             paths = field_paths(node)
         except (ValueError, RecursionError):
             return None, None, None
         fingerprint = xxh3_128_hexdigest(json.dumps(sorted(paths)).encode())
-        if fingerprint not in selected:
-            if len(selected) == MAX_REMEMBERED:
-                selected.clear()
-            selected[fingerprint] = next((layout for layout in layouts if paths.issuperset(layout.required)), None)
-        if (layout := selected[fingerprint]) is None:
+        if fingerprint not in self._selected:
+            if len(self._selected) == MAX_REMEMBERED:
+                self._selected.clear()
+            fitting = (layout for layout in self._layouts if paths.issuperset(layout.required))
+            self._selected[fingerprint] = next(fitting, None)
+        if (layout := self._selected[fingerprint]) is None:
             return fingerprint, None, None
         return fingerprint, layout.name, [turn for step in layout.steps for turn in step.read(node)]
 
-    record = F.make_valid_utf8(F.coalesce(F.col("record"), F.lit("")))
-    return with_fields(records, per_row(canonical_turns, MAPPED_TYPE, record))
+
+def record_text() -> Column:
+    """The ``record`` as text that Python can read, with null as empty."""
+    return F.make_valid_utf8(F.coalesce(F.col("record"), F.lit("")))
+
+
+def with_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """Add the ``fingerprint`` of each JSON ``record``, the name of the ``layout`` it selects, and its ``turns``.
+
+    A null role or text becomes an empty one. A record that no layout fits keeps its row, with null layout and turns.
+    One that is null or no JSON has no fingerprint either.
+    """
+    return with_fields(records, per_row(TurnMapper(layouts).canonical_turns, MAPPED_TYPE, record_text()))
 
 
 def layout_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
