@@ -27,12 +27,10 @@ def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return (least & POSITION_MASK).view(np.int64)
 
 
-def run_bounds(values: np.ndarray, every: int | None = None) -> np.ndarray:
-    """Where each run of equal values starts, and where the last one ends. Multiples of ``every`` also start a run."""
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and where the last one ends."""
     changes = np.ones(len(values) + 1, bool)
     np.not_equal(values[1:], values[:-1], out=changes[1:-1])
-    if every:
-        changes[::every] = True
     return np.flatnonzero(changes)
 
 

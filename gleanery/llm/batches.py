@@ -24,20 +24,34 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]
         yield from slices(values[start:end], max_bytes)
 
 
-def per_row(function: Callable[..., Any], returns: str, *arguments: Column) -> Column:
-    """``function`` applied to each row's ``arguments``. Arrays of numbers arrive as NumPy arrays."""
-    kind = DataType.fromDDL(returns)
-    arrow_kind = to_arrow_type(kind)
+def per_slice(function: Callable[..., pa.Array], returns: str, *arguments: Column, name: str = "") -> Column:
+    """``function`` applied to `slices` of the ``arguments``, each an Arrow array. ``name`` is shown in query plans."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices(batch):
-                columns = (column.to_numpy(zero_copy_only=False) for column in part.flatten())
-                yield pa.array(list(map(function, *columns)), arrow_kind)
+        return (function(*part.flatten()) for batch in batches for part in slices(batch))
 
-    apply.__name__ = getattr(function, "func", function).__name__
+    apply.__name__ = name or _name_of(function)
     named = (argument.alias(f"argument_{number}") for number, argument in enumerate(arguments))
-    return F.arrow_udf(apply, kind)(F.struct(*named))
+    return F.arrow_udf(apply, returns)(F.struct(*named))
+
+
+def per_row(function: Callable[..., Any], returns: str, *arguments: Column) -> Column:
+    """``function`` applied to each row's ``arguments``. Arrays of numbers arrive as NumPy arrays."""
+    kind = to_arrow_type(DataType.fromDDL(returns))
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(map(function, *(column.to_numpy(zero_copy_only=False) for column in columns))), kind)
+
+    return per_slice(apply, returns, *arguments, name=_name_of(function))
+
+
+def _name_of(function: Callable) -> str:
+    return getattr(function, "func", function).__name__
+
+
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return (data == ord(" ")) | (data - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

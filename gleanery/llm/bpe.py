@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from gleanery.llm.batches import cut_bytes, flat_bytes, slices
+from gleanery.llm.batches import cut_bytes, flat_bytes, is_space, slices
 from gleanery.llm.rows import whole_text, with_fields
 from gleanery.shipping import broadcast
 
@@ -53,9 +53,8 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     Other white space is encoded with a first byte of C2 or E1 to E3, so nothing is cut after such characters.
     """
     data, offsets = flat_bytes(texts)
-    is_space = (data == ord(" ")) | (data - np.uint8(ord("\t")) < 5)
-    starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = is_space[1:] & ~is_space[:-1]
+    spaces, starts = is_space(data), np.zeros(len(data) + 1, bool)
+    starts[1:-1] = spaces[1:] & ~spaces[:-1]
     starts[2:-1] &= data[:-2] != 0xC2
     starts[3:-1] &= data[:-3] - np.uint8(0xE1) > 2
     starts[1:-1] |= ((data[1:] == ord(",")) | (data[1:] == ord("."))) & (data[:-1] - np.uint8(ord("a")) < 26)

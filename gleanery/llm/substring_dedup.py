@@ -14,7 +14,6 @@ every window. These are sharded by their whole text and searched in the same way
 import math
 from functools import partial
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gleanery.llm.anchors import merge_spans, outside, run_bounds, window_minima, with_shared_anchors, with_spans_cut
-from gleanery.llm.batches import per_row
-from gleanery.llm.bits import mix
+from gleanery.llm.anchors import merge_spans, outside, run_bounds, with_shared_anchors, with_spans_cut
+from gleanery.llm.batches import per_row, per_slice
 from gleanery.llm.fm_index import SEPARATOR, FMIndex
+from gleanery.llm.passages import PASSAGES_TYPE, passage_anchors, ranges, shared_passages
 from gleanery.llm.rows import text_bytes
 from gleanery.workspace import materialize_measured, n_cores, short_lived_shuffles
 
-ANCHOR_WORDS = 5
-# An odd number with well-spread bits, which combines the hashes of successive words.
-WORD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# Bounds the steps of a search where one anchor lasts long, as in a text that repeats one word.
-MAX_PASSAGE_WINDOWS = 128
 # An anchor is hot if its passages would fill more than this share of a shard.
 HOT_SHARE = 0.25
 # With more shards than this, a task searches several, one after the other.
@@ -45,40 +39,6 @@ FOUND_SCHEMA = pa.schema({"key": KEY_TYPE, "start": pa.int64(), "end": pa.int64(
 CUT_TYPE = "text binary, n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>"
 
 
-def _anchor_runs(words: list[bytes], min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each passage's anchor, and the numbers of the passages' first windows followed by the number of windows."""
-    if len(words) < min_words:
-        return np.zeros(0, np.int64), np.zeros(1, np.int64)
-    anchor_words = min(ANCHOR_WORDS, min_words)
-    hashes = np.fromiter(map(crc32, words), np.int64, len(words)).view(np.uint64)
-    pieces = hashes
-    for shift in range(1, anchor_words):
-        pieces = pieces[:-1] * WORD_MULTIPLIER + hashes[shift:]
-    pieces = mix(pieces)
-    anchors = pieces[window_minima(pieces, min_words - anchor_words + 1)].view(np.int64)
-    bounds = run_bounds(anchors, MAX_PASSAGE_WINDOWS)
-    return anchors[bounds[:-1]], bounds
-
-
-def _anchor_hashes(text: bytes, min_words: int) -> np.ndarray:
-    return _anchor_runs(text.split(), min_words)[0]
-
-
-def _passages(text: bytes, shared: np.ndarray, counts: np.ndarray, min_words: int) -> list[tuple]:
-    words, counts = text.split(), dict(zip(shared.tolist(), counts.tolist()))
-    anchors, bounds = (values.tolist() for values in _anchor_runs(words, min_words))
-    return [
-        (anchor, counts[anchor], start, b" ".join(words[start : after - 1 + min_words]))
-        for anchor, start, after in zip(anchors, bounds, bounds[1:])
-        if anchor in counts
-    ]
-
-
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """``size`` successive numbers from each start."""
-    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-
-
 def _extremes(values: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The least and greatest value of each of the groups 0, 1, 2 and so on."""
     order = np.argsort(groups)
@@ -95,7 +55,7 @@ class _Passages(NamedTuple):
     sizes: np.ndarray
 
     def positions(self, chosen: np.ndarray) -> np.ndarray:
-        return _ranges(self.starts[chosen], self.sizes[chosen] + 1)
+        return ranges(self.starts[chosen], self.sizes[chosen] + 1)
 
     def windows(self, positions: np.ndarray, n_words: int) -> pa.Array:
         words = self.words.take(self.symbols[(positions[:, None] + np.arange(n_words)).ravel()] - 1)
@@ -104,10 +64,10 @@ class _Passages(NamedTuple):
 
 
 def _encode(passages: pa.Array) -> _Passages:
-    split = pc.split_pattern(passages, b" ")
+    split = pc.ascii_split_whitespace(passages.view(pa.string()))
     words, sizes = split.flatten().dictionary_encode(), split.value_lengths().to_numpy().astype(np.int64)
     symbols = np.insert(words.indices.to_numpy() + 1, np.cumsum(sizes), SEPARATOR)
-    return _Passages(words.dictionary, symbols, np.cumsum(sizes + 1) - sizes - 1, sizes)
+    return _Passages(words.dictionary.view(pa.binary()), symbols, np.cumsum(sizes + 1) - sizes - 1, sizes)
 
 
 def _first_holders(shard: pa.Table, passage_of: np.ndarray, passages: _Passages, min_words: int) -> np.ndarray:
@@ -137,7 +97,7 @@ def _search_shard(shard: pa.Table, min_words: int) -> pa.Table:
 
     n_windows = passages.sizes[passage_of] - min_words + 1
     rows = np.repeat(np.arange(len(shard)), n_windows)
-    positions, starts = _ranges(passages.starts[passage_of], n_windows), _ranges(shard["start"].to_numpy(), n_windows)
+    positions, starts = ranges(passages.starts[passage_of], n_windows), ranges(shard["start"].to_numpy(), n_windows)
     is_repeat = holders[positions] < pc.struct_field(shard["key"], "doc_id").to_numpy()[rows]
 
     def report(first: np.ndarray, last: np.ndarray, texts: pa.Array) -> pa.Table:
@@ -174,10 +134,10 @@ def copied_spans(docs: DataFrame, min_words: int = 13, shard_words: int = 500_00
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     shard_passages = max(shard_words // min_words, 1)
-    anchors = per_row(partial(_anchor_hashes, min_words=min_words), "array<bigint>", text_bytes())
+    anchors = per_slice(partial(passage_anchors, window_words=min_words), "array<bigint>", text_bytes())
     texts, n_passages = with_shared_anchors(docs.where(F.col("doc_id").isNotNull()), anchors)
-    kind = "array<struct<anchor: bigint, n: bigint, start: bigint, passage: binary>>"
-    cut = per_row(partial(_passages, min_words=min_words), kind, *map(F.col, ("data", "anchors", "counts")))
+    arguments = map(F.col, ("data", "anchors", "counts"))
+    cut = per_slice(partial(shared_passages, window_words=min_words), PASSAGES_TYPE, *arguments)
     n_lanes = F.ceil(F.col("n") / math.ceil(HOT_SHARE * shard_passages))
     lane = F.pmod(F.xxhash64("key", "start", F.spark_partition_id()), n_lanes)
     passages = texts.select("key", F.inline(cut)).withColumns({"is_hot": n_lanes > 1, "overhang": F.lit(0)})

@@ -12,6 +12,7 @@ from gleanery.llm.anchors import merge_spans, window_minima
 from gleanery.llm.batches import slices
 from gleanery.llm.bits import bit_at, pack_bits, rank
 from gleanery.llm.fm_index import SEPARATOR, FMIndex, WaveletTree
+from gleanery.llm.passages import passage_anchors, shared_passages
 from gleanery.llm.perfect_hash import PerfectHash
 from gleanery.llm.string_sort import sort_strings
 from tests.llm.corpus import runs_of
@@ -89,6 +90,22 @@ def test_touching_and_nested_spans_merge(spans):
     assert merge_spans(starts, starts + sizes) == runs_of({start + at for start, size in spans for at in range(size)})
 
 
+@repeatable
+@given(st.lists(st.text("ab \n", max_size=90), min_size=1, max_size=5), st.integers(1, 8))
+def test_passages_hold_every_window_once_and_equal_windows_share_an_anchor(documents, size):
+    data, anchor_of = pa.array(documents, pa.binary()), {}
+    anchors = passage_anchors(data, size)
+    for text, passages in zip(data.to_pylist(), shared_passages(data, anchors, anchors, size).to_pylist()):
+        windows = []
+        for passage in passages:
+            words = passage["passage"].split()
+            assert passage["start"] == len(windows)
+            for at in range(len(words) - size + 1):
+                windows.append(words[at : at + size])
+                assert anchor_of.setdefault(tuple(windows[-1]), passage["anchor"]) == passage["anchor"]
+        assert windows == [text.split()[at : at + size] for at in range(len(text.split()) - size + 1)]
+
+
 def test_slices_are_bounded_and_complete():
     values = pa.array(["x" * size for size in (5, 900, 5, 5, 60, 60, 60, 0)])
     parts = list(slices(values, 100))
