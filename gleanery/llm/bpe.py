@@ -109,7 +109,7 @@ class ByteBpe:
         return pa.ListArray.from_arrays(np.cumsum(np.concatenate(counts)), np.concatenate(ids))
 
     def encode_slices(self, texts: pa.Array) -> Iterator[pa.ListArray]:
-        """Each text's ids, by `slices`. Texts are cut into chunks of about a word, and each distinct one is encoded once."""
+        """Each text's ids, by `slices`. Texts are cut into chunks of about a word, each encoded only once."""
         chunks, bounds = zip(*map(_chunks, slices(texts)))
         chunks = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
         known, numbers = self._encode_chunks(chunks.dictionary.cast(pa.string())), chunks.indices

@@ -9,7 +9,8 @@ of the first, reversed. Two windows are equal exactly if their suffixes agree fa
    suffixes are parted too, so even a passage that is in every document overloads no bucket.
 2. Each bucket is sorted by multikey quicksort. The common prefixes of neighbours tell which windows are repeated.
 3. A window that reads like the bucket's first or last suffix may have its twin across the boundary. One of each such
-   window is passed on and partitioned by ``backward``. The few that lie at a boundary again meet by their anchor.
+   window is passed on and partitioned by ``backward``. Those that lie at a boundary again are thousands of times
+   fewer, and the two directions take turns until all that are left fit into one bucket.
 
 Every repeat is thus established by comparing bytes, never by a hash.
 """
@@ -41,7 +42,7 @@ from gleanery.workspace import materialize, materialize_measured, short_lived_sh
 ANCHOR_BYTES = 100
 WINDOWS_AT_ONCE = 1 << 18
 SAMPLES_PER_SPLITTER = 64
-# Bounds what the driver holds and broadcasts. If more buckets are needed, each range is cut further on its executor.
+# Bounds the splitters that are broadcast. If more buckets are needed, each range is cut further on its executor.
 MAX_RANGES = 50_000
 
 PLACES = "runs array<struct<first: int, last: int>>, has_twin boolean"
@@ -176,8 +177,10 @@ def in_ranges(suffixes: DataFrame, ranged_by: str, n_suffixes: int, n_ranges: in
 def _sort_pass(suffixes: DataFrame, n_suffixes: int, shape: _Shape, ranged_by: str | None, size: int) -> DataFrame:
     """The `_findings` of buckets of about ``size`` suffixes, which are ranges or else hold whole anchors."""
     n_buckets, min_rows = max(math.ceil(n_suffixes / size), 1), math.inf
-    if ranged_by is None or n_buckets == 1:
-        ranged_by, parted = None, suffixes.repartition(n_buckets, F.substring("forward", 1, shape.anchor))
+    if n_buckets == 1:
+        ranged_by, parted = None, suffixes.coalesce(1)
+    elif ranged_by is None:
+        parted = suffixes.repartition(n_buckets, F.substring("forward", 1, shape.anchor))
     else:
         parted = in_ranges(suffixes, ranged_by, n_suffixes, min(n_buckets, MAX_RANGES))
         if n_buckets > MAX_RANGES:
@@ -203,13 +206,14 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = 16
     sampled = per_row(partial(_suffixes, shape=shape), f"array<{SUFFIX_TYPE}>", F.col("data"), F.col("anchors"))
     suffixes, n_suffixes = _store(texts.select("key", F.inline(sampled)))
 
-    passes, bucket_size = [], math.ceil(bucket_bytes / min_bytes)
-    for ranged_by in ("forward", "backward", None):
+    passes, sizes, bucket_size = [], [math.inf, math.inf], math.ceil(bucket_bytes / min_bytes)
+    while n_suffixes or not passes:
+        # If two passes hardly helped, the buckets are too small for their boundaries, and whole anchors meet instead.
+        ranged_by = ("forward", "backward")[len(passes) % 2] if 2 * n_suffixes <= sizes[-2] else None
+        sizes.append(n_suffixes)
         compared, n_suffixes = _store(_sort_pass(suffixes, n_suffixes, shape, ranged_by, bucket_size))
         passes.append(compared.where("last_offset >= 0"))
         suffixes = compared.where("forward IS NOT NULL")
-        if not n_suffixes:
-            break
 
     # All windows of a suffix hold its anchor, so those that are repeated cover a single span.
     runs = reduce(DataFrame.union, passes).withColumn("run", F.explode("runs"))
