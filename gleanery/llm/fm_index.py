@@ -1,7 +1,7 @@
-"""An FM-index (Ferragina and Manzini, 2000) over sequences of integers, searched for many texts at once.
+"""A compressed FM-index (Ferragina and Manzini, 2000) over sequences of integers, searched for many texts at once.
 
-The index keeps neither the text nor its suffix array. It holds the Burrows-Wheeler transform as a wavelet tree of bit
-vectors, and what is needed to shorten a match from its right end (Ohlebusch et al., 2010).
+The index keeps neither the text nor its suffix array. It holds the Burrows-Wheeler transform as an entropy-coded
+wavelet tree, and what is needed to shorten a match from its right end (Ohlebusch et al., 2010).
 """
 
 import numpy as np
@@ -11,30 +11,83 @@ from gleanery.llm.bits import pack_bits, rank
 SEPARATOR = 0
 
 
+def code_lengths(counts: np.ndarray) -> np.ndarray:
+    """The lengths of a Huffman code for positive counts. A lone symbol gets one bit.
+
+    Each pass pairs up all the trees that are no heavier than the two lightest together, as none that it makes can
+    come before them.
+    """
+    weights, parents = counts.astype(np.int64), []
+    while len(weights) > 1:
+        order = np.argsort(weights, kind="stable")
+        weights = weights[order]
+        n_pairs = np.searchsorted(weights, weights[0] + weights[1], "right") // 2
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        parents.append((np.maximum(places // 2, places - n_pairs), places < 2 * n_pairs))
+        weights = np.concatenate([weights[: 2 * n_pairs].reshape(-1, 2).sum(axis=1), weights[2 * n_pairs :]])
+    lengths = np.zeros(len(weights), np.uint8)
+    for parent, was_paired in reversed(parents):
+        lengths = lengths[parent] + was_paired
+    return np.maximum(lengths, 1)
+
+
+def _codes(lengths: np.ndarray) -> np.ndarray:
+    """Codes of these lengths, lowest bit first, such that those which end at a level sort behind all that go on."""
+    codes, prefixes = np.zeros(len(lengths), np.int32 if lengths.max() < 32 else np.int64), np.zeros(1, np.int64)
+    for level in range(lengths.max()):
+        ending = np.flatnonzero(lengths == level + 1)
+        prefixes = np.concatenate([prefixes, prefixes | 1 << level])
+        prefixes, codes[ending] = np.split(prefixes, [len(prefixes) - len(ending)])
+    return codes
+
+
 class WaveletTree:
-    """A sequence as one bit vector per level, in the pointer-free layout of Claude et al. (2015).
+    """A sequence as one bit vector per level, in the Huffman-shaped, pointer-free layout of Claude et al. (2015).
 
-    Each level parts the symbols stably by one bit, lowest first, so that below the last level they lie sorted.
+    Each level parts the symbols stably by one bit of their codes, and a symbol leaves at the level where its code
+    ends. The levels thus hold less than one bit per symbol beyond the entropy, and frequent symbols are found sooner.
     """
 
     def __init__(self, symbols: np.ndarray):
-        self.levels = []
-        for level in range(int(symbols.max()).bit_length()):
-            ones = symbols & (1 << level) != 0
-            zeros = symbols.compress(~ones)
+        # One entry more stands for all symbols beyond the greatest.
+        counts = np.append(np.bincount(symbols), 0)
+        self.lengths = np.zeros(len(counts), np.uint8)
+        self.lengths[counts > 0] = code_lengths(counts[counts > 0])
+        self.codes, self.levels = _codes(self.lengths), []
+        codes = self.codes[symbols]
+        for level in range(self.lengths.max()):
+            codes = codes[: counts[self.lengths > level].sum()]
+            ones = codes & (1 << level) != 0
+            zeros = codes.compress(~ones)
             self.levels.append((pack_bits(ones), len(zeros)))
-            symbols = np.concatenate([zeros, symbols.compress(ones)])
+            codes = np.concatenate([zeros, codes.compress(ones)])
+        leaf_starts = self._descend(np.arange(len(counts)), np.zeros_like(counts))
+        self.shifts = (np.cumsum(counts) - counts - leaf_starts).astype(np.int32)
+
+    def _descend(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Where each position lies below the last level of its symbol's code; 0 for a symbol that does not occur."""
+        lengths = self.lengths[symbols]
+        order = np.argsort(lengths, kind="stable")
+        codes, places = self.codes[symbols[order]], positions.take(order, axis=-1)
+        n_ended = np.cumsum(np.bincount(lengths, minlength=len(self.levels)))
+        places[..., : n_ended[0]] = 0
+        for level, (bits, n_zeros) in enumerate(self.levels):
+            going_on = places[..., n_ended[level] :]
+            ones = rank(bits, going_on)
+            going_on -= ones
+            going_on += (codes[n_ended[level] :] >> level & 1) * (n_zeros + ones - going_on)
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        return places.take(back, axis=-1)
 
     def sorted_place(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The number of lower symbols in the whole sequence, plus that of equal ones before the position.
 
-        It is 0 for a symbol with more bits than any in the sequence. ``positions`` may have a row per interval end.
+        ``positions`` may have a row per interval end.
         """
-        for level, (bits, n_zeros) in enumerate(self.levels):
-            ones = rank(bits, positions)
-            positions = positions - ones
-            positions += (symbols >> level & 1) * (n_zeros + ones - positions)
-        return positions * (symbols >> len(self.levels) == 0)
+        symbols = np.broadcast_to(np.minimum(symbols, len(self.codes) - 1), positions.shape[-1])
+        return self._descend(symbols, positions) + self.shifts[symbols]
 
 
 def _sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:

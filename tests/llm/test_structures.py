@@ -1,5 +1,6 @@
 """The array structures inside the tasks, against brute force."""
 
+import heapq
 import os.path
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from gleanery.llm.anchors import merge_spans, window_minima
 from gleanery.llm.batches import slices
 from gleanery.llm.bits import bit_at, pack_bits, rank
-from gleanery.llm.fm_index import SEPARATOR, FMIndex, WaveletTree
+from gleanery.llm.fm_index import SEPARATOR, FMIndex, WaveletTree, code_lengths
 from gleanery.llm.passages import passage_anchors, shared_passages
 from gleanery.llm.perfect_hash import PerfectHash
 from gleanery.llm.string_sort import sort_strings
@@ -59,6 +60,26 @@ def test_a_wavelet_tree_ranks_symbols(symbols, symbol):
     assert places.tolist() == [n_lower + symbols[:at].count(symbol) for at in range(len(symbols) + 1)]
 
 
+@repeatable
+@given(st.lists(st.integers(1, 9) | st.integers(1, 10**6), min_size=2, max_size=60))
+def test_codes_are_complete_and_as_short_as_merging_one_pair_at_a_time_makes_them(counts):
+    lengths, trees, n_bits = code_lengths(np.array(counts)).tolist(), sorted(counts), 0
+    while len(trees) > 1:
+        merged = heapq.heappop(trees) + heapq.heappop(trees)
+        heapq.heappush(trees, merged)
+        n_bits += merged
+    assert np.dot(counts, lengths) == n_bits
+    assert sum(0.5**length for length in lengths) == 1
+
+
+def test_a_wavelet_tree_holds_less_than_a_bit_per_symbol_beyond_the_entropy():
+    symbols = np.random.default_rng(0).zipf(1.5, 50_000) % 4096
+    tree, shares = WaveletTree(symbols), np.unique(symbols, return_counts=True)[1] / len(symbols)
+    assert sum(32 * len(bits) for bits, _ in tree.levels) < (1 - shares @ np.log2(shares)) * len(symbols)
+    places = tree.sorted_place(symbols, np.arange(len(symbols)))
+    assert np.argsort(places).tolist() == np.argsort(symbols, kind="stable").tolist()
+
+
 @repeatable
 @given(texts, texts, st.integers(1, 7))
 def test_matching_statistics(indexed, streamed, depth):
