@@ -27,7 +27,14 @@ from gleanery.llm.batches import per_row, per_slice
 from gleanery.llm.fm_index import SEPARATOR, FMIndex
 from gleanery.llm.passages import PASSAGES_TYPE, passage_anchors, ranges, shared_passages
 from gleanery.llm.rows import text_bytes
-from gleanery.workspace import materialize_measured, n_cores, short_lived_shuffles
+from gleanery.workspace import (
+    fresh_folder,
+    materialize,
+    materialize_measured,
+    n_cores,
+    short_lived_shuffles,
+    temporary_stages,
+)
 
 # An anchor is hot if its passages would fill more than this share of a shard.
 HOT_SHARE = 0.25
@@ -129,18 +136,29 @@ def _thinned(spans: DataFrame, min_words: int) -> DataFrame:
     return blocks.agg(F.min("start").alias("start"), F.max("end").alias("end")).select(spans.columns)
 
 
+def _stored_passages(docs: DataFrame, min_words: int) -> tuple[DataFrame, int]:
+    """Each document's ``key`` with its `shared_passages`, and their number.
+
+    Storing them frees the shuffled texts before the passages are shuffled, so the disks never hold both.
+    """
+    folder = fresh_folder(docs.sparkSession, "passages")
+    anchors = per_slice(partial(passage_anchors, window_words=min_words), "array<bigint>", text_bytes())
+    arguments = map(F.col, ("data", "anchors", "counts"))
+    cut = per_slice(partial(shared_passages, window_words=min_words), PASSAGES_TYPE, *arguments)
+    with temporary_stages(docs.sparkSession):
+        texts, n_passages = with_shared_anchors(docs, anchors)
+        return materialize(texts.select("key", F.inline(cut)), folder), n_passages
+
+
 def copied_spans(docs: DataFrame, min_words: int = 13, shard_words: int = 500_000) -> DataFrame:
     """Half-open, overlapping spans of words, as ``key``, ``start`` and ``end``, that cover exactly the repeats."""
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     shard_passages = max(shard_words // min_words, 1)
-    anchors = per_slice(partial(passage_anchors, window_words=min_words), "array<bigint>", text_bytes())
-    texts, n_passages = with_shared_anchors(docs.where(F.col("doc_id").isNotNull()), anchors)
-    arguments = map(F.col, ("data", "anchors", "counts"))
-    cut = per_slice(partial(shared_passages, window_words=min_words), PASSAGES_TYPE, *arguments)
+    passages, n_passages = _stored_passages(docs.where(F.col("doc_id").isNotNull()), min_words)
     n_lanes = F.ceil(F.col("n") / math.ceil(HOT_SHARE * shard_passages))
     lane = F.pmod(F.xxhash64("key", "start", F.spark_partition_id()), n_lanes)
-    passages = texts.select("key", F.inline(cut)).withColumns({"is_hot": n_lanes > 1, "overhang": F.lit(0)})
+    passages = passages.withColumns({"is_hot": n_lanes > 1, "overhang": F.lit(0)})
     searched = _search(passages, ["anchor", lane], math.ceil(n_passages / shard_passages), min_words)
     found, measured = materialize_measured(searched, n_in_doubt=F.count("passage"))
 
