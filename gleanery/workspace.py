@@ -9,7 +9,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 
@@ -73,18 +73,23 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give the session a setting for the block. Of overlapping blocks, the one that changed it changes it back."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(name, before)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free each action's shuffle files when it ends, rather than at some later garbage collection.
 
     A job that stores every step then needs the disk of its largest step, and not that of all steps together.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        if before != "true":
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return session_setting(spark, SHUFFLE_CLEANUP_SETTING, "true")
 
 
 def output_folder(spark: SparkSession, target: str | None) -> str:

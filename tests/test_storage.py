@@ -158,3 +158,14 @@ def test_a_default_output_outlives_the_process_and_a_stage_does_not(tmp_path):
     environment["PYTHONPATH"] = str(Path(__file__).parents[1])
     subprocess.run([sys.executable, "-c", script], env=environment, cwd=tmp_path, check=True, timeout=300)
     assert {path.parent.name for path in data_files(tmp_path)} == {"report"}
+
+
+def test_a_setting_for_a_block_is_taken_back_even_after_a_failure(spark):
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    with pytest.raises(KeyError), workspace.session_setting(spark, name, "1m"):
+        with workspace.session_setting(spark, name, "1m"):
+            pass
+        assert spark.conf.get(name) == "1m"
+        raise KeyError
+    assert spark.conf.get(name) == before
