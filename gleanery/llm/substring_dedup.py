@@ -32,6 +32,7 @@ from gleanery.workspace import (
     materialize,
     materialize_measured,
     n_cores,
+    session_setting,
     short_lived_shuffles,
     temporary_stages,
 )
@@ -40,6 +41,8 @@ from gleanery.workspace import (
 HOT_SHARE = 0.25
 # With more shards than this, a task searches several, one after the other.
 MAX_TASKS = 100_000
+# Passages overlap, so their rows are several times the size of their files. A task reads less of them than is usual.
+PASSAGE_SPLIT = "16m"
 
 KEY_TYPE = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
 FOUND_SCHEMA = pa.schema({"key": KEY_TYPE, "start": pa.int64(), "end": pa.int64(), "passage": pa.binary()})
@@ -160,7 +163,8 @@ def copied_spans(docs: DataFrame, min_words: int = 13, shard_words: int = 500_00
     lane = F.pmod(F.xxhash64("key", "start", F.spark_partition_id()), n_lanes)
     passages = passages.withColumns({"is_hot": n_lanes > 1, "overhang": F.lit(0)})
     searched = _search(passages, ["anchor", lane], math.ceil(n_passages / shard_passages), min_words)
-    found, measured = materialize_measured(searched, n_in_doubt=F.count("passage"))
+    with session_setting(docs.sparkSession, "spark.sql.files.maxPartitionBytes", PASSAGE_SPLIT):
+        found, measured = materialize_measured(searched, n_in_doubt=F.count("passage"))
 
     spans = found.where("passage IS NULL")
     if measured["n_in_doubt"]:
