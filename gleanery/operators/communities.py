@@ -5,12 +5,14 @@ where they fit better (Noack and Rotta, 2009). All nodes act at once in each pas
 every choice is settled by a hash, so the outcome does not depend on partitioning.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.components import connected_components
 from gleanery.operators.graphs import at_both_ends, contract, follow
-from gleanery.operators.joins import HotKeys, hot_keys_once, lookup
+from gleanery.operators.joins import HotKeys, hot_keys_once, lookup, repeated_joins
 from gleanery.workspace import materialize, materialize_measured
 
 # A phase ends once all its possible steps together would raise modularity by less than this share.
@@ -111,23 +113,26 @@ def _move_nodes(links: DataFrame, labels: DataFrame, total: float) -> DataFrame:
     hubs = hot_keys_once(labels, ["node"], "volume")
     giants = hot_keys_once(labels.groupBy("label").agg(F.sum("volume").alias("volume")), ["label"], "volume")
     best, best_quality, best_sweep = labels, -total, 0
-    for sweep in range(MAX_SWEEPS):
-        moves, quality, pays = _assess(_best_moves(links, labels, total, hubs, giants))
-        if quality > best_quality:
-            best, best_quality, best_sweep = labels, quality, sweep
-        if not pays or sweep - best_sweep >= IDLE_SWEEPS:
-            return best
-        has_turn = _coin("node", sweep // 2) == bool(sweep % 2)
-        label = F.when(has_turn, F.col("target")).otherwise(F.col("label"))
-        labels = moves.select("node", label.alias("label"), "volume")
+    with repeated_joins(links, ["other_node"], hubs) as along_links:
+        for sweep in range(MAX_SWEEPS):
+            moves, quality, pays = _assess(_best_moves(along_links, labels, total, hubs, giants))
+            if quality > best_quality:
+                best, best_quality, best_sweep = labels, quality, sweep
+            if not pays or sweep - best_sweep >= IDLE_SWEEPS:
+                return best
+            has_turn = _coin("node", sweep // 2) == bool(sweep % 2)
+            label = F.when(has_turn, F.col("target")).otherwise(F.col("label"))
+            labels = moves.select("node", label.alias("label"), "volume")
     raise RuntimeError(f"the communities did not settle in {MAX_SWEEPS} sweeps")
 
 
-def _best_moves(links: DataFrame, labels: DataFrame, total: float, hubs: HotKeys, giants: HotKeys) -> DataFrame:
+def _best_moves(
+    along_links: Callable[[DataFrame], DataFrame], labels: DataFrame, total: float, hubs: HotKeys, giants: HotKeys
+) -> DataFrame:
     """Each node's ``target``: the community to which its links most exceed what chance would give, or its own."""
     far_ends = labels.toDF("other_node", "community", "other_volume")
     staying = labels.selectExpr("node", "label AS community", "0L AS weight")
-    ties = lookup(links, far_ends, ["other_node"], hot=hubs).select(staying.columns).union(staying)
+    ties = along_links(far_ends).select(staying.columns).union(staying)
     ties = ties.groupBy("node", "community").agg(F.sum("weight").alias("weight"))
     communities = far_ends.groupBy("community").agg(F.sum("other_volume").alias("community_volume"))
     ties = lookup(ties, communities, ["community"], hot=giants)

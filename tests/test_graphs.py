@@ -17,7 +17,7 @@ from gleanery.plans.tweets.interests import similar_users_approx
 from gleanery.plans.tweets.mentions import influence
 from gleanery.sources.tables import load_table
 from gleanery.workspace import materialize
-from tests.support import assert_rows, frame, query, rows_of, tweet
+from tests.support import assert_rows, frame, physical_plan, query, rows_of, tweet
 
 LINK = "node int, other_node int, weight bigint"
 
@@ -153,6 +153,15 @@ def test_communities_of_the_sample_do_not_depend_on_the_plan(spark, small_dir, r
     assert_rows(hashtag_communities(spark, small_dir), found)
 
 
+def test_sweeps_read_links_that_were_shuffled_once(spark, as_if_large, monkeypatch):
+    plans, assess = [], communities._assess
+    monkeypatch.setattr(communities, "_assess", lambda moves: plans.append(physical_plan(moves)) or assess(moves))
+    links = undirected(spark, [(0, 1, 5), (1, 2, 1), (2, 3, 5)])
+    alone = frame(spark, [(0, 0, 5), (1, 1, 6), (2, 2, 6), (3, 3, 5)], "node bigint, label bigint, volume bigint")
+    communities._move_nodes(links, materialize(alone), 22.0)
+    assert len(plans) > 1 and all("InMemoryTableScan" in plan for plan in plans)
+
+
 def test_communities_that_have_not_settled_are_refused(spark, monkeypatch):
     monkeypatch.setattr(communities, "MAX_SWEEPS", 0)
     with pytest.raises(RuntimeError, match="did not settle"):
