@@ -3,7 +3,8 @@
 Texts are split at line feeds. A line's *key* is the line without ASCII white space at its ends and with A-Z in lower
 case. The corpus's distinct keys are hashed to 128 bits and dealt into shards. Each shard is one row of arrays: a
 minimal perfect hash, and by its slots each key's fingerprint, its number of documents and the document that may keep
-it. Lines are judged by probing those arrays; no line's text is ever shuffled or joined.
+it. Most keys occur in one document alone and are never dropped. Their slot is a single clear bit without an entry in
+the arrays. Lines are judged by probing the shards; no line's text is ever shuffled or joined.
 
 Rows that share an id count as one document. So do all rows without an id, and that document never keeps a shared line.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from gleanery.llm.batches import per_row
+from gleanery.llm.bits import bit_at, pack_bits, rank
 from gleanery.llm.perfect_hash import PerfectHash
 from gleanery.llm.rows import row_key, text_bytes, with_match
 from gleanery.operators.joins import fits_broadcast, lookup
@@ -27,8 +29,8 @@ from gleanery.shipping import broadcast
 from gleanery.workspace import materialize, materialize_measured, n_cores, short_lived_shuffles
 
 SHARD_SCHEMA = """
-    shard bigint, n_lines bigint, level_sizes array<bigint>, bits array<bigint>, fingerprints array<bigint>,
-    counts array<int>, keepers array<bigint>
+    shard bigint, n_lines bigint, level_sizes array<bigint>, bits array<bigint>, has_entry array<bigint>,
+    fingerprints array<bigint>, counts array<int>, keepers array<bigint>
 """
 MAX_COUNT = 2**31 - 1
 
@@ -46,6 +48,7 @@ def _keys(lines: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 class _Shard(NamedTuple):
     function: PerfectHash
+    has_entry: np.ndarray
     fingerprints: np.ndarray
     counts: np.ndarray
     keepers: np.ndarray
@@ -60,10 +63,12 @@ class _Shard(NamedTuple):
     def dropped(self, lines: pa.RecordBatch, min_documents: int) -> pa.RecordBatch:
         """Those of the lines whose key is common and is kept by another document."""
         slots = self.function.slots(_keys(lines))
-        indexed = (slots >= 0) & (self.fingerprints[slots] == lines["low"].to_numpy())
+        listed = (slots >= 0) & bit_at(self.has_entry, slots)
+        lines, entries = lines.filter(listed), rank(self.has_entry, slots[listed])
+        indexed = self.fingerprints[entries] == lines["low"].to_numpy()
         doc_ids = lines["key"].field("doc_id")
-        keeps = np.asarray(doc_ids.is_valid()) & (doc_ids.fill_null(0).to_numpy() == self.keepers[slots])
-        return lines.select(["key", "line_no"]).filter(indexed & (self.counts[slots] >= min_documents) & ~keeps)
+        keeps = np.asarray(doc_ids.is_valid()) & (doc_ids.fill_null(0).to_numpy() == self.keepers[entries])
+        return lines.select(["key", "line_no"]).filter(indexed & (self.counts[entries] >= min_documents) & ~keeps)
 
 
 def _hash_keys(text: bytes, min_chars: int) -> tuple:
@@ -88,15 +93,18 @@ def hash_lines(docs: DataFrame, min_chars: int) -> tuple[DataFrame, int]:
 def _build_shard(keys: pa.Table) -> pa.Table:
     function = PerfectHash.build(_keys(keys))
     by_slot = keys.take(np.argsort(function.slots(_keys(keys))))
+    has_entry = (by_slot["n_documents"].to_numpy() > 1) | by_slot["keeper"].is_null().to_numpy()
+    entries = by_slot.filter(has_entry)
     return pa.table(
         {
             "shard": keys["shard"][:1],
             "n_lines": [keys["n_lines"].to_numpy().sum()],
             "level_sizes": [function.level_sizes],
             "bits": [function.bits],
-            "fingerprints": [by_slot["low"].to_numpy()],
-            "counts": [np.minimum(by_slot["n_documents"].to_numpy(), MAX_COUNT).astype(np.int32)],
-            "keepers": [by_slot["keeper"].fill_null(0).to_numpy()],
+            "has_entry": [pack_bits(has_entry)],
+            "fingerprints": [entries["low"].to_numpy()],
+            "counts": [np.minimum(entries["n_documents"].to_numpy(), MAX_COUNT).astype(np.int32)],
+            "keepers": [entries["keeper"].fill_null(0).to_numpy()],
         }
     )
 
@@ -118,7 +126,7 @@ def build_line_index(lines: DataFrame, n_shards: int) -> LineIndex:
 
 
 def probe_line_index(index: LineIndex, lines: DataFrame, min_documents: int, task_lines: int) -> DataFrame:
-    """``key`` and ``line_no`` of the lines to drop. Lines that the index has never seen stay.
+    """``key`` and ``line_no`` of the lines to drop. Lines that have no entry in the index stay.
 
     An index within the session's broadcast limit is sent to the documents. Otherwise the hashes go to their shards,
     and a shard that a hot line makes busy is copied to as many tasks as keep each near ``task_lines`` probes.

@@ -74,6 +74,14 @@ def test_an_index_leaves_lines_alone_that_it_has_not_seen(spark, either_plan):
     assert_rows(dropped.select("key.doc_id", "line_no"), [(548, 0), (549, 0)])
 
 
+def test_only_shared_lines_have_entries_in_the_index(spark):
+    docs = documents(spark, [(number, f"only in document {number}\nin every document") for number in range(300)])
+    shards = build_line_index(hash_lines(docs, 5)[0], 3).shards.collect()
+    assert [count for shard in shards for count in shard.counts] == [300]
+    assert sum(len(shard.fingerprints) for shard in shards) == 1
+    assert sum(shard.n_lines for shard in shards) == 600
+
+
 def test_line_dedup_of_the_sample(spark, small_dir):
     expected = [(doc_id, n, lost, sha256(text)) for doc_id, text, n, lost in without_common_lines(stored(small_dir))]
     assert_rows(jobs.line_dedup(spark, small_dir), expected)
