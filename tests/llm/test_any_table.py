@@ -1,4 +1,4 @@
-"""What holds for every operator and pipeline stage: empty tables work, and other columns do no harm."""
+"""What holds for every operator and pipeline stage: empty tables work; odd bytes and other columns do no harm."""
 
 from functools import partial
 
@@ -70,6 +70,19 @@ def test_other_columns_pass_through_or_give_way(large_spark, side_by_side, name)
     side_by_side(check, name)
 
 
+@pytest.mark.parametrize("name", OPERATORS)
+def test_bytes_that_are_not_utf8_stop_nothing(spark, side_by_side, name):
+    def check(name: str) -> None:
+        # Corrupted on purpose for the test.
+        broken = F.lit(b" \xff\x80 \x00 \xed\xa0\x80 a\xc3").cast("string")
+        docs = documents(spark, ROWS, SCHEMA)
+        spoilt = docs.withColumns({column: F.concat(column, broken) for column in ("text", "url", "html", "record")})
+        n_rows = len(OPERATORS[name](spoilt).select(F.hash("*")).collect())
+        assert n_rows > 0 if name.endswith("_stage") else n_rows == len(ROWS)
+
+    side_by_side(check, name)
+
+
 def test_turn_rows_may_be_none_or_have_other_columns(spark):
     schema = "conv_id bigint, turn bigint, role string, text string, key string, part string, record string"
     assert_rows(chat_digests(documents(spark, [], schema)), [])
