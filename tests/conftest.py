@@ -17,7 +17,8 @@ LARGE_DATA_SETTINGS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session whose time zone has daylight saving and is no whole number of hours from UTC."""
-    folder = tmp_path_factory.mktemp("spark")
+    # A suite that imports this fixture gets the running session, whose folders must then stay the same.
+    folder = tmp_path_factory.getbasetemp() / "spark"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
