@@ -3,21 +3,43 @@
 This is an LSH forest (Bawa, Condie and Ganesan, 2005). Each tree sorts the sets by a few MinHash values,
 which puts similar sets next to each other however many sets share a popular member. Banded LSH would
 compare all sets in such a bucket. The forest is doubled until that no longer improves the result.
+
+Every tree costs a shuffle of the sets, while comparing sets that have met costs none. A tree is therefore cut into
+sections of thousands of sets, within which all pairs are compared, and few trees suffice. Only the sets that are too
+large for one row are paired with those right next to them and compared by joins.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import lookup
 from gleanery.operators.ranking import top_rows
-from gleanery.operators.sequences import with_previous, with_range_blocks
+from gleanery.operators.sequences import with_previous, with_range_blocks, with_running_total
+from gleanery.shipping import ship_with_tasks
 from gleanery.workspace import materialize, materialize_measured
 
+ship_with_tasks(__name__)
+
 FIRST_TREES = 8
 TREE_DEPTH = 5
 REACH = 8
 MIN_IMPROVEMENT = 0.03
 
+PATH = [f"min_hash_{level}" for level in range(TREE_DEPTH)]
+# Among sets with the same path, the smallest have the most in common.
+TREE_ORDER = [*PATH, "size", "owner"]
+
+# A section holds about this many members. Each set counts as at least SET_WEIGHT, which bounds the number of pairs.
+SECTION_MEMBERS = 1 << 17
+SET_WEIGHT = 16
+SETS_AT_ONCE = 128
+# A member that more than one in this many sets of a section have is counted by a matrix product.
+COMMON_ONE_IN = 32
+
 # A large set is stored in shards of about this many members, so no row or task holds it whole.
 SHARD_MEMBERS = 4096
 
@@ -33,39 +55,119 @@ def nearest_sets(memberships: DataFrame, min_size: int, min_jaccard: float, limi
     members = materialize(memberships.select("owner", F.xxhash64("member").alias("member")).distinct())
     sizes = members.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     n_shards = F.expr(f"shiftleft(1, int(greatest(ceil(log2(size / {SHARD_MEMBERS})), 0)))")
+    sizes, measured = materialize_measured(sizes.withColumn("n_shards", n_shards), sharded=F.expr("any(n_shards > 1)"))
     shards = materialize(
-        lookup(members, materialize(sizes.withColumn("n_shards", n_shards)), ["owner"], weight="size")
+        lookup(members, sizes, ["owner"], weight="size")
         .groupBy("owner", "size", "n_shards", F.expr("int(pmod(member, n_shards)) AS shard"))
         .agg(F.collect_list("member").alias("members"))
     )
 
+    whole = shards.where("n_shards = 1")
+    best = _grow_forest(lambda trees: _nearest_by_section(whole, trees, min_jaccard, limit), min_jaccard, limit)
+    if not measured["sharded"]:
+        return best
+    # No smaller set can be similar enough to one of several shards.
+    large = shards.where(F.col("size") >= min_jaccard * SHARD_MEMBERS)
+    best_large = _grow_forest(lambda trees: _scored(_candidates(large, trees, min_jaccard), large), min_jaccard, limit)
+    return _leaders(best.union(best_large), limit)
+
+
+def _leaders(pairs: DataFrame, limit: int) -> DataFrame:
+    return top_rows(pairs.distinct(), ["owner"], [F.desc("jaccard"), "other_owner"], limit).drop("rank_no")
+
+
+def _grow_forest(search: Callable[[range], DataFrame], min_jaccard: float, limit: int) -> DataFrame:
+    """Each set's best pairs among those that ``search`` finds in more and more trees."""
     best, total, trees = None, 0.0, range(FIRST_TREES)
     while True:
-        found = _scored(_candidates(shards, trees, min_jaccard), shards).where(F.col("jaccard") >= min_jaccard)
-        pooled = found if best is None else found.union(best).distinct()
-        leaders = top_rows(pooled, ["owner"], [F.desc("jaccard"), "other_owner"], limit).drop("rank_no")
+        found = search(trees).where(F.col("jaccard") >= min_jaccard)
+        leaders = _leaders(found if best is None else found.union(best), limit)
         best, measured = materialize_measured(leaders, total=F.zeroifnull(F.sum("jaccard")))
         if trees.start and measured["total"] <= total * (1 + MIN_IMPROVEMENT):
             return best
         total, trees = measured["total"], range(trees.stop, 2 * trees.stop)
 
 
+def _leaves(shards: DataFrame, trees: range, *summaries: Column) -> DataFrame:
+    """Each set's `PATH` in each ``tree``, and further aggregates of its members."""
+    min_hashes = (F.expr(f"min(xxhash64(member, tree, {level})) AS {name}") for level, name in enumerate(PATH))
+    return (
+        shards.withColumn("tree", F.explode(F.sequence(F.lit(trees[0]), F.lit(trees[-1]))))
+        .withColumn("member", F.explode("members"))
+        .groupBy("tree", "owner", "size", "n_shards")
+        .agg(*min_hashes, *summaries)
+    )
+
+
+def _nearest_by_section(sets: DataFrame, trees: range, min_jaccard: float, limit: int) -> DataFrame:
+    """For each tree and each set of one shard, the nearest others in its section."""
+    placed = with_running_total(_leaves(sets, trees), ["tree"], TREE_ORDER, F.greatest("size", F.lit(SET_WEIGHT)))
+    place = F.struct("tree", F.expr(f"running_total div {SECTION_MEMBERS} AS section"))
+    places = placed.groupBy("owner").agg(F.collect_list(place).alias("places"))
+    owner_type = sets.schema["owner"].dataType.simpleString()
+    return (
+        sets.join(places.hint("merge"), "owner")
+        .select("owner", "members", F.inline("places"))
+        .groupBy("tree", "section")
+        .applyInArrow(
+            lambda section: _nearest_within(section, min_jaccard, limit),
+            f"owner {owner_type}, other_owner {owner_type}, jaccard double",
+        )
+    )
+
+
+def _nearest_within(section: pa.Table, min_jaccard: float, limit: int) -> pa.Table:
+    """The exact nearest others of each set in a section. Of equally near ones, the lowest owners win."""
+    section = section.sort_by("owner")
+    members = section["members"].combine_chunks()
+    sizes, found = members.value_lengths().to_numpy(), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for sets, shared in _shared_counts(members.flatten().to_numpy(), sizes):
+        rows = np.arange(len(sets))
+        # This ratio rises with the Jaccard index.
+        nearness = shared / (sizes[sets, None] + sizes)
+        nearness[rows, sets] = -1
+        for _ in range(min(limit, len(sizes) - 1)):
+            others = nearness.argmax(axis=1)
+            nearness[rows, others] = -1
+            n_shared = shared[rows, others].astype(int)
+            jaccard = n_shared / (sizes[sets] + sizes[others] - n_shared)
+            found.append([column[jaccard >= min_jaccard] for column in (sets, others, jaccard)])
+    sets, others, jaccard = map(np.concatenate, zip(*found))
+    owners = section["owner"]
+    return pa.table({"owner": owners.take(sets), "other_owner": owners.take(others), "jaccard": jaccard})
+
+
+def _shared_counts(members: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For sets laid end to end: the numbers of a few at a time, and how many members each shares with every set."""
+    n_sets = len(sizes)
+    holders = np.repeat(np.arange(n_sets), sizes)
+    _, members, counts = np.unique(members, return_inverse=True, return_counts=True)
+    all_holders, list_ends = holders[np.argsort(members)], np.cumsum(counts)
+
+    is_common = counts * COMMON_ONE_IN > n_sets
+    common, matrix = is_common[members], np.zeros((n_sets, is_common.sum()), np.float32)
+    matrix[holders[common], np.cumsum(is_common)[members[common]] - 1] = 1
+    holders, members = holders[~common], members[~common]
+
+    for start in range(0, n_sets, SETS_AT_ONCE):
+        sets = np.arange(start, min(start + SETS_AT_ONCE, n_sets))
+        shared = matrix[sets] @ matrix.T
+        own = slice(*np.searchsorted(holders, [start, start + SETS_AT_ONCE]))
+        lengths = counts[members[own]]
+        shifts = np.repeat(list_ends[members[own]] - np.cumsum(lengths), lengths)
+        others = all_holders[shifts + np.arange(len(shifts))]
+        np.add.at(shared.reshape(-1), np.repeat(holders[own] - start, lengths) * n_sets + others, np.float32(1))
+        yield sets, shared
+
+
 def _candidates(shards: DataFrame, trees: range, min_jaccard: float) -> DataFrame:
     """Distinct pairs of sets that stand close in one of the trees and could be similar enough."""
-    path = [f"min_hash_{level}" for level in range(TREE_DEPTH)]
-    min_hashes = (F.expr(f"min(xxhash64(member, tree, {level})) AS {name}") for level, name in enumerate(path))
     bit = "shiftleft(1L, int(shiftright(member, 32) & 63))"
     word_no = f"pmod(shiftright(member, 38), {BITMAP_WORDS})"
     words = ", ".join(f"bit_or(if({word_no} = {word}, {bit}, 0)) AS word_{word}" for word in range(BITMAP_WORDS))
-    leaves = (
-        shards.withColumn("tree", F.explode(F.sequence(F.lit(trees[0]), F.lit(trees[-1]))))
-        .withColumn("member", F.explode("members"))
-        .groupBy("tree", "owner", "size", "n_shards")
-        .agg(*min_hashes, F.expr(f"struct(owner, size, n_shards, {words}) AS a"))
-    )
-    # Among sets with the same path, the smallest have the most in common.
-    order = ["tree", *path, "size", "owner"]
-    placed = with_previous(with_range_blocks(leaves, order), ["tree"], order[1:], F.col("block"), F.col("a"), REACH)
+    leaves = _leaves(shards, trees, F.expr(f"struct(owner, size, n_shards, {words}) AS a"))
+    blocks = with_range_blocks(leaves, ["tree", *TREE_ORDER])
+    placed = with_previous(blocks, ["tree"], TREE_ORDER, F.col("block"), F.col("a"), REACH)
 
     # Each bit in which two bitmaps differ stands for at least one member that the sets do not share.
     differing_bits = " + ".join(f"bit_count(a.word_{word} ^ b.word_{word})" for word in range(BITMAP_WORDS))

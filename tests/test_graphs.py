@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -193,6 +194,36 @@ def test_nearest_sets_with_many_equal_sets_and_sets_of_several_shards(spark, mon
     assert (500, 501, 250 / 600) in found
 
 
+def crowded_sets() -> dict:
+    """Every set has a few popular members and a few rare ones, and so has many mediocre neighbours."""
+    chance = random.Random(5)
+    return {owner: {*chance.sample(range(30), 5), *chance.sample(range(30, 300), owner % 4)} for owner in range(900)}
+
+
+def nearest_of(spark, sets: dict) -> list[tuple]:
+    rows = [(owner, member) for owner, members in sets.items() for member in members]
+    return rows_of(neighbours.nearest_sets(frame(spark, rows, "owner int, member int"), 5, 0.3, 3))
+
+
+def test_the_smallest_forest_finds_the_nearest_sets_in_a_crowd(spark):
+    sets, expected = crowded_sets(), []
+    for a in sets:
+        ranked = sorted((-len(sets[a] & sets[b]) / len(sets[a] | sets[b]), b) for b in sets if a != b)
+        expected += [(a, b, -value) for value, b in ranked[:3] if -value >= 0.3]
+    with mock.patch.object(neighbours, "top_rows", wraps=neighbours.top_rows) as passes:
+        found = nearest_of(spark, sets)
+    assert passes.call_count == 2
+    assert_rows(found, expected)
+
+
+def test_the_sections_of_a_tree_do_not_depend_on_the_partitions(spark, large_spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SECTION_MEMBERS", 1024)
+    sets = crowded_sets()
+    found = nearest_of(spark, sets)
+    check_neighbours(sets, found)
+    assert_rows(nearest_of(large_spark, sets), found)
+
+
 def test_similar_users_do_not_depend_on_the_partitions(spark, large_spark, small_dir):
     assert_rows(similar_users_approx(spark, small_dir), similar_users_approx(large_spark, small_dir))
 
