@@ -1,13 +1,15 @@
 """Weighted PageRank, run until it has converged.
 
 A node without outgoing links spreads its score evenly, which only scales all scores alike. The iteration
-therefore lets that score vanish and rescales once at the end. Steps then need no global sum, and a whole
-cycle of them runs as one Spark job.
+therefore lets that score vanish and rescales once at the end. Steps then need no global sum, and on a small
+graph a whole cycle of them runs as one Spark job.
 
 After each cycle its iterates are mixed so as to cancel the slowly fading part of the error (reduced rank
 extrapolation; Sidi, 2008). That takes about a third as many steps as plain iteration.
 """
 
+from collections.abc import Callable
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import double_sql
-from gleanery.operators.joins import hot_keys_once, lookup, repeated_joins
+from gleanery.operators.joins import LOOP_BROADCASTS, fits_broadcast, hot_keys_once, lookup, repeated_joins
 from gleanery.workspace import materialize, materialize_counted
 
 CYCLE_STEPS = 10
@@ -40,21 +42,39 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     # With the null check that Catalyst would add to some steps only, all steps share one broadcast of the routes.
     routes = routes.where("other_node IS NOT NULL")
 
+    cycle = _chained_cycle if fits_broadcast(routes, LOOP_BROADCASTS) else _stored_cycle
     with repeated_joins(routes, ["node"], hot_keys_once(nodes, ["node"], "outgoing")) as along_routes:
         for _ in range(MAX_CYCLES):
-            iterates = scores.selectExpr("node", "score AS x0")
-            for step in range(CYCLE_STEPS):
-                iterates = _step(along_routes(iterates), step)
-            scores = _extrapolate(iterates)
+            scores = _extrapolate(cycle(scores.selectExpr("node", "score AS x0"), along_routes))
             mean, change = scores.selectExpr("avg(score)", "max(abs(change) / score)").first()
             if change <= tolerance:
                 return scores.select("node", (F.col("score") / mean).alias("score"))
     raise RuntimeError(f"PageRank did not converge in {MAX_CYCLES * CYCLE_STEPS} steps")
 
 
-def _step(sent: DataFrame, step: int) -> DataFrame:
-    """Add the column of the next iterate to ``x0`` to ``x<step>``. Scores are counted in units of the base score."""
-    carried = (F.expr(f"max(if(share IS NULL, x{earlier}, NULL)) AS x{earlier}") for earlier in range(step + 1))
+def _chained_cycle(iterates: DataFrame, along_routes: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add a cycle's iterates to ``x0`` in a single plan, whose steps share one broadcast."""
+    for step in range(CYCLE_STEPS):
+        iterates = _step(along_routes(iterates), step, *iterates.columns[1:])
+    return iterates
+
+
+def _stored_cycle(start: DataFrame, along_routes: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add a cycle's iterates to ``x0``, storing each by itself.
+
+    In a single plan, every task would report the metrics of all earlier steps to the driver, and every step would
+    shuffle all earlier iterates.
+    """
+    iterates = [start]
+    for step in range(CYCLE_STEPS):
+        iterates.append(materialize(_step(along_routes(iterates[-1]), step)))
+    stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), iterates)
+    return stacked.groupBy("node").agg(*(F.max(name).alias(name) for name in stacked.columns[1:]))
+
+
+def _step(sent: DataFrame, step: int, *kept: str) -> DataFrame:
+    """The iterate after ``x<step>``, beside the ``kept`` ones. Scores are counted in units of the base score."""
+    carried = (F.expr(f"max(if(share IS NULL, {name}, NULL)) AS {name}") for name in kept)
     received = F.expr(f"1 + zeroifnull(sum(share * x{step})) AS x{step + 1}")
     return sent.groupBy(F.col("other_node").alias("node")).agg(*carried, received)
 

@@ -8,7 +8,7 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from gleanery.operators import communities, neighbours
+from gleanery.operators import communities, neighbours, pagerank
 from gleanery.operators.communities import find_communities
 from gleanery.operators.components import connected_components, shortest_hops
 from gleanery.operators.graphs import both_ways, name_groups
@@ -74,6 +74,13 @@ def test_page_rank_solves_its_equations(spark, either_plan):
     assert_rows(page_rank(materialize(frame(spark, links, LINK))), solved_page_rank(links), rel=1e-7)
 
 
+def test_no_plan_of_a_large_page_rank_holds_more_than_one_step(spark, as_if_large):
+    links = [(1, 2, 2), (1, 3, 1), (3, 2, 1)]
+    with mock.patch.object(pagerank, "materialize", wraps=materialize) as store:
+        assert_rows(page_rank(materialize(frame(spark, links, LINK))), solved_page_rank(links), rel=1e-7)
+    assert max(physical_plan(call.args[0]).count("Join") for call in store.mock_calls) == 1
+
+
 def test_influence_counts_tweets_and_skips_odd_mentions(spark):
     tweets = [
         *[tweet(1, user=1, mentions=[2, 2, 1, None])] * 3,

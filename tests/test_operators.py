@@ -16,7 +16,7 @@ from gleanery.operators.medians import exact_medians
 from gleanery.operators.ranking import greatest_row, top_rows
 from gleanery.operators.regression import with_fitted
 from gleanery.operators.sequences import runs, with_previous, with_running_total
-from gleanery.workspace import materialize
+from gleanery.workspace import materialize, planned_bytes, session_setting
 from tests.support import assert_rows, frame, physical_plan
 
 
@@ -56,6 +56,19 @@ def test_rows_for_repeated_joins_are_not_shuffled_again(spark, as_if_large):
         assert_rows(join(table), rows.join(table, "key"))
 
 
+def test_repeated_joins_broadcast_nothing_that_fits_only_a_few_times(spark):
+    rows = materialize(spark.range(1000).selectExpr("id % 100 AS key", "id"))
+    table = materialize(spark.range(50).toDF("key"))
+    expected = rows.join(table, "key").collect()
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", str(2 * planned_bytes(rows))),
+        repeated_joins(rows, ["key"], hot_keys_once(rows, ["key"])) as join,
+    ):
+        joined = join(table)
+        assert sorted(joined.collect()) == sorted(expected)
+        assert "Broadcast" not in physical_plan(joined)
+
+
 @pytest.mark.parametrize("weight", [None, "count"])
 def test_lookup_spreads_a_hot_key_when_it_may_not_broadcast(spark, as_if_large, weight):
     rows = spark.range(60_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
