signal_resample: shuffle whole readings once

Symptom: Resampling a 7.6 MB history wrote and read 335 MB of shuffle data.
Evidence: Readings were melted into 19 rows first, and those 4.66 million rows were shuffled three times: to drop repeats (74 MB), to order each block (114 MB) and to join the blocks' borders (147 MB).
Fix: Shuffle whole readings by machine and block, with copies of the 30 seconds before each block, and melt them afterwards. One sort finds repeats and neighbours. A pass over the two key columns finds stuck clocks, whose rows are reduced before that shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 731 -> 300 s, shuffle 3.82 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.09 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 403 -> 42 MB; at 6 GB of input CPU 3045 -> 866 s, shuffle 22.79 -> 1.30 GB, spill 3.09 -> 0.00 GB, read 0.46 -> 0.54 GB, longest task 54 -> 8 s, peak JVM execution memory of a task 839 -> 168 MB; with hot keys, at 1 GB of input CPU 720 -> 396 s, shuffle 3.87 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.09 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 403 -> 42 MB.

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.workspace import materialize
+from gleanery.workspace import materialize, n_shuffle_partitions
 
 
 def with_range_blocks(rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
@@ -18,10 +18,31 @@ def with_range_blocks(rows: DataFrame, columns: Sequence[Column | str]) -> DataF
     return rows.repartitionByRange(*columns).withColumn("block", F.spark_partition_id())
 
 
+def with_overlapping_blocks(rows: DataFrame, keys: Sequence[str], time: Column, length: int, reach: int) -> DataFrame:
+    """Add ``block``, the multiple of ``length`` at or before ``time``, and bring each key's block into one partition.
+
+    A block also gets copies of the rows up to ``reach`` before it, which can be told by ``time < block``.
+    """
+    first, last = (end - F.pmod(end, F.lit(length)) for end in (time, time + reach))
+    blocks = rows.withColumn("block", F.explode(F.sequence(first, last, F.lit(length))))
+    # Without a number, Spark would merge partitions by their size here, although the rows may yet be multiplied.
+    return blocks.repartition(n_shuffle_partitions(rows.sparkSession), *keys, "block")
+
+
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: Column, depth: int = 1
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    value: Column,
+    depth: int = 1,
+    overlapping: bool = False,
 ) -> DataFrame:
-    """Add ``previous``: ``value`` in each of the key's ``depth`` rows before this one, nearest first, or null."""
+    """Add ``previous``: ``value`` in each of the key's ``depth`` rows before this one, nearest first, or null.
+
+    :param overlapping: each block has copies of the earlier rows that matter to it (see `with_overlapping_blocks`),
+        which saves the shuffle in which the borders meet.
+    """
     inside = Window.partitionBy(*keys, "block").orderBy(*order)
     across = Window.partitionBy(*keys, "inner_block").orderBy(*order)
 
@@ -35,6 +56,8 @@ def with_previous(
             "at_end": F.lead(F.lit(False), depth, True).over(inside),
         }
     )
+    if overlapping:
+        return placed.select(*rows.columns, "previous")
     return (
         placed.withColumn("inner_block", F.when(~F.col("at_start") & ~F.col("at_end"), F.col("block")))
         .withColumn("previous", F.when(F.col("at_start"), lags(across)).otherwise(F.col("previous")))

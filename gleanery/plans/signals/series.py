@@ -1,12 +1,14 @@
 """Each sensor's values as a series: on a regular grid of time, and against their own past."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gleanery.functions.bands import N_SIGNALS
 from gleanery.functions.numbers import is_finite
 from gleanery.functions.times import MICROS_PER_SECOND, epoch_micros, from_instant
 from gleanery.operators.joins import lookup
-from gleanery.operators.sequences import with_previous, with_running_total
+from gleanery.operators.sequences import with_overlapping_blocks, with_previous, with_running_total
+from gleanery.operators.skew import reduce_hot_keys
 from gleanery.plans.signals.alerts import BLOCK_SECONDS, SENSOR
 from gleanery.sources.signals import history_readings, live_readings, melt
 from gleanery.workspace import materialize
@@ -18,6 +20,33 @@ def _finite_values(readings: DataFrame, *kept: Column) -> DataFrame:
     return melt(readings, "machine_id", *kept).where(is_finite(F.col("value")))
 
 
+def _greatest_values(readings: DataFrame) -> DataFrame:
+    """One reading per machine and ``time``, with each signal's greatest finite value."""
+    values = (F.get("values", index) for index in range(N_SIGNALS))
+    greatest = F.array(*(F.max(F.when(is_finite(value), value)) for value in values))
+    return readings.groupBy("machine_id", "time").agg(greatest.alias("values"))
+
+
+def _points(readings: DataFrame, max_gap_seconds: int) -> DataFrame:
+    """Each sensor's ``value`` at each ``time``, with the ``previous`` one at least if that is within the gap.
+
+    The readings are shuffled whole and only then melted. Unless the gap exceeds a block, no other shuffle follows.
+    """
+    time, block = F.col("time"), F.col("block")
+    timed = readings.where("read_at IS NOT NULL").withColumn("time", epoch_micros(F.col("read_at")))
+    timed = reduce_hot_keys(timed.select("machine_id", "time", "values"), ["machine_id", "time"], _greatest_values)
+    overlapping = 0 <= max_gap_seconds <= BLOCK_SECONDS
+    reach = int(max_gap_seconds * MICROS_PER_SECOND) if overlapping else 0
+    blocks = with_overlapping_blocks(timed, ["machine_id"], time, BLOCK_SECONDS * MICROS_PER_SECOND, reach)
+
+    # One sort serves both to find the greatest value of each time and to find the point before.
+    greatest_first = Window.partitionBy(*SENSOR, "block").orderBy(time, F.desc("value"))
+    is_greatest = ~F.lag(time).over(greatest_first).eqNullSafe(time)
+    points = _finite_values(blocks, time, block).withColumn("is_greatest", is_greatest).where("is_greatest")
+    points = with_previous(points, SENSOR, ["time"], block, F.struct("time", "value"), overlapping=overlapping)
+    return points.where(time >= block)
+
+
 def resample(readings: DataFrame, step_seconds: int = 1, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
     """Each sensor's ``value`` at every ``tick_at`` of the grid, interpolated linearly between its finite values.
 
@@ -25,10 +54,7 @@ def resample(readings: DataFrame, step_seconds: int = 1, max_gap_seconds: int =
     itself. Longer gaps than ``max_gap_seconds`` stay empty, and nothing is extrapolated.
     """
     step, time = step_seconds * MICROS_PER_SECOND, F.col("time")
-    timed = _finite_values(readings.where("read_at IS NOT NULL"), epoch_micros(F.col("read_at")).alias("time"))
-    points = timed.groupBy(*SENSOR, "time").agg(F.max("value").alias("value"))
-    block = time - F.pmod(time, F.lit(BLOCK_SECONDS * MICROS_PER_SECOND))
-    points = with_previous(points, SENSOR, ["time"], block, F.struct("time", "value"))
+    points = _points(readings, max_gap_seconds)
 
     before, tick = F.col("previous")[0], F.col("tick")
     gap = time - before["time"]

@@ -139,6 +139,11 @@ def n_cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def n_shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges the small ones."""
+    return spark._jconf.numShufflePartitions()
+
+
 def planned_bytes(rows: DataFrame) -> int:
     """The planner's size for ``rows``, which comes from the files' real sizes when they are read from files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -16,6 +16,7 @@ from gleanery.operators.medians import exact_medians
 from gleanery.operators.ranking import greatest_row, top_rows
 from gleanery.operators.regression import with_fitted
 from gleanery.operators.sequences import runs, with_previous, with_running_total
+from gleanery.operators.skew import reduce_hot_keys
 from gleanery.workspace import materialize, planned_bytes, session_setting
 from tests.support import assert_rows, frame, physical_plan
 
@@ -97,6 +98,14 @@ def test_top_rows_are_cut_before_the_shuffle(spark, times_by_key):
     assert "row_number(), 2, Partial" in physical_plan(top)
 
 
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_hot_keys_are_reduced_and_nearly_all_others_left_alone(spark, hot_key):
+    rows = frame(spark, [(hot_key,)] * 2500 + [(key,) for key in range(5000)] * 2, "key int")
+    sizes = dict(reduce_hot_keys(rows, ["key"], lambda hot: hot.distinct()).groupBy("key").count().collect())
+    assert sizes.keys() == {hot_key, *range(5000)}
+    assert sizes[hot_key] == 1 and sum(sizes.values()) > 9900
+
+
 @pytest.mark.parametrize("depth", [1, 5])
 def test_previous_rows_reach_across_blocks(spark, as_if_large, times_by_key, depth):
     time = F.col("time")

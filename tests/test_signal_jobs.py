@@ -1,6 +1,7 @@
 """The batch jobs on sensor readings. All readings and broken lines are made up."""
 
 import math
+import random
 
 import pytest
 
@@ -8,9 +9,21 @@ from gleanery.functions.bands import Bands
 from gleanery.plans.signals.alerts import BLOCK_SECONDS, AlertRule, fault_episodes, sensor_alerts
 from gleanery.plans.signals.baseline import signal_baseline_fit
 from gleanery.plans.signals.readings import signal_line_rejects, signal_melt
+from gleanery.plans.signals.series import resample, signal_resample
 from gleanery.plans.signals.statistics import signal_correlations
 from gleanery.sources.signals import history_readings
-from tests.support import NOMINAL_TENS, NOON, assert_rows, frame, second, sensor_line, stored_reading, write_tables
+from tests.support import (
+    NOMINAL_TENS,
+    NOON,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    physical_plan,
+    second,
+    sensor_line,
+    stored_reading,
+    write_tables,
+)
 
 
 def test_every_line_is_either_melted_or_quarantined(spark, tmp_path, target):
@@ -67,6 +80,40 @@ def test_episodes_end_at_a_normal_reading_or_a_long_silence(spark, tmp_path):
     assert_rows(episodes, [(1, 3, second(run[0]), second(run[-1]), len(run)) for run in (long_fault, after_silence)])
 
 
+def test_resampling_shuffles_the_readings_once_and_melts_them_afterwards(spark, tmp_path):
+    history = [stored_reading(time % 5, second(time)) for time in range(10_000)]
+    plan = physical_plan(signal_resample(spark, write_tables(tmp_path, signal_history=history)))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+    assert "posexplode" not in plan.partition("Exchange")[2]
+
+
+@pytest.mark.parametrize("max_gap", [30, BLOCK_SECONDS, 3 * BLOCK_SECONDS])
+def test_resampling_bridges_the_longest_gap_across_blocks(spark, tmp_path, max_gap):
+    times = {1: (-max_gap, 0), 2: (-1, max_gap - 1), 3: (-max_gap - 0.000001, 0)}
+    history = [stored_reading(machine, second(time), s1=time) for machine in times for time in times[machine]]
+    readings = history_readings(spark, write_tables(tmp_path, signal_history=history))
+    expected = [
+        (machine, 1, second(time), float(time), 0.0 if time in times[machine] else float(max_gap))
+        for machine in (1, 2)
+        for time in range(times[machine][0], times[machine][1] + 1)
+    ]
+    found = resample(readings, max_gap_seconds=max_gap).where("signal_no = 1")
+    assert_rows(found, [*expected, (3, 1, NOON, 0.0, 0.0)])
+
+
+def test_resampling_odd_readings_around_the_start_of_a_block(spark, tmp_path):
+    chance, values = random.Random(1), [None, math.nan, math.inf, -math.inf, 1.0, 2.5, 40.0]
+    times = [None, *(second(chance.randrange(-200, 200) / 2) for _ in range(30))]
+    stuck_clock = [second(-3)] * 200
+    history = [
+        stored_reading(machine, time, s1=chance.choice(values), s2=None, s19=chance.choice(values))
+        for machine in (1, None)
+        for time in times + stuck_clock
+    ]
+    data_dir = write_tables(tmp_path, signal_history=history * 2)
+    assert_matches_sql(signal_resample(spark, data_dir), "signal_resample", data_dir)
+
+
 def test_correlations_use_the_rows_in_which_both_values_are_finite(spark, tmp_path):
     history = [stored_reading(1, None, s1=1e9 + n, s2=-2.0 * n, s3=math.nan if n else 1.0, s4=0.1) for n in range(5)]
     found = signal_correlations(spark, write_tables(tmp_path, signal_history=history * 2))
