tweet_archive_merge: combine and write the tweets in one shuffle

Symptom: Merging 72 MB of tweets and captured lines wrote and read 517 MB of shuffle data.
Evidence: Every full row was shuffled twice: by tweet id to choose its newest capture (202 MB), and again by id range to write the folders (184 MB).
Fix: Shuffle once into ranges of the id, as many as the data's size calls for, and use that order both to choose and to write. Ids with very many captures are still reduced before the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 517 -> 611 s, shuffle 5.23 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 2.59 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 352 -> 138 MB; at 6 GB of input CPU 2086 -> 2012 s, shuffle 28.76 -> 13.47 GB, spill 0.00 -> 0.00 GB, read 9.94 -> 15.32 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 604 -> 587 MB; with hot keys, at 1 GB of input CPU 638 -> 655 s, shuffle 5.23 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 2.59 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 352 -> 138 MB.

@@ -13,6 +13,7 @@ from gleanery.sources.tweets import parse_tweets, read_tweet_lines
 from gleanery.workspace import output_folder, run_together
 
 FILE_KEY = ["search_name", "file_day"]
+ARCHIVE_KEY = ["id_range", "tweet_id"]
 
 # Ids rise with time. Those that agree but for this many low bits span a day or a few, and share a folder.
 ID_RANGE_BITS = 48
@@ -63,7 +64,7 @@ def ingest_captures(lines: DataFrame, target: str) -> DataFrame:
 
 
 def _newest_captures(captures: DataFrame) -> DataFrame:
-    return greatest_row(captures, ["tweet_id"], ["file_day", "merged", "text"], first_file_day=F.min("first_file_day"))
+    return greatest_row(captures, ARCHIVE_KEY, ["file_day", "merged", "text"], first_file_day=F.min("first_file_day"))
 
 
 def _archive_rows(tweets: DataFrame, merged: bool) -> DataFrame:
@@ -85,7 +86,7 @@ def merge_captures(lines: DataFrame, target: str, seed: DataFrame | None = None)
         rows = rows.unionByName(_archive_rows(seed, merged=False))
     run_together(
         spark,
-        lambda: archive.merge(rows, _newest_captures),
+        lambda: archive.merge(rows, _newest_captures, ARCHIVE_KEY),
         lambda: extend_quarantine(rejects, target, "archive", "file_day"),
     )
     return archive

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gleanery.filesystem import FileSystem
-from gleanery.workspace import materialize, materialize_measured
+from gleanery.operators.skew import reduce_hot_keys
+from gleanery.workspace import materialize, materialize_measured, n_sort_tasks
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -179,10 +180,31 @@ class PartitionedTable(_Folder):
 
     def replace(self, rows: DataFrame, covered: DataFrame | None = None) -> None:
         """Replace the partitions that have any of ``rows``, and empty the other ones that ``covered`` has rows in."""
+        self._write(rows, covered)
+
+    def merge(self, rows: DataFrame, combine: Combine, key: Sequence[str] = ()) -> None:
+        """Replace the partitions that have any of ``rows`` by what ``combine`` makes of those and the stored ones.
+
+        :param key: the columns that ``combine`` groups by, the partition columns first. Give it where most keys have
+            one row: a single shuffle into ranges of the key then serves both to combine the rows and to write them.
+        """
+        self._finish()
+        stored, rows = self.read(), rows.select(self._schema.names)
+        if self._store.names(self.path, limit=1):
+            rows, leading = materialize(combine(rows)), self._partition[0]
+            touched = [row[0] for row in rows.select(leading).distinct().collect()]
+            stored = stored.where(F.col(leading).isin(touched) | F.isnull(leading) & F.lit(None in touched))
+            rows = stored.unionByName(rows)
+        if key:
+            rows = reduce_hot_keys(rows, key, combine).repartitionByRange(n_sort_tasks(rows), *key)
+        self._write(combine(rows), rebalance=not key)
+
+    def _write(self, rows: DataFrame, covered: DataFrame | None = None, rebalance: bool = True) -> None:
         self._finish()
         draft = self._new_draft()
         typed = rows.select([F.col(column.name).cast(column.dataType) for column in self._schema])
-        typed.hint("rebalance", *self._partition).write.partitionBy(self._partition).parquet(f"{draft}/new")
+        placed = typed.hint("rebalance", *self._partition) if rebalance else typed
+        placed.write.partitionBy(self._partition).parquet(f"{draft}/new")
         if covered is not None:
             filled = rows.select(self._partition).distinct()
             emptied = _without_keys(covered.groupBy(self._partition).count(), filled, self._partition)
@@ -190,17 +212,6 @@ class PartitionedTable(_Folder):
         self._store.rename(draft, self._pending)
         self._finish()
 
-    def merge(self, rows: DataFrame, combine: Combine) -> None:
-        """Replace the partitions that have any of ``rows`` by what ``combine`` makes of those and the stored ones."""
-        self._finish()
-        stored, rows = self.read(), combine(rows.select(self._schema.names))
-        if self._store.names(self.path, limit=1):
-            rows, leading = materialize(rows), self._partition[0]
-            touched = [row[0] for row in rows.select(leading).distinct().collect()]
-            stored = stored.where(F.col(leading).isin(touched) | F.isnull(leading) & F.lit(None in touched))
-            rows = combine(stored.unionByName(rows))
-        self.replace(rows)
-
     def _scan(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(folder).select(self._schema.names)
 

@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Rows take several times their stored size in memory, so what one task scans is sorted by this many.
+SORTS_PER_SPLIT = 8
+
 _folder_lock = threading.Lock()
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
@@ -149,6 +152,13 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def n_sort_tasks(rows: DataFrame) -> int:
+    """How many tasks should sort ``rows``, by their size. The shuffle partitions bound a size that is only a guess."""
+    spark = rows.sparkSession
+    n_splits = min(planned_bytes(rows) / spark._jconf.filesMaxPartitionBytes(), n_shuffle_partitions(spark))
+    return 1 + int(SORTS_PER_SPLIT * n_splits)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

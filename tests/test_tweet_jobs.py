@@ -1,10 +1,13 @@
 """The tweet jobs from capture files to reports and tables. Accounts, texts and broken lines are made up."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gleanery.plans.tweets.archive import (
+    ID_RANGE_BITS,
     archive_table,
     capture_table,
     rejected_capture_table,
@@ -16,13 +19,16 @@ from gleanery.plans.tweets.hashtag_reports import related_hashtags, run_related_
 from gleanery.plans.tweets.profiles import profile_periods, user_latest_profile
 from gleanery.plans.tweets.stats import FACETS, all_facet_counts, run_tweet_stats, tweet_lang_counts
 from gleanery.plans.tweets.versions import tweet_distinct_view
+from gleanery.workspace import session_setting
 from tests.support import (
     DAY,
+    assert_matches_sql,
     assert_rows,
     capture,
     day,
     failing,
     frame,
+    physical_plan,
     report_lines,
     rows_of,
     tweet,
@@ -152,6 +158,31 @@ def test_which_capture_wins_in_the_archive_whatever_ran_before(spark, tmp_path,
     assert {"author", "hashtags", "mentions", "media"} < set(archive_table(spark, target).read().columns)
 
 
+def test_one_shuffle_combines_the_captures_and_lays_them_out_in_few_files(spark, tmp_path, target):
+    stored = [tweet((number % 10 << ID_RANGE_BITS) + number) for number in range(10_000)]
+    data_dir = write_tables(tmp_path / "in", tweets=stored, tweet_lines=[(1, "rain", DAY, capture(0))])
+    with (
+        session_setting(spark, "spark.sql.files.maxPartitionBytes", "128k"),
+        mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write,
+    ):
+        tweet_archive_merge(spark, data_dir, target)
+    [plan] = [physical_plan(call.args[0]._df) for call in write.mock_calls if f"{target}/archive/" in call.args[1]]
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+    archive = archive_table(spark, target).read()
+    assert archive.count() == 10_000 and len(archive.inputFiles()) < 20
+
+
+def test_merging_null_and_much_repeated_tweets(spark, either_plan, tmp_path, target):
+    far = 1 << ID_RANGE_BITS
+    stored = [tweet(far, text=f"version {number % 7}", file_day=day(number % 3)) for number in range(300)]
+    stored += [tweet(None, text="a"), tweet(None, text="b"), tweet(-1, text=None), tweet(2 * far, file_day=None)] * 2
+    new = [(far, day(2), "a"), (far + 1, None, None), (2 * far, None, None), (3 * far, DAY, "new")] * 2
+    lines = [(number, None, caught, capture(key, text=text)) for number, (key, caught, text) in enumerate(new)]
+    data_dir = write_tables(tmp_path / "in", tweets=stored, tweet_lines=lines)
+    for _ in range(2):
+        assert_matches_sql(tweet_archive_merge(spark, data_dir, target), "tweet_archive_merge", data_dir)
+
+
 def test_reports_on_the_archive(spark, tmp_path, target):
     tweets = [tweet(number, lang=lang) for number, lang in enumerate(["it", "it", "en", "en", "en", "", "", "de"])]
     data_dir = write_tables(tmp_path / "in", tweets=[*tweets, tweet(9, name="two\nlines"), tweet(8, user=None)])
