@@ -119,7 +119,17 @@ def tweet_archive_merge(spark: SparkSession, data_dir: str, target: str | None =
     That compares with ``tweets``, so a rerun tells the same.
     """
     tweets, lines = load_table(spark, data_dir, "tweets"), load_table(spark, data_dir, "tweet_lines")
+    target = output_folder(spark, target)
+    is_new = archive_table(spark, target).read().isEmpty()
     before = greatest_row(tweets.select("tweet_id", "file_day", "text"), ["tweet_id"], ["file_day", "text"])
-    after = merge_captures(lines, output_folder(spark, target), seed=tweets).read()
-    report = after.select("tweet_id", "text", "first_file_day", F.col("file_day").alias("last_file_day"))
-    return with_action(report, before, "tweet_id", ["text"])
+    after = merge_captures(lines, target, seed=tweets).read()
+    reported = ["tweet_id", "text", "first_file_day", F.col("file_day").alias("last_file_day")]
+    if not is_new:
+        return with_action(after.select(reported), before, "tweet_id", ["text"])
+
+    # The archive has just started from these tweets, so a row that no capture replaced would only meet itself.
+    unchanged = ~F.col("merged") & F.col("tweet_id").isNotNull()
+    kept = after.where(unchanged).select(*reported, F.lit("kept").alias("action"))
+    touched = [row.id_range for row in after.where("merged").select("id_range").distinct().collect()]
+    before = before.where(F.shiftright("tweet_id", ID_RANGE_BITS).isin(touched))
+    return with_action(after.where(~unchanged).select(reported), before, "tweet_id", ["text"]).unionByName(kept)

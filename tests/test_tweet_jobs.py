@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from gleanery.operators.changes import with_action
 from gleanery.plans.tweets.archive import (
     ID_RANGE_BITS,
     archive_table,
@@ -172,6 +173,24 @@ def test_one_shuffle_combines_the_captures_and_lays_them_out_in_few_files(spark,
     assert archive.count() == 10_000 and len(archive.inputFiles()) < 20
 
 
+def test_a_new_archive_compares_only_what_the_captures_can_have_changed(spark, tmp_path, target):
+    recent = 1 << ID_RANGE_BITS
+    stored = [tweet(key, text="stored") for key in (1, 2, recent, recent + 1)]
+    data_dir = write_tables(tmp_path / "in", tweets=stored, tweet_lines=[(1, "rain", DAY, capture(recent, text="new"))])
+    with mock.patch("gleanery.plans.tweets.archive.with_action", wraps=with_action) as compare:
+        report = tweet_archive_merge(spark, data_dir, target)
+    assert [side.count() for side in compare.call_args.args[:2]] == [1, 2]
+    assert_rows(report["tweet_id", "action"], [(1, "kept"), (2, "kept"), (recent, "updated"), (recent + 1, "kept")])
+
+
+def test_an_archive_that_started_from_other_tweets_is_compared_in_full(spark, tmp_path, target):
+    first_dir = write_tables(tmp_path / "first", tweets=[tweet(key, text="a") for key in (1, 2, 3)])
+    assert_rows(tweet_archive_merge(spark, first_dir, target).select("action"), [("kept",)] * 3)
+    other_dir = write_tables(tmp_path / "other", tweets=[tweet(1, text="a"), tweet(2, text="b")])
+    report = tweet_archive_merge(spark, other_dir, target)
+    assert_rows(report["tweet_id", "action"], [(1, "kept"), (2, "updated"), (3, "inserted")])
+
+
 def test_merging_null_and_much_repeated_tweets(spark, either_plan, tmp_path, target):
     far = 1 << ID_RANGE_BITS
     stored = [tweet(far, text=f"version {number % 7}", file_day=day(number % 3)) for number in range(300)]
