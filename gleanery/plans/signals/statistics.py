signal_correlations: keep a machine's readings in few tasks

Symptom: Correlating a 7.6 MB history wrote and read 46 MB of shuffle data.
Evidence: Dropping repeated rows (22 MB) scattered each machine over all tasks, so every task passed on sums for the 171 signal pairs of every machine: 310,878 rows and 24 MB for 34,542 results.
Fix: Drop repeats within ranges of machine and row hash, as many ranges as the files' size calls for. A task then sees few machines and a busy machine still spans several tasks. Much repeated rows are reduced before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 350 -> 317 s, shuffle 0.63 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.17 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 159 -> 109 MB; at 6 GB of input CPU 1739 -> 775 s, shuffle 5.57 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 1.00 GB, longest task 74 -> 22 s, peak JVM execution memory of a task 638 -> 186 MB; with hot keys, at 1 GB of input CPU 341 -> 313 s, shuffle 0.63 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.25 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 159 -> 109 MB.

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.bands import N_SIGNALS, SIGNALS
 from gleanery.functions.times import SECONDS_PER_HOUR, interval_start
+from gleanery.operators.ranking import top_rows
+from gleanery.operators.skew import reduce_hot_keys
 from gleanery.sources.signals import history_readings, melt
+from gleanery.workspace import n_cores, n_sort_tasks
 
 # A quantile's rank is off by at most the number of values divided by this.
 QUANTILE_ACCURACY = 2000
@@ -50,6 +53,19 @@ def usual_ranges(readings: DataFrame) -> DataFrame:
     return quantiles.selectExpr("machine_id", "signal_no", "n", "q[0] AS p01", "q[1] AS p50", "q[2] AS p99")
 
 
+def _distinct_by_machine(readings: DataFrame) -> DataFrame:
+    """The distinct rows in even partitions, each machine's in as few as they fit.
+
+    A task passes on partial sums for all signal pairs of every machine it has seen, so it should see few machines.
+    """
+    n_tasks = max(n_cores(readings.sparkSession), n_sort_tasks(readings))
+    rows = reduce_hot_keys(readings, readings.drop("values").columns, lambda hot: hot.distinct())
+    row_hash = F.hash(*readings.columns)
+    placed = rows.repartitionByRange(n_tasks, "machine_id", row_hash).withColumn("row_hash", row_hash)
+    same_row = ["machine_id", "row_hash", *readings.drop("machine_id").columns]
+    return top_rows(placed, same_row, ["row_hash"], 1).select(readings.columns)
+
+
 def correlations(readings: DataFrame) -> DataFrame:
     """Pearson's coefficient for each machine and two signals, over the distinct rows that have both.
 
@@ -59,7 +75,7 @@ def correlations(readings: DataFrame) -> DataFrame:
     finite = F.expr(f"array({', '.join(map(_finite_sql, range(N_SIGNALS)))})")
     signal_pairs = ", ".join(f"struct({a} AS signal_a, {b} AS signal_b)" for a, b in combinations(SIGNALS, 2))
     pairs = (
-        readings.distinct()
+        _distinct_by_machine(readings)
         .select("machine_id", finite.alias("values"))
         .selectExpr("*", f"inline(array({signal_pairs}))")
         .selectExpr("machine_id", "signal_a", "signal_b", "values[signal_a - 1] AS a", "values[signal_b - 1] AS b")

@@ -153,9 +153,13 @@ def planned_bytes(rows: DataFrame) -> int:
 
 
 def n_sort_tasks(rows: DataFrame) -> int:
-    """How many tasks should sort ``rows``, by their size. The shuffle partitions bound a size that is only a guess."""
-    spark = rows.sparkSession
-    n_splits = min(planned_bytes(rows) / spark._jconf.filesMaxPartitionBytes(), n_shuffle_partitions(spark))
+    """How many tasks should sort ``rows``, by the size of their sources; `planned_bytes` would underrate arrays.
+
+    The number of shuffle partitions bounds it, as a source of unknown size counts as endless.
+    """
+    spark, sources = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    n_bytes = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    n_splits = min(n_bytes / spark._jconf.filesMaxPartitionBytes(), n_shuffle_partitions(spark))
     return 1 + int(SORTS_PER_SPLIT * n_splits)
 
 

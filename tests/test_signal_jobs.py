@@ -122,6 +122,26 @@ def test_correlations_use_the_rows_in_which_both_values_are_finite(spark, tmp_pa
     assert_rows(found.where("signal_a = 1 AND signal_b <= 4"), expected)
 
 
+def test_correlations_shuffle_a_machines_readings_to_neighbouring_tasks(spark, tmp_path):
+    history = [stored_reading(time % 5, second(time)) for time in range(10_000)]
+    plan = physical_plan(signal_correlations(spark, write_tables(tmp_path, signal_history=history)))
+    assert plan.count("Exchange") == 2 and "Exchange rangepartitioning(machine_id" in plan
+
+
+@pytest.mark.parametrize("n_timed", [0, 10_000])
+def test_correlations_count_equal_rows_once_but_all_rows_of_one_time(spark, either_plan, tmp_path, n_timed):
+    pairs = [(0.0, 1.0), (-0.0, 1.0), (1.0, 3.0), (2.0, 5.0), (None, 7.0), (7.0, None), (math.inf, 1.0)]
+    history = [
+        stored_reading(machine, time, s1=a, s2=b, s3=math.nan, s4=None)
+        for machine, time in [(1, NOON), (1, None), (None, None)]
+        for a, b in pairs * 2
+    ]
+    history += [stored_reading(2, NOON)] * 500 + [stored_reading(3, second(time)) for time in range(n_timed)]
+    found = signal_correlations(spark, write_tables(tmp_path, signal_history=history))
+    expected = [(1, 1, 2, 6, 1.0), (None, 1, 2, 3, 1.0), (2, 1, 2, 1, None)]
+    assert_rows(found.where("signal_b = 2 AND machine_id IS DISTINCT FROM 3"), expected)
+
+
 def test_learned_nominal_values_are_stored_and_tried(spark, tmp_path, target):
     history = [stored_reading(1, None, s1=value) for value in [-100.0, -4.0, -2.0, 50.0, None, math.nan, math.inf]]
     lines = [(number, NOON, sensor_line(s1=value)) for number, value in enumerate([-3, 3, -6, "", "NaN"])]

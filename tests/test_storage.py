@@ -114,6 +114,14 @@ def test_partitions_with_odd_names_are_replaced_whole(spark, tmp_path):
     assert_rows(table.read(), [("plain", 1), *((name, 2) for name in names[1:])])
 
 
+def test_sort_tasks_follow_the_files_however_their_columns_are_packed(spark):
+    stored = workspace.materialize(spark.range(5000).selectExpr(*(f"rand({n}) AS value_{n}" for n in range(10))))
+    with workspace.session_setting(spark, "spark.sql.files.maxPartitionBytes", "256k"):
+        n_tasks = workspace.n_sort_tasks(stored)
+        assert workspace.n_sort_tasks(stored.select(F.array(*stored.columns))) == n_tasks > 1
+        assert workspace.n_sort_tasks(stored.union(stored)) >= 2 * n_tasks - 1
+
+
 def test_a_report_has_one_line_per_row_and_one_field_per_column(spark, target):
     rows = frame(spark, [(' a\tb\r\n"c" ', "", None)], "text string, empty string, missing int")
     write_tsv(rows, target)
